@@ -2,11 +2,17 @@
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+from tillgate.sources import store
+
 SOURCE_TABLES = (
     "clubs",
     "tenant_rules",
@@ -36,10 +42,15 @@ def run_sql(folder: str | Path, sql: str) -> tuple[list[tuple[str, str]], list[t
     for name in SOURCE_TABLES:
         path = Path(folder) / f"{name}.parquet"
         files = f"{path}/**/*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', hive_partitioning = false)")
+        connection.execute(
+            f"CREATE VIEW {name} AS FROM read_parquet('{files}', hive_partitioning = false)"
+        )
     result = connection.sql(sql)
     kinds = [str(kind).lower() for kind in result.types]
-    return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, kinds)], result.fetchall()
+    return (
+        [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, kinds)],
+        result.fetchall(),
+    )
 
 
 def sql_rows(folder: str | Path, sql: str) -> list[tuple]:
@@ -54,7 +65,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def in_order(rows) -> list[tuple]:
     def place(row: tuple) -> tuple:
-        return tuple((value is not None, round(value, 6) if isinstance(value, float) else value) for value in row)
+        return tuple(
+            (value is not None, round(value, 6) if isinstance(value, float) else value)
+            for value in row
+        )
 
     return sorted(rows, key=place)
 
@@ -64,7 +78,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
     def same(left, right) -> bool:
         if isinstance(left, float) and isinstance(right, float):
-            return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (left != left and right != right)
+            return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (
+                left != left and right != right
+            )
         return left == right
 
     for got, wanted in zip(in_order(actual), in_order(expected)):
@@ -72,8 +88,39 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, folder: str | Path, sql: str) -> None:
-    """The frame has the query's columns, types and rows."""
+def assert_matches_sql(frame: DataFrame, folder: str | Path, sql: str) -> int:
+    """The frame has the query's columns, types and rows. Returns the number of rows."""
     columns, expected = run_sql(folder, sql)
     assert frame.dtypes == columns, f"got {frame.dtypes}, expected {columns}"
     assert_same_rows(rows_of(frame), expected)
+    return len(expected)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Spark names each write's files anew."""
+    return set(folder.rglob("part-*.parquet"))
+
+
+class Stopped(Exception):
+    """Stands for the end of a job's process."""
+
+
+@contextmanager
+def stopped_at(table: str, lose: str | None = None) -> Iterator[None]:
+    """Expect the enclosed job to stop when a load is about to write to ``table``.
+
+    With ``lose``, the partitions matching that pattern are emptied first, as if the stop had come
+    while Spark was replacing them.
+    """
+    write = store.overwrite_partitions
+
+    def failing(rows, path, *arguments):
+        if not path.endswith(f"/{table}.parquet"):
+            return write(rows, path, *arguments)
+        for partition in Path(path).glob(lose) if lose else []:
+            rows.drop("month", "load").limit(0).write.mode("overwrite").parquet(str(partition))
+        raise Stopped("stopped on purpose")
+
+    with patch.object(store, "overwrite_partitions", failing):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield

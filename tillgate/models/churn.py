@@ -27,7 +27,11 @@ _EXAMPLE_LAGS = (ABSENCE_DAYS, ABSENCE_DAYS + 30)
 
 
 def client_churn_scores(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, scoring_day: date = date(2025, 5, 1)
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    scoring_day: date = date(2025, 5, 1),
 ) -> DataFrame:
     """Give each recent guest the probability of not coming in the 60 days from ``scoring_day``.
 
@@ -37,7 +41,9 @@ def client_churn_scores(
     store = Store(spark, data_dir, store_dir)
     days = [scoring_day - timedelta(days=lag) for lag in (0, *_EXAMPLE_LAGS)]
     snapshots = _with_features(materialize(_snapshots(identified_visits(store), days)))
-    examples = snapshots.where(F.col("as_of") < scoring_day).withColumn("label", F.col("churned").cast("double"))
+    examples = snapshots.where(F.col("as_of") < scoring_day).withColumn(
+        "label", F.col("churned").cast("double")
+    )
     guests = snapshots.where(F.col("as_of") == scoring_day)
 
     if examples.isEmpty():
@@ -47,7 +53,11 @@ def client_churn_scores(
         model = GeneralizedLinearRegression(family="binomial", regParam=1e-3).fit(examples)
         scored = saved_copy(store, "churn", model).transform(guests)
     return scored.select(
-        "id_client", "recent_visits", "days_since_last", "churned", F.col("prediction").alias("churn_probability")
+        "id_client",
+        "recent_visits",
+        "days_since_last",
+        "churned",
+        F.col("prediction").alias("churn_probability"),
     )
 
 

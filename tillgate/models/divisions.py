@@ -21,7 +21,11 @@ _WORDS = r"\p{L}+|\A\P{L}*\z"
 
 
 def division_suggestions(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, learn_before: date = date(2025, 6, 1)
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    learn_before: date = date(2025, 6, 1),
 ) -> DataFrame:
     """Suggest a division from the title for products that lack one or were seen lately.
 
@@ -30,7 +34,9 @@ def division_suggestions(
     """
     store = Store(spark, data_dir, store_dir)
     settled = F.col("division").isNotNull() & (F.col("last_seen") < midnight(learn_before))
-    products = materialize(current_products(store.read("products"))).withColumn("text", text_or("title", ""))
+    products = materialize(current_products(store.read("products"))).withColumn(
+        "text", text_or("title", "")
+    )
     examples, others = products.where(settled), products.where(~settled.eqNullSafe(True))
 
     if examples.isEmpty():
@@ -43,7 +49,9 @@ def division_suggestions(
 def _learn(examples: DataFrame) -> PipelineModel:
     labels = StringIndexer(inputCol="division", outputCol="label").fit(examples)
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORDS, gaps=False, minTokenLength=0),
+        RegexTokenizer(
+            inputCol="text", outputCol="words", pattern=_WORDS, gaps=False, minTokenLength=0
+        ),
         CountVectorizer(inputCol="words", outputCol="features"),
         NaiveBayes(smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="suggested_division", labels=labels.labels),

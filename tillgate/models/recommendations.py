@@ -41,12 +41,18 @@ def product_recommendations(
         bought.groupBy("client_id", "club_id")
         .count()
         .groupBy("client_id")
-        .agg(F.max(F.struct("count", "club_id"))["club_id"].alias("home"), (F.sum("count") + offers).alias("depth"))
+        .agg(
+            F.max(F.struct("count", "club_id"))["club_id"].alias("home"),
+            (F.sum("count") + offers).alias("depth"),
+        )
     )
     rankings = _rankings(bought, clients)
 
     wanted = repeat_rows(clients, "depth").select(
-        "client_id", "home", F.explode(F.array("home", F.lit(ALL))).alias("ranking"), (F.col("copy_no") + 1).alias("rank")
+        "client_id",
+        "home",
+        F.explode(F.array("home", F.lit(ALL))).alias("ranking"),
+        (F.col("copy_no") + 1).alias("rank"),
     )
     candidates = lookup(wanted, rankings, ["ranking", "rank"], "inner")
     best_first = Window.partitionBy("client_id").orderBy(F.desc("weight"), "product_id")
@@ -59,12 +65,16 @@ def product_recommendations(
     )
     scored = lookup(chosen, materialize(clients.groupBy("home").count()), ["home"], "inner")
     score = F.col("weight") / (F.col("count") + _CHAIN_WEIGHT)
-    return store.publish("recommendations", scored.select("client_id", "place", "product_id", score.alias("score")))
+    return store.publish(
+        "recommendations", scored.select("client_id", "place", "product_id", score.alias("score"))
+    )
 
 
 def _purchases(tables: Tables, before: date) -> DataFrame:
     """Each client's products, with the club where they last bought each."""
-    bills = tables.read("bills").where(F.col("client_id").isNotNull() & (F.col("dt") < midnight(before)))
+    bills = tables.read("bills").where(
+        F.col("client_id").isNotNull() & (F.col("dt") < midnight(before))
+    )
     buyers = bills.groupBy(*SALE_KEY, "client_id").agg(F.max("dt").alias("dt"))
     items = tables.read("bill_lines").select(*SALE_KEY, "product_id").dropna()
     return (
@@ -80,12 +90,21 @@ def _rankings(bought: DataFrame, clients: DataFrame) -> DataFrame:
         lookup(bought, clients, ["client_id"], "inner")
         .groupBy(F.col("home").alias("ranking"), "product_id")
         .count()
-        .withColumn("pull", F.sum("count").over(Window.partitionBy("product_id")) * _CHAIN_WEIGHT / max(clients.count(), 1))
+        .withColumn(
+            "pull",
+            F.sum("count").over(Window.partitionBy("product_id"))
+            * _CHAIN_WEIGHT
+            / max(clients.count(), 1),
+        )
     )
     weights = union_all(
         [
-            at_club.select("ranking", "product_id", (F.col("count") + F.col("pull")).alias("weight")),
-            at_club.select(F.lit(ALL).alias("ranking"), "product_id", F.col("pull").alias("weight")).distinct(),
+            at_club.select(
+                "ranking", "product_id", (F.col("count") + F.col("pull")).alias("weight")
+            ),
+            at_club.select(
+                F.lit(ALL).alias("ranking"), "product_id", F.col("pull").alias("weight")
+            ).distinct(),
         ]
     ).withColumn("lightness", -F.col("weight"))
     # The many products of equal weight are cut into chunks by how their id begins.

@@ -38,10 +38,14 @@ def client_segments(
     else:
         # On a plain scale the walk-in card's visits would leave everyone else in one spot.
         points = _standardized(clients, [F.log("visits"), *map(F.col, _HABITS[1:])])
-        model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=1).fit(points)
+        model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=1).fit(
+            points
+        )
         assigned = model.transform(points).drop("features")
 
-    profiles = assigned.groupBy("segment").agg(F.count("*").alias("clients"), *(F.avg(name).alias(name) for name in _HABITS))
+    profiles = assigned.groupBy("segment").agg(
+        F.count("*").alias("clients"), *(F.avg(name).alias(name) for name in _HABITS)
+    )
     store.publish("segment_profiles", profiles)
     return assigned
 
@@ -49,5 +53,8 @@ def client_segments(
 def _standardized(rows: DataFrame, values: list[Column]) -> DataFrame:
     """Add ``features``: the values scaled to mean 0 and variance 1, constants becoming 0."""
     moments = rows.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in values)).first()
-    scaled = [(value - mean) / spread if spread > 1e-12 else F.lit(0.0) for value, (mean, spread) in zip(values, moments)]
+    scaled = [
+        (value - mean) / spread if spread > 1e-12 else F.lit(0.0)
+        for value, (mean, spread) in zip(values, moments)
+    ]
     return rows.withColumn("features", array_to_vector(F.array(*scaled)))

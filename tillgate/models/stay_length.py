@@ -21,7 +21,11 @@ _FIRST_GUESS_MINUTES = 120.0
 
 
 def stay_length_model(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, learn_before: date = date(2025, 6, 1)
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    learn_before: date = date(2025, 6, 1),
 ) -> DataFrame:
     """Predict the length of each visit from ``learn_before`` on by what is known at entry.
 
@@ -35,16 +39,31 @@ def stay_length_model(
     sound = visits.where(is_past & ~is_duration_outlier("duration"))
 
     # Exact medians are cheap here, as there are only a thousand different durations.
-    overall = store.publish("models/stay_length/overall", sound.agg(F.median("duration").alias("usual")))
-    tickets = store.publish("models/stay_length/tickets", sound.groupBy("ticket").agg(F.median("duration").alias("usual")))
-    pace = F.exp(F.sum(F.log(F.col("duration") / F.col("usual"))) / (F.count("*") + _VISITS_TO_TRUST))
+    overall = store.publish(
+        "models/stay_length/overall", sound.agg(F.median("duration").alias("usual"))
+    )
+    tickets = store.publish(
+        "models/stay_length/tickets",
+        sound.groupBy("ticket").agg(F.median("duration").alias("usual")),
+    )
+    pace = F.exp(
+        F.sum(F.log(F.col("duration") / F.col("usual"))) / (F.count("*") + _VISITS_TO_TRUST)
+    )
     clients = store.publish(
         "models/stay_length/clients",
         lookup(sound, tickets, ["ticket"], "inner").groupBy("id_client").agg(pace.alias("pace")),
     )
 
     usual = F.coalesce("usual", overall.scalar(), F.lit(_FIRST_GUESS_MINUTES))
-    minutes = F.least(F.greatest(usual * F.coalesce("pace", F.lit(1.0)), F.lit(1)), F.lit(LONGEST_STAY_MINUTES))
-    return lookup(lookup(visits.where(~is_past), tickets, ["ticket"]), clients, ["id_client"]).select(
-        "visit_id", "id_club", "dt_entry", "nomenklature_name", "duration", F.round(minutes, 1).alias("predicted_minutes")
+    minutes = F.least(
+        F.greatest(usual * F.coalesce("pace", F.lit(1.0)), F.lit(1)), F.lit(LONGEST_STAY_MINUTES)
+    )
+    with_ticket = lookup(visits.where(~is_past), tickets, ["ticket"])
+    return lookup(with_ticket, clients, ["id_client"]).select(
+        "visit_id",
+        "id_club",
+        "dt_entry",
+        "nomenklature_name",
+        "duration",
+        F.round(minutes, 1).alias("predicted_minutes"),
     )

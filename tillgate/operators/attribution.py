@@ -41,7 +41,9 @@ def match_tenants(
         return F.regexp_like("division", rule["pattern"])
 
     rule = F.struct("rule_order", "pattern", "category", "revenue_share")
-    lists = rules.groupBy("club_id").agg(F.sort_array(F.collect_set(rule), asc=False).alias("rules"))
+    lists = rules.groupBy("club_id").agg(
+        F.sort_array(F.collect_set(rule), asc=False).alias("rules")
+    )
     with_division = lookup(rows, divisions, ["product_id"], how)
     with_rules = lookup(with_division, lists, ["club_id"])
     return with_rules.withColumn("matches", F.filter("rules", is_match)).drop("_found")
@@ -91,7 +93,9 @@ def attribute(rows: DataFrame, products: DataFrame, rules: DataFrame) -> DataFra
     ``rows`` needs ``club_id`` and ``product_id``. No row is lost or multiplied.
     """
     matched = match_tenants(rows, current_divisions(products), rules)
-    return attach_share(override_category(with_category(matched, winning_rule()))).drop("rules", "matches")
+    return attach_share(override_category(with_category(matched, winning_rule()))).drop(
+        "rules", "matches"
+    )
 
 
 def conflicting_rules(rules: DataFrame) -> DataFrame:
@@ -99,4 +103,6 @@ def conflicting_rules(rules: DataFrame) -> DataFrame:
     shares = rules.groupBy("club_id", "category").agg(
         (F.min("revenue_share") != F.max("revenue_share")).alias("differ")
     )
-    return rules.join(shares.where("differ"), ["club_id", "category"], "semi").select(*rules.columns)
+    return rules.join(shares.where("differ"), ["club_id", "category"], "semi").select(
+        *rules.columns
+    )

@@ -28,7 +28,9 @@ VISIT_KEY = ["club_id", "visit_id"]
 def clean_batch(raw: DataFrame, clubs: DataFrame, patches: DataFrame | None = None) -> DataFrame:
     """Apply all rules. Test phones and outliers also condemn other rows of the same batch."""
     visits = reject_unnamed(reject_test_phones(reject_test_surnames(attach_club(raw, clubs))))
-    visits = reject_outlier_twins(visits).withColumn("dt_entry", parse_visit_time("date_of_arrival"))
+    visits = reject_outlier_twins(visits).withColumn(
+        "dt_entry", parse_visit_time("date_of_arrival")
+    )
     if patches is not None:
         visits = apply_corrections(visits, patches)
     return reject_unparsable(repair_departure(visits))
@@ -92,7 +94,9 @@ def apply_corrections(visits: DataFrame, patches: DataFrame) -> DataFrame:
     """Take ``dt_entry`` from the latest hand correction of the visit, even an unreadable one."""
     latest = patches.groupBy(*VISIT_KEY).agg(F.max_by("date_of_arrival", "seq").alias("correction"))
     corrected = F.when(F.col("correction").isNotNull(), parse_visit_time("correction"))
-    return lookup(visits, latest, VISIT_KEY).withColumn("dt_entry", corrected.otherwise(F.col("dt_entry")))
+    return lookup(visits, latest, VISIT_KEY).withColumn(
+        "dt_entry", corrected.otherwise(F.col("dt_entry"))
+    )
 
 
 def repair_departure(visits: DataFrame) -> DataFrame:
@@ -119,7 +123,9 @@ def reject_future_visits(visits: DataFrame, run_date: date) -> DataFrame:
 def closed_days_only(visits: DataFrame, run_date: date) -> DataFrame:
     """Keep the visits that began before today and ended within the night's grace period."""
     today = midnight(run_date)
-    return visits.where((F.col("dt_entry") < today) & (F.col("dt_exit") < today + F.lit(CHECK_OUT_GRACE)))
+    return visits.where(
+        (F.col("dt_entry") < today) & (F.col("dt_exit") < today + F.lit(CHECK_OUT_GRACE))
+    )
 
 
 def since_last_load(visits: DataFrame, resume_points: DataFrame) -> DataFrame:

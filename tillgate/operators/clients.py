@@ -30,7 +30,9 @@ def client_variants(visits: DataFrame) -> DataFrame:
 def new_clients(variants: DataFrame, stored: DataFrame) -> DataFrame:
     """All distinct variants of the clients who are not stored under some surname and phone."""
     unknown = not_stored(variants.select(*_IDENTITY), fill_contact_defaults(stored), _IDENTITY)
-    return lookup(variants.distinct(), unknown.select("client_id").distinct(), ["client_id"], "semi")
+    return lookup(
+        variants.distinct(), unknown.select("client_id").distinct(), ["client_id"], "semi"
+    )
 
 
 def first_contacts(clients: DataFrame) -> DataFrame:

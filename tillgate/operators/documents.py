@@ -22,7 +22,15 @@ _DOCUMENT_TYPE = """struct<
     payments: array<struct<
         payment_id: string, datetime: string, payment_amount: variant, type: string>>>"""
 
-_CONTENT = ["sale_id", "client_id", "dt", "total_discount", "total_payment_amount", "items", "payments"]
+_CONTENT = [
+    "sale_id",
+    "client_id",
+    "dt",
+    "total_discount",
+    "total_payment_amount",
+    "items",
+    "payments",
+]
 
 
 def decode_documents(replies: DataFrame) -> DataFrame:
@@ -74,7 +82,9 @@ def latest_versions(decoded: DataFrame, *columns: str) -> DataFrame:
     """
     key, version = ["feed", "club_id", "document_id"], ["reply_id", "position"]
     identified = decoded.where(F.col("document_id").isNotNull())
-    return keep_greatest(identified.select(*key, *version, *columns) if columns else identified, key, version)
+    return keep_greatest(
+        identified.select(*key, *version, *columns) if columns else identified, key, version
+    )
 
 
 def unidentified_documents(decoded: DataFrame) -> DataFrame:

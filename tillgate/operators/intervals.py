@@ -79,17 +79,24 @@ def latest_covering(
         offset("until").alias("_to"),
         (F.length(F.hex(elapsed("since", "until", MICROSECOND) + 1)) - 1).alias("_grid"),
     )
-    probes = moments.withColumn("date", day_of(at)).withColumns({"_from": offset(at), "_to": offset(at)})
+    probes = moments.withColumn("date", day_of(at)).withColumns(
+        {"_from": offset(at), "_to": offset(at)}
+    )
 
     is_probe = F.col("_span").isNull()
     key_day = Window.partitionBy(*keys, "date")
     on_grid = (
         union_all([pieces, probes])
         .withColumns(
-            {"_grids": F.collect_set("_grid").over(key_day), "_asked": F.max(is_probe).over(key_day)}
+            {
+                "_grids": F.collect_set("_grid").over(key_day),
+                "_asked": F.max(is_probe).over(key_day),
+            }
         )
         .where("_asked")
-        .withColumn("_grid", F.explode(F.when(is_probe, F.col("_grids")).otherwise(F.array("_grid"))))
+        .withColumn(
+            "_grid", F.explode(F.when(is_probe, F.col("_grids")).otherwise(F.array("_grid")))
+        )
         .withColumn("_cell", F.explode(F.sequence(cell("_from"), cell("_to"))))
     )
 

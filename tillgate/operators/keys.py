@@ -21,7 +21,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     tag = F.xxhash64(*keys)
     tagged = table.withColumn("_key_hash", tag)
-    return rows.withColumn("_key_hash", tag).join(tagged, ["_key_hash", *keys], how).drop("_key_hash")
+    return (
+        rows.withColumn("_key_hash", tag).join(tagged, ["_key_hash", *keys], how).drop("_key_hash")
+    )
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
@@ -53,7 +55,9 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         best = F.max(F.struct(*order))
     else:
         best = F.max_by(F.struct(*rest), F.struct(*order))
-    return rows.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*").select(*rows.columns)
+    return (
+        rows.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*").select(*rows.columns)
+    )
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

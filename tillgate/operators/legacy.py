@@ -50,8 +50,12 @@ def weighted_lines(
         .agg(F.count("*").alias("variants"))
     )
     collapsed = lookup(lines.drop("line_no").distinct(), headers, SALE_KEY)
-    agreements = F.array_distinct(F.transform("matches", lambda rule: rule.dropFields("rule_order", "pattern")))
-    matched = match_tenants(collapsed, variants, rules, "inner").withColumn("agreement", F.explode_outer(agreements))
+    agreements = F.array_distinct(
+        F.transform("matches", lambda rule: rule.dropFields("rule_order", "pattern"))
+    )
+    matched = match_tenants(collapsed, variants, rules, "inner").withColumn(
+        "agreement", F.explode_outer(agreements)
+    )
     return override_category(with_category(matched, F.col("agreement"))).withColumns(
         {
             "revenue_share": share_or_whole(F.col("agreement.revenue_share")),
@@ -66,7 +70,9 @@ def daily_refunds(refunds: DataFrame, products: DataFrame, rules: DataFrame) ->
     Every line brings the total of its whole refund, once for each stored row of its product. The
     chain-wide category overrides are not applied.
     """
-    sightings = products.groupBy("product_id", normalized_division()).agg(F.count("*").alias("copies"))
+    sightings = products.groupBy("product_id", normalized_division()).agg(
+        F.count("*").alias("copies")
+    )
     by_product = refunds.groupBy("club_id", day_of("dt_refund").alias("date"), "product_id").agg(
         total("total_payment_amount").alias("amount")
     )
@@ -108,7 +114,9 @@ def weekly_attendance(visits: DataFrame, clients: DataFrame) -> DataFrame:
     complete = complete.withColumn("first_contact", day_of("dt_entry"))
 
     def paired_on(*keys: str) -> DataFrame:
-        return lookup(complete, rows.groupBy(*keys).agg(F.count("*").alias("copies")), keys, "inner")
+        return lookup(
+            complete, rows.groupBy(*keys).agg(F.count("*").alias("copies")), keys, "inner"
+        )
 
     first_visits = paired_on("id_client", "first_contact")
     newcomers = first_visits.groupBy(*WEEK_KEY).agg(F.sum("copies").alias("new_clients"))

@@ -17,7 +17,9 @@ def current_products(products: DataFrame, *details: str) -> DataFrame:
 
 def normalized_division() -> Column:
     """``division``, with the spellings that tills use for one and the same section united."""
-    aliases = (F.when(contains_ci("division", word), name) for word, name in DIVISION_ALIASES.items())
+    aliases = (
+        F.when(contains_ci("division", word), name) for word, name in DIVISION_ALIASES.items()
+    )
     return F.coalesce(*aliases, "division").alias("division")
 
 

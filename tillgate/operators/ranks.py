@@ -24,7 +24,9 @@ def with_quantile_scores(rows: DataFrame, merits: Mapping[str, Column], grades:
     ranked = with_running(counted, ["merit"], ["value"], chunk, F.sum, F.col("count"))
     lower = F.col("running") - F.col("count")
     score = 1 + F.call_function("div", lower * grades, F.lit(max(rows.count(), 1)))
-    floors = ranked.groupBy("merit", score.alias("score")).agg(F.min("value").alias("least")).collect()
+    floors = (
+        ranked.groupBy("merit", score.alias("score")).agg(F.min("value").alias("least")).collect()
+    )
 
     def scored(name: str) -> Column:
         own = sorted((row for row in floors if row.merit == name), key=lambda row: -row.score)

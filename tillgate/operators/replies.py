@@ -28,7 +28,9 @@ def with_records(replies: DataFrame, record_type: str) -> DataFrame:
         f"reply struct<Parameters: {array_type}, data: {array_type}>, misfit string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"},
     )
-    regular = F.when(is_visits, F.col("_parsed.reply.Parameters")).otherwise(F.col("_parsed.reply.data"))
+    regular = F.when(is_visits, F.col("_parsed.reply.Parameters")).otherwise(
+        F.col("_parsed.reply.data")
+    )
 
     # One stray element makes the fast parser give up a whole array. The variant parser takes
     # twice as long, but it loses only that element and still refuses bad syntax.
@@ -42,7 +44,9 @@ def with_records(replies: DataFrame, record_type: str) -> DataFrame:
     )
     return (
         replies.withColumn("_parsed", parsed)
-        .withColumn("records", F.when(F.col("_parsed.misfit").isNull(), regular).otherwise(irregular))
+        .withColumn(
+            "records", F.when(F.col("_parsed.misfit").isNull(), regular).otherwise(irregular)
+        )
         .withColumn("trouble", trouble)
         .drop("_parsed")
     )

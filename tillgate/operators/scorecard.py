@@ -90,7 +90,9 @@ def weekly_takings(
         tenants(commission(net, "revenue_share")).cast(COMMISSION).alias("commission"),
         tenants(net).cast(MONEY_TOTAL).alias("week_turnover"),
         *(
-            tenants(F.when(F.col("category") == name, net)).cast(MONEY_TOTAL).alias(f"turnover_{key}")
+            tenants(F.when(F.col("category") == name, net))
+            .cast(MONEY_TOTAL)
+            .alias(f"turnover_{key}")
             for key, name in categories.items()
         ),
     )
@@ -138,16 +140,27 @@ def scorecard_cells(card: DataFrame) -> DataFrame:
     Row 0 holds the week labels. ``text`` is the exact figure and ``value`` the same as a double.
     """
     metrics = card.columns[card.columns.index("week_label") :]
-    cells = F.create_map(*(part for name in metrics for part in (F.lit(name), F.col(name).cast("string"))))
+    cells = F.create_map(
+        *(part for name in metrics for part in (F.lit(name), F.col(name).cast("string")))
+    )
     return (
         card.withColumn("column_no", F.row_number().over(club_weeks()))
-        .select("club_id", "column_no", "week_label", F.posexplode(cells).alias("row_no", "metric", "text"))
+        .select(
+            "club_id",
+            "column_no",
+            "week_label",
+            F.posexplode(cells).alias("row_no", "metric", "text"),
+        )
         .withColumn("value", F.col("text").try_cast("double"))
     )
 
 
 def sheet_rows(cells: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Gather cells into the rows of each club's sheet: a metric's label, then its weeks."""
-    label = F.coalesce(*(F.when(F.col("metric") == key, text) for key, text in labels.items()), "metric")
+    label = F.coalesce(
+        *(F.when(F.col("metric") == key, text) for key, text in labels.items()), "metric"
+    )
     weeks = F.sort_array(F.collect_list(F.struct("column_no", "text")))["text"]
-    return cells.groupBy("club_id", "row_no", "metric").agg(F.concat(F.array(label), weeks).alias("cells"))
+    return cells.groupBy("club_id", "row_no", "metric").agg(
+        F.concat(F.array(label), weeks).alias("cells")
+    )

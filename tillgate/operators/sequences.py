@@ -66,6 +66,8 @@ def fill_quiet_days(daily: DataFrame, key: str, measure: str) -> DataFrame:
     """Give every ``date`` between a key's first and last a row, with 0 as its ``measure``."""
     following = F.lead("date").over(Window.partitionBy(key).orderBy("date"))
     spans = daily.withColumn("_until", F.coalesce(F.date_sub(following, 1), "date"))
-    days = spans.select(key, measure, F.posexplode(F.sequence("date", "_until")).alias("_n", "date"))
+    days = spans.select(
+        key, measure, F.posexplode(F.sequence("date", "_until")).alias("_n", "date")
+    )
     value = F.when(F.col("_n") == 0, F.col(measure)).otherwise(0)
     return days.select(key, "date", value.alias(measure))

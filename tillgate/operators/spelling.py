@@ -30,7 +30,9 @@ def near_spellings(spellings: DataFrame, keys: Sequence[str], text: str) -> Data
     return (
         lookup(first, second.hint("merge"), [*keys, "signature"], "inner")
         .where(F.col("text_a") < F.col("text_b"))
-        .select(*keys, "text_a", "text_b", F.levenshtein("text_a", "text_b", MOST_EDITS).alias("edits"))
+        .select(
+            *keys, "text_a", "text_b", F.levenshtein("text_a", "text_b", MOST_EDITS).alias("edits")
+        )
         .where(F.col("edits") >= 0)
         .distinct()
     )
@@ -47,7 +49,9 @@ def _deletions(word: Column) -> Column:
     return F.flatten(
         F.transform(
             places,
-            lambda late: F.transform(F.sequence(F.lit(1), late), lambda early: without(without(word, late), early)),
+            lambda late: F.transform(
+                F.sequence(F.lit(1), late), lambda early: without(without(word, late), early)
+            ),
         )
     )
 
@@ -65,7 +69,10 @@ def _thirds(word: Column) -> Column:
             F.transform(
                 wiggle,
                 lambda shift: F.array(
-                    *(F.substring(word, F.greatest(1 + third * width + shift, F.lit(1)), width) for third in range(3))
+                    *(
+                        F.substring(word, F.greatest(1 + third * width + shift, F.lit(1)), width)
+                        for third in range(3)
+                    )
                 ),
             )
         )

@@ -4,7 +4,8 @@ WITH hours AS (
     FROM total_visits
     WHERE dt_exit > dt_entry
 )
-SELECT id_club, hour_start, count(*) AS present, count(*) FILTER (dt_entry >= hour_start) AS entries,
+SELECT id_club, hour_start, count(*) AS present,
+       count(*) FILTER (dt_entry >= hour_start) AS entries,
        sum(epoch_us(least(dt_exit, hour_start + INTERVAL 1 HOUR))
            - epoch_us(greatest(dt_entry, hour_start))) / 3600e6 AS mean_occupancy
 FROM hours

@@ -30,10 +30,14 @@ def hourly_occupancy(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
     hour_length = HOUR // MICROSECOND
     time_present = (
-        F.col("guests") * hour_length - in_hour("first_hour", "before_entry") - in_hour("last_hour", "after_exit")
+        F.col("guests") * hour_length
+        - in_hour("first_hour", "before_entry")
+        - in_hour("last_hour", "after_exit")
     )
     return (
-        spans.withColumn("hour_start", F.explode(F.sequence("first_hour", "last_hour", F.lit(HOUR))))
+        spans.withColumn(
+            "hour_start", F.explode(F.sequence("first_hour", "last_hour", F.lit(HOUR)))
+        )
         .groupBy("id_club", "hour_start")
         .agg(
             F.sum("guests").alias("present"),
@@ -51,7 +55,11 @@ def daily_peak_occupancy(spark: SparkSession, data_dir: Folders) -> DataFrame:
     pieces = split_at_midnight(_stays(spark, data_dir), "dt_entry", "dt_exit")
     steps = (
         pieces.where(F.col("since") < F.col("until"))
-        .select("id_club", "date", F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("at", "step"))
+        .select(
+            "id_club",
+            "date",
+            F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("at", "step"),
+        )
         .groupBy("id_club", "date", "at")
         .agg(F.sum("step").alias("step"))
     )
@@ -59,7 +67,10 @@ def daily_peak_occupancy(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return (
         steps.withColumn("inside", inside)
         .groupBy("id_club", "date")
-        .agg(F.max("inside").alias("peak"), F.min_by("at", F.struct(-F.col("inside"), "at")).alias("peak_at"))
+        .agg(
+            F.max("inside").alias("peak"),
+            F.min_by("at", F.struct(-F.col("inside"), "at")).alias("peak_at"),
+        )
     )
 
 

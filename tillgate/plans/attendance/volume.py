@@ -13,7 +13,9 @@ _WEEK = 7
 
 def daily_visit_counts(visits: DataFrame) -> DataFrame:
     """``visits`` for every ``date`` from a club's first entry to its last, quiet days included."""
-    counts = visits.groupBy("id_club", day_of("dt_entry").alias("date")).agg(F.count("*").alias("visits"))
+    counts = visits.groupBy("id_club", day_of("dt_entry").alias("date")).agg(
+        F.count("*").alias("visits")
+    )
     return fill_quiet_days(counts, "id_club", "visits")
 
 
@@ -25,7 +27,9 @@ def visit_volume_anomalies(
     Usual is the median of the same weekday in the preceding ``weeks``.
     """
     daily = daily_visit_counts(Tables(spark, data_dir).read("total_visits"))
-    earlier = Window.partitionBy("id_club", F.weekday("date")).orderBy("date").rowsBetween(-weeks, -1)
+    earlier = (
+        Window.partitionBy("id_club", F.weekday("date")).orderBy("date").rowsBetween(-weeks, -1)
+    )
     history, visits, usual = F.col("history"), F.col("visits"), F.col("usual")
     flag = (
         F.when(F.abs(visits - usual) < least_difference, "normal")

@@ -16,7 +16,9 @@ def tenant_rule_coverage(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show for each rule what it matches, what it wins and whether another disputes its share."""
     tables = Tables(spark, data_dir)
     rules = tables.read("tenant_rules")
-    matched = match_tenants(_sales_by_product(tables), current_divisions(tables.read("products")), rules)
+    matched = match_tenants(
+        _sales_by_product(tables), current_divisions(tables.read("products")), rules
+    )
     wins = F.col("place") == 0
     coverage = (
         matched.select("*", F.posexplode("matches.rule_order").alias("place", "rule_order"))
@@ -44,14 +46,20 @@ def agent_line_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return (
         lookup(_sales_by_product(tables), _agents_products(tables), ["product_id"], "inner")
         .groupBy("club_id", "agent_name")
-        .agg(or_zero(F.sum(F.when(F.col("division").isNotNull(), F.col("line_count")))).alias("line_count"))
+        .agg(
+            or_zero(F.sum(F.when(F.col("division").isNotNull(), F.col("line_count")))).alias(
+                "line_count"
+            )
+        )
     )
 
 
 def unattributed_agent_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find agents' sales that no rule catches, so that the club books them as its own revenue."""
     tables = Tables(spark, data_dir)
-    sales = attribute(_sales_by_product(tables), tables.read("products"), tables.read("tenant_rules"))
+    sales = attribute(
+        _sales_by_product(tables), tables.read("products"), tables.read("tenant_rules")
+    )
     agents = _agents_products(tables).select("product_id", "agent_name", "agent_inn")
     return (
         lookup(sales.where(~F.col("is_sub")), agents, ["product_id"], "inner")

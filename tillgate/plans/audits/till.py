@@ -17,7 +17,9 @@ def bill_reconciliation(spark: SparkSession, data_dir: Folders) -> DataFrame:
     The three tables are stacked and grouped once, which needs no join.
     """
     tables = Tables(spark, data_dir)
-    bills, lines, payments = (tables.read(name).distinct() for name in ("bills", "bill_lines", "payments"))
+    bills, lines, payments = (
+        tables.read(name).distinct() for name in ("bills", "bill_lines", "payments")
+    )
     parts = [
         bills.select(*SALE_KEY, "total_payment_amount", F.lit(True).alias("is_header")),
         lines.select(*SALE_KEY, "total_piece"),
@@ -60,7 +62,9 @@ def refunds_against_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
         )
     )
     # Few sales are ever refunded, so the others are dropped before anything is grouped.
-    lines = lookup(tables.read("bill_lines"), refunds.select(*SALE_KEY).distinct(), SALE_KEY, "semi")
+    lines = lookup(
+        tables.read("bill_lines"), refunds.select(*SALE_KEY).distinct(), SALE_KEY, "semi"
+    )
     sold = materialize(
         lines.distinct()
         .groupBy(*item)

@@ -36,10 +36,14 @@ def warehouse_integrity_audit(spark: SparkSession, data_dir: Folders) -> DataFra
 def _audit(tables: Tables, name: str) -> DataFrame:
     """All checks of one table in a single pass over its distinct rows."""
     stored = tables.read(name)
-    rows, copies = stored.groupBy(*stored.columns).agg(F.count("*").alias("copies")), F.col("copies")
+    rows, copies = (
+        stored.groupBy(*stored.columns).agg(F.count("*").alias("copies")), F.col("copies")
+    )
     failures = {"repeated": copies - 1}
     for check, (parent, columns) in _LINKS[name].items():
-        rows = flag_matches(rows, tables.read(parent).select(*columns.values()).toDF(*columns), check)
+        rows = flag_matches(
+            rows, tables.read(parent).select(*columns.values()).toDF(*columns), check
+        )
         failures[check] = F.when(~F.col(check), copies)
     if "duration" in stored.columns:
         failures["bad_duration"] = F.when(is_duration_outlier("duration"), copies)

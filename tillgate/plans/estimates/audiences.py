@@ -44,7 +44,9 @@ def approx_rolling_clients(
     store = Store(spark, data_dir, store_dir)
     visits = identified_visits(store)
     recent = visits.where(F.col("dt_entry") >= midnight(since)) if since else visits
-    store.upsert("daily_audiences", _audiences(recent, day_of("dt_entry").alias("date")), ["id_club", "date"])
+    store.upsert(
+        "daily_audiences", _audiences(recent, day_of("dt_entry").alias("date")), ["id_club", "date"]
+    )
 
     # A sketch counts on the days whose period holds it. It also stands, without counting, for
     # any further quiet days before the club's next one, so that these get their rows.
@@ -54,8 +56,15 @@ def approx_rolling_clients(
     return (
         store.read("daily_audiences")
         .withColumn("until", until)
-        .select("id_club", "visits", "audience", F.posexplode(F.sequence("date", "until")).alias("age", "date"))
-        .withColumns({name: F.when(F.col("age") < days, F.col(name)) for name in ("visits", "audience")})
+        .select(
+            "id_club",
+            "visits",
+            "audience",
+            F.posexplode(F.sequence("date", "until")).alias("age", "date"),
+        )
+        .withColumns(
+            {name: F.when(F.col("age") < days, F.col(name)) for name in ("visits", "audience")}
+        )
         .groupBy("id_club", "date")
         .agg(*_combined())
     )
@@ -81,7 +90,12 @@ def approx_club_overlap(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return pairs.select("club_a", "club_b", either.alias("union_estimate"), F.least(both, either).alias("shared_estimate"))
+    return pairs.select(
+        "club_a",
+        "club_b",
+        either.alias("union_estimate"),
+        F.least(both, either).alias("shared_estimate"),
+    )
 
 
 def _audiences(visits: DataFrame, period: Column) -> DataFrame:

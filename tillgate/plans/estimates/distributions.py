@@ -25,18 +25,25 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: Folders) -> DataFra
         Tables(spark, data_dir)
         .read("total_visits")
         .groupBy("id_club", ticket_type().alias("type_visit"))
-        .agg(F.count("*").alias("visits"), *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)))
+        .agg(
+            F.count("*").alias("visits"),
+            *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)),
+        )
     )
 
 
-def approx_frequent_products(spark: SparkSession, data_dir: Folders, *, least_share: float = 0.004) -> DataFrame:
+def approx_frequent_products(
+    spark: SparkSession, data_dir: Folders, *, least_share: float = 0.004
+) -> DataFrame:
     """Find the products with about ``least_share`` or more of all sale lines.
 
     Each task keeps a fixed number of counters, so the size of the catalog does not matter.
     """
     lines = Tables(spark, data_dir).read("bill_lines").where(F.col("product_id").isNotNull())
     places = math.ceil(1 / least_share)
-    leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(places), F.lit(places * _COUNTERS_PER_PLACE))
+    leaders = F.call_function(
+        "approx_top_k", F.col("product_id"), F.lit(places), F.lit(places * _COUNTERS_PER_PLACE)
+    )
     return (
         lines.agg(leaders.alias("leaders"), F.count("*").alias("total_lines"))
         .select(F.inline("leaders").alias("product_id", "line_estimate"), "total_lines")

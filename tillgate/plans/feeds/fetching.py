@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.functions.dates import day_of
-from tillgate.operators.keys import union_all
+from tillgate.operators.keys import lookup, union_all
 from tillgate.operators.replies import FEEDS, REQUEST_KEY, inspect_replies
 from tillgate.operators.resume import day_windows, whole_history
 from tillgate.plans.feeds.landing import label_for, last_reply_id
@@ -34,8 +34,9 @@ def feed_fetch_live(
     """Fetch the days that are due or failed earlier from the clubs' servers and land the replies.
 
     With ``from_opening`` every day since a club opened is due. Days that have a sound reply are
-    not asked for again, so a rerun only repeats what failed. Returns the new replies without
-    their bodies, with the number of ``records`` and any ``trouble``.
+    not asked for again, so a rerun only repeats what failed. What became of earlier requests is
+    kept in ``reply_log``, so that no body is opened twice. Returns the new replies without their
+    bodies, with the number of ``records`` and any ``trouble``.
     """
     store = Store(spark, data_dir, store_dir)
     clubs = store.read("clubs", club)
@@ -48,28 +49,38 @@ def feed_fetch_live(
             due = days.withColumn("feed", F.explode(F.lit(list(FEEDS))))
         else:
             due = due_requests(store, run_date, club)
-        landed = store.read_or_empty("api_replies").where(F.col("day") < run_date)
-        days = unanswered_days(due, landed.join(clubs, "club_id", "semi"))
-        return [Change("api_replies", materialize(fetch_replies(days, api, last_reply_id(store) + 1)))]
+        logged = store.read_or_empty("reply_log")
+        landed = store.read_or_empty("api_replies")
+        if (last_logged := logged.agg(F.max("reply_id")).first()[0]) is not None:
+            landed = landed.where(F.col("reply_id") > last_logged)
+        unlogged = materialize(inspect_replies(landed))
+        finished_days = union_all([logged, unlogged]).where(F.col("day") < run_date)
+        answers = lookup(finished_days, clubs, ["club_id"], "semi")
+        fetched = materialize(
+            fetch_replies(unanswered_days(due, answers), api, last_reply_id(store) + 1)
+        )
+        return [Change("api_replies", fetched), Change("reply_log", unlogged)]
 
     label = label_for(store, "fetch-all" if from_opening else "fetch", run_date, club)
     store.load(label, plan)
     return inspect_replies(store.added_by(label, "api_replies")).drop("fetched_at")
 
 
-def unanswered_days(due: DataFrame, replies: DataFrame) -> DataFrame:
+def unanswered_days(due: DataFrame, answers: DataFrame) -> DataFrame:
     """The feeds, clubs and days that are due or were asked for, and lack a final answer.
 
     An answer is final if it is sound, was fetched after its day and no trouble followed it.
     """
     is_final = F.col("trouble").isNull() & (day_of("fetched_at") > F.col("day"))
     return (
-        union_all([due.select(*REQUEST_KEY), inspect_replies(replies)])
+        union_all([due.select(*REQUEST_KEY), answers])
         .groupBy(*REQUEST_KEY)
         .agg(
             F.max_by(is_final, "reply_id").alias("settled"),
             F.count_if(F.col("trouble") == "empty").alias("empty_answers"),
         )
-        .where(~F.col("settled").eqNullSafe(True) & (F.col("empty_answers") < EMPTY_ANSWERS_BELIEVED))
+        .where(
+            ~F.col("settled").eqNullSafe(True) & (F.col("empty_answers") < EMPTY_ANSWERS_BELIEVED)
+        )
         .select(*REQUEST_KEY)
     )

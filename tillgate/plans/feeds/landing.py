@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillgate.functions.dates import midnight
+from tillgate.operators.keys import not_stored
 from tillgate.operators.replies import is_first_of_reply, troubled_replies
 from tillgate.operators.resume import replies_within, whole_history
-from tillgate.sources.store import load_label
+from tillgate.sources.store import Change, load_label
 from tillgate.sources.tables import Tables
 
 
@@ -22,10 +24,17 @@ def label_for(tables: Tables, job: str, run_date: date, club: str | None = None)
     return load_label(job, run_date, scope, last_reply_id(tables))
 
 
-def all_replies(tables: Tables, feed: str, run_date: date, club: str | None = None) -> DataFrame:
-    """A feed's replies for the days from each club's opening through yesterday."""
-    periods = whole_history(tables.read("clubs", club), run_date)
-    return replies_within(tables.read("api_replies", club), [feed], periods)
+def all_replies(
+    tables: Tables, feed: str, run_date: date, landed_since: date | None = None
+) -> DataFrame:
+    """A feed's replies for the days from each club's opening through yesterday.
+
+    ``landed_since`` leaves out those that were fetched before that day.
+    """
+    replies = tables.read("api_replies")
+    if landed_since:
+        replies = replies.where(F.col("fetched_at") >= midnight(landed_since))
+    return replies_within(replies, [feed], whole_history(tables.read("clubs"), run_date))
 
 
 def due_replies(tables: Tables, feeds: Sequence[str], periods: DataFrame) -> DataFrame:
@@ -38,3 +47,8 @@ def due_replies(tables: Tables, feeds: Sequence[str], periods: DataFrame) -> Dat
 def gaps_in(decoded: DataFrame) -> DataFrame:
     """The troubled replies among those from which a load decoded its records."""
     return troubled_replies(decoded.where(is_first_of_reply()))
+
+
+def note_once(tables: Tables, log: str, rows: DataFrame) -> Change:
+    """Add rows about replies to a log, unless an earlier load met the same replies."""
+    return Change(log, not_stored(rows, tables.read_or_empty(log), ["reply_id"]))

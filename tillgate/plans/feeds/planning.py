@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from tillgate.operators.keys import union_all
 from tillgate.operators.replies import REQUEST_KEY, inspect_replies, troubled_replies
-from tillgate.operators.resume import day_windows, days_due, sales_resume_points, visit_resume_points
+from tillgate.operators.resume import (
+    day_windows,
+    days_due,
+    sales_resume_points,
+    visit_resume_points,
+)
 from tillgate.settings import RUN_DATE
 from tillgate.sources.club_api import describe_requests
 from tillgate.sources.scratch import materialize
@@ -15,7 +20,9 @@ from tillgate.sources.store import Store
 from tillgate.sources.tables import Folder, Folders, Tables
 
 
-def resume_points(spark: SparkSession, data_dir: Folders, *, run_date: date = RUN_DATE) -> DataFrame:
+def resume_points(
+    spark: SparkSession, data_dir: Folders, *, run_date: date = RUN_DATE
+) -> DataFrame:
     """Tell where each club's visit and sales loads resume and how many days they are behind."""
     behind = F.greatest(F.datediff(F.lit(run_date), "resume_day"), F.lit(0))
     return _resume_points(Tables(spark, data_dir)).select(
@@ -27,19 +34,25 @@ def resume_points(spark: SparkSession, data_dir: Folders, *, run_date: date = RU
     )
 
 
-def request_windows(spark: SparkSession, data_dir: Folders, *, run_date: date = RUN_DATE) -> DataFrame:
+def request_windows(
+    spark: SparkSession, data_dir: Folders, *, run_date: date = RUN_DATE
+) -> DataFrame:
     """Plan the requests, one for each club, feed and day, that bring the store up to yesterday."""
     return describe_requests(due_requests(Tables(spark, data_dir), run_date))
 
 
-def fetch_gaps(spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None) -> DataFrame:
+def fetch_gaps(
+    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None
+) -> DataFrame:
     """List failed, malformed and suspiciously empty replies, and whether a later one made up.
 
     The days that nothing made up for are published as ``days_to_ask_again``.
     """
     store = Store(spark, data_dir, store_dir)
     gaps = troubled_replies(materialize(inspect_replies(store.read("api_replies"))))
-    store.publish("days_to_ask_again", gaps.where(~F.col("recovered")).select(*REQUEST_KEY).distinct())
+    store.publish(
+        "days_to_ask_again", gaps.where(~F.col("recovered")).select(*REQUEST_KEY).distinct()
+    )
     return gaps
 
 

@@ -16,7 +16,10 @@ WITH bought AS (
     FROM bought b LEFT JOIN returned r USING (client_id)
 )
 SELECT *,
-       (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INTEGER AS r_score,
-       (1 + 5 * (rank() OVER (ORDER BY bill_count) - 1) // count(*) OVER ())::INTEGER AS f_score,
-       (1 + 5 * (rank() OVER (ORDER BY net_spend) - 1) // count(*) OVER ())::INTEGER AS m_score
+       (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())
+           ::INTEGER AS r_score,
+       (1 + 5 * (rank() OVER (ORDER BY bill_count) - 1) // count(*) OVER ())
+           ::INTEGER AS f_score,
+       (1 + 5 * (rank() OVER (ORDER BY net_spend) - 1) // count(*) OVER ())
+           ::INTEGER AS m_score
 FROM clients

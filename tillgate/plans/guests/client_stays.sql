@@ -13,7 +13,8 @@ WITH visits AS (
               AS stay
     FROM marked
 )
-SELECT id_club, id_client, min(dt_entry) AS stay_start, max(dt_exit) AS stay_end, count(*) AS visits,
+SELECT id_club, id_client, min(dt_entry) AS stay_start, max(dt_exit) AS stay_end,
+       count(*) AS visits,
        (epoch_us(max(dt_exit)) - epoch_us(min(dt_entry))) // 60000000 AS minutes
 FROM numbered
 GROUP BY id_club, id_client, stay

@@ -6,7 +6,8 @@ WITH members AS (
         GROUP BY client_id
     )
 )
-SELECT cohort, date_diff('month', cohort, date_trunc('month', dt_entry)::DATE)::INTEGER AS months_since,
+SELECT cohort,
+       date_diff('month', cohort, date_trunc('month', dt_entry)::DATE)::INTEGER AS months_since,
        cohort_size, count(DISTINCT client_id) AS active_clients,
        count(DISTINCT client_id) / cohort_size AS retention
 FROM members JOIN total_visits ON id_client = client_id

@@ -20,14 +20,22 @@ def client_detail_changes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     clients = fill_contact_defaults(Tables(spark, data_dir).read("total_clients"))
     day = ["client_id", "first_contact"]
     variants = keep_greatest(clients.select(*day, *_WATCHED_DETAILS), day, _WATCHED_DETAILS)
-    before = F.lag(F.struct(*_WATCHED_DETAILS)).over(Window.partitionBy("client_id").orderBy("first_contact"))
+    before = F.lag(F.struct(*_WATCHED_DETAILS)).over(
+        Window.partitionBy("client_id").orderBy("first_contact")
+    )
     comparisons = (
-        F.struct(F.lit(name).alias("field"), F.col("before")[name].alias("old_value"), F.col(name).alias("new_value"))
+        F.struct(
+            F.lit(name).alias("field"),
+            F.col("before")[name].alias("old_value"),
+            F.col(name).alias("new_value"),
+        )
         for name in _WATCHED_DETAILS
     )
     return (
         variants.withColumn("before", before)
-        .select("client_id", F.col("first_contact").alias("changed_on"), F.inline(F.array(*comparisons)))
+        .select(
+            "client_id", F.col("first_contact").alias("changed_on"), F.inline(F.array(*comparisons))
+        )
         .where(F.col("old_value") != F.col("new_value"))
     )
 
@@ -53,10 +61,14 @@ def duplicate_client_candidates(spark: SparkSession, data_dir: Folders) -> DataF
     )
     spellings = cards.groupBy(*person, "surname").agg(F.count("*").alias("holders"))
     varied = cards.groupBy(*person).agg((F.min("surname") != F.max("surname")).alias("varies"))
-    near = near_spellings(lookup(spellings, varied.where("varies"), person, "semi"), person, "surname")
+    near = near_spellings(
+        lookup(spellings, varied.where("varies"), person, "semi"), person, "surname"
+    )
 
     sized = spellings.withColumnRenamed("surname", "text_a")
-    same = sized.where(F.col("holders") > 1).withColumns({"text_b": F.col("text_a"), "edits": F.lit(0)})
+    same = sized.where(F.col("holders") > 1).withColumns(
+        {"text_b": F.col("text_a"), "edits": F.lit(0)}
+    )
     matches = materialize(union_all([lookup(near, sized, [*person, "text_a"], "inner"), same]))
 
     def holders(side: str) -> DataFrame:
@@ -75,10 +87,14 @@ def client_households(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Group the cards that are linked, directly or through others, by a phone or an email."""
     clients = Tables(spark, data_dir).read("total_clients")
     contact = F.explode(F.array(phone_key("phone"), email_key("email"))).alias("contact")
-    holders = materialize(clients.select(F.col("client_id").alias("a"), contact).dropna().distinct())
+    holders = materialize(
+        clients.select(F.col("client_id").alias("a"), contact).dropna().distinct()
+    )
 
     # Linking each holder to one of them connects as much as linking all of them to each other.
-    first_holders = holders.groupBy("contact").agg(F.min("a").alias("b"), F.count("*").alias("holders"))
+    first_holders = holders.groupBy("contact").agg(
+        F.min("a").alias("b"), F.count("*").alias("holders")
+    )
     links = lookup(holders, first_holders.where(F.col("holders") > 1), ["contact"], "inner")
     members = connected_components(links.select("a", "b").where(F.col("a") != F.col("b")))
     sized = lookup(members, members.groupBy("root").count(), ["root"], "inner")

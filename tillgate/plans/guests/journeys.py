@@ -36,7 +36,9 @@ def client_stays(spark: SparkSession, data_dir: Folders, *, break_minutes: int =
         .distinct()
         .withColumn("visits", F.lit(1))
     )
-    stays = merge_intervals(visits, guest, "stay_start", "stay_end", timedelta(minutes=break_minutes))
+    stays = merge_intervals(
+        visits, guest, "stay_start", "stay_end", timedelta(minutes=break_minutes)
+    )
     return stays.withColumn("minutes", duration_minutes("stay_start", "stay_end"))
 
 
@@ -61,9 +63,15 @@ def club_switches(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show what share of each month's new clients visits any club in each later month."""
     tables = Tables(spark, data_dir)
-    cohorts = first_contacts(tables.read("total_clients")).withColumn("cohort", month_of("first_contact"))
+    cohorts = first_contacts(tables.read("total_clients")).withColumn(
+        "cohort", month_of("first_contact")
+    )
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
-    active = identified_visits(tables).select("id_client", month_of("dt_entry").alias("month")).distinct()
+    active = (
+        identified_visits(tables)
+        .select("id_client", month_of("dt_entry").alias("month"))
+        .distinct()
+    )
     return (
         lookup(active, cohorts, ["id_client"], "inner")
         .where(F.col("month") >= F.col("cohort"))
@@ -75,7 +83,9 @@ def cohort_retention(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
 
 
-def season_pass_conversion(spark: SparkSession, data_dir: Folders, *, within_days: int = 90) -> DataFrame:
+def season_pass_conversion(
+    spark: SparkSession, data_dir: Folders, *, within_days: int = 90
+) -> DataFrame:
     """Follow clients from a first single ticket to a return and on to a season pass.
 
     Clients count at the club and in the month of their first visit, wherever they return to.
@@ -97,7 +107,7 @@ def season_pass_conversion(spark: SparkSession, data_dir: Folders, *, within_day
         .agg(F.max("latest").alias("latest"), F.min("on_pass").alias("on_pass"))
         .where(~F.col("on_pass").eqNullSafe(began))
     )
-    return starters.groupBy(F.col("first.id_club").alias("id_club"), month_of(began).alias("month")).agg(
+    return starters.groupBy("first.id_club", month_of(began).alias("month")).agg(
         F.count("*").alias("starters"),
         F.count_if(F.col("latest") > began).alias("returned"),
         F.count("on_pass").alias("converted"),
@@ -109,8 +119,12 @@ def visitor_demographics(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Profile each club's visits by the guest's sex and by their age on the day of the visit."""
     tables = Tables(spark, data_dir)
     order = ["first_contact", "dt_birth", "sex"]
-    cards = keep_greatest(tables.read("total_clients").select("client_id", *order), ["client_id"], order)
-    people = cards.select(F.col("client_id").alias("id_client"), parse_birth_date("dt_birth").alias("born"), "sex")
+    cards = keep_greatest(
+        tables.read("total_clients").select("client_id", *order), ["client_id"], order
+    )
+    people = cards.select(
+        F.col("client_id").alias("id_client"), parse_birth_date("dt_birth").alias("born"), "sex"
+    )
     age = F.col("age")
     bands = (F.when(age.between(low, high), f"{low}-{high}") for low, high in _AGE_BANDS)
     return (

@@ -1,5 +1,7 @@
 WITH visits AS (
-    SELECT DISTINCT id_club, id_client, dt_entry, dt_exit FROM total_visits WHERE id_client IS NOT NULL
+    SELECT DISTINCT id_club, id_client, dt_entry, dt_exit
+    FROM total_visits
+    WHERE id_client IS NOT NULL
 ), placed AS (
     SELECT v.*, b.sale_id, b.total_payment_amount
     FROM (SELECT *, row_number() OVER () AS bill_no FROM (SELECT DISTINCT * FROM bills)) b

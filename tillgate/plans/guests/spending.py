@@ -24,7 +24,11 @@ def spend_per_visit(spark: SparkSession, data_dir: Folders, *, lead_minutes: int
     """
     tables = Tables(spark, data_dir)
     guest, lead = ["id_club", "id_client"], F.lit(timedelta(minutes=lead_minutes))
-    visits = identified_visits(tables).select(*guest, (F.col("dt_entry") - lead).alias("opens"), "dt_exit").distinct()
+    visits = (
+        identified_visits(tables)
+        .select(*guest, (F.col("dt_entry") - lead).alias("opens"), "dt_exit")
+        .distinct()
+    )
     bills = (
         tables.read("bills")
         .where(F.col("client_id").isNotNull() & F.col("dt").isNotNull())
@@ -45,7 +49,11 @@ def client_rfm(spark: SparkSession, data_dir: Folders, *, run_date: date = RUN_D
     tables = Tables(spark, data_dir)
 
     def past(name: str, time: str) -> DataFrame:
-        return tables.read(name).where(F.col("client_id").isNotNull() & (F.col(time) < midnight(run_date))).distinct()
+        return (
+            tables.read(name)
+            .where(F.col("client_id").isNotNull() & (F.col(time) < midnight(run_date)))
+            .distinct()
+        )
 
     bills = past("bills", "dt")
     refunds = past("refunds", "dt_refund").select("client_id", "total_piece")
@@ -59,5 +67,9 @@ def client_rfm(spark: SparkSession, data_dir: Folders, *, run_date: date = RUN_D
         )
         .where(F.col("bill_count") > 0)
     )
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("bill_count"), "m_score": F.col("net_spend")}
+    merits = {
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("bill_count"),
+        "m_score": F.col("net_spend"),
+    }
     return with_quantile_scores(clients, merits, grades=5)

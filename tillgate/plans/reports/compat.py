@@ -17,41 +17,69 @@ from tillgate.sources.store import Store
 from tillgate.sources.tables import Folder, Folders, Tables
 
 
-def attributed_lines_compat(spark: SparkSession, data_dir: Folders, *, club: str | None = None) -> DataFrame:
+def attributed_lines_compat(
+    spark: SparkSession, data_dir: Folders, *, club: str | None = None
+) -> DataFrame:
     """List the categorised sale lines as often as the old reports counted them."""
     return repeat_rows(_weighted_lines(Tables(spark, data_dir), club), "copies").select(
-        "club_id", "sale_id", "dt", "product_id", "total_piece", "division", "category", "is_sub", "revenue_share"
+        "club_id",
+        "sale_id",
+        "dt",
+        "product_id",
+        "total_piece",
+        "division",
+        "category",
+        "is_sub",
+        "revenue_share",
     )
 
 
 def own_revenue_daily_compat(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, club: str | None = None
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    club: str | None = None,
 ) -> DataFrame:
     """Publish the own revenue report as it used to come out, from Parquet or CSV sales tables."""
     store = Store(spark, data_dir, store_dir)
     report = revenue.own_report(_old_ledger(store, club))
-    return store.publish("own_revenue_compat", report, revenue.REPORT_KEY)
+    return store.publish(store.scoped("own_revenue_compat", club), report, revenue.REPORT_KEY)
 
 
 def tenant_revenue_daily_compat(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, club: str | None = None
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    club: str | None = None,
 ) -> DataFrame:
     """Publish the tenant report as it used to come out, from Parquet or CSV sales tables."""
     store = Store(spark, data_dir, store_dir)
     report = revenue.tenant_report(_old_ledger(store, club))
-    return store.publish("tenant_revenue_compat", report, revenue.REPORT_KEY)
+    return store.publish(store.scoped("tenant_revenue_compat", club), report, revenue.REPORT_KEY)
 
 
 def weekly_scorecard_compat(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, club: str | None = None
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    club: str | None = None,
 ) -> DataFrame:
     """Publish the weekly scorecard as it used to come out."""
     store = Store(spark, data_dir, store_dir)
     attendance = legacy.weekly_attendance(read_visits(store, club), store.read("total_clients"))
-    return store.publish("scorecard_compat", legacy.scorecard(_old_ledger(store, club), attendance), WEEK_KEY)
+    return store.publish(
+        store.scoped("scorecard_compat", club),
+        legacy.scorecard(_old_ledger(store, club), attendance),
+        WEEK_KEY,
+    )
 
 
-def commission_restatement(spark: SparkSession, data_dir: Folders, *, club: str | None = None) -> DataFrame:
+def commission_restatement(
+    spark: SparkSession, data_dir: Folders, *, club: str | None = None
+) -> DataFrame:
     """Show by club, month and tenant category how far the published commission was off."""
     tables = Tables(spark, data_dir)
     net = net_of_refunds("gross", "refunded")
@@ -63,12 +91,17 @@ def commission_restatement(spark: SparkSession, data_dir: Folders, *, club: str
         union_all(sides)
         .where("is_sub")
         .groupBy("club_id", month_of("date").alias("month"), "category", "revenue_share")
-        .agg(total("published").alias("published_turnover"), total("corrected").alias("corrected_turnover"))
+        .agg(
+            total("published").alias("published_turnover"),
+            total("corrected").alias("corrected_turnover"),
+        )
         .withColumns(
             {
                 "published_commission": commission("published_turnover", "revenue_share"),
                 "corrected_commission": commission("corrected_turnover", "revenue_share"),
-                "difference": commission(F.col("corrected_turnover") - F.col("published_turnover"), "revenue_share"),
+                "difference": commission(
+                    F.col("corrected_turnover") - F.col("published_turnover"), "revenue_share"
+                ),
             }
         )
         .drop("revenue_share")
@@ -82,5 +115,7 @@ def _weighted_lines(tables: Tables, club: str | None) -> DataFrame:
 
 
 def _old_ledger(tables: Tables, club: str | None) -> DataFrame:
-    refunds = legacy.daily_refunds(*(tables.read(name, club) for name in ("refunds", "products", "tenant_rules")))
+    refunds = legacy.daily_refunds(
+        *(tables.read(name, club) for name in ("refunds", "products", "tenant_rules"))
+    )
     return legacy.ledger(_weighted_lines(tables, club), refunds)

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillgate.plans.feeds.landing import label_for
 from tillgate.plans.reports.revenue import (
     publish_own_revenue,
     publish_tenant_revenue,
@@ -12,27 +13,36 @@ from tillgate.plans.reports.revenue import (
     report_share_conflicts,
 )
 from tillgate.plans.reports.weekly import publish_scorecard
-from tillgate.plans.sales.daily import load_sales
-from tillgate.plans.visits.daily import load_visits
+from tillgate.plans.sales.daily import sales_changes
+from tillgate.plans.visits.daily import visit_changes
 from tillgate.session import run_together
 from tillgate.settings import RUN_DATE
 from tillgate.sources.scratch import materialize
-from tillgate.sources.store import Store
+from tillgate.sources.store import Change, Store
 from tillgate.sources.tables import Folder, Folders
 
 
 def nightly_run(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Load the landed visits, clients and sales, then publish all three reports.
 
-    If it stops, run it again: finished loads are skipped and a half-written one is completed.
-    Returns the scorecard.
+    All tables get their rows in one load. If the run stops, start it again: the load is made,
+    completed or skipped, as need be. Returns the scorecard.
     """
     store = Store(spark, data_dir, store_dir)
-    load_visits(store, run_date)
-    load_sales(store, run_date)
 
+    def plan() -> list[Change]:
+        visits, sales = run_together(
+            spark, [partial(load, store, run_date) for load in (visit_changes, sales_changes)]
+        )
+        return visits + sales
+
+    store.load(label_for(store, "night", run_date), plan)
     ledger = materialize(read_ledger(store))
     reports = [publish_scorecard, publish_own_revenue, publish_tenant_revenue]
     actions = [partial(publish, store, ledger) for publish in reports]

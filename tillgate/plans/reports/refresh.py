@@ -49,8 +49,13 @@ def revenue_incremental_refresh(
 
     reflected = [] if check_all else json.loads(files.read_text(spark, basis_note))
     is_stale = _folder().isin(_folders(_stale_rows(store, reflected)))
-    lines, refunds = (_with_club(store.partitioned(name)).where(is_stale).drop("load").distinct() for name in _FACTS)
-    ledger = revenue.daily_ledger(revenue.movements(lines, refunds), store.read("products"), store.read("tenant_rules"))
+    lines, refunds = (
+        _with_club(store.partitioned(name)).where(is_stale).drop("load").distinct()
+        for name in _FACTS
+    )
+    ledger = revenue.daily_ledger(
+        revenue.movements(lines, refunds), store.read("products"), store.read("tenant_rules")
+    )
     new = materialize(_report(ledger))
     old = spark.read.schema(new.schema).parquet(store.path(REPORT)).where(is_stale)
     changes = materialize(_differences(old, new))
@@ -65,8 +70,12 @@ def _stale_rows(store: Store, reflected: list[str]) -> DataFrame:
     """The sales and refunds that are new to the report or whose product has moved since."""
     is_new = ~F.col("load").isin(reflected)
     products = store.partitioned("products")
-    sighted = lookup(products, products.where(is_new).select("product_id").distinct(), ["product_id"], "semi")
-    moved = materialize(current_divisions(sighted).subtract(current_divisions(sighted.where(~is_new))))
+    sighted = lookup(
+        products, products.where(is_new).select("product_id").distinct(), ["product_id"], "semi"
+    )
+    moved = materialize(
+        current_divisions(sighted).subtract(current_divisions(sighted.where(~is_new)))
+    )
     facts = _with_club(union_all(store.partitioned(name) for name in _FACTS))
     return union_all([facts.where(is_new), lookup(facts, moved, ["product_id"], "semi")])
 
@@ -74,7 +83,11 @@ def _stale_rows(store: Store, reflected: list[str]) -> DataFrame:
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     key = [*revenue.REPORT_KEY, *_CLUB_MONTH]
     figures = F.struct(*(name for name in new.columns if name not in key))
-    action = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted").otherwise("updated")
+    action = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new").isNull(), "deleted")
+        .otherwise("updated")
+    )
     return (
         old.select(*key, figures.alias("old"))
         .join(new.select(*key, figures.alias("new")), key, "full")
@@ -97,7 +110,9 @@ def _report(ledger: DataFrame) -> DataFrame:
 
 def _write(store: Store, report: DataFrame, emptied: Iterable[str] = ()) -> None:
     tasks = store.spark.sparkContext.defaultParallelism
-    overwrite_partitions(report.repartition(tasks, *_CLUB_MONTH), store.path(REPORT), _CLUB_MONTH, emptied)
+    overwrite_partitions(
+        report.repartition(tasks, *_CLUB_MONTH), store.path(REPORT), _CLUB_MONTH, emptied
+    )
 
 
 def _loads(store: Store) -> list[str]:

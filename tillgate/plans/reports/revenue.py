@@ -1,6 +1,7 @@
 """Own revenue and tenant commission."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tillgate.functions.money import commission, net_of_refunds, percentage, tot
 from tillgate.operators import revenue
 from tillgate.operators.attribution import attribute, conflicting_rules
 from tillgate.schemas import COMMISSION, MONEY_TOTAL
+from tillgate.session import run_together
 from tillgate.sources.scratch import materialize
 from tillgate.sources.store import Store, overwrite_partitions
 from tillgate.sources.tables import Folder, Folders, Tables
@@ -17,7 +19,9 @@ from tillgate.sources.tables import Folder, Folders, Tables
 log = logging.getLogger(__name__)
 
 
-def attributed_lines(spark: SparkSession, data_dir: Folders, *, club: str | None = None) -> DataFrame:
+def attributed_lines(
+    spark: SparkSession, data_dir: Folders, *, club: str | None = None
+) -> DataFrame:
     """Attribute every distinct sale line to the club itself or to a tenant category."""
     tables = Tables(spark, data_dir)
     kept = ["club_id", "sale_id", "line_no", "dt", "product_id", "total_piece"]
@@ -27,18 +31,26 @@ def attributed_lines(spark: SparkSession, data_dir: Folders, *, club: str | None
 
 
 def own_revenue_daily(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, club: str | None = None
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    club: str | None = None,
 ) -> DataFrame:
     """Publish each club's own revenue by day and category, net of refunds, with month totals.
 
     The sales tables may be Parquet or headed CSV.
     """
     store = Store(spark, data_dir, store_dir)
-    return publish_own_revenue(store, read_ledger(store, club))
+    return publish_own_revenue(store, read_ledger(store, club), club)
 
 
 def tenant_revenue_daily(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, club: str | None = None
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    club: str | None = None,
 ) -> DataFrame:
     """Publish the tenants' net turnover and the club's commission by day and category.
 
@@ -46,11 +58,13 @@ def tenant_revenue_daily(
     different shares the latest applies, and those rules are published as ``share_conflicts``.
     """
     store = Store(spark, data_dir, store_dir)
-    report_share_conflicts(store, club)
-    return publish_tenant_revenue(store, read_ledger(store, club))
+    report = partial(publish_tenant_revenue, store, read_ledger(store, club), club)
+    return run_together(spark, [report, partial(report_share_conflicts, store)])[0]
 
 
-def weekly_tenant_shares(spark: SparkSession, data_dir: Folders, *, club: str | None = None) -> DataFrame:
+def weekly_tenant_shares(
+    spark: SparkSession, data_dir: Folders, *, club: str | None = None
+) -> DataFrame:
     """Give each tenant category's weekly net turnover and its percentage of all tenants'."""
     weekly = (
         read_ledger(Tables(spark, data_dir), club)
@@ -100,17 +114,17 @@ def read_ledger(tables: Tables, club: str | None = None) -> DataFrame:
     return revenue.daily_ledger(read_movements(tables, club), tables.read("products"), rules)
 
 
-def publish_own_revenue(store: Store, ledger: DataFrame) -> DataFrame:
+def publish_own_revenue(store: Store, ledger: DataFrame, club: str | None = None) -> DataFrame:
     report = revenue.own_report(revenue.with_month_totals(ledger))
-    return store.publish("own_revenue", report, revenue.REPORT_KEY)
+    return store.publish(store.scoped("own_revenue", club), report, revenue.REPORT_KEY)
 
 
-def publish_tenant_revenue(store: Store, ledger: DataFrame) -> DataFrame:
+def publish_tenant_revenue(store: Store, ledger: DataFrame, club: str | None = None) -> DataFrame:
     report = revenue.tenant_report(revenue.with_month_totals(ledger))
-    return store.publish("tenant_revenue", report, revenue.REPORT_KEY)
+    return store.publish(store.scoped("tenant_revenue", club), report, revenue.REPORT_KEY)
 
 
-def report_share_conflicts(store: Store, club: str | None = None) -> None:
-    conflicts = store.publish("share_conflicts", conflicting_rules(store.read("tenant_rules", club)))
+def report_share_conflicts(store: Store) -> None:
+    conflicts = store.publish("share_conflicts", conflicting_rules(store.read("tenant_rules")))
     if not conflicts.isEmpty():
         log.warning("Some tenant rules disagree on a share; see %s", store.path("share_conflicts"))

@@ -50,17 +50,27 @@ def scorecard_matrix(
     store = Store(spark, data_dir, store_dir)
     card = scorecard.scorecard(read_ledger(store, club), read_attendance(store, club), categories)
     cells = scorecard.scorecard_cells(materialize(card))
-    write_sheets(scorecard.sheet_rows(cells, labels or {}), f"{store.root}/scorecard_sheets", "club_id")
-    return cells.where(F.col("row_no") > 0).select("club_id", "row_no", "metric", "column_no", "week_label", "value")
+    write_sheets(
+        scorecard.sheet_rows(cells, labels or {}), f"{store.root}/scorecard_sheets", "club_id"
+    )
+    return cells.where(F.col("row_no") > 0).select(
+        "club_id", "row_no", "metric", "column_no", "week_label", "value"
+    )
 
 
-def weekly_visit_metrics(spark: SparkSession, data_dir: Folders, *, club: str | None = None) -> DataFrame:
+def weekly_visit_metrics(
+    spark: SparkSession, data_dir: Folders, *, club: str | None = None
+) -> DataFrame:
     """Count each club's weekly visits, hours by ticket type, new clients and its client base."""
     return scorecard.with_client_base(read_attendance(Tables(spark, data_dir), club))
 
 
 def club_visits_with_clients(
-    spark: SparkSession, data_dir: Folders, *, name_part: str = "упальн", since: date = FIRST_REPORTED_DAY
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    name_part: str = "упальн",
+    since: date = FIRST_REPORTED_DAY,
 ) -> DataFrame:
     """List visits with the client's first contact, a first-visit flag and the ticket type.
 
@@ -92,7 +102,10 @@ def read_attendance(tables: Tables, club: str | None = None) -> DataFrame:
 
 
 def publish_scorecard(
-    store: Store, ledger: DataFrame, club: str | None = None, categories: Mapping[str, str] = SCORECARD_CATEGORIES
+    store: Store,
+    ledger: DataFrame,
+    club: str | None = None,
+    categories: Mapping[str, str] = SCORECARD_CATEGORIES,
 ) -> DataFrame:
     card = scorecard.scorecard(ledger, read_attendance(store, club), categories)
-    return store.publish("scorecard", card, scorecard.WEEK_KEY)
+    return store.publish(store.scoped("scorecard", club), card, scorecard.WEEK_KEY)

@@ -10,7 +10,8 @@ counted AS (
     FROM ({{weekly_counts}})
 ), figures AS (
     SELECT *, own_net::DECIMAL(28, 6) + commission AS revenue,
-           client_base - lag(client_base) OVER (PARTITION BY club_id ORDER BY week) AS client_growth,
+           client_base - lag(client_base) OVER (PARTITION BY club_id ORDER BY week)
+               AS client_growth,
            CASE WHEN cafe IS NOT NULL THEN turnover END AS shown_turnover
     FROM ({{weekly_takings}}) LEFT JOIN attendance USING (club_id, week)
     WHERE own_net IS NOT NULL

@@ -17,7 +17,11 @@ from tillgate.sources.tables import Folder, Folders
 
 
 def products_upsert(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Keep ``current_products``: each product's latest sighting in the store or the sales feed.
 
@@ -26,7 +30,9 @@ def products_upsert(
     """
     store = Store(spark, data_dir, store_dir)
     stored = union_all(store.read_or_empty(name) for name in ("products", "current_products"))
-    sightings = union_all([stored.withColumn("is_stored", F.lit(True)), sold_products(store, run_date)])
+    sightings = union_all(
+        [stored.withColumn("is_stored", F.lit(True)), sold_products(store, run_date)]
+    )
 
     sighting = F.struct("last_seen", F.struct(*PRODUCT_DETAILS).alias("details"))
     action = (
@@ -36,14 +42,19 @@ def products_upsert(
     )
     catalog = materialize(
         sightings.groupBy("product_id")
-        .agg(F.max(sighting).alias("now"), F.max(F.when(F.col("is_stored"), sighting)).alias("before"))
+        .agg(
+            F.max(sighting).alias("now"),
+            F.max(F.when(F.col("is_stored"), sighting)).alias("before"),
+        )
         .select("product_id", "now.details.*", "now.last_seen", action.alias("action"))
     )
     store.upsert("current_products", catalog, ["product_id"])
     return catalog
 
 
-def product_versions(spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None) -> DataFrame:
+def product_versions(
+    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None
+) -> DataFrame:
     """Publish each product's history: one row for each stretch in which its details held.
 
     ``valid_to`` is the next version's ``valid_from``, so the periods neither overlap nor leave

@@ -9,7 +9,7 @@ from tillgate.functions.dates import day_of
 from tillgate.operators import documents
 from tillgate.operators.keys import not_stored
 from tillgate.operators.resume import days_due, sales_resume_points
-from tillgate.plans.feeds.landing import all_replies, due_replies, gaps_in, label_for
+from tillgate.plans.feeds.landing import all_replies, due_replies, gaps_in, label_for, note_once
 from tillgate.schemas import SALE_KEY
 from tillgate.settings import RUN_DATE
 from tillgate.sources.scratch import materialize
@@ -28,25 +28,33 @@ def sales_daily_load(
     """Append each club's sales and refunds since its last stored payment to the five tables.
 
     A document that is stored already adds nothing. Failed and empty days are noted in
-    ``troubled_replies`` and documents without an id in ``unidentified_documents``. Returns one
-    row for each appended document, which is also kept in ``loaded_documents``.
+    ``troubled_sales_replies`` and documents without an id in ``unidentified_documents``. Returns
+    one row for each appended document, which is also kept in ``loaded_documents``.
     """
     store = Store(spark, data_dir, store_dir)
     return store.added_by(load_sales(store, run_date, club), "loaded_documents")
 
 
 def late_sales_catch_up(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    run_date: date = RUN_DATE,
+    landed_since: date | None = None,
 ) -> DataFrame:
     """Append the sales that landed for days which the daily load had already passed.
 
-    Returns their bills, with the day that they were sent for and by how many days they were late.
+    With ``landed_since``, older replies are not searched again. Returns the bills, with the day
+    that they were sent for and by how many days they were late.
     """
     store = Store(spark, data_dir, store_dir)
 
     def plan() -> list[Change]:
-        points = materialize(sales_resume_points(store.read_or_empty("payments"), store.read("clubs")))
-        replies = all_replies(store, "sales", run_date).join(points, "club_id")
+        points = materialize(
+            sales_resume_points(store.read_or_empty("payments"), store.read("clubs"))
+        )
+        replies = all_replies(store, "sales", run_date, landed_since).join(points, "club_id")
         passed = replies.where(F.col("day") <= F.col("loaded_through"))
         latest = materialize(documents.latest_versions(documents.decode_documents(passed)))
         late = materialize(not_stored(latest, store.read_or_empty("bills"), SALE_KEY))
@@ -54,33 +62,38 @@ def late_sales_catch_up(
         rows = documents.sale_tables(late) | {"late_sales": late.withColumns(lateness)}
         return [Change(name, added) for name, added in rows.items()]
 
-    label = label_for(store, "late-sales", run_date)
+    label = label_for(store, f"late-sales-{landed_since or 'ever'}", run_date)
     store.load(label, plan)
     return store.added_by(label, "late_sales")
 
 
 def load_sales(store: Store, run_date: date, club: str | None = None) -> str:
     """Make the daily sales load and return its label."""
-
-    def plan() -> list[Change]:
-        points = sales_resume_points(store.read_or_empty("payments"), store.read("clubs", club))
-        replies = due_replies(store, ["sales", "refunds"], materialize(days_due(points, run_date)))
-        decoded = materialize(documents.decode_documents(replies))
-        fresh = materialize(_not_yet_loaded(store, documents.latest_versions(decoded)))
-        is_sale = F.col("feed") == "sales"
-        rows = documents.sale_tables(fresh.where(is_sale)) | {
-            "refunds": documents.refund_lines(fresh.where(~is_sale)),
-            "loaded_documents": documents.document_summaries(fresh.where(is_sale | (F.size("items") > 0))),
-            "unidentified_documents": documents.unidentified_documents(decoded),
-            "troubled_replies": gaps_in(decoded),
-        }
-        return [Change(name, added) for name, added in rows.items()]
-
     label = label_for(store, "sales", run_date, club)
-    store.load(label, plan)
+    store.load(label, lambda: sales_changes(store, run_date, club))
     return label
 
 
+def sales_changes(store: Store, run_date: date, club: str | None = None) -> list[Change]:
+    """What the daily sales load adds to the store."""
+    points = sales_resume_points(store.read_or_empty("payments"), store.read("clubs", club))
+    replies = due_replies(store, ["sales", "refunds"], materialize(days_due(points, run_date)))
+    decoded = materialize(documents.decode_documents(replies))
+    fresh = materialize(_not_yet_loaded(store, documents.latest_versions(decoded)))
+    is_sale = F.col("feed") == "sales"
+    rows = documents.sale_tables(fresh.where(is_sale)) | {
+        "refunds": documents.refund_lines(fresh.where(~is_sale)),
+        "loaded_documents": documents.document_summaries(
+            fresh.where(is_sale | (F.size("items") > 0))
+        ),
+    }
+    return [
+        *(Change(name, added) for name, added in rows.items()),
+        note_once(store, "unidentified_documents", documents.unidentified_documents(decoded)),
+        note_once(store, "troubled_sales_replies", gaps_in(decoded)),
+    ]
+
+
 def _not_yet_loaded(store: Store, batch: DataFrame) -> DataFrame:
     key = ["feed", "booked_club_id", "document_id"]
     sales = store.read_or_empty("bills").select(F.lit("sales"), "club_id", "sale_id")

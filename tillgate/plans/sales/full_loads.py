@@ -20,7 +20,11 @@ _HEADER = ["sale_id", "client_id", "dt", "total_discount", "total_payment_amount
 
 
 def bills_full_load(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Reload the header of every sale. Sales without an id go to ``unidentified_sales``."""
     store = Store(spark, data_dir, store_dir)
@@ -37,7 +41,11 @@ def bills_full_load(
 
 
 def bill_lines_full_load(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Reload the lines of every sale, numbered from 0 so that equal lines stay apart."""
     store = Store(spark, data_dir, store_dir)
@@ -46,7 +54,11 @@ def bill_lines_full_load(
 
 
 def payments_full_load(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Reload the payments of every sale, each with its own time and type."""
     store = Store(spark, data_dir, store_dir)
@@ -55,7 +67,11 @@ def payments_full_load(
 
 
 def products_full_load(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Rebuild the catalog from the products inside the sales, one row for each variant.
 
@@ -66,7 +82,11 @@ def products_full_load(
 
 
 def refunds_full_load(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Reload the lines of every refund, each repeating the refund's header."""
     store = Store(spark, data_dir, store_dir)

@@ -13,7 +13,7 @@ from tillgate.session import run_together
 from tillgate.sources.csv_files import read_csv_leniently
 from tillgate.sources.scratch import materialize
 from tillgate.sources.store import Store
-from tillgate.sources.tables import Folder
+from tillgate.sources.tables import Folder, Folders
 
 # The column by whose sum a moved table can be checked against the books.
 _CONTROL_AMOUNTS = {
@@ -24,7 +24,9 @@ _CONTROL_AMOUNTS = {
 }
 
 
-def sales_store_migration(spark: SparkSession, data_dir: Folder, *, store_dir: Folder | None = None) -> DataFrame:
+def sales_store_migration(
+    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None
+) -> DataFrame:
     """Move the five sales CSV files in ``data_dir`` into the store's tables, split by month.
 
     Rows that restarts appended twice are kept once, and records that do not fit their table go
@@ -32,10 +34,13 @@ def sales_store_migration(spark: SparkSession, data_dir: Folder, *, store_dir: F
     again. Returns row counts and a control sum for each table and month.
     """
     store = Store(spark, data_dir, store_dir)
-    moved = run_together(spark, [partial(_move, store, name, f"{data_dir}/{name}.csv") for name in SALES_TABLES])
+    moved = run_together(spark, [partial(_move, store, name) for name in SALES_TABLES])
     records = union_all(moved)
     is_readable = F.col("unreadable").isNull()
-    store.publish("unreadable_records", records.where(~is_readable).select("table_name", "unreadable", "copies"))
+    store.publish(
+        "unreadable_records",
+        records.where(~is_readable).select("table_name", "unreadable", "copies"),
+    )
     return (
         records.where(is_readable)
         .groupBy("table_name", "month")
@@ -47,9 +52,9 @@ def sales_store_migration(spark: SparkSession, data_dir: Folder, *, store_dir: F
     )
 
 
-def _move(store: Store, name: str, path: str) -> DataFrame:
+def _move(store: Store, name: str) -> DataFrame:
     """Write one table; return a row for each distinct record of its file."""
-    records = read_csv_leniently(store.spark, path, TABLES[name])
+    records = read_csv_leniently(store.spark, store.require(name, ["csv"]), TABLES[name])
     distinct = materialize(records.groupBy(*records.columns).agg(F.count("*").alias("copies")))
     store.rebuild(name, distinct.where(F.col("unreadable").isNull()))
     amount = F.col(_CONTROL_AMOUNTS[name]) if name in _CONTROL_AMOUNTS else F.lit(0)

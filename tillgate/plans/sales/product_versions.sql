@@ -8,8 +8,8 @@ WITH kept AS (
                  title DESC NULLS LAST
     ) = 1
 ), marked AS (
-    SELECT *, details IS DISTINCT FROM lag(details) OVER (PARTITION BY product_id ORDER BY last_seen)
-              AS opens
+    SELECT *, lag(details) OVER (PARTITION BY product_id ORDER BY last_seen)
+              IS DISTINCT FROM details AS opens
     FROM kept
 ), numbered AS (
     SELECT *, sum(opens::INTEGER) OVER (PARTITION BY product_id ORDER BY last_seen)::INTEGER

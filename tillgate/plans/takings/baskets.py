@@ -1,90 +1,55 @@
-"""Which products are bought together. A basket is the set of products on one bill."""
+"""Which products are bought together."""
 
 import math
+from itertools import islice
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.operators.keys import lookup
-from tillgate.operators.pairs import sliced_join
-from tillgate.schemas import SALE_KEY
-from tillgate.sources.scratch import materialize
+from tillgate.operators.baskets import Baskets
+from tillgate.operators.keys import lookup, union_all
 from tillgate.sources.tables import Folders, Tables
 
 
 def product_pair_lift(spark: SparkSession, data_dir: Folders, *, min_baskets: int = 5) -> DataFrame:
-    """Find the pairs of products that share ``min_baskets`` bills, with confidence and lift.
-
-    Candidates are pruned without losing a pair. Products that are too rare by themselves go
-    first. Then the ``min_baskets - 1`` largest bills are set aside: a pair that qualifies must
-    also be on some other bill, so they only add to the counts of pairs found there.
-    """
-    items = _basket_items(Tables(spark, data_dir))
-    sizes = materialize(items.groupBy(*SALE_KEY).agg(F.count("*").alias("size")))
-    largest = sizes.orderBy(F.desc("size"), *SALE_KEY).take(min_baskets - 1)
-    set_aside = F.coalesce(
-        *(F.when((F.col("club_id") == bill.club_id) & (F.col("sale_id") == bill.sale_id), place) for place, bill in enumerate(largest)),
-        F.lit(None).cast("int"),
-    )
-    products = materialize(
-        items.groupBy("product_id")
-        .agg(F.count("*").alias("holding"), F.collect_set(set_aside).alias("large_bills"))
-        .where(F.col("holding") >= min_baskets)
-    )
-
-    common = lookup(items, products, ["product_id"], "semi")
-    ordinary = lookup(common, sizes.where((F.col("size") > 1) & set_aside.isNull()), SALE_KEY, "inner")
-    first, second = (ordinary.withColumnRenamed("product_id", f"product_{side}") for side in "ab")
-    pairs = (
-        sliced_join(first, second, [*SALE_KEY, "size"], F.col("size"))
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .count()
-    )
-    for side in "ab":
-        about = products.toDF(f"product_{side}", f"holding_{side}", f"large_bills_{side}")
-        pairs = lookup(pairs, about, [f"product_{side}"], "inner")
-
-    baskets = F.col("count") + F.size(F.array_intersect("large_bills_a", "large_bills_b"))
-    return pairs.where(baskets >= min_baskets).select(
+    """Find the pairs of products that share ``min_baskets`` bills, with confidence and lift."""
+    bills = Baskets(Tables(spark, data_dir).read("bill_lines"))
+    sets = union_all(islice(bills.frequent_sets(min_baskets), 2))
+    members, shared = F.col("members"), F.col("baskets")
+    singles = sets.where(F.size(members) == 1).select(F.get(members, 0), "baskets")
+    pairs = sets.where(F.size(members) == 2)
+    for place, side in enumerate("ab"):
+        product = f"product_{side}"
+        named = pairs.withColumn(product, F.get(members, place))
+        pairs = lookup(named, singles.toDF(product, f"holding_{side}"), [product], "inner")
+    return pairs.select(
         "product_a",
         "product_b",
-        baskets.alias("baskets"),
-        (baskets / F.col("holding_a")).alias("confidence_a"),
-        (baskets / F.col("holding_b")).alias("confidence_b"),
-        (baskets * float(sizes.count()) / (F.col("holding_a").cast("double") * F.col("holding_b"))).alias("lift"),
+        "baskets",
+        (shared / F.col("holding_a")).alias("confidence_a"),
+        (shared / F.col("holding_b")).alias("confidence_b"),
+        (shared * float(bills.count) / (F.col("holding_a") * 1.0 * F.col("holding_b"))).alias(
+            "lift"
+        ),
     )
 
 
 def frequent_baskets(
     spark: SparkSession, data_dir: Folders, *, one_in: int = 1000, min_baskets: int = 5
 ) -> DataFrame:
-    """Find the product sets of any size on ``one_in`` bills and on ``min_baskets`` at least."""
-    items = _basket_items(Tables(spark, data_dir))
-    all_baskets = items.select(*SALE_KEY).distinct().count()
-    needed = max(min_baskets, math.ceil(all_baskets / one_in))
+    """Find the product sets of any size that often share a bill, as candidates for bundles.
 
-    # Without the rare products no basket exceeds ``one_in`` times the mean size, whatever the bill.
-    frequent = items.groupBy("product_id").count().where(F.col("count") >= needed)
-    baskets = materialize(
-        lookup(items, frequent, ["product_id"], "semi")
-        .groupBy(*SALE_KEY)
-        .agg(F.collect_list("product_id").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-    )
-    support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sets = FPGrowth(minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets
-    return sets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.array_join(F.sort_array("items"), ",").alias("product_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / max(all_baskets, 1)).alias("support"),
+    A set must be on ``one_in`` so many bills, and on ``min_baskets`` at least.
+    """
+    bills = Baskets(Tables(spark, data_dir).read("bill_lines"))
+    needed = max(min_baskets, math.ceil(bills.count / one_in))
+    return (
+        union_all(bills.frequent_sets(needed))
+        .where(F.size("members") > 1)
+        .select(
+            F.array_join("members", ",").alias("product_ids"),
+            F.size("members").alias("set_size"),
+            "baskets",
+            F.try_divide("baskets", F.lit(bills.count)).alias("support"),
+        )
     )
-
-
-def _basket_items(tables: Tables) -> DataFrame:
-    lines = tables.read("bill_lines").where(F.col("product_id").isNotNull())
-    return materialize(lines.select(*SALE_KEY, "product_id").distinct())

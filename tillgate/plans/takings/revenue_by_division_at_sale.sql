@@ -12,7 +12,8 @@ WITH sightings AS (
            coalesce((SELECT arg_max(seen_in, last_seen) FROM sightings s
                      WHERE s.product_id = l.product_id AND s.last_seen <= l.dt),
                     oldest, 'unknown') AS division
-    FROM (SELECT DISTINCT * FROM bill_lines WHERE dt IS NOT NULL) l LEFT JOIN ends USING (product_id)
+    FROM (SELECT DISTINCT * FROM bill_lines WHERE dt IS NOT NULL) l
+    LEFT JOIN ends USING (product_id)
 )
 SELECT club_id, date_trunc('month', dt)::DATE AS month, division, count(*) AS line_count,
        coalesce(sum(total_piece), 0)::DECIMAL(28, 2) AS gross,

@@ -1,9 +1,11 @@
 """Takings by bill, day, month and product."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillgate.functions.dates import day_of, month_of
+from tillgate.functions.dates import day_of, midnight, month_of
 from tillgate.functions.money import net_of_refunds, or_zero, percentage, ratio, total
 from tillgate.functions.text import folded, null_if_empty, text_or
 from tillgate.operators.attribution import attribute
@@ -57,7 +59,11 @@ def revenue_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame:
     within_clubs = (
         moved.withColumn("month", month_of("date"))
         .groupingSets([club, category], *category)
-        .agg(*summed_amounts(), total("discount").alias("discounts"), F.count_distinct("sale_id").alias("bill_count"))
+        .agg(
+            *summed_amounts(),
+            total("discount").alias("discounts"),
+            F.count_distinct("sale_id").alias("bill_count"),
+        )
         .join(tables.read("clubs").select("club_id", "region"), "club_id", "left")
         .withColumn("region", text_or("region", UNKNOWN))
     )
@@ -132,11 +138,15 @@ def revenue_by_division_at_sale(spark: SparkSession, data_dir: Folders) -> DataF
     sightings = (
         tables.read("products")
         .where(F.col("last_seen").isNotNull())
-        .select("product_id", F.col("last_seen").alias("dt"), F.struct("last_seen", "division").alias("seen"))
+        .select(
+            "product_id",
+            F.col("last_seen").alias("dt"),
+            F.struct("last_seen", "division").alias("seen"),
+        )
     )
-    known_as = text_or("seen.division", UNKNOWN)
+    known_as, age = text_or("seen.division", UNKNOWN), midnight(date.max) - F.col("dt")
     careers = sightings.groupBy(*product).agg(
-        F.min("seen").alias("earliest"),
+        F.max_by("seen", F.struct(age, "seen")).alias("earliest"),
         F.max("seen").alias("latest"),
         (F.min(known_as) != F.max(known_as)).alias("moved"),
     )
@@ -158,7 +168,9 @@ def revenue_by_division_at_sale(spark: SparkSession, data_dir: Folders) -> DataF
     timeline = union_all([sales.where(F.col("dt").isNotNull()), moves])
     placed = with_running(timeline, product, ["dt"], day_of("dt"), F.max, F.col("seen"))
 
-    at_sale = F.when(F.col("running").isNull(), F.col("first_division")).otherwise(text_or("running.division", UNKNOWN))
+    at_sale = F.when(F.col("running").isNull(), F.col("first_division")).otherwise(
+        text_or("running.division", UNKNOWN)
+    )
     return (
         union_all([placed.where(F.col("seen").isNull()), sales.where(F.col("dt").isNull())])
         .withColumn("division", at_sale)
@@ -166,6 +178,8 @@ def revenue_by_division_at_sale(spark: SparkSession, data_dir: Folders) -> DataF
         .agg(
             F.sum("line_count").alias("line_count"),
             total("gross").alias("gross"),
-            total(F.when(F.col("division") != F.col("current_division"), F.col("gross"))).alias("moved_gross"),
+            total(F.when(F.col("division") != F.col("current_division"), F.col("gross"))).alias(
+                "moved_gross"
+            ),
         )
     )

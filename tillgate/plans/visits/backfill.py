@@ -33,8 +33,9 @@ def visits_extract(
 ) -> DataFrame:
     """Export the landed visits, uncleaned and with their club's details, to ``raw_visits.csv``.
 
-    The export runs from each club's opening day, or from ``since``, through yesterday, and is
-    what a backfill on the same store reads. The days that it lacks go to ``extract_gaps``.
+    The export runs from each club's opening day through yesterday, and is what a backfill on the
+    same store reads. The days that it lacks go to ``raw_visits-gaps``. An export of one ``club``
+    or of the days ``since`` some day has these in its name, so that no backfill takes it for all.
     """
     store = Store(spark, data_dir, store_dir)
     clubs = store.read("clubs", club)
@@ -48,19 +49,26 @@ def visits_extract(
         .withColumn("club_id", F.col("stated_club_id"))
         .select(*RAW_VISIT_COLUMNS, *_CLUB_DETAILS)
     )
-    blanked = visits.withColumns({name: null_if_empty(name) for name, kind in visits.dtypes if kind == TEXT})
+    blanked = visits.withColumns(
+        {field: null_if_empty(field) for field, kind in visits.dtypes if kind == TEXT}
+    )
+    name = store.scoped(f"raw_visits-{since}" if since else "raw_visits", club)
     export, _ = run_together(
         spark,
         [
-            partial(store.export_csv, "raw_visits", blanked),
-            partial(store.publish, "extract_gaps", gaps_in(decoded)),
+            partial(store.export_csv, name, blanked),
+            partial(store.publish, f"{name}-gaps", gaps_in(decoded)),
         ],
     )
     return export
 
 
 def visits_backfill(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Clean the visit export and replace the visit, client, club and quarantine tables.
 
@@ -82,20 +90,28 @@ def visits_backfill(
     return store.read("total_visits")
 
 
-def clients_backfill(spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None) -> DataFrame:
+def clients_backfill(
+    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None
+) -> DataFrame:
     """Replace the client table with the variants of client details found in the visit export."""
     store = Store(spark, data_dir, store_dir)
     return _replace_clients(store, clean_export(store))
 
 
-def club_dimension(spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None) -> DataFrame:
+def club_dimension(
+    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None
+) -> DataFrame:
     """Replace the club table with the registry details of the clubs that have a clean visit."""
     store = Store(spark, data_dir, store_dir)
     return _replace_clubs(store, clean_export(store))
 
 
 def visit_rejects(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Quarantine the raw visits that a backfill refuses, so that staff can write corrections.
 
@@ -103,11 +119,19 @@ def visit_rejects(
     """
     store = Store(spark, data_dir, store_dir)
     return _replace_quarantine(store, clean_export(store), run_date).select(
-        "visit_id", "club_id", "client_id", "visit_date", "date_of_arrival", "date_of_departure", "reason"
+        "visit_id",
+        "club_id",
+        "client_id",
+        "visit_date",
+        "date_of_arrival",
+        "date_of_departure",
+        "reason",
     )
 
 
-def visit_repairs(spark: SparkSession, data_dir: Folders, *, run_date: date = RUN_DATE) -> DataFrame:
+def visit_repairs(
+    spark: SparkSession, data_dir: Folders, *, run_date: date = RUN_DATE
+) -> DataFrame:
     """List the visits whose times a backfill changes, as reported and as stored.
 
     ``corrected`` marks an arrival set by hand and ``closed_out`` a departure set to closing time.
@@ -145,7 +169,9 @@ def _replace_clients(store: Store, cleaned: DataFrame) -> DataFrame:
 def _replace_clubs(store: Store, cleaned: DataFrame) -> DataFrame:
     visited = cleaning.accepted(cleaned).select("club_id").distinct()
     clubs = store.read("clubs").join(visited, "club_id", "semi").drop("utc_offset")
-    return store.publish("total_clubs", clubs.withColumnsRenamed({"club_id": "id", "club_name": "name"}))
+    return store.publish(
+        "total_clubs", clubs.withColumnsRenamed({"club_id": "id", "club_name": "name"})
+    )
 
 
 def _replace_quarantine(store: Store, cleaned: DataFrame, run_date: date) -> DataFrame:

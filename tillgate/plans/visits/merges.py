@@ -20,23 +20,35 @@ from tillgate.sources.tables import Folder, Folders
 
 
 def visits_upsert(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    run_date: date = RUN_DATE,
+    landed_since: date | None = None,
 ) -> DataFrame:
     """Merge the last landed version of every visit into the visit table.
 
-    Only the partitions that hold a superseded row are written again. Returns the whole table,
-    with the ``action`` 'inserted', 'replaced' or 'kept' on each row.
+    With ``landed_since``, older replies are not merged again. Only the partitions that hold a
+    superseded row are written again. Returns the whole table, with the ``action`` 'inserted',
+    'replaced' or 'kept' on each row.
     """
     store = Store(spark, data_dir, store_dir)
-    records = decode_visits(all_replies(store, "visits", run_date)).where(F.col("visit_id").isNotNull())
+    records = decode_visits(all_replies(store, "visits", run_date, landed_since)).where(
+        F.col("visit_id").isNotNull()
+    )
     version = ["reply_id", "position"]
-    latest = keep_greatest(records.select(*RAW_VISIT_COLUMNS, *version), cleaning.VISIT_KEY, version)
+    latest = keep_greatest(
+        records.select(*RAW_VISIT_COLUMNS, *version), cleaning.VISIT_KEY, version
+    )
     cleaned = cleaning.clean_batch(materialize(latest), store.read("clubs"))
     sound = cleaning.accepted(cleaning.reject_future_visits(cleaned, run_date))
     incoming = materialize(cleaning.to_warehouse_layout(sound))
-    known = materialize(stored_keys(incoming, store.read_or_empty("total_visits"), STORED_VISIT_KEY))
+    known = materialize(
+        stored_keys(incoming, store.read_or_empty("total_visits"), STORED_VISIT_KEY)
+    )
 
-    label = label_for(store, "late-visits", run_date)
+    label = label_for(store, f"late-visits-{landed_since or 'ever'}", run_date)
     store.load(label, lambda: [Change("total_visits", incoming, removed=known)])
 
     columns = TABLES["total_visits"].columns
@@ -48,12 +60,16 @@ def visits_upsert(
     )
 
 
-def clients_merge(spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None) -> DataFrame:
+def clients_merge(
+    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None
+) -> DataFrame:
     """Keep ``current_clients``: one row per client, from the stored and the exported variants.
 
     The details are those of the newest variant, while ``first_contact`` is the earliest of all.
     """
     store = Store(spark, data_dir, store_dir)
     backfilled = client_variants(cleaning.accepted(clean_export(store)))
-    store.upsert("current_clients", current_clients(store.read("total_clients"), backfilled), ["client_id"])
+    store.upsert(
+        "current_clients", current_clients(store.read("total_clients"), backfilled), ["client_id"]
+    )
     return store.read("current_clients")

@@ -1,7 +1,9 @@
 WITH batch AS (
     FROM ({{landed_visits}})
     WHERE day >= dt_open AND visit_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY club_id, visit_id ORDER BY reply_id DESC, place DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY club_id, visit_id ORDER BY reply_id DESC, place DESC
+    ) = 1
 ), corrections AS (FROM visit_patches WHERE false),
 kept AS (
     FROM ({{judged_visits}}) WHERE reason IS NULL AND dt_entry <= TIMESTAMP '2025-09-15 00:00:00'

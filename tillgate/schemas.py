@@ -140,7 +140,9 @@ _WAREHOUSE = {
 
 # What the loads note about their own work.
 _LOGS = {
-    "troubled_replies": Table({**_REPLY, "reason": TEXT, "recovered": "boolean"}, "day"),
+    "reply_log": Table({**_REPLY, "fetched_at": TIME, "records": "int", "trouble": TEXT}, "day"),
+    "troubled_visit_replies": Table({**_REPLY, "reason": TEXT, "recovered": "boolean"}, "day"),
+    "troubled_sales_replies": Table({**_REPLY, "reason": TEXT, "recovered": "boolean"}, "day"),
     "unreadable_replies": Table({**_REPLY, "reason": TEXT, "body": TEXT}, "day"),
     "unidentified_documents": Table({**_REPLY, "position": "int", "document": TEXT}, "day"),
     "loaded_documents": Table(

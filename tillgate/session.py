@@ -6,16 +6,22 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _SETTINGS = {
+    STATE_STORE: ROCKS_DB,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression triples the time spent building plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A night's run has more stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_MOST_ACTIONS_AT_ONCE = 16
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,6 +40,6 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 
     All of them have ended by the time that the first failure is raised.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(_MOST_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

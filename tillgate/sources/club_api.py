@@ -92,7 +92,9 @@ class ClubApi:
         club_id, start, end = window["club_id"], window["start_text"], window["end_text"]
         server = self.servers[club_id]
         url = f"{server.url.rstrip('/')}/{window['path']}"
-        secrets = {"Authorization": "Basic " + b64encode(f"{self.login}:{self.password}".encode()).decode()}
+        secrets = {
+            "Authorization": "Basic " + b64encode(f"{self.login}:{self.password}".encode()).decode()
+        }
         if window["feed"] == "visits":
             call = {
                 "Method": "post_visits_history",
@@ -126,7 +128,9 @@ def describe_requests(days: DataFrame) -> DataFrame:
         return F.concat(day.cast("string"), F.lit(DAY_START))
 
     def endpoint(part: int) -> Column:
-        return F.coalesce(*(F.when(F.col("feed") == feed, e[part]) for feed, e in ENDPOINTS.items()))
+        return F.coalesce(
+            *(F.when(F.col("feed") == feed, e[part]) for feed, e in ENDPOINTS.items())
+        )
 
     return days.withColumns(
         {
@@ -157,7 +161,9 @@ def fetch_replies(days: DataFrame, api: ClubApi, first_reply_id: int) -> DataFra
     ship_package(days.sparkSession)
     lanes = api.connections_per_club
     queues = max(len(api.servers), 1) * lanes
-    server_no = F.array_position(F.lit(sorted(api.servers)).cast("array<string>"), F.col("club_id")) - 1
+    server_no = (
+        F.array_position(F.lit(sorted(api.servers)).cast("array<string>"), F.col("club_id")) - 1
+    )
     queue = server_no * lanes + F.pmod(F.xxhash64("feed", "day"), F.lit(lanes))
     turn = F.row_number().over(Window.partitionBy("queue").orderBy("day", "feed")) - 1
     return (

@@ -19,7 +19,7 @@ _DIALECT = {
 }
 
 # Spark reads "" as null unless some other text stands for null; a non-character never occurs.
-_READING = {**_DIALECT, "multiLine": True, "nullValue": "￿null", "enforceSchema": False}
+_READING = {**_DIALECT, "multiLine": True, "nullValue": "\uffffnull", "enforceSchema": False}
 
 _BROKEN = "_broken_record"
 
@@ -42,7 +42,10 @@ def read_csv(
 
     cells = _read_cells(spark, path, table, header or _header(spark, path), mode="FAILFAST")
     return cells.select(
-        *(name if kind == TEXT else checked(name, kind).alias(name) for name, kind in table.fields.items())
+        *(
+            name if kind == TEXT else checked(name, kind).alias(name)
+            for name, kind in table.fields.items()
+        )
     )
 
 
@@ -51,7 +54,7 @@ def read_csv_leniently(spark: SparkSession, path: str, table: Table) -> DataFram
     header = _header(spark, path)
     cells = _read_cells(spark, path, table, [*header, _BROKEN], columnNameOfCorruptRecord=_BROKEN)
     misfits = [_misfits(name, kind) for name, kind in table.fields.items() if kind != TEXT]
-    record = F.to_csv(F.struct(*table.columns), {**_DIALECT, "header": False})
+    record = F.to_csv(F.struct(*(f"`{name}`" for name in header)), {**_DIALECT, "header": False})
     unreadable = F.coalesce(_BROKEN, F.when(F.array_contains(F.array(*misfits), True), record))
     return cells.select(
         *(_typed(name, kind).alias(name) for name, kind in table.fields.items()),
@@ -60,7 +63,7 @@ def read_csv_leniently(spark: SparkSession, path: str, table: Table) -> DataFram
 
 
 def write_sheets(rows: DataFrame, path: str, sheet: str) -> None:
-    """Replace the folder at ``path`` with one CSV file for each value of the column ``sheet``.
+    """Replace one CSV file under ``path`` for each value of the column ``sheet``; others stay.
 
     ``rows`` has a ``row_no`` and an array of ``cells``, so that sheets can differ in width.
     """
@@ -77,7 +80,8 @@ def write_sheets(rows: DataFrame, path: str, sheet: str) -> None:
     )
     # The lines are finished CSV, so the writer gets no quote and a separator that they lack.
     verbatim = {**_DIALECT, "header": False, "quote": "", "escape": "", "sep": "\x1f"}
-    lines.write.mode("overwrite").partitionBy(sheet).options(**verbatim).csv(path)
+    writer = lines.write.mode("overwrite").partitionBy(sheet)
+    writer.options(partitionOverwriteMode="dynamic", **verbatim).csv(path)
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:

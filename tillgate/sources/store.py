@@ -10,6 +10,7 @@ One job at a time may use a store.
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from tillgate.sources.csv_files import write_csv
 from tillgate.sources.scratch import materialize, scratch_folder
 from tillgate.sources.tables import Folder, Folders, Tables
 
+log = logging.getLogger(__name__)
+
 _PARTITIONS = ["month", "load"]
 
 # The label of the rows with which a table was copied into the store or rebuilt.
@@ -78,6 +81,10 @@ class Store(Tables):
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def scoped(self, name: str, club: str | None) -> str:
+        """The name for an output of one ``club``, which must not replace that of the chain."""
+        return f"{name}-{load_label(self.club_id(club))}" if club else name
+
     def publish(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Replace a report or another table that can be computed again; return it as stored."""
         ordered = rows.orderBy(*order_by) if order_by else rows
@@ -98,9 +105,15 @@ class Store(Tables):
     def load(self, label: str, plan: Callable[[], list[Change]]) -> None:
         """Make the changes that ``plan`` returns, unless a load with this label was made."""
         if files.exists(self.spark, self._note(f"{label}.done")):
+            log.info("Load %s was made before; nothing to do", label)
             return
         changes = plan()
-        emptied = run_together(self.spark, [partial(self._stage, c, label) for c in changes])
+        # An append needs nothing from its table, which can therefore be copied in meanwhile.
+        stagings = [partial(self._stage, change, label) for change in changes]
+        copies = [
+            partial(self._adopt, change.table) for change in changes if change.removed is None
+        ]
+        emptied = run_together(self.spark, [*copies, *stagings])[len(copies) :]
         tables = {change.table: folders for change, folders in zip(changes, emptied)}
         note = json.dumps({"label": label, "tables": tables}) + "\n"
         files.write_text(self.spark, self._note("ready.json"), note)
@@ -139,13 +152,16 @@ class Store(Tables):
             stored = stored.where(F.col(partition).isin(values))
         return lookup(stored, keys.distinct(), keys.columns, "semi")
 
+    def _adopt(self, name: str) -> None:
+        if self.locate(name) not in (None, self.path(name)):
+            self.rebuild(name, self.read(name))
+
     def _stage(self, change: Change, label: str) -> list[str]:
         """Write the new content of the partitions to change; return those that are left empty."""
         name, staged = change.table, self._staged(change.table)
-        if self.locate(name) not in (None, self.path(name)):
-            self.rebuild(name, self.read(name))
         rows, touched = self._placed(name, change.added, label), []
         if change.removed is not None and self.locate(name):
+            self._adopt(name)
             folder = F.concat(F.lit("month="), "month", F.lit("/load="), "load")
             holders = self.matching(name, change.removed).select(folder).distinct()
             touched = [row[0] for row in holders.collect()]
@@ -153,7 +169,7 @@ class Store(Tables):
             old = self.partitioned(name).where(folder.isin(touched))
             kept = lookup(old, change.removed.distinct(), change.removed.columns, "anti")
             rows = rows.unionByName(kept)
-        self._write(rows.hint("rebalance", *_PARTITIONS), staged)
+        self._write(rows, staged)
         return [folder for folder in touched if not files.exists(self.spark, f"{staged}/{folder}")]
 
     def _finish_ready_load(self) -> None:
@@ -170,6 +186,7 @@ class Store(Tables):
         run_together(self.spark, [partial(write_table, *item) for item in note["tables"].items()])
         files.write_text(self.spark, self._note(f"{note['label']}.done"), text)
         files.write_text(self.spark, self._note("ready.json"), "")
+        log.info("Load %s is in %s", note["label"], ", ".join(note["tables"]))
 
     def _is_table(self, path: str) -> bool:
         if not super()._is_table(path):
@@ -197,5 +214,6 @@ class Store(Tables):
 
     @staticmethod
     def _write(rows: DataFrame, path: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*_PARTITIONS).parquet(path)
+        # Rebalancing gathers a small month into one file and cuts a large one into many.
+        writer = rows.hint("rebalance", *_PARTITIONS).write.partitionBy(*_PARTITIONS)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)

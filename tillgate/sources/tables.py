@@ -13,6 +13,8 @@ from tillgate.sources.csv_files import read_csv
 type Folder = str | PathLike
 type Folders = Folder | Sequence[Folder]
 
+FORMATS = ("parquet", "csv")
+
 
 class Tables:
     """The tables in one or more folders, each a file or folder ``NAME.parquet`` or ``NAME.csv``.
@@ -25,13 +27,21 @@ class Tables:
         self.spark = spark
         self.folders = [str(folder).rstrip("/") for folder in folders]
 
-    def locate(self, name: str) -> str | None:
-        paths = (f"{folder}/{name}.{kind}" for folder in self.folders for kind in ("parquet", "csv"))
+    def locate(self, name: str, formats: Sequence[str] = FORMATS) -> str | None:
+        paths = (f"{folder}/{name}.{kind}" for folder in self.folders for kind in formats)
         return next((path for path in paths if self._is_table(path)), None)
 
+    def require(self, name: str, formats: Sequence[str] = FORMATS) -> str:
+        path = self.locate(name, formats)
+        if path is None:
+            raise FileNotFoundError(
+                f"No {' or '.join(formats)} table {name} in {', '.join(self.folders)}"
+            )
+        return path
+
     def read(self, name: str, club: str | None = None) -> DataFrame:
         """The table in its declared layout; with the id or name of a ``club``, only its rows."""
-        table, path = TABLES[name], self._require(name)
+        table, path = TABLES[name], self.require(name)
         if path.endswith(".csv"):
             rows = read_csv(self.spark, path, table)
         else:
@@ -46,13 +56,13 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The rows of a Parquet table as a stream that takes up new files as they appear."""
-        table, path = TABLES[name], self._require(name)
-        if not path.endswith(".parquet"):
-            raise ValueError(f"Only Parquet tables can be streamed, not {path}")
+        table, path = TABLES[name], self.require(name, ["parquet"])
         # A stream needs a folder or a pattern, and a pattern also finds a table that is one file.
         pattern = path.removesuffix("parquet") + "{parquet}"
         reader = self.spark.readStream.schema(table.ddl)
-        return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(pattern)
+        return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(
+            pattern
+        )
 
     def club_id(self, club: str) -> str:
         """The id of the one club that has this id or name."""
@@ -64,9 +74,3 @@ class Tables:
 
     def _is_table(self, path: str) -> bool:
         return files.exists(self.spark, path)
-
-    def _require(self, name: str) -> str:
-        path = self.locate(name)
-        if path is None:
-            raise FileNotFoundError(f"No table {name} in {', '.join(self.folders)}")
-        return path

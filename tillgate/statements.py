@@ -10,10 +10,10 @@ from pathlib import Path
 
 
 @cache
-def _files() -> dict[str, Path]:
+def statement_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def statement(name: str) -> str:
-    text = _files()[name].read_text(encoding="utf-8")
+    text = statement_files()[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda other: f"\n{statement(other[1])}", text)

@@ -62,10 +62,19 @@ def stream_visit_ingest(
         return [
             Change("live_visits", cleaning.to_warehouse_layout(cleaning.accepted(visits))),
             Change("live_visit_rejects", cleaning.rejected(visits)),
-            Change("unreadable_replies", batch.where(is_troubled).withColumnRenamed("trouble", "reason")),
+            Change(
+                "unreadable_replies",
+                batch.where(is_troubled).withColumnRenamed("trouble", "reason"),
+            ),
         ]
 
-    run_stream(store, "live_visits", first_copies(arrivals, *RAW_VISIT_COLUMNS, "troubled_reply"), plan, pace)
+    run_stream(
+        store,
+        "live_visits",
+        first_copies(arrivals, *RAW_VISIT_COLUMNS, "troubled_reply"),
+        plan,
+        pace,
+    )
     return store.read_or_empty("live_visits")
 
 
@@ -88,8 +97,12 @@ def stream_sales_upsert(
         sales = documents.latest_versions(batch)
         stored = store.matching("live_bills", batch.select(*SALE_KEY))
         versions = stored.select(*SALE_KEY, "load", F.col("reply_id").alias("stored_reply_id"))
-        is_newer = F.col("stored_reply_id").isNull() | (F.col("reply_id") > F.col("stored_reply_id"))
-        newer = store.publish("staging/newer-sales", lookup(sales, versions, SALE_KEY).where(is_newer))
+        is_newer = F.col("stored_reply_id").isNull() | (
+            F.col("reply_id") > F.col("stored_reply_id")
+        )
+        newer = store.publish(
+            "staging/newer-sales", lookup(sales, versions, SALE_KEY).where(is_newer)
+        )
         # A version's bill, lines and payments came in one load, so only that one is searched.
         superseded = newer.where(F.col("load").isNotNull()).select(*SALE_KEY, "load")
         return [
@@ -110,7 +123,9 @@ def stream_sales_upsert(
         F.count_if("is_line").alias("lines"), F.count_if(~F.col("is_line")).alias("payments")
     )
     return lookup(bills, counts, SALE_KEY).select(
-        *bills.columns, or_zero("lines").alias("line_count"), or_zero("payments").alias("payment_count")
+        *bills.columns,
+        or_zero("lines").alias("line_count"),
+        or_zero("payments").alias("payment_count"),
     )
 
 

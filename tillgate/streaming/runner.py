@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.functions.text import fingerprint
+from tillgate.session import ROCKS_DB, STATE_STORE
 from tillgate.sources.store import Change, Store, load_label
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,7 +52,9 @@ def run_stream(
         query.stop()
 
 
-def keep_current(store: Store, table: str, rows: DataFrame, key: list[str], pace: Pace) -> DataFrame:
+def keep_current(
+    store: Store, table: str, rows: DataFrame, key: list[str], pace: Pace
+) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a table; return the table."""
     run_stream(store, table, rows, lambda changed: [Change.upsert(table, changed, key)], pace)
     return store.read_or_empty(table)
@@ -63,11 +63,11 @@ def keep_current(store: Store, table: str, rows: DataFrame, key: list[str], pace
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """State that never expires outgrows the heap; use RocksDB unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE, None):
+    if spark.conf.get(STATE_STORE, None):
         yield
         return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        spark.conf.unset(STATE_STORE)

@@ -32,7 +32,9 @@ def stream_category_revenue(
     """
     store = Store(spark, data_dir, store_dir)
     key = [*revenue.REPORT_KEY, "is_sub"]
-    lines, refunds = (first_copies(store.stream(name, pace.files_per_batch)) for name in ("bill_lines", "refunds"))
+    lines, refunds = (
+        first_copies(store.stream(name, pace.files_per_batch)) for name in ("bill_lines", "refunds")
+    )
 
     def plan(batch: DataFrame) -> list[Change]:
         ledger = revenue.daily_ledger(batch, store.read("products"), store.read("tenant_rules"))
@@ -59,7 +61,9 @@ def stream_purchase_sessions(
     """
     store = Store(spark, data_dir, store_dir)
     buyer, pause = ["club_id", "client_id"], F.lit(SESSION_PAUSE)
-    bills = first_copies(store.stream("bills", pace.files_per_batch).dropna(subset=["client_id", "dt"]))
+    bills = first_copies(
+        store.stream("bills", pace.files_per_batch).dropna(subset=["client_id", "dt"])
+    )
 
     def plan(batch: DataFrame) -> list[Change]:
         singles = batch.select(
@@ -69,7 +73,9 @@ def stream_purchase_sessions(
             F.lit(1).alias("bill_count"),
             or_zero("total_payment_amount").alias("spend"),
         )
-        reach = batch.groupBy(*buyer).agg((F.min("dt") - pause).alias("since"), (F.max("dt") + pause).alias("until"))
+        reach = batch.groupBy(*buyer).agg(
+            (F.min("dt") - pause).alias("since"), (F.max("dt") + pause).alias("until")
+        )
         earliest = batch.agg(F.min("dt") - pause).scalar()
         recent = store.read_or_empty("purchase_sessions").where(F.col("last_bill") >= earliest)
         near = (
@@ -77,7 +83,9 @@ def stream_purchase_sessions(
             .where((F.col("last_bill") >= F.col("since")) & (F.col("first_bill") <= F.col("until")))
             .select(*singles.columns)
         )
-        sessions = merge_intervals(union_all([singles, near]), buyer, "first_bill", "last_bill", SESSION_PAUSE)
+        sessions = merge_intervals(
+            union_all([singles, near]), buyer, "first_bill", "last_bill", SESSION_PAUSE
+        )
         return [Change("purchase_sessions", sessions, near.select(*buyer, "last_bill"))]
 
     run_stream(store, "purchase_sessions", bills, plan, pace)
@@ -94,7 +102,9 @@ def stream_unpaid_bills(
     and a payment that is reported late takes its bill off the list.
     """
     store = Store(spark, data_dir, store_dir)
-    bills = store.stream("bills", pace.files_per_batch).select(*SALE_KEY, "dt", F.col("total_payment_amount").alias("amount"))
+    bills = store.stream("bills", pace.files_per_batch).select(
+        *SALE_KEY, "dt", F.col("total_payment_amount").alias("amount")
+    )
     payments = store.stream("payments", pace.files_per_batch).where(F.col("dt_payment").isNotNull())
     bill_days = F.sequence(day_of(F.col("dt_payment") - F.lit(PAYMENT_TERM)), day_of("dt_payment"))
     events = union_all(
@@ -114,7 +124,10 @@ def stream_unpaid_bills(
         filed = union_all([batch, store.matching("till_events", batch.select(*SALE_KEY, "day"))])
         settled = store.publish("staging/settled-bills", _timely_payments(filed))
         unpaid = settled.where(F.col("paid") < F.col("total_payment_amount"))
-        return [Change("till_events", batch), Change("unpaid_bills", unpaid, settled.select(*SALE_KEY, "dt"))]
+        return [
+            Change("till_events", batch),
+            Change("unpaid_bills", unpaid, settled.select(*SALE_KEY, "dt")),
+        ]
 
     run_stream(store, "unpaid_bills", events, plan, pace)
     return store.read_or_empty("unpaid_bills")
