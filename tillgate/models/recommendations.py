@@ -9,14 +9,15 @@ from tillgate.functions.dates import midnight
 from tillgate.operators.keys import lookup, repeat_rows, union_all
 from tillgate.operators.sequences import with_running
 from tillgate.schemas import SALE_KEY
-from tillgate.settings import ALL
 from tillgate.sources.scratch import materialize
 from tillgate.sources.store import Store
-from tillgate.sources.tables import Folder, Folders, Tables
+from tillgate.sources.tables import Folder, Folders
 
 # The chain's taste weighs as much as this many of a club's own clients.
 _CHAIN_WEIGHT = 30
 
+_PURCHASE = ["client_id", "product_id"]
+
 
 def product_recommendations(
     spark: SparkSession,
@@ -31,83 +32,75 @@ def product_recommendations(
     A product's score is the share of its buyers among the clients with the same home club, pulled
     toward its share in the whole chain so that small clubs get steady figures.
 
-    Clients are not scored against the whole catalog. Each club and the chain have one ranking,
-    and the best offers for a client with n products are certain to be among the first
-    n + ``offers`` of these two.
+    Clients are not scored against the whole catalog. Each club has one ranking, and the offers for
+    a client with n products are certain to be among its first n + ``offers``. The chain's ranking
+    fills in where a club's is shorter than that.
     """
     store = Store(spark, data_dir, store_dir)
-    bought = materialize(_purchases(store, learn_before))
-    clients = materialize(
-        bought.groupBy("client_id", "club_id")
-        .count()
-        .groupBy("client_id")
-        .agg(
-            F.max(F.struct("count", "club_id"))["club_id"].alias("home"),
-            (F.sum("count") + offers).alias("depth"),
-        )
+    is_past = F.col("dt") < midnight(learn_before)
+    bills = store.read("bills").where(is_past).select(*SALE_KEY, "client_id").dropna()
+    items = store.read("bill_lines").select(*SALE_KEY, "product_id").dropna()
+    bought = materialize(
+        lookup(items, bills.distinct(), SALE_KEY, "inner").select(*_PURCHASE).distinct()
     )
-    rankings = _rankings(bought, clients)
 
-    wanted = repeat_rows(clients, "depth").select(
-        "client_id",
-        "home",
-        F.explode(F.array("home", F.lit(ALL))).alias("ranking"),
-        (F.col("copy_no") + 1).alias("rank"),
-    )
-    candidates = lookup(wanted, rankings, ["ranking", "rank"], "inner")
-    best_first = Window.partitionBy("client_id").orderBy(F.desc("weight"), "product_id")
+    depths = bought.groupBy("client_id").agg((F.count("*") + offers).alias("depth"))
+    clients = materialize(depths.join(_home_clubs(bills), "client_id"))
+    rankings = materialize(_rankings(bought, clients))
+    best_first = Window.partitionBy("client_id").orderBy(F.desc("score"), "product_id")
     chosen = (
-        lookup(candidates, bought, ["client_id", "product_id"], "anti")
-        .groupBy("client_id", "home", "product_id")
-        .agg(F.max("weight").alias("weight"))
+        lookup(_candidates(clients, rankings), bought, _PURCHASE, "anti")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= offers)
     )
-    scored = lookup(chosen, materialize(clients.groupBy("home").count()), ["home"], "inner")
-    score = F.col("weight") / (F.col("count") + _CHAIN_WEIGHT)
     return store.publish(
-        "recommendations", scored.select("client_id", "place", "product_id", score.alias("score"))
+        "recommendations", chosen.select("client_id", "place", "product_id", "score")
     )
 
 
-def _purchases(tables: Tables, before: date) -> DataFrame:
-    """Each client's products, with the club where they last bought each."""
-    bills = tables.read("bills").where(
-        F.col("client_id").isNotNull() & (F.col("dt") < midnight(before))
-    )
-    buyers = bills.groupBy(*SALE_KEY, "client_id").agg(F.max("dt").alias("dt"))
-    items = tables.read("bill_lines").select(*SALE_KEY, "product_id").dropna()
-    return (
-        lookup(items, buyers, SALE_KEY, "inner")
-        .groupBy("client_id", "product_id")
-        .agg(F.max(F.struct("dt", "club_id"))["club_id"].alias("club_id"))
+def _home_clubs(bills: DataFrame) -> DataFrame:
+    """Each client's ``home``, the club where they have most bills."""
+    by_club = bills.groupBy("client_id", "club_id").count()
+    return by_club.groupBy("client_id").agg(
+        F.max(F.struct("count", "club_id"))["club_id"].alias("home")
     )
 
 
 def _rankings(bought: DataFrame, clients: DataFrame) -> DataFrame:
-    """Products with their ``weight`` and ``rank``, in a ``ranking`` for each club and the chain."""
-    at_club = materialize(
-        lookup(bought, clients, ["client_id"], "inner")
-        .groupBy(F.col("home").alias("ranking"), "product_id")
-        .count()
-        .withColumn(
-            "pull",
-            F.sum("count").over(Window.partitionBy("product_id"))
-            * _CHAIN_WEIGHT
-            / max(clients.count(), 1),
-        )
+    """Products with their ``weight`` and ``rank`` for each ``home``; the chain's has no home."""
+    buyers = materialize(
+        lookup(bought, clients, ["client_id"], "inner").groupBy("home", "product_id").count()
     )
-    weights = union_all(
-        [
-            at_club.select(
-                "ranking", "product_id", (F.col("count") + F.col("pull")).alias("weight")
-            ),
-            at_club.select(
-                F.lit(ALL).alias("ranking"), "product_id", F.col("pull").alias("weight")
-            ).distinct(),
-        ]
-    ).withColumn("lightness", -F.col("weight"))
+    pull = F.sum("count") * _CHAIN_WEIGHT / max(clients.count(), 1)
+    in_chain = buyers.groupBy("product_id").agg(pull.alias("weight"))
+    at_home = buyers.join(in_chain, "product_id").withColumn(
+        "weight", F.col("count") + F.col("weight")
+    )
+    weights = union_all([at_home, in_chain]).withColumn("lightness", -F.col("weight"))
+
     # The many products of equal weight are cut into chunks by how their id begins.
     chunk = F.struct("lightness", F.substring("product_id", 1, 1))
-    ranked = with_running(weights, ["ranking"], ["lightness", "product_id"], chunk, F.sum, F.lit(1))
-    return ranked.withColumnRenamed("running", "rank").drop("lightness")
+    ranked = with_running(weights, ["home"], ["lightness", "product_id"], chunk, F.sum, F.lit(1))
+    return ranked.select("home", "product_id", "weight", F.col("running").alias("rank"))
+
+
+def _candidates(clients: DataFrame, rankings: DataFrame) -> DataFrame:
+    """For each client the first ``depth`` products of the rankings, once each, with a ``score``."""
+    clubs = materialize(
+        union_all([clients, rankings])
+        .groupBy("home")
+        .agg(F.count("client_id").alias("members"), F.count("rank").alias("listed"))
+    )
+    members = lookup(clients, clubs, ["home"]).withColumn(
+        "runs_out", F.col("listed") < F.col("depth")
+    )
+    places = repeat_rows(members, "depth").withColumn("rank", F.col("copy_no") + 1)
+    chain = rankings.where(F.col("home").isNull()).drop("home")
+    fillers = lookup(places.where("runs_out"), chain, ["rank"], "inner")
+    parts = [
+        lookup(places, rankings, ["home", "rank"], "inner"),
+        lookup(fillers, rankings, ["home", "product_id"], "anti"),
+    ]
+    return union_all(parts).withColumn(
+        "score", F.col("weight") / (F.col("members") + _CHAIN_WEIGHT)
+    )

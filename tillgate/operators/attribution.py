@@ -20,38 +20,53 @@ from tillgate.settings import CATEGORY_OVERRIDES, TENANT_CATEGORIES, UNKNOWN, WH
 MOST_INLINE_PATTERNS = 300
 
 
-def match_tenants(
-    rows: DataFrame, divisions: DataFrame, rules: DataFrame, how: str = "left"
-) -> DataFrame:
-    """Join ``divisions`` by product and add the club's ``rules`` and those that are ``matches``.
+class TenantRules:
+    """The rules of all clubs, ready to be applied. An invalid pattern matches nothing."""
+
+    def __init__(self, rules: DataFrame):
+        self._rules = rules.withColumn("pattern", valid_pattern("pattern"))
+        usable = self._rules.select("pattern").dropna().distinct()
+        self._patterns = sorted(row.pattern for row in usable.take(MOST_INLINE_PATTERNS + 1))
+        self._inline = len(self._patterns) <= MOST_INLINE_PATTERNS
+
+    def search(self, products: DataFrame) -> DataFrame:
+        """Add ``found``, the patterns that occur in ``division``, for ``attach`` to use."""
+        inline = self._patterns if self._inline else []
+        found = F.array(*(F.when(F.col("division").rlike(pattern), pattern) for pattern in inline))
+        return products.withColumn("found", F.array_compact(found.cast("array<string>")))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add their club's ``rules``, the latest first, to rows with a searched division."""
+        rule = F.struct("rule_order", "pattern", "category", "revenue_share")
+        lists = (
+            self._rules.groupBy("club_id")
+            .agg(F.sort_array(F.collect_set(rule), asc=False).alias("rules"))
+            .withColumns(
+                {"patterns": F.col("rules.pattern"), "categories": F.col("rules.category")}
+            )
+        )
+        attached = lookup(rows, lists, ["club_id"])
+        if self._inline:
+            return attached
+        return attached.withColumn(
+            "found", F.filter("patterns", lambda pattern: F.regexp_like("division", pattern))
+        )
 
-    Both are arrays with the latest rule first. An invalid pattern matches nothing.
-    """
-    rules = rules.withColumn("pattern", valid_pattern("pattern"))
-    usable = rules.select("pattern").dropna().distinct().limit(MOST_INLINE_PATTERNS + 1)
-    patterns = sorted(row.pattern for row in usable.collect())
-    inline = len(patterns) <= MOST_INLINE_PATTERNS
-    if inline:
-        found = (F.when(F.col("division").rlike(pattern), pattern) for pattern in patterns)
-        divisions = divisions.withColumn("_found", F.array(*found).cast("array<string>"))
-
-    def is_match(rule: Column) -> Column:
-        if inline:
-            return F.array_contains("_found", rule["pattern"])
-        return F.regexp_like("division", rule["pattern"])
-
-    rule = F.struct("rule_order", "pattern", "category", "revenue_share")
-    lists = rules.groupBy("club_id").agg(
-        F.sort_array(F.collect_set(rule), asc=False).alias("rules")
-    )
-    with_division = lookup(rows, divisions, ["product_id"], how)
-    with_rules = lookup(with_division, lists, ["club_id"])
-    return with_rules.withColumn("matches", F.filter("rules", is_match)).drop("_found")
+
+def matching_rules() -> Column:
+    """The attached rules that match, the latest first."""
+    return F.filter("rules", lambda rule: F.array_contains("found", rule["pattern"]))
 
 
 def winning_rule() -> Column:
-    """The latest of the ``matches``, or null."""
-    return F.get("matches", 0)
+    """The first of the ``matching_rules``, or null. Having no lambda, it runs as generated code."""
+    found = F.col("found")
+    in_club_order = F.when(F.size(found) > 1, F.array_intersect("patterns", found)).otherwise(found)
+    return _first_rule("patterns", F.get(in_club_order, 0))
+
+
+def _first_rule(values: str, wanted: Column) -> Column:
+    return F.get("rules", F.array_position(values, wanted).cast("int") - 1)
 
 
 def with_category(rows: DataFrame, rule: Column) -> DataFrame:
@@ -78,8 +93,7 @@ def override_category(rows: DataFrame) -> DataFrame:
 
 def attach_share(rows: DataFrame) -> DataFrame:
     """Add ``revenue_share``: that of the club's latest rule for the tenant category, else 100."""
-    agreements = F.filter("rules", lambda rule: rule["category"] == F.col("category"))
-    agreed = F.when(F.col("is_sub"), F.get(agreements, 0)["revenue_share"])
+    agreed = F.when(F.col("is_sub"), _first_rule("categories", F.col("category"))["revenue_share"])
     return rows.withColumn("revenue_share", share_or_whole(agreed))
 
 
@@ -92,10 +106,12 @@ def attribute(rows: DataFrame, products: DataFrame, rules: DataFrame) -> DataFra
 
     ``rows`` needs ``club_id`` and ``product_id``. No row is lost or multiplied.
     """
-    matched = match_tenants(rows, current_divisions(products), rules)
-    return attach_share(override_category(with_category(matched, winning_rule()))).drop(
-        "rules", "matches"
+    tenants = TenantRules(rules)
+    matched = tenants.attach(
+        lookup(rows, tenants.search(current_divisions(products)), ["product_id"])
     )
+    categorised = attach_share(override_category(with_category(matched, winning_rule())))
+    return categorised.select(*rows.columns, "division", "category", "is_sub", "revenue_share")
 
 
 def conflicting_rules(rules: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ class Baskets:
 
     def __init__(self, lines: DataFrame):
         self._items = materialize(lines.select(*SALE_KEY, "product_id").dropna().distinct())
-        self._sizes = materialize(self._items.groupBy(*SALE_KEY).agg(F.count("*").alias("size")))
+        sizes = self._items.groupBy(*SALE_KEY).agg(F.count("*").alias("size"))
+        self._sizes = materialize(sizes.withColumn("basket", F.monotonically_increasing_id()))
         self.count = self._sizes.count()
 
     def frequent_sets(self, needed: int) -> Iterator[DataFrame]:
@@ -43,10 +44,9 @@ class Baskets:
         proposing = self._sizes.where((F.col("size") > 1) & (bit == 0))
         common = lookup(self._items, found.drop("baskets"), ["product_id"], "inner")
         # A set is a stem and one last product; it has a row for each basket that holds it.
-        held = lookup(common, proposing, SALE_KEY, "inner").withColumn(
-            "stem", F.array().cast("array<string>")
-        )
-        members, family = F.array_append("stem", F.col("product_id")), [*SALE_KEY, "size", "stem"]
+        held = lookup(common, proposing, SALE_KEY, "inner").drop(*SALE_KEY)
+        held = held.withColumn("stem", F.array().cast("array<string>"))
+        members, family = F.array_append("stem", F.col("product_id")), ["basket", "size", "stem"]
         while found.count() > 1:
             held = materialize(held)
             partners = held.withColumnsRenamed({"product_id": "next", "set_aside": "next_aside"})
@@ -54,7 +54,7 @@ class Baskets:
                 sliced_join(held, partners, family, F.col("size"))
                 .where(F.col("product_id") < F.col("next"))
                 .select(
-                    *SALE_KEY,
+                    "basket",
                     "size",
                     members.alias("stem"),
                     F.col("next").alias("product_id"),

@@ -28,19 +28,16 @@ VISIT_KEY = ["club_id", "visit_id"]
 def clean_batch(raw: DataFrame, clubs: DataFrame, patches: DataFrame | None = None) -> DataFrame:
     """Apply all rules. Test phones and outliers also condemn other rows of the same batch."""
     visits = reject_unnamed(reject_test_phones(reject_test_surnames(attach_club(raw, clubs))))
-    visits = reject_outlier_twins(visits).withColumn(
-        "dt_entry", parse_visit_time("date_of_arrival")
-    )
+    visits, arrival = reject_outlier_twins(visits), F.col("date_of_arrival")
     if patches is not None:
-        visits = apply_corrections(visits, patches)
-    return reject_unparsable(repair_departure(visits))
+        visits, arrival = attach_corrections(visits, patches), F.coalesce("correction", arrival)
+    return reject_unparsable(repair_departure(read_arrival(visits, arrival)))
 
 
 def clean_singly(raw: DataFrame, clubs: DataFrame) -> DataFrame:
     """Apply the rules that look at one row only, which give the same result on any stream."""
     visits = reject_unnamed(reject_test_surnames(attach_club(raw, clubs)))
-    visits = visits.withColumn("dt_entry", parse_visit_time("date_of_arrival"))
-    return reject_unparsable(repair_departure(visits))
+    return reject_unparsable(repair_departure(read_arrival(visits, F.col("date_of_arrival"))))
 
 
 def accepted(visits: DataFrame) -> DataFrame:
@@ -90,13 +87,14 @@ def reject_outlier_twins(visits: DataFrame) -> DataFrame:
     return _reject(flagged, outlier_twin=is_twin).drop("_has_outlier")
 
 
-def apply_corrections(visits: DataFrame, patches: DataFrame) -> DataFrame:
-    """Take ``dt_entry`` from the latest hand correction of the visit, even an unreadable one."""
+def attach_corrections(visits: DataFrame, patches: DataFrame) -> DataFrame:
+    """Add ``correction``: the arrival that staff last set by hand for the visit, if any."""
     latest = patches.groupBy(*VISIT_KEY).agg(F.max_by("date_of_arrival", "seq").alias("correction"))
-    corrected = F.when(F.col("correction").isNotNull(), parse_visit_time("correction"))
-    return lookup(visits, latest, VISIT_KEY).withColumn(
-        "dt_entry", corrected.otherwise(F.col("dt_entry"))
-    )
+    return lookup(visits, latest, VISIT_KEY)
+
+
+def read_arrival(visits: DataFrame, text: Column) -> DataFrame:
+    return visits.withColumn("dt_entry", parse_visit_time(text))
 
 
 def repair_departure(visits: DataFrame) -> DataFrame:

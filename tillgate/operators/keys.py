@@ -75,6 +75,12 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are few but costly over all tasks, which Spark would otherwise merge."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *(keys or rows.columns))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, aligned by column name; columns that a part lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

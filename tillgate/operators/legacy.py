@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillgate.functions.dates import day_of
 from tillgate.functions.money import or_zero, total
 from tillgate.operators.attribution import (
+    TenantRules,
     attach_share,
-    match_tenants,
+    matching_rules,
     override_category,
     share_or_whole,
     winning_rule,
@@ -34,12 +35,12 @@ from tillgate.settings import SCORECARD_CATEGORIES
 
 
 def weighted_lines(
-    lines: DataFrame, bills: DataFrame, products: DataFrame, rules: DataFrame
+    lines: DataFrame, bills: DataFrame, products: DataFrame, tenants: TenantRules
 ) -> DataFrame:
-    """Categorised sale lines, each with the number of ``copies`` in which it was counted.
+    """Sale lines under each division that their product ever had, with their number of ``copies``.
 
     Equal lines of a bill count once and lines of unknown products not at all. The rest count once
-    for each differing header of the sale, variant of the product and matching agreement.
+    for each differing header of the sale and each variant of the product.
     """
     headers = bills.distinct().groupBy(*SALE_KEY).agg(F.count("*").alias("headers"))
     variants = (
@@ -49,23 +50,41 @@ def weighted_lines(
         .groupBy("product_id", "division")
         .agg(F.count("*").alias("variants"))
     )
-    collapsed = lookup(lines.drop("line_no").distinct(), headers, SALE_KEY)
-    agreements = F.array_distinct(
-        F.transform("matches", lambda rule: rule.dropFields("rule_order", "pattern"))
+    collapsed = lookup(
+        lines.drop("line_no").distinct(), headers.where(F.col("headers") > 1), SALE_KEY
     )
-    matched = match_tenants(collapsed, variants, rules, "inner").withColumn(
-        "agreement", F.explode_outer(agreements)
+    copies = F.coalesce("headers", F.lit(1)) * F.col("variants")
+    return lookup(collapsed, tenants.search(variants), ["product_id"], "inner").withColumn(
+        "copies", copies
     )
-    return override_category(with_category(matched, F.col("agreement"))).withColumns(
-        {
-            "revenue_share": share_or_whole(F.col("agreement.revenue_share")),
-            "copies": F.coalesce("headers", F.lit(1)) * F.col("variants"),
-        }
+
+
+def categorise(lines: DataFrame, tenants: TenantRules) -> DataFrame:
+    """Categorise ``weighted_lines``, once for each different agreement that matches."""
+    terms = F.transform(matching_rules(), lambda rule: rule.dropFields("rule_order", "pattern"))
+    matched = tenants.attach(lines).withColumn(
+        "agreement", F.explode_outer(F.array_distinct(terms))
+    )
+    categorised = override_category(with_category(matched, F.col("agreement")))
+    return categorised.withColumn("revenue_share", share_or_whole(F.col("agreement.revenue_share")))
+
+
+def daily_sales(lines: DataFrame, tenants: TenantRules) -> DataFrame:
+    """The ``gross`` of ``weighted_lines`` by club, date and category."""
+    by_division = (
+        lines.where(F.col("dt").isNotNull())
+        .groupBy("club_id", day_of("dt").alias("date"), "division", "found")
+        .agg(total(F.col("total_piece") * F.col("copies")).alias("gross"))
+    )
+    return (
+        attach_share(categorise(by_division, tenants))
+        .groupBy(*LEDGER_KEY)
+        .agg(total("gross").alias("gross"))
     )
 
 
-def daily_refunds(refunds: DataFrame, products: DataFrame, rules: DataFrame) -> DataFrame:
-    """Refunds by club, date and category.
+def daily_refunds(refunds: DataFrame, products: DataFrame, tenants: TenantRules) -> DataFrame:
+    """What was ``refunded`` by club, date and category.
 
     Every line brings the total of its whole refund, once for each stored row of its product. The
     chain-wide category overrides are not applied.
@@ -76,25 +95,24 @@ def daily_refunds(refunds: DataFrame, products: DataFrame, rules: DataFrame) ->
     by_product = refunds.groupBy("club_id", day_of("dt_refund").alias("date"), "product_id").agg(
         total("total_payment_amount").alias("amount")
     )
-    categorised = with_category(match_tenants(by_product, sightings, rules), winning_rule())
+    matched = tenants.attach(tenants.search(lookup(by_product, sightings, ["product_id"])))
     counted = F.col("amount") * F.coalesce("copies", F.lit(1))
-    return categorised.groupBy(*REPORT_KEY).agg(total(counted).alias("refunded"))
+    return (
+        with_category(matched, winning_rule())
+        .groupBy(*REPORT_KEY)
+        .agg(total(counted).alias("refunded"))
+    )
 
 
-def ledger(lines: DataFrame, refunds: DataFrame) -> DataFrame:
-    """A ledger with month totals, from ``weighted_lines`` and ``daily_refunds``.
+def ledger(sales: DataFrame, refunds: DataFrame) -> DataFrame:
+    """A ledger with month totals, from ``daily_sales`` and ``daily_refunds``.
 
     A refund is lost on a day when its category sold nothing, and is taken twice if the category
     is both own and a tenant's. A month is known by its name alone, so years merge, and it is
     reduced by the one day's refunds only.
     """
-    sold = (
-        attach_share(lines.where(F.col("dt").isNotNull()).withColumn("date", day_of("dt")))
-        .groupBy(*LEDGER_KEY)
-        .agg(total(F.col("total_piece") * F.col("copies")).alias("gross"))
-    )
     month = Window.partitionBy("club_id", "category", "is_sub", F.month("date"))
-    return sold.join(refunds, REPORT_KEY, "left").withColumns(
+    return sales.join(refunds, REPORT_KEY, "left").withColumns(
         {
             "refunded": or_zero("refunded"),
             "month_gross": F.sum("gross").over(month),

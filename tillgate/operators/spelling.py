@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.operators.keys import lookup
+from tillgate.operators.keys import lookup, spread
 
 MOST_EDITS = 2
 
@@ -25,7 +25,11 @@ def near_spellings(spellings: DataFrame, keys: Sequence[str], text: str) -> Data
         F.when(length <= _SHORT + MOST_EDITS, _deletions(word)).otherwise(none),
         F.when(length > _SHORT, _thirds(word)).otherwise(none),
     )
-    signed = spellings.select(*keys, text, F.explode(signatures).alias("signature"))
+    signed = (
+        spread(spellings.select(*keys, text))
+        .withColumn("signature", F.explode(signatures))
+        .withColumn("signature", F.xxhash64("signature"))
+    )
     first, second = (signed.withColumnRenamed(text, f"text_{side}") for side in "ab")
     return (
         lookup(first, second.hint("merge"), [*keys, "signature"], "inner")

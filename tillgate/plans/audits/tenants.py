@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.functions.money import or_zero, total
-from tillgate.operators.attribution import attribute, conflicting_rules, match_tenants
+from tillgate.operators.attribution import TenantRules, attribute, conflicting_rules, matching_rules
 from tillgate.operators.keys import flag_matches, lookup
 from tillgate.operators.products import current_divisions, current_products
 from tillgate.sources.tables import Folders, Tables
@@ -16,12 +16,21 @@ def tenant_rule_coverage(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show for each rule what it matches, what it wins and whether another disputes its share."""
     tables = Tables(spark, data_dir)
     rules = tables.read("tenant_rules")
-    matched = match_tenants(
-        _sales_by_product(tables), current_divisions(tables.read("products")), rules
+    tenants = TenantRules(rules)
+    by_division = (
+        lookup(
+            _sales_by_product(tables),
+            current_divisions(tables.read("products")),
+            ["product_id"],
+            "inner",
+        )
+        .groupBy("club_id", "division")
+        .agg(F.sum("line_count").alias("line_count"), total("amount").alias("amount"))
     )
     wins = F.col("place") == 0
     coverage = (
-        matched.select("*", F.posexplode("matches.rule_order").alias("place", "rule_order"))
+        tenants.attach(tenants.search(by_division))
+        .select("*", F.posexplode(matching_rules()["rule_order"]).alias("place", "rule_order"))
         .groupBy(*_RULE_KEY)
         .agg(
             F.sum("line_count").alias("matched_lines"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillgate.functions.dates import month_of
 from tillgate.functions.money import commission, net_of_refunds, total
 from tillgate.operators import legacy, revenue
+from tillgate.operators.attribution import TenantRules
 from tillgate.operators.keys import repeat_rows, union_all
 from tillgate.operators.scorecard import WEEK_KEY
 from tillgate.plans.reports.revenue import read_ledger
@@ -21,7 +22,10 @@ def attributed_lines_compat(
     spark: SparkSession, data_dir: Folders, *, club: str | None = None
 ) -> DataFrame:
     """List the categorised sale lines as often as the old reports counted them."""
-    return repeat_rows(_weighted_lines(Tables(spark, data_dir), club), "copies").select(
+    tables = Tables(spark, data_dir)
+    tenants = TenantRules(tables.read("tenant_rules", club))
+    lines = legacy.categorise(_weighted_lines(tables, tenants, club), tenants)
+    return repeat_rows(lines, "copies").select(
         "club_id",
         "sale_id",
         "dt",
@@ -108,14 +112,13 @@ def commission_restatement(
     )
 
 
-def _weighted_lines(tables: Tables, club: str | None) -> DataFrame:
-    return legacy.weighted_lines(
-        *(tables.read(name, club) for name in ("bill_lines", "bills", "products", "tenant_rules"))
-    )
+def _weighted_lines(tables: Tables, tenants: TenantRules, club: str | None) -> DataFrame:
+    lines, bills = tables.read("bill_lines", club), tables.read("bills", club)
+    return legacy.weighted_lines(lines, bills, tables.read("products"), tenants)
 
 
 def _old_ledger(tables: Tables, club: str | None) -> DataFrame:
-    refunds = legacy.daily_refunds(
-        *(tables.read(name, club) for name in ("refunds", "products", "tenant_rules"))
-    )
-    return legacy.ledger(_weighted_lines(tables, club), refunds)
+    tenants = TenantRules(tables.read("tenant_rules", club))
+    sales = legacy.daily_sales(_weighted_lines(tables, tenants, club), tenants)
+    refunds = legacy.daily_refunds(tables.read("refunds", club), tables.read("products"), tenants)
+    return legacy.ledger(sales, refunds)

@@ -4,12 +4,12 @@ import json
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.functions.dates import month_label
 from tillgate.operators import revenue
-from tillgate.operators.keys import lookup, union_all
+from tillgate.operators.keys import lookup, spread, union_all
 from tillgate.operators.products import current_divisions
 from tillgate.plans.reports.revenue import read_ledger
 from tillgate.plans.sales.daily import load_sales
@@ -48,36 +48,35 @@ def revenue_incremental_refresh(
     load_sales(store, run_date)
 
     reflected = [] if check_all else json.loads(files.read_text(spark, basis_note))
-    is_stale = _folder().isin(_folders(_stale_rows(store, reflected)))
+    stale = materialize(_stale_months(store, reflected))
     lines, refunds = (
-        _with_club(store.partitioned(name)).where(is_stale).drop("load").distinct()
-        for name in _FACTS
+        store.matching(name, stale).drop("month", "load").distinct() for name in _FACTS
     )
-    ledger = revenue.daily_ledger(
-        revenue.movements(lines, refunds), store.read("products"), store.read("tenant_rules")
+    products, rules = store.read("products"), store.read("tenant_rules")
+    new = materialize(
+        _report(revenue.daily_ledger(revenue.movements(lines, refunds), products, rules))
     )
-    new = materialize(_report(ledger))
-    old = spark.read.schema(new.schema).parquet(store.path(REPORT)).where(is_stale)
-    changes = materialize(_differences(old, new))
+    stored = spark.read.schema(new.schema).parquet(store.path(REPORT))
+    changes = materialize(_differences(lookup(stored, stale, stale.columns, "semi"), new))
 
-    changed = _folders(changes)
-    _write(store, new.where(_folder().isin(changed)), emptied=set(changed) - set(_folders(new)))
+    changed = changes.select(*_CLUB_MONTH).distinct()
+    emptied = changed.subtract(new.select(*_CLUB_MONTH)).collect()
+    _write(store, lookup(new, changed, _CLUB_MONTH, "semi"), emptied)
     files.write_text(spark, basis_note, json.dumps(_loads(store)))
     return changes.drop(*_CLUB_MONTH)
 
 
-def _stale_rows(store: Store, reflected: list[str]) -> DataFrame:
-    """The sales and refunds that are new to the report or whose product has moved since."""
-    is_new = ~F.col("load").isin(reflected)
+def _stale_months(store: Store, reflected: list[str]) -> DataFrame:
+    """The club months with rows that are new to the report or whose product has moved since."""
+    is_new, product = ~F.col("load").isin(reflected), ["product_id"]
     products = store.partitioned("products")
-    sighted = lookup(
-        products, products.where(is_new).select("product_id").distinct(), ["product_id"], "semi"
-    )
+    sighted = lookup(products, products.where(is_new).select(*product).distinct(), product, "semi")
     moved = materialize(
         current_divisions(sighted).subtract(current_divisions(sighted.where(~is_new)))
     )
-    facts = _with_club(union_all(store.partitioned(name) for name in _FACTS))
-    return union_all([facts.where(is_new), lookup(facts, moved, ["product_id"], "semi")])
+    facts = union_all(store.partitioned(name) for name in _FACTS)
+    stale = union_all([facts.where(is_new), lookup(facts, moved, product, "semi")])
+    return stale.select("club_id", "month").distinct()
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -104,31 +103,20 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _report(ledger: DataFrame) -> DataFrame:
+    """The report with the ``month`` and ``club`` that name each row's folder."""
+    club = F.col("club_id")
+    safe_name = F.when(club.rlike(r"^[0-9A-Za-z-]+\z"), club).otherwise(
+        F.concat(F.lit("x_"), F.hex(club))
+    )
     report = revenue.own_report(revenue.with_month_totals(ledger))
-    return _with_club(report.withColumn("month", month_label("date")))
+    return report.withColumns({"month": month_label("date"), "club": safe_name})
 
 
-def _write(store: Store, report: DataFrame, emptied: Iterable[str] = ()) -> None:
-    tasks = store.spark.sparkContext.defaultParallelism
-    overwrite_partitions(
-        report.repartition(tasks, *_CLUB_MONTH), store.path(REPORT), _CLUB_MONTH, emptied
-    )
+def _write(store: Store, report: DataFrame, emptied: Iterable[Row] = ()) -> None:
+    folders = [f"month={row.month}/club={row.club}" for row in emptied]
+    overwrite_partitions(spread(report, *_CLUB_MONTH), store.path(REPORT), _CLUB_MONTH, folders)
 
 
 def _loads(store: Store) -> list[str]:
     labels = union_all(store.partitioned(name).select("load") for name in (*_FACTS, "products"))
     return sorted({FIRST_LOAD, *(row.load for row in labels.distinct().collect())})
-
-
-def _with_club(rows: DataFrame) -> DataFrame:
-    """Add ``club``, the club's id as it can stand in a folder name."""
-    return rows.withColumn("club", F.regexp_replace("club_id", "[^0-9A-Za-z-]|^$", "_"))
-
-
-def _folder() -> Column:
-    return F.concat(F.lit("month="), "month", F.lit("/club="), "club")
-
-
-def _folders(rows: DataFrame) -> list[str]:
-    """The club months of the rows; there are no more than clubs times months."""
-    return [row[0] for row in rows.select(_folder()).distinct().collect()]

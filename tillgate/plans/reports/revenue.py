@@ -26,8 +26,7 @@ def attributed_lines(
     tables = Tables(spark, data_dir)
     kept = ["club_id", "sale_id", "line_no", "dt", "product_id", "total_piece"]
     lines = tables.read("bill_lines", club).distinct().select(*kept)
-    attributed = attribute(lines, tables.read("products"), tables.read("tenant_rules", club))
-    return attributed.select(*kept, "division", "category", "is_sub", "revenue_share")
+    return attribute(lines, tables.read("products"), tables.read("tenant_rules", club))
 
 
 def own_revenue_daily(

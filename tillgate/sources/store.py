@@ -95,12 +95,16 @@ class Store(Tables):
         """Replace the CSV folder of that name; return it as stored."""
         return write_csv(rows, f"{self.root}/{name}.csv")
 
-    def rebuild(self, name: str, rows: DataFrame) -> None:
-        """Replace all rows of a table that loads can then add to."""
-        flag = f"{self.path(name)}.rebuilding"
-        files.write_text(self.spark, self._note(flag), "unfinished")
-        self._write(self._placed(name, rows, FIRST_LOAD), self.path(name))
-        files.write_text(self.spark, self._note(flag), "")
+    def rebuild(self, name: str, rows: DataFrame, in_time_order: bool = False) -> None:
+        """Replace all rows of a table that loads can then add to.
+
+        Rows that come roughly ``in_time_order`` give well-sized files without a shuffle.
+        """
+        flag = self._note(f"{self.path(name)}.rebuilding")
+        files.write_text(self.spark, flag, "unfinished")
+        placed = self._placed(name, rows, FIRST_LOAD)
+        self._write(placed if in_time_order else self._by_partition(placed), self.path(name))
+        files.write_text(self.spark, flag, "")
 
     def load(self, label: str, plan: Callable[[], list[Change]]) -> None:
         """Make the changes that ``plan`` returns, unless a load with this label was made."""
@@ -140,7 +144,7 @@ class Store(Tables):
         """The stored rows that equal some row of ``keys`` in all of its columns.
 
         Only the partitions that can hold them are read if the keys include the table's time
-        column or ``load``.
+        column, ``month`` or ``load``.
         """
         stored = self.partitioned(name)
         if not self._is_table(self.path(name)):
@@ -154,7 +158,7 @@ class Store(Tables):
 
     def _adopt(self, name: str) -> None:
         if self.locate(name) not in (None, self.path(name)):
-            self.rebuild(name, self.read(name))
+            self.rebuild(name, self.read(name), in_time_order=True)
 
     def _stage(self, change: Change, label: str) -> list[str]:
         """Write the new content of the partitions to change; return those that are left empty."""
@@ -169,7 +173,7 @@ class Store(Tables):
             old = self.partitioned(name).where(folder.isin(touched))
             kept = lookup(old, change.removed.distinct(), change.removed.columns, "anti")
             rows = rows.unionByName(kept)
-        self._write(rows, staged)
+        self._write(self._by_partition(rows), staged)
         return [folder for folder in touched if not files.exists(self.spark, f"{staged}/{folder}")]
 
     def _finish_ready_load(self) -> None:
@@ -212,8 +216,12 @@ class Store(Tables):
         place = {"month": month_label(table.time_column), "load": F.lit(label)}
         return table.conform(rows).withColumns(place)
 
+    @staticmethod
+    def _by_partition(rows: DataFrame) -> DataFrame:
+        """Gather a small partition in one task and cut a large one over many."""
+        return rows.hint("rebalance", *_PARTITIONS)
+
     @staticmethod
     def _write(rows: DataFrame, path: str) -> None:
-        # Rebalancing gathers a small month into one file and cuts a large one into many.
-        writer = rows.hint("rebalance", *_PARTITIONS).write.partitionBy(*_PARTITIONS)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*_PARTITIONS).parquet(path)

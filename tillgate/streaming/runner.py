@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.functions.text import fingerprint
-from tillgate.session import ROCKS_DB, STATE_STORE
+from tillgate.session import STREAM_SETTINGS
 from tillgate.sources.store import Change, Store, load_label
 
 
@@ -62,12 +62,12 @@ def keep_current(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires outgrows the heap; use RocksDB unless the session has chosen."""
-    if spark.conf.get(STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE, ROCKS_DB)
+    """Lend a starting stream those of the stream settings that the session has not chosen."""
+    lent = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, STREAM_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE)
+        for name in lent:
+            spark.conf.unset(name)
