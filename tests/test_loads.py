@@ -6,6 +6,7 @@ import pytest
 
 from tests.rows import (
     add_file,
+    bill,
     club,
     day,
     line,
@@ -25,8 +26,10 @@ from tillgate.plans.reports.revenue import own_revenue_daily
 from tillgate.plans.sales.catalog import products_upsert
 from tillgate.plans.sales.daily import late_sales_catch_up, sales_daily_load
 from tillgate.plans.sales.full_loads import bills_full_load, products_full_load
+from tillgate.plans.upkeep import store_compaction
 from tillgate.plans.visits.daily import clients_daily_load, visits_daily_load
 from tillgate.plans.visits.merges import clients_merge, visits_upsert
+from tillgate.sources.store import Change, Store
 from tillgate.sources.tables import Tables
 from tillgate.statements import statement
 
@@ -80,6 +83,29 @@ def test_a_copy_that_was_cut_short_is_made_again(spark, messy, tmp_path):
     assert_loaded_once(spark, messy, tmp_path, "total_clients")
 
 
+def test_no_load_is_added_to_a_half_rebuilt_or_foreign_table(spark, tmp_path):
+    add_file(tmp_path, "bills", [bill("s", "2025-06-01 10:00", 1)])
+    store = Store(spark, [], tmp_path)
+    changes = [Change("bills", store.read("bills"))]
+    with pytest.raises(ValueError, match="not split"):
+        store.load("first", lambda: changes)
+
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "bills.parquet.rebuilding").write_text("unfinished")
+    with pytest.raises(RuntimeError, match="half rebuilt"):
+        store.load("second", lambda: changes)
+
+
+def test_compaction_keeps_every_row_even_if_it_is_stopped(spark, messy, tmp_path):
+    visits_daily_load(spark, messy, store_dir=tmp_path)
+    with stopped_at("total_visits", lose="month=2025-09/*"):
+        store_compaction(spark, messy, store_dir=tmp_path)
+    assert rows_of(store_compaction(spark, messy, store_dir=tmp_path)) == [
+        ("total_clients", "2025-09", 2)
+    ]
+    assert_loaded_once(spark, messy, tmp_path, "total_visits", "total_clients")
+
+
 def test_the_next_night_finishes_a_stopped_first_run_and_goes_on(spark, tmp_path):
     data, store = tmp_path / "data", tmp_path / "store"
     first, second = (

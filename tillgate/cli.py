@@ -25,7 +25,7 @@ def _json_file(path: str) -> dict:
 _OPTIONS = {
     "store_dir": {"metavar": "DIR", "help": "where to write; without it the run is a rehearsal"},
     "club": {"help": "the id or name of the only club to work on"},
-    "api": {"type": ClubApi.from_file, "metavar": "JSON_FILE", "required": True},
+    "api": {"type": ClubApi.from_file, "metavar": "JSON_FILE"},
     "database": {"type": Database.from_file, "metavar": "JSON_FILE"},
     "labels": {"type": _json_file, "metavar": "JSON_FILE"},
     "categories": {"type": _json_file, "metavar": "JSON_FILE"},
@@ -79,7 +79,11 @@ def build_parser() -> ArgumentParser:
 def _option(parameter: inspect.Parameter) -> dict:
     default = date.today() if parameter.name == "run_date" else parameter.default
     if parameter.name in _OPTIONS:
-        return {"default": default, **_OPTIONS[parameter.name]}
+        return {
+            "default": default,
+            "required": default is parameter.empty,
+            **_OPTIONS[parameter.name],
+        }
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     if kind is bool:
         return {"action": "store_true"}

@@ -94,7 +94,8 @@ def _candidates(clients: DataFrame, rankings: DataFrame) -> DataFrame:
     members = lookup(clients, clubs, ["home"]).withColumn(
         "runs_out", F.col("listed") < F.col("depth")
     )
-    places = repeat_rows(members, "depth").withColumn("rank", F.col("copy_no") + 1)
+    places = repeat_rows(members, "depth", may_be_huge=True)
+    places = places.withColumn("rank", F.col("copy_no") + 1)
     chain = rankings.where(F.col("home").isNull()).drop("home")
     fillers = lookup(places.where("runs_out"), chain, ["rank"], "inner")
     parts = [

@@ -60,19 +60,20 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, may_be_huge: bool = False) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering it in ``copy_no`` from 0.
 
-    Copies are made in blocks, so that no count is too large for an array.
+    Copies are made in blocks, so that no count is too large for an array. If a count
+    ``may_be_huge``, the blocks are dealt out to all tasks first.
     """
     last = F.col(times) - 1
-    starts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))
-    block = F.sequence("_start", F.least(F.col("_start") + _COPIES_PER_BLOCK - 1, last))
-    return (
-        rows.withColumn("_start", F.explode(starts))
-        .withColumn("copy_no", F.explode(block))
-        .drop(times, "_start")
+    blocks = rows.withColumn(
+        "_start", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK)))
     )
+    if may_be_huge:
+        blocks = blocks.repartition(*blocks.columns)
+    numbers = F.sequence("_start", F.least(F.col("_start") + _COPIES_PER_BLOCK - 1, last))
+    return blocks.withColumn("copy_no", F.explode(numbers)).drop(times, "_start")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """Do bills, lines, payments and refunds agree with each other?"""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.functions.dates import day_of
 from tillgate.functions.money import total
+from tillgate.operators.documents import decode_documents, document_summaries, latest_versions
 from tillgate.operators.keys import flag_matches, lookup, union_all
-from tillgate.schemas import SALE_KEY
+from tillgate.plans.feeds.landing import all_replies
+from tillgate.schemas import MONEY_TOTAL, SALE_KEY
+from tillgate.settings import RUN_DATE
 from tillgate.sources.scratch import materialize
 from tillgate.sources.tables import Folders, Tables
 
@@ -85,3 +90,23 @@ def refunds_against_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:
         F.datediff("refunded_on", "sold_on").alias("days_to_refund"),
         status.alias("status"),
     )
+
+
+def refund_reconciliation(
+    spark: SparkSession, data_dir: Folders, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Compare the total of every landed refund with its items.
+
+    The reports subtract items, so any ``unexplained`` rest of a total is money that they miss. A
+    refund without items never even reaches the refund table.
+    """
+    decoded = decode_documents(all_replies(Tables(spark, data_dir), "refunds", run_date))
+    return document_summaries(latest_versions(decoded)).select(
+        "club_id",
+        F.col("document_id").alias("refund_id"),
+        F.col("dt").alias("dt_refund"),
+        "total_amount",
+        "line_count",
+        "line_amount",
+        (F.col("total_amount") - F.col("line_amount")).cast(MONEY_TOTAL).alias("unexplained"),
+    )

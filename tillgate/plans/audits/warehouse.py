@@ -1,12 +1,12 @@
 """Is the warehouse complete and consistent?"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillgate.functions.dates import day_of
 from tillgate.functions.money import or_zero
 from tillgate.operators.cleaning import is_duration_outlier, is_test_surname
-from tillgate.operators.keys import flag_matches, lookup, union_all
+from tillgate.operators.keys import lookup, union_all
 from tillgate.sources.tables import Folders, Tables
 
 _SALE = ("bills", {"club_id": "club_id", "sale_id": "sale_id"})
@@ -30,29 +30,44 @@ _LINKS = {
 def warehouse_integrity_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count repeated rows, dangling ids and impossible durations; one row for each check."""
     tables = Tables(spark, data_dir)
-    return union_all(_audit(tables, name) for name in _LINKS)
-
-
-def _audit(tables: Tables, name: str) -> DataFrame:
-    """All checks of one table in a single pass over its distinct rows."""
-    stored = tables.read(name)
-    rows, copies = (
-        stored.groupBy(*stored.columns).agg(F.count("*").alias("copies")), F.col("copies")
+    checks = {}
+    for name, links in _LINKS.items():
+        rows = tables.read(name)
+        checks[name, "repeated"] = _tally(rows.groupBy(*rows.columns), F.col("rows") - 1)
+        for check, (parent, ids) in links.items():
+            known = tables.read(parent).select(*ids.values()).toDF(*ids)
+            checks[name, check] = _dangling(rows, known)
+    by_duration = tables.read("total_visits").groupBy("duration")
+    checks["total_visits", "bad_duration"] = _tally(
+        by_duration, F.when(is_duration_outlier("duration"), F.col("rows"))
     )
-    failures = {"repeated": copies - 1}
-    for check, (parent, columns) in _LINKS[name].items():
-        rows = flag_matches(
-            rows, tables.read(parent).select(*columns.values()).toDF(*columns), check
+
+    return union_all(
+        groups.select(
+            F.lit(name).alias("table_name"),
+            F.lit(check).alias("check_name"),
+            or_zero(F.sum("rows")).alias("total_rows"),
+            or_zero(F.sum("failed")).alias("failed_rows"),
         )
-        failures[check] = F.when(~F.col(check), copies)
-    if "duration" in stored.columns:
-        failures["bad_duration"] = F.when(is_duration_outlier("duration"), copies)
+        for (name, check), groups in checks.items()
+    )
 
-    failed = (or_zero(F.sum(count)).alias(check) for check, count in failures.items())
-    return (
-        rows.agg(or_zero(F.sum(copies)).alias("total_rows"), *failed)
-        .unpivot("total_rows", list(failures), "check_name", "failed_rows")
-        .select(F.lit(name).alias("table_name"), "check_name", "total_rows", "failed_rows")
+
+def _tally(groups: GroupedData, failed: Column) -> DataFrame:
+    """Each group's number of ``rows`` and how many of them ``failed``."""
+    return groups.agg(F.count("*").alias("rows")).withColumn("failed", failed)
+
+
+def _dangling(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """A tally by id, in which the rows of ids that are not ``known`` fail.
+
+    Uses and known ids are stacked and grouped once, so a hot id is summed before any shuffle.
+    """
+    ids = known.columns
+    stacked = union_all([rows.select(*ids, F.lit(1).alias("use")), known.dropna()])
+    uses = F.count("use")
+    return stacked.groupBy(*ids).agg(
+        uses.alias("rows"), F.when(uses == F.count("*"), uses).alias("failed")
     )
 
 

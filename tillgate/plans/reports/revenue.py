@@ -29,6 +29,16 @@ def attributed_lines(
     return attribute(lines, tables.read("products"), tables.read("tenant_rules", club))
 
 
+def attributed_refunds(
+    spark: SparkSession, data_dir: Folders, *, club: str | None = None
+) -> DataFrame:
+    """Attribute every distinct refund line like a sale, so a tenant can see what was taken off."""
+    tables = Tables(spark, data_dir)
+    kept = ["club_id", "refund_id", "sale_id", "line_no", "dt_refund", "product_id", "total_piece"]
+    lines = tables.read("refunds", club).distinct().select(*kept)
+    return attribute(lines, tables.read("products"), tables.read("tenant_rules", club))
+
+
 def own_revenue_daily(
     spark: SparkSession,
     data_dir: Folders,

@@ -13,6 +13,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path)
 
 
+def holds_loose_data(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with data files of its own beside any partitions."""
+    system, hadoop_path = _resolve(spark, path)
+    entries = system.listStatus(hadoop_path)
+    return any(entry.isFile() and entry.getPath().getName()[0] not in "_." for entry in entries)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The file's text; empty if there is no such file."""
     system, hadoop_path = _resolve(spark, path)

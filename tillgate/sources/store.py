@@ -132,6 +132,20 @@ class Store(Tables):
                 return
         self.load(load_label("upsert", uuid4().hex), lambda: [Change.upsert(name, changed, key)])
 
+    def compact(self, name: str) -> DataFrame:
+        """Merge the loads of each month into one partition; return the months with their ``loads``.
+
+        Months that have one partition already are left alone.
+        """
+        parts = self.partitioned(name).select(*_PARTITIONS).distinct()
+        loads = parts.groupBy("month").agg(F.count("*").alias("loads"))
+        split = materialize(loads.where(F.col("loads") > 1))
+        if not split.isEmpty():
+            months = split.select("month")
+            change = Change(name, self.matching(name, months), removed=months)
+            self.load(load_label("compacted", uuid4().hex), lambda: [change])
+        return split
+
     def added_by(self, label: str, name: str) -> DataFrame:
         """The rows of a table that one load added."""
         return self.partitioned(name).where(F.col("load") == label).drop(*_PARTITIONS)
@@ -157,25 +171,36 @@ class Store(Tables):
         return lookup(stored, keys.distinct(), keys.columns, "semi")
 
     def _adopt(self, name: str) -> None:
-        if self.locate(name) not in (None, self.path(name)):
+        """Make sure that loads can write to the table, copying it in if it is elsewhere."""
+        source, own = self.locate(name), self.path(name)
+        if source is None and files.exists(self.spark, own):
+            raise RuntimeError(f"{own} was left half rebuilt; run the job that rebuilds it again")
+        if source == own and files.holds_loose_data(self.spark, own):
+            raise ValueError(f"{own} is not split by month and load; give it as data, not as store")
+        if source not in (None, own):
             self.rebuild(name, self.read(name), in_time_order=True)
 
     def _stage(self, change: Change, label: str) -> list[str]:
         """Write the new content of the partitions to change; return those that are left empty."""
-        name, staged = change.table, self._staged(change.table)
-        rows, touched = self._placed(name, change.added, label), []
-        if change.removed is not None and self.locate(name):
-            self._adopt(name)
-            folder = F.concat(F.lit("month="), "month", F.lit("/load="), "load")
-            holders = self.matching(name, change.removed).select(folder).distinct()
-            touched = [row[0] for row in holders.collect()]
-        if touched:
-            old = self.partitioned(name).where(folder.isin(touched))
-            kept = lookup(old, change.removed.distinct(), change.removed.columns, "anti")
+        staged = self._staged(change.table)
+        rows, touched = self._placed(change.table, change.added, label), []
+        if change.removed is not None:
+            self._adopt(change.table)
+            touched, kept = self._without(change.table, change.removed)
             rows = rows.unionByName(kept)
         self._write(self._by_partition(rows), staged)
         return [folder for folder in touched if not files.exists(self.spark, f"{staged}/{folder}")]
 
+    def _without(self, name: str, keys: DataFrame) -> tuple[list[str], DataFrame]:
+        """The partitions that hold rows with these keys, and the other rows in them."""
+        stored = self.partitioned(name)
+        if not self.locate(name):
+            return [], stored
+        folder = F.concat(F.lit("month="), "month", F.lit("/load="), "load")
+        touched = [row[0] for row in self.matching(name, keys).select(folder).distinct().collect()]
+        rewritten = stored.where(folder.isin(touched))
+        return touched, lookup(rewritten, keys.distinct(), keys.columns, "anti")
+
     def _finish_ready_load(self) -> None:
         text = files.read_text(self.spark, self._note("ready.json"))
         # A note that lacks its line end was cut off, and then no table has been touched yet.

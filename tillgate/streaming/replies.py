@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgate.functions.dates import month_label
 from tillgate.functions.money import or_zero
 from tillgate.operators import cleaning, documents
 from tillgate.operators.keys import lookup, union_all
@@ -96,19 +97,18 @@ def stream_sales_upsert(
     def plan(batch: DataFrame) -> list[Change]:
         sales = documents.latest_versions(batch)
         stored = store.matching("live_bills", batch.select(*SALE_KEY))
-        versions = stored.select(*SALE_KEY, "load", F.col("reply_id").alias("stored_reply_id"))
-        is_newer = F.col("stored_reply_id").isNull() | (
-            F.col("reply_id") > F.col("stored_reply_id")
-        )
+        versions = stored.select(*SALE_KEY, F.struct("reply_id", "dt").alias("stored"))
+        is_newer = F.col("stored").isNull() | (F.col("reply_id") > F.col("stored.reply_id"))
         newer = store.publish(
             "staging/newer-sales", lookup(sales, versions, SALE_KEY).where(is_newer)
         )
-        # A version's bill, lines and payments came in one load, so only that one is searched.
-        superseded = newer.where(F.col("load").isNotNull()).select(*SALE_KEY, "load")
+        superseded = newer.where(F.col("stored").isNotNull()).select(
+            *SALE_KEY, month_label("stored.dt").alias("month")
+        )
         return [
             Change("live_bills", newer, superseded),
             Change("live_bill_lines", documents.sale_lines(newer), superseded),
-            Change("live_payments", documents.payments(newer), superseded),
+            Change("live_payments", documents.payments(newer), superseded.drop("month")),
         ]
 
     decoded = documents.decode_documents(_replies(store, "sales", run_date, pace))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillgate.functions.dates import day_of
-from tillgate.functions.money import commission, net_of_refunds, or_zero
+from tillgate.functions.money import commission, net_of_refunds, or_zero, total
 from tillgate.operators import revenue
 from tillgate.operators.intervals import merge_intervals
 from tillgate.operators.keys import lookup, union_all
-from tillgate.schemas import SALE_KEY, TABLES
+from tillgate.schemas import SALE_KEY
 from tillgate.sources.store import Change, Store
 from tillgate.sources.tables import Folder, Folders
 from tillgate.streaming.runner import Pace, first_copies, run_stream
@@ -139,16 +139,19 @@ def _timely_payments(events: DataFrame) -> DataFrame:
     A payment counts for the bills from one term before it up to its own time, so it is added to a
     running sum at the first of these moments and taken off just after the second.
     """
-    payments = events.where(~F.col("is_bill"))
-    steps = [
-        payments.withColumns({"at": F.col("dt") - F.lit(PAYMENT_TERM), "step": F.lit(1)}),
-        events.where("is_bill").withColumns({"at": F.col("dt"), "step": F.lit(0)}),
-        payments.withColumns({"at": F.col("dt"), "step": F.lit(-1)}),
-    ]
-    so_far = Window.partitionBy(*SALE_KEY, "day").orderBy("at", F.desc("step"))
+    file = [*SALE_KEY, "day"]
+    payments = (
+        events.where(~F.col("is_bill"))
+        .groupBy(*file, "dt")
+        .agg(F.count("*").alias("payments"), total("amount").alias("amount"))
+        .withColumn("step", F.explode(F.lit([1, -1])))
+    )
+    bills = events.where("is_bill").withColumns({"payments": F.lit(0), "step": F.lit(0)})
+    moment = F.when(F.col("step") == 1, F.col("dt") - F.lit(PAYMENT_TERM)).otherwise(F.col("dt"))
+    so_far = Window.partitionBy(*file).orderBy(moment, F.desc("step"))
     figures = {
         "total_payment_amount": F.col("amount"),
-        "payment_count": F.sum("step").over(so_far),
-        "paid": F.sum(F.col("step") * or_zero("amount")).over(so_far),
+        "payment_count": F.sum(F.col("step") * F.col("payments")).over(so_far),
+        "paid": F.sum(F.col("step") * F.col("amount")).over(so_far),
     }
-    return TABLES["unpaid_bills"].conform(union_all(steps).withColumns(figures).where("is_bill"))
+    return union_all([bills, payments]).withColumns(figures).where("is_bill")
