@@ -24,8 +24,9 @@ from tillgate.plans.reports.nightly import nightly_run
 from tillgate.plans.reports.refresh import REPORT, revenue_incremental_refresh
 from tillgate.plans.reports.revenue import own_revenue_daily
 from tillgate.plans.sales.catalog import products_upsert
-from tillgate.plans.sales.daily import late_sales_catch_up, sales_daily_load
+from tillgate.plans.sales.daily import sales_daily_load
 from tillgate.plans.sales.full_loads import bills_full_load, products_full_load
+from tillgate.plans.sales.late import late_sales_catch_up
 from tillgate.plans.upkeep import store_compaction
 from tillgate.plans.visits.daily import clients_daily_load, visits_daily_load
 from tillgate.plans.visits.merges import clients_merge, visits_upsert

@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif output.endswith(".csv"):
         write_csv(result, output)
     else:
-        result.write.mode("overwrite").parquet(output)
+        result.write.parquet(output)
 
 
 def build_parser() -> ArgumentParser:
@@ -68,7 +68,7 @@ def build_parser() -> ArgumentParser:
             "data_dir", nargs="+", help="folders of tables; the first that has one supplies it"
         )
         command.add_argument(
-            "--output", help="write the result here, as CSV if it ends in .csv, else as Parquet"
+            "--output", help="a new folder for the result: CSV if it ends in .csv, else Parquet"
         )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

@@ -36,14 +36,12 @@ def client_churn_scores(
     """Give each recent guest the probability of not coming in the 60 days from ``scoring_day``.
 
     A logistic regression on recency and frequency learns from how the guests of earlier days
-    turned out. ``churned`` is what really happened, as far as the visits tell; it is never used.
+    turned out. ``churned`` is what really happened, for checking the scores afterwards.
     """
     store = Store(spark, data_dir, store_dir)
     days = [scoring_day - timedelta(days=lag) for lag in (0, *_EXAMPLE_LAGS)]
     snapshots = _with_features(materialize(_snapshots(identified_visits(store), days)))
-    examples = snapshots.where(F.col("as_of") < scoring_day).withColumn(
-        "label", F.col("churned").cast("double")
-    )
+    examples = snapshots.where(F.col("as_of") < scoring_day)
     guests = snapshots.where(F.col("as_of") == scoring_day)
 
     if examples.isEmpty():
@@ -82,6 +80,7 @@ def _snapshots(visits: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def _with_features(snapshots: DataFrame) -> DataFrame:
+    # The extra month gives a guest with a single visit a usual gap too.
     usual_gap = (F.col("days_since_first") - F.col("days_since_last") + 30) / F.col("recent_visits")
     counts = ["recent_visits", "last_month", "last_quarter", "days_since_last", "days_since_first"]
     features = [
@@ -89,4 +88,5 @@ def _with_features(snapshots: DataFrame) -> DataFrame:
         F.log1p(F.col("days_since_last") / usual_gap),
         F.col("days_since_last") / ABSENCE_DAYS,
     ]
-    return snapshots.withColumn("features", array_to_vector(F.array(*features)))
+    label = F.col("churned").cast("double")
+    return snapshots.withColumns({"features": array_to_vector(F.array(*features)), "label": label})

@@ -34,9 +34,8 @@ def division_suggestions(
     """
     store = Store(spark, data_dir, store_dir)
     settled = F.col("division").isNotNull() & (F.col("last_seen") < midnight(learn_before))
-    products = materialize(current_products(store.read("products"))).withColumn(
-        "text", text_or("title", "")
-    )
+    latest = current_products(store.read("products"))
+    products = materialize(latest.withColumn("text", text_or("title", "")))
     examples, others = products.where(settled), products.where(~settled.eqNullSafe(True))
 
     if examples.isEmpty():

@@ -73,9 +73,8 @@ def _rankings(bought: DataFrame, clients: DataFrame) -> DataFrame:
     )
     pull = F.sum("count") * _CHAIN_WEIGHT / max(clients.count(), 1)
     in_chain = buyers.groupBy("product_id").agg(pull.alias("weight"))
-    at_home = buyers.join(in_chain, "product_id").withColumn(
-        "weight", F.col("count") + F.col("weight")
-    )
+    weight = F.col("count") + F.col("weight")
+    at_home = buyers.join(in_chain, "product_id").withColumn("weight", weight)
     weights = union_all([at_home, in_chain]).withColumn("lightness", -F.col("weight"))
 
     # The many products of equal weight are cut into chunks by how their id begins.
@@ -91,9 +90,8 @@ def _candidates(clients: DataFrame, rankings: DataFrame) -> DataFrame:
         .groupBy("home")
         .agg(F.count("client_id").alias("members"), F.count("rank").alias("listed"))
     )
-    members = lookup(clients, clubs, ["home"]).withColumn(
-        "runs_out", F.col("listed") < F.col("depth")
-    )
+    runs_out = F.col("listed") < F.col("depth")
+    members = lookup(clients, clubs, ["home"]).withColumn("runs_out", runs_out)
     places = repeat_rows(members, "depth", may_be_huge=True)
     places = places.withColumn("rank", F.col("copy_no") + 1)
     chain = rankings.where(F.col("home").isNull()).drop("home")
@@ -102,6 +100,5 @@ def _candidates(clients: DataFrame, rankings: DataFrame) -> DataFrame:
         lookup(places, rankings, ["home", "rank"], "inner"),
         lookup(fillers, rankings, ["home", "product_id"], "anti"),
     ]
-    return union_all(parts).withColumn(
-        "score", F.col("weight") / (F.col("members") + _CHAIN_WEIGHT)
-    )
+    score = F.col("weight") / (F.col("members") + _CHAIN_WEIGHT)
+    return union_all(parts).withColumn("score", score)

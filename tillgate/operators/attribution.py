@@ -41,9 +41,8 @@ class TenantRules:
         lists = (
             self._rules.groupBy("club_id")
             .agg(F.sort_array(F.collect_set(rule), asc=False).alias("rules"))
-            .withColumns(
-                {"patterns": F.col("rules.pattern"), "categories": F.col("rules.category")}
-            )
+            .withColumn("patterns", F.col("rules.pattern"))
+            .withColumn("categories", F.col("rules.category"))
         )
         attached = lookup(rows, lists, ["club_id"])
         if self._inline:
@@ -86,9 +85,8 @@ def with_category(rows: DataFrame, rule: Column) -> DataFrame:
 def override_category(rows: DataFrame) -> DataFrame:
     """Apply what holds throughout the chain, whatever a club's rules say."""
     forced = (F.when(F.col("division") == name, to) for name, to in CATEGORY_OVERRIDES.items())
-    return rows.withColumn("category", F.coalesce(*forced, "category")).withColumn(
-        "is_sub", F.col("is_sub") | F.col("category").isin(*TENANT_CATEGORIES)
-    )
+    is_sub = F.col("is_sub") | F.col("category").isin(*TENANT_CATEGORIES)
+    return rows.withColumn("category", F.coalesce(*forced, "category")).withColumn("is_sub", is_sub)
 
 
 def attach_share(rows: DataFrame) -> DataFrame:
@@ -107,18 +105,14 @@ def attribute(rows: DataFrame, products: DataFrame, rules: DataFrame) -> DataFra
     ``rows`` needs ``club_id`` and ``product_id``. No row is lost or multiplied.
     """
     tenants = TenantRules(rules)
-    matched = tenants.attach(
-        lookup(rows, tenants.search(current_divisions(products)), ["product_id"])
-    )
+    divisions = tenants.search(current_divisions(products))
+    matched = tenants.attach(lookup(rows, divisions, ["product_id"]))
     categorised = attach_share(override_category(with_category(matched, winning_rule())))
     return categorised.select(*rows.columns, "division", "category", "is_sub", "revenue_share")
 
 
 def conflicting_rules(rules: DataFrame) -> DataFrame:
     """The rules of the categories for which a club has more than one share."""
-    shares = rules.groupBy("club_id", "category").agg(
-        (F.min("revenue_share") != F.max("revenue_share")).alias("differ")
-    )
-    return rules.join(shares.where("differ"), ["club_id", "category"], "semi").select(
-        *rules.columns
-    )
+    key, differ = ["club_id", "category"], F.min("revenue_share") != F.max("revenue_share")
+    disputed = rules.groupBy(*key).agg(differ.alias("differ")).where("differ")
+    return rules.join(disputed, key, "semi").select(*rules.columns)

@@ -36,10 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             .mapInPandas(_merge_links, "node string, local_root string")
         )
         levels.append(groups.groupBy("node").agg(F.min("local_root").alias("root")))
-        shared = lookup(groups, levels[-1], ["node"], "inner").where(
-            F.col("local_root") != F.col("root")
-        )
-        links = shared.select(F.col("local_root").alias("a"), F.col("root").alias("b")).distinct()
+        both = lookup(groups, levels[-1], ["node"], "inner").select("local_root", "root")
+        links = both.toDF("a", "b").where(F.col("a") != F.col("b")).distinct()
         if links.isEmpty():
             break
 

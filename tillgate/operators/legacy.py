@@ -54,17 +54,15 @@ def weighted_lines(
         lines.drop("line_no").distinct(), headers.where(F.col("headers") > 1), SALE_KEY
     )
     copies = F.coalesce("headers", F.lit(1)) * F.col("variants")
-    return lookup(collapsed, tenants.search(variants), ["product_id"], "inner").withColumn(
-        "copies", copies
-    )
+    known = lookup(collapsed, tenants.search(variants), ["product_id"], "inner")
+    return known.withColumn("copies", copies)
 
 
 def categorise(lines: DataFrame, tenants: TenantRules) -> DataFrame:
     """Categorise ``weighted_lines``, once for each different agreement that matches."""
     terms = F.transform(matching_rules(), lambda rule: rule.dropFields("rule_order", "pattern"))
-    matched = tenants.attach(lines).withColumn(
-        "agreement", F.explode_outer(F.array_distinct(terms))
-    )
+    agreement = F.explode_outer(F.array_distinct(terms))
+    matched = tenants.attach(lines).withColumn("agreement", agreement)
     categorised = override_category(with_category(matched, F.col("agreement")))
     return categorised.withColumn("revenue_share", share_or_whole(F.col("agreement.revenue_share")))
 

@@ -28,9 +28,8 @@ def with_records(replies: DataFrame, record_type: str) -> DataFrame:
         f"reply struct<Parameters: {array_type}, data: {array_type}>, misfit string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"},
     )
-    regular = F.when(is_visits, F.col("_parsed.reply.Parameters")).otherwise(
-        F.col("_parsed.reply.data")
-    )
+    envelope = F.col("_parsed.reply")
+    regular = F.when(is_visits, envelope["Parameters"]).otherwise(envelope["data"])
 
     # One stray element makes the fast parser give up a whole array. The variant parser takes
     # twice as long, but it loses only that element and still refuses bad syntax.

@@ -48,16 +48,12 @@ def _deletions(word: Column) -> Column:
     def without(text: Column, place: Column) -> Column:
         return F.overlay(text, F.lit(""), place, F.lit(1))
 
-    # Deleting beyond the end deletes nothing.
-    places = F.sequence(F.lit(1), F.length(word) + 1)
-    return F.flatten(
-        F.transform(
-            places,
-            lambda late: F.transform(
-                F.sequence(F.lit(1), late), lambda early: without(without(word, late), early)
-            ),
-        )
-    )
+    def rests(late: Column) -> Column:
+        shorter = without(word, late)
+        return F.transform(F.sequence(F.lit(1), late), lambda early: without(shorter, early))
+
+    # Deleting beyond the end deletes nothing, which also gives the rests of fewer deletions.
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(word) + 1), rests))
 
 
 def _thirds(word: Column) -> Column:
@@ -65,20 +61,14 @@ def _thirds(word: Column) -> Column:
 
     Two edits leave one third of a text untouched and shift it by at most two places.
     """
-    wiggle = F.sequence(F.lit(-MOST_EDITS), F.lit(MOST_EDITS))
-
-    def stretches(stretch: Column) -> Column:
-        width = F.floor((F.length(word) + stretch) / 3).cast("int")
-        return F.flatten(
-            F.transform(
-                wiggle,
-                lambda shift: F.array(
-                    *(
-                        F.substring(word, F.greatest(1 + third * width + shift, F.lit(1)), width)
-                        for third in range(3)
-                    )
-                ),
-            )
-        )
+    leeway = F.sequence(F.lit(-MOST_EDITS), F.lit(MOST_EDITS))
+
+    def thirds(width: Column, shift: Column) -> Column:
+        starts = (F.greatest(1 + third * width + shift, F.lit(1)) for third in range(3))
+        return F.array(*(F.substring(word, start, width) for start in starts))
+
+    def of_longer_text(extra_length: Column) -> Column:
+        width = F.floor((F.length(word) + extra_length) / 3).cast("int")
+        return F.flatten(F.transform(leeway, lambda shift: thirds(width, shift)))
 
-    return F.flatten(F.transform(wiggle, stretches))
+    return F.flatten(F.transform(leeway, of_longer_text))

@@ -52,15 +52,9 @@ def tenant_rule_coverage(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def agent_line_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count each club's sale lines by selling agent with a tax id, to discover tenants."""
     tables = Tables(spark, data_dir)
-    return (
-        lookup(_sales_by_product(tables), _agents_products(tables), ["product_id"], "inner")
-        .groupBy("club_id", "agent_name")
-        .agg(
-            or_zero(F.sum(F.when(F.col("division").isNotNull(), F.col("line_count")))).alias(
-                "line_count"
-            )
-        )
-    )
+    sales = lookup(_sales_by_product(tables), _agents_products(tables), ["product_id"], "inner")
+    placed = F.when(F.col("division").isNotNull(), F.col("line_count")).otherwise(0)
+    return sales.groupBy("club_id", "agent_name").agg(F.sum(placed).alias("line_count"))
 
 
 def unattributed_agent_sales(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -14,15 +14,19 @@ from tillgate.sources.tables import Folders, Tables
 
 _WATCHED_DETAILS = ["surname", "phone", "email"]
 
+# What two cards of one person must agree in exactly.
+_PERSON = ["name", "born"]
+
 
 def client_detail_changes(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Log when each client's surname, phone or email changed, from their stored variants."""
+    """Log when each client's surname, phone or email changed, from their stored variants.
+
+    Only one variant of a day is kept, so a client's history is never longer than the calendar.
+    """
     clients = fill_contact_defaults(Tables(spark, data_dir).read("total_clients"))
     day = ["client_id", "first_contact"]
     variants = keep_greatest(clients.select(*day, *_WATCHED_DETAILS), day, _WATCHED_DETAILS)
-    before = F.lag(F.struct(*_WATCHED_DETAILS)).over(
-        Window.partitionBy("client_id").orderBy("first_contact")
-    )
+    in_order = Window.partitionBy("client_id").orderBy("first_contact")
     comparisons = (
         F.struct(
             F.lit(name).alias("field"),
@@ -32,7 +36,7 @@ def client_detail_changes(spark: SparkSession, data_dir: Folders) -> DataFrame:
         for name in _WATCHED_DETAILS
     )
     return (
-        variants.withColumn("before", before)
+        variants.withColumn("before", F.lag(F.struct(*_WATCHED_DETAILS)).over(in_order))
         .select(
             "client_id", F.col("first_contact").alias("changed_on"), F.inline(F.array(*comparisons))
         )
@@ -46,34 +50,12 @@ def duplicate_client_candidates(spark: SparkSession, data_dir: Folders) -> DataF
     Second cards inflate the count of new clients. Spellings are matched first and only then
     turned into cards, so common names with a placeholder birth date cost no extra comparisons.
     """
-    person = ["name", "born"]
-    cards = materialize(
-        Tables(spark, data_dir)
-        .read("total_clients")
-        .select(
-            folded_name("name").alias("name"),
-            F.substring("dt_birth", 1, len("dd.MM.yyyy")).alias("born"),
-            folded_name("surname").alias("surname"),
-            "client_id",
-        )
-        .where((F.col("name") != "") & (F.col("born") != "") & (F.col("surname") != ""))
-        .distinct()
-    )
-    spellings = cards.groupBy(*person, "surname").agg(F.count("*").alias("holders"))
-    varied = cards.groupBy(*person).agg((F.min("surname") != F.max("surname")).alias("varies"))
-    near = near_spellings(
-        lookup(spellings, varied.where("varies"), person, "semi"), person, "surname"
-    )
-
-    sized = spellings.withColumnRenamed("surname", "text_a")
-    same = sized.where(F.col("holders") > 1).withColumns(
-        {"text_b": F.col("text_a"), "edits": F.lit(0)}
-    )
-    matches = materialize(union_all([lookup(near, sized, [*person, "text_a"], "inner"), same]))
+    cards = materialize(_comparable_cards(Tables(spark, data_dir).read("total_clients")))
+    matches = materialize(_matching_surnames(cards))
 
     def holders(side: str) -> DataFrame:
-        named = cards.toDF(*person, f"text_{side}", side)
-        return lookup(named, matches, [*person, f"text_{side}"], "inner")
+        spelling = [*_PERSON, f"text_{side}"]
+        return lookup(cards.toDF(*spelling, side), matches, spelling, "inner")
 
     return (
         sliced_join(holders("a"), holders("b"), matches.columns, F.col("holders"))
@@ -83,6 +65,30 @@ def duplicate_client_candidates(spark: SparkSession, data_dir: Folders) -> DataF
     )
 
 
+def _comparable_cards(clients: DataFrame) -> DataFrame:
+    cards = clients.select(
+        folded_name("name").alias("name"),
+        F.substring("dt_birth", 1, len("dd.MM.yyyy")).alias("born"),
+        folded_name("surname").alias("surname"),
+        "client_id",
+    )
+    is_complete = (F.col("name") != "") & (F.col("born") != "") & (F.col("surname") != "")
+    return cards.where(is_complete).distinct()
+
+
+def _matching_surnames(cards: DataFrame) -> DataFrame:
+    """The close or shared surnames of a name and birth date, with the first one's ``holders``."""
+    spellings = cards.groupBy(*_PERSON, "surname").agg(F.count("*").alias("holders"))
+    varies = (F.min("surname") != F.max("surname")).alias("varies")
+    rivals = lookup(spellings, cards.groupBy(*_PERSON).agg(varies).where("varies"), _PERSON, "semi")
+    close = near_spellings(rivals, _PERSON, "surname")
+
+    sized = spellings.withColumnRenamed("surname", "text_a")
+    itself = {"text_b": F.col("text_a"), "edits": F.lit(0)}
+    shared = sized.where(F.col("holders") > 1).withColumns(itself)
+    return union_all([lookup(close, sized, [*_PERSON, "text_a"], "inner"), shared])
+
+
 def client_households(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Group the cards that are linked, directly or through others, by a phone or an email."""
     clients = Tables(spark, data_dir).read("total_clients")

@@ -63,9 +63,8 @@ def club_switches(spark: SparkSession, data_dir: Folders) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show what share of each month's new clients visits any club in each later month."""
     tables = Tables(spark, data_dir)
-    cohorts = first_contacts(tables.read("total_clients")).withColumn(
-        "cohort", month_of("first_contact")
-    )
+    contacts = first_contacts(tables.read("total_clients"))
+    cohorts = contacts.select("id_client", month_of("first_contact").alias("cohort"))
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     active = (
         identified_visits(tables)

@@ -105,9 +105,8 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
 def _report(ledger: DataFrame) -> DataFrame:
     """The report with the ``month`` and ``club`` that name each row's folder."""
     club = F.col("club_id")
-    safe_name = F.when(club.rlike(r"^[0-9A-Za-z-]+\z"), club).otherwise(
-        F.concat(F.lit("x_"), F.hex(club))
-    )
+    encoded = F.concat(F.lit("x_"), F.hex(club))
+    safe_name = F.when(club.rlike(r"^[0-9A-Za-z-]+\z"), club).otherwise(encoded)
     report = revenue.own_report(revenue.with_month_totals(ledger))
     return report.withColumns({"month": month_label("date"), "club": safe_name})
 

@@ -1,21 +1,24 @@
-"""Appending new and late documents to the sales tables."""
+"""The nightly load of sales and refunds."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.functions.dates import day_of
 from tillgate.operators import documents
-from tillgate.operators.keys import not_stored
+from tillgate.operators.keys import not_stored, union_all
 from tillgate.operators.resume import days_due, sales_resume_points
-from tillgate.plans.feeds.landing import all_replies, due_replies, gaps_in, label_for, note_once
-from tillgate.schemas import SALE_KEY
+from tillgate.plans.feeds.landing import due_replies, gaps_in, label_for, note_once
 from tillgate.settings import RUN_DATE
 from tillgate.sources.scratch import materialize
 from tillgate.sources.store import Change, Store
 from tillgate.sources.tables import Folder, Folders
 
+# The table and column in which the documents of each feed are found once they are loaded.
+_HEADER_TABLES = {"sales": ("bills", "sale_id"), "refunds": ("refunds", "refund_id")}
+_FEEDS = list(_HEADER_TABLES)
+
 
 def sales_daily_load(
     spark: SparkSession,
@@ -35,38 +38,6 @@ def sales_daily_load(
     return store.added_by(load_sales(store, run_date, club), "loaded_documents")
 
 
-def late_sales_catch_up(
-    spark: SparkSession,
-    data_dir: Folders,
-    *,
-    store_dir: Folder | None = None,
-    run_date: date = RUN_DATE,
-    landed_since: date | None = None,
-) -> DataFrame:
-    """Append the sales that landed for days which the daily load had already passed.
-
-    With ``landed_since``, older replies are not searched again. Returns the bills, with the day
-    that they were sent for and by how many days they were late.
-    """
-    store = Store(spark, data_dir, store_dir)
-
-    def plan() -> list[Change]:
-        points = materialize(
-            sales_resume_points(store.read_or_empty("payments"), store.read("clubs"))
-        )
-        replies = all_replies(store, "sales", run_date, landed_since).join(points, "club_id")
-        passed = replies.where(F.col("day") <= F.col("loaded_through"))
-        latest = materialize(documents.latest_versions(documents.decode_documents(passed)))
-        late = materialize(not_stored(latest, store.read_or_empty("bills"), SALE_KEY))
-        lateness = {"feed_day": F.col("day"), "days_late": F.datediff(day_of("fetched_at"), "day")}
-        rows = documents.sale_tables(late) | {"late_sales": late.withColumns(lateness)}
-        return [Change(name, added) for name, added in rows.items()]
-
-    label = label_for(store, f"late-sales-{landed_since or 'ever'}", run_date)
-    store.load(label, plan)
-    return store.added_by(label, "late_sales")
-
-
 def load_sales(store: Store, run_date: date, club: str | None = None) -> str:
     """Make the daily sales load and return its label."""
     label = label_for(store, "sales", run_date, club)
@@ -77,9 +48,9 @@ def load_sales(store: Store, run_date: date, club: str | None = None) -> str:
 def sales_changes(store: Store, run_date: date, club: str | None = None) -> list[Change]:
     """What the daily sales load adds to the store."""
     points = sales_resume_points(store.read_or_empty("payments"), store.read("clubs", club))
-    replies = due_replies(store, ["sales", "refunds"], materialize(days_due(points, run_date)))
+    replies = due_replies(store, _FEEDS, materialize(days_due(points, run_date)))
     decoded = materialize(documents.decode_documents(replies))
-    fresh = materialize(_not_yet_loaded(store, documents.latest_versions(decoded)))
+    fresh = materialize(not_yet_loaded(store, documents.latest_versions(decoded), _FEEDS))
     is_sale = F.col("feed") == "sales"
     rows = documents.sale_tables(fresh.where(is_sale)) | {
         "refunds": documents.refund_lines(fresh.where(~is_sale)),
@@ -94,8 +65,12 @@ def sales_changes(store: Store, run_date: date, club: str | None = None) -> list
     ]
 
 
-def _not_yet_loaded(store: Store, batch: DataFrame) -> DataFrame:
-    key = ["feed", "booked_club_id", "document_id"]
-    sales = store.read_or_empty("bills").select(F.lit("sales"), "club_id", "sale_id")
-    refunds = store.read_or_empty("refunds").select(F.lit("refunds"), "club_id", "refund_id")
-    return not_stored(batch, sales.union(refunds).toDF(*key), key)
+def not_yet_loaded(store: Store, batch: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    """The documents of a batch from these feeds that the store lacks."""
+    key, stored = ["feed", "booked_club_id", "document_id"], []
+    for feed in feeds:
+        table, document_id = _HEADER_TABLES[feed]
+        stored.append(
+            store.read_or_empty(table).select(F.lit(feed), "club_id", document_id).toDF(*key)
+        )
+    return not_stored(batch, union_all(stored), key)

@@ -1,8 +1,4 @@
-WITH chosen AS (
-    FROM ({{landed_records}}) r
-    WHERE feed = 'sales' AND day >= dt_open
-      AND day <= (SELECT max(dt_payment)::DATE FROM payments p WHERE p.club_id = r.club_id)
-)
 SELECT sale_id, client_id, dt, total_discount, total_payment_amount, club_id, day AS feed_day,
        (fetched_at::DATE - day)::INTEGER AS days_late
-FROM ({{latest_documents}}) ANTI JOIN bills USING (club_id, sale_id)
+FROM ({{passed_documents}}) ANTI JOIN bills USING (club_id, sale_id)
+WHERE feed = 'sales'

@@ -28,9 +28,7 @@ def product_pair_lift(spark: SparkSession, data_dir: Folders, *, min_baskets: in
         "baskets",
         (shared / F.col("holding_a")).alias("confidence_a"),
         (shared / F.col("holding_b")).alias("confidence_b"),
-        (shared * float(bills.count) / (F.col("holding_a") * 1.0 * F.col("holding_b"))).alias(
-            "lift"
-        ),
+        (shared / F.col("holding_a") * bills.count / F.col("holding_b")).alias("lift"),
     )
 
 

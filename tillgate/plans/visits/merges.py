@@ -34,9 +34,8 @@ def visits_upsert(
     'replaced' or 'kept' on each row.
     """
     store = Store(spark, data_dir, store_dir)
-    records = decode_visits(all_replies(store, "visits", run_date, landed_since)).where(
-        F.col("visit_id").isNotNull()
-    )
+    replies = all_replies(store, "visits", run_date, landed_since)
+    records = decode_visits(replies).where(F.col("visit_id").isNotNull())
     version = ["reply_id", "position"]
     latest = keep_greatest(
         records.select(*RAW_VISIT_COLUMNS, *version), cleaning.VISIT_KEY, version

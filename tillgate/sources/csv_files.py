@@ -24,10 +24,10 @@ _READING = {**_DIALECT, "multiLine": True, "nullValue": "\uffffnull", "enforceSc
 _BROKEN = "_broken_record"
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the folder at ``path`` with the rows; return them as the folder now holds them."""
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Write the rows as a folder of files; return them as the folder now holds them."""
     as_text = Table(dict.fromkeys(rows.columns, TEXT)).conform(rows)
-    as_text.write.mode("overwrite").options(**_DIALECT).csv(path)
+    as_text.write.mode(mode).options(**_DIALECT).csv(path)
     return read_csv(rows.sparkSession, path, Table(dict(rows.dtypes)), rows.columns)
 
 

@@ -93,7 +93,7 @@ class Store(Tables):
 
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the CSV folder of that name; return it as stored."""
-        return write_csv(rows, f"{self.root}/{name}.csv")
+        return write_csv(rows, f"{self.root}/{name}.csv", "overwrite")
 
     def rebuild(self, name: str, rows: DataFrame, in_time_order: bool = False) -> None:
         """Replace all rows of a table that loads can then add to.

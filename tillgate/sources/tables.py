@@ -26,6 +26,7 @@ class Tables:
         folders = [data_dir] if isinstance(data_dir, str | PathLike) else data_dir
         self.spark = spark
         self.folders = [str(folder).rstrip("/") for folder in folders]
+        self._club_ids: dict[str, str] = {}
 
     def locate(self, name: str, formats: Sequence[str] = FORMATS) -> str | None:
         paths = (f"{folder}/{name}.{kind}" for folder in self.folders for kind in formats)
@@ -59,18 +60,18 @@ class Tables:
         table, path = TABLES[name], self.require(name, ["parquet"])
         # A stream needs a folder or a pattern, and a pattern also finds a table that is one file.
         pattern = path.removesuffix("parquet") + "{parquet}"
-        reader = self.spark.readStream.schema(table.ddl)
-        return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(
-            pattern
-        )
+        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+        return self.spark.readStream.schema(table.ddl).options(**options).parquet(pattern)
 
     def club_id(self, club: str) -> str:
         """The id of the one club that has this id or name."""
-        named = self.read("clubs").where((F.col("club_id") == club) | (F.col("club_name") == club))
-        found = named.select("club_id").take(2)
-        if len(found) != 1:
-            raise ValueError(f"{club!r} is not the id or name of exactly one club")
-        return found[0].club_id
+        if club not in self._club_ids:
+            is_meant = (F.col("club_id") == club) | (F.col("club_name") == club)
+            found = self.read("clubs").where(is_meant).take(2)
+            if len(found) != 1:
+                raise ValueError(f"{club!r} is not the id or name of exactly one club")
+            self._club_ids[club] = found[0].club_id
+        return self._club_ids[club]
 
     def _is_table(self, path: str) -> bool:
         return files.exists(self.spark, path)

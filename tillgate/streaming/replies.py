@@ -53,9 +53,9 @@ def stream_visit_ingest(
     store = Store(spark, data_dir, store_dir)
     decoded = decode_visits(_replies(store, "visits", run_date, pace))
     is_troubled = F.col("trouble").isNotNull()
-    arrivals = decoded.where(F.col("is_record") | is_troubled).withColumn(
-        "troubled_reply", F.when(is_troubled, F.col("reply_id"))
-    )
+    # A troubled reply has no visit fields, so its id keeps it from passing for a repeat.
+    marked = decoded.withColumn("troubled_reply", F.when(is_troubled, F.col("reply_id")))
+    arrivals = marked.where(F.col("is_record") | is_troubled)
 
     def plan(batch: DataFrame) -> list[Change]:
         cleaned = cleaning.clean_singly(batch.where("is_record"), store.read("clubs"))
