@@ -48,8 +48,11 @@ def add_file(folder: Path, name: str, rows: list[dict]) -> None:
         for column, kind in table.fields.items()
         if column not in table.optional
     }
-    (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), folder / f"{name}.parquet" / f"{uuid4().hex}.parquet")
+    # The file is hidden while it is written, so that a running stream never sees half of it.
+    draft = folder / f"{name}.parquet" / ".draft"
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), draft)
+    draft.rename(draft.with_name(f"{uuid4().hex}.parquet"))
 
 
 def at(text: str) -> datetime:

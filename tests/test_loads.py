@@ -136,6 +136,12 @@ def test_the_next_night_finishes_a_stopped_first_run_and_goes_on(spark, tmp_path
     assert rows_of(stored.read("unidentified_documents"), "reply_id", "position") == [(1, 1)]
 
 
+def test_a_first_sales_load_can_start_on_opening_day(spark, tmp_path):
+    early = reply(1, "sales", "2024-01-01", [sale_document("s", "2024-01-01T10:00:00", 5)])
+    data = write_tables(tmp_path, clubs=[club("A")], api_replies=[early])
+    assert rows_of(sales_daily_load(spark, data, from_opening=True), "document_id") == [("s",)]
+
+
 def test_a_rerun_takes_up_replies_that_have_landed_since(spark, tmp_path):
     failure = reply(1, "visits", "2025-09-14", [], status=503)
     data, store = (

@@ -1,11 +1,23 @@
 """A stream's tables do not depend on the order of its input, its batches or its stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
 
 from tests.messy import messy_tables
-from tests.rows import add_file, at, bill, club, payment, reply, sale_document, write_tables
+from tests.rows import (
+    add_file,
+    at,
+    bill,
+    club,
+    payment,
+    raw_visit,
+    reply,
+    sale_document,
+    write_tables,
+)
 from tests.support import assert_matches_sql, rows_of, stopped_at
 from tillgate.catalog import jobs
 from tillgate.sources.tables import Tables
@@ -73,6 +85,23 @@ def test_what_the_visit_stream_cannot_use_is_quarantined(spark, tmp_path):
     ]
 
 
+def test_a_stream_that_keeps_running_takes_days_after_its_start(spark, tmp_path):
+    record = raw_visit("v", "01.01.2030 10:00:00", "01.01.2030 11:00:00")
+    data = write_tables(tmp_path / "data", clubs=[club("A")])
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(
+            stream_visit_ingest, spark, data, store_dir=tmp_path, pace=Pace(interval="1 second")
+        )
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            add_file(data, "api_replies", [reply(1, "visits", "2030-01-01", [record])])
+            query.processAllAvailable()
+            query.stop()
+    assert rows_of(running.result(), "visit_id") == [("v",)]
+
+
 def test_nothing_of_a_superseded_sale_remains(spark, tmp_path):
     data = write_tables(tmp_path / "data", clubs=[club("A")])
     versions = {

@@ -114,7 +114,7 @@ def reject_unparsable(visits: DataFrame) -> DataFrame:
     )
 
 
-def reject_future_visits(visits: DataFrame, run_date: date) -> DataFrame:
+def reject_future_visits(visits: DataFrame, run_date: date | Column) -> DataFrame:
     return _reject(visits, future=F.col("dt_entry") > midnight(run_date))
 
 

@@ -22,22 +22,13 @@ _DOCUMENT_TYPE = """struct<
     payments: array<struct<
         payment_id: string, datetime: string, payment_amount: variant, type: string>>>"""
 
-_CONTENT = [
-    "sale_id",
-    "client_id",
-    "dt",
-    "total_discount",
-    "total_payment_amount",
-    "items",
-    "payments",
-]
-
 
 def decode_documents(replies: DataFrame) -> DataFrame:
     """``explode_records`` for the sales and refund feeds, with typed values under stored names.
 
     ``document_id`` is the sale's or the refund's id. ``club_id`` stays the club that was asked;
-    ``booked_club_id`` is the club in whose books the document belongs.
+    ``booked_club_id`` is the club in whose books the document belongs. A document without an id
+    also comes as JSON text, in ``nameless``.
     """
 
     def number(value: Column, kind: str = MONEY) -> Column:
@@ -72,7 +63,13 @@ def decode_documents(replies: DataFrame) -> DataFrame:
         "items": F.transform(record["products"], item),
         "payments": F.when(~is_refund, F.transform(record["payments"], payment)),
     }
-    return explode_records(replies, _DOCUMENT_TYPE).withColumns(fields).drop("record", "body")
+    is_nameless = F.col("is_record") & F.col("document_id").isNull()
+    return (
+        explode_records(replies, _DOCUMENT_TYPE)
+        .withColumns(fields)
+        .withColumn("nameless", F.when(is_nameless, F.to_json(record)))
+        .drop("record", "body")
+    )
 
 
 def latest_versions(decoded: DataFrame, *columns: str) -> DataFrame:
@@ -89,9 +86,8 @@ def latest_versions(decoded: DataFrame, *columns: str) -> DataFrame:
 
 def unidentified_documents(decoded: DataFrame) -> DataFrame:
     """The documents without an id, which cannot be loaded, as JSON with their place of origin."""
-    nameless = decoded.where(F.col("is_record") & F.col("document_id").isNull())
-    as_json = nameless.withColumn("document", F.to_json(F.struct(*_CONTENT)))
-    return TABLES["unidentified_documents"].conform(as_json)
+    found = decoded.where(F.col("nameless").isNotNull()).withColumnRenamed("nameless", "document")
+    return TABLES["unidentified_documents"].conform(found)
 
 
 def bills(sales: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Merging time intervals and placing moments in them, one day of a key at a time."""
+"""Merging time intervals and placing moments in them, at most one day of a key at a time."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillgate.functions.dates import DAY, MICROSECOND, day_of, elapsed, midnight
+from tillgate.functions.dates import DAY, MICROSECOND, day_of, elapsed, hour_of, midnight
 from tillgate.operators.keys import union_all
 
 
@@ -15,9 +15,9 @@ def merge_intervals(
 ) -> DataFrame:
     """Merge the intervals of each key that overlap or lie at most ``gap`` apart.
 
-    All other columns are summed. Intervals are first merged within the day on which they start.
-    That leaves at most one for each ``gap`` of the calendar, however busy the key is, and only
-    those meet in the second pass.
+    All other columns are summed. Intervals are first merged within the hour in which they start.
+    What that leaves is bounded by the calendar and the ``gap``, however busy the key is, and only
+    that meets in the second pass.
     """
     measures = [name for name in rows.columns if name not in (*keys, start, end)]
 
@@ -32,8 +32,8 @@ def merge_intervals(
             .agg(F.max(end).alias(end), *(F.sum(name).alias(name) for name in measures))
         )
 
-    by_day = merge(rows.withColumn("_day", day_of(start)), [*keys, "_day"])
-    return merge(by_day, keys)
+    by_hour = merge(rows.withColumn("_hour", hour_of(start)), [*keys, "_hour"])
+    return merge(by_hour, keys)
 
 
 def split_at_midnight(rows: DataFrame, start: str, end: str) -> DataFrame:

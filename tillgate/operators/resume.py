@@ -19,10 +19,15 @@ def visit_resume_points(visits: DataFrame, clubs: DataFrame) -> DataFrame:
     return _resume_points(entries, clubs, F.col("dt_open"))
 
 
-def sales_resume_points(payments: DataFrame, clubs: DataFrame) -> DataFrame:
-    """Each club's ``loaded_through`` and ``resume_day`` for the sales and refund feeds."""
+def sales_resume_points(
+    payments: DataFrame, clubs: DataFrame, from_opening: bool = False
+) -> DataFrame:
+    """Each club's ``loaded_through`` and ``resume_day`` for the sales and refund feeds.
+
+    A club without payments starts when sales were first kept, or else ``from_opening``.
+    """
     paid = payments.select("club_id", F.col("dt_payment").alias("dt"))
-    return _resume_points(paid, clubs, F.lit(FIRST_SALES_DAY))
+    return _resume_points(paid, clubs, F.col("dt_open") if from_opening else F.lit(FIRST_SALES_DAY))
 
 
 def _resume_points(stored: DataFrame, clubs: DataFrame, first_start: Column) -> DataFrame:

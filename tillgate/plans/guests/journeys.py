@@ -88,6 +88,7 @@ def season_pass_conversion(
     """Follow clients from a first single ticket to a return and on to a season pass.
 
     Clients count at the club and in the month of their first visit, wherever they return to.
+    Visits are first reduced to one row a day, which bounds even the walk-in card's history.
     """
     client_days = (
         identified_visits(Tables(spark, data_dir))

@@ -12,7 +12,7 @@ from tillgate.operators import revenue
 from tillgate.operators.keys import lookup, spread, union_all
 from tillgate.operators.products import current_divisions
 from tillgate.plans.reports.revenue import read_ledger
-from tillgate.plans.sales.daily import load_sales
+from tillgate.plans.sales.daily import sales_daily_load
 from tillgate.settings import RUN_DATE
 from tillgate.sources import files
 from tillgate.sources.scratch import materialize
@@ -45,7 +45,7 @@ def revenue_incremental_refresh(
     if not files.read_text(spark, basis_note):
         _write(store, _report(read_ledger(store)))
         files.write_text(spark, basis_note, json.dumps(_loads(store)))
-    load_sales(store, run_date)
+    sales_daily_load(spark, data_dir, store_dir=store.root, run_date=run_date)
 
     reflected = [] if check_all else json.loads(files.read_text(spark, basis_note))
     stale = materialize(_stale_months(store, reflected))

@@ -27,27 +27,27 @@ def sales_daily_load(
     store_dir: Folder | None = None,
     run_date: date = RUN_DATE,
     club: str | None = None,
+    from_opening: bool = False,
 ) -> DataFrame:
     """Append each club's sales and refunds since its last stored payment to the five tables.
 
-    A document that is stored already adds nothing. Failed and empty days are noted in
+    A document that is stored already adds nothing. With ``from_opening``, a club that has no
+    payments yet gets its whole history. Failed and empty days are noted in
     ``troubled_sales_replies`` and documents without an id in ``unidentified_documents``. Returns
     one row for each appended document, which is also kept in ``loaded_documents``.
     """
     store = Store(spark, data_dir, store_dir)
-    return store.added_by(load_sales(store, run_date, club), "loaded_documents")
+    label = label_for(store, "all-sales" if from_opening else "sales", run_date, club)
+    store.load(label, lambda: sales_changes(store, run_date, club, from_opening))
+    return store.added_by(label, "loaded_documents")
 
 
-def load_sales(store: Store, run_date: date, club: str | None = None) -> str:
-    """Make the daily sales load and return its label."""
-    label = label_for(store, "sales", run_date, club)
-    store.load(label, lambda: sales_changes(store, run_date, club))
-    return label
-
-
-def sales_changes(store: Store, run_date: date, club: str | None = None) -> list[Change]:
+def sales_changes(
+    store: Store, run_date: date, club: str | None = None, from_opening: bool = False
+) -> list[Change]:
     """What the daily sales load adds to the store."""
-    points = sales_resume_points(store.read_or_empty("payments"), store.read("clubs", club))
+    payments, clubs = store.read_or_empty("payments"), store.read("clubs", club)
+    points = sales_resume_points(payments, clubs, from_opening)
     replies = due_replies(store, _FEEDS, materialize(days_due(points, run_date)))
     decoded = materialize(documents.decode_documents(replies))
     fresh = materialize(not_yet_loaded(store, documents.latest_versions(decoded), _FEEDS))

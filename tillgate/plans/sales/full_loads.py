@@ -28,7 +28,8 @@ def bills_full_load(
 ) -> DataFrame:
     """Reload the header of every sale. Sales without an id go to ``unidentified_sales``."""
     store = Store(spark, data_dir, store_dir)
-    decoded = materialize(documents.decode_documents(all_replies(store, "sales", run_date)))
+    replies = all_replies(store, "sales", run_date)
+    decoded = materialize(documents.decode_documents(replies).drop("items", "payments"))
     bills = documents.bills(documents.latest_versions(decoded, *_HEADER))
     stored, _ = run_together(
         spark,

@@ -83,7 +83,11 @@ def revenue_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def top_products_monthly(spark: SparkSession, data_dir: Folders, *, places: int = 10) -> DataFrame:
-    """Rank each club's best products of each month by revenue net of that month's refunds."""
+    """Rank each club's best products of each month by revenue net of that month's refunds.
+
+    Spark turns the filter on the place into a limit within each task, so a club's month brings
+    only every task's best ``places`` together.
+    """
     tables = Tables(spark, data_dir)
     by_net = Window.partitionBy("club_id", "month").orderBy(F.desc("net"), "product_id")
     best = (

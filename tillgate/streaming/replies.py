@@ -1,16 +1,19 @@
-"""Streams over the landing zone."""
+"""Streams over the landing zone.
+
+A stream that stops once it has caught up takes the days before ``run_date``, as the loads do. One
+that keeps running outlives any such date, so it takes each reply through the day of its fetching.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.functions.dates import month_label
+from tillgate.functions.dates import day_of, month_label
 from tillgate.functions.money import or_zero
 from tillgate.operators import cleaning, documents
 from tillgate.operators.keys import lookup, union_all
 from tillgate.operators.replies import REQUEST_KEY, decode_visits, inspect_replies
-from tillgate.operators.resume import replies_within, whole_history
 from tillgate.schemas import RAW_VISIT_COLUMNS, SALE_KEY
 from tillgate.settings import RUN_DATE
 from tillgate.sources.store import Change, Store
@@ -59,7 +62,7 @@ def stream_visit_ingest(
 
     def plan(batch: DataFrame) -> list[Change]:
         cleaned = cleaning.clean_singly(batch.where("is_record"), store.read("clubs"))
-        visits = cleaning.reject_future_visits(cleaned, run_date)
+        visits = cleaning.reject_future_visits(cleaned, F.col("today"))
         return [
             Change("live_visits", cleaning.to_warehouse_layout(cleaning.accepted(visits))),
             Change("live_visit_rejects", cleaning.rejected(visits)),
@@ -130,5 +133,12 @@ def stream_sales_upsert(
 
 
 def _replies(store: Store, feed: str, run_date: date, pace: Pace) -> DataFrame:
-    periods = whole_history(store.read("clubs"), run_date)
-    return replies_within(store.stream("api_replies", pace.files_per_batch), [feed], periods)
+    """A feed's replies for the days from their club's opening until before their ``today``."""
+    today = F.date_add(day_of("fetched_at"), 1) if pace.interval else F.lit(run_date)
+    return (
+        store.stream("api_replies", pace.files_per_batch)
+        .where(F.col("feed") == feed)
+        .join(store.read("clubs").select("club_id", "dt_open"), "club_id")
+        .withColumn("today", today)
+        .where((F.col("day") >= F.col("dt_open")) & (F.col("day") < F.col("today")))
+    )

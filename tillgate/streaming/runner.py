@@ -23,7 +23,8 @@ class Pace:
 def first_copies(rows: DataFrame, *columns: str) -> DataFrame:
     """Pass on a row the first time that its ``columns`` (all by default) appear in the stream.
 
-    The state is a 32-byte digest for each row passed on.
+    Repeats may be any time apart, so the state keeps a 32-byte digest of every row passed on. The
+    copies of a row meet in one task, but never more of them than one batch holds.
     """
     digest = F.unhex(fingerprint(*(columns or rows.columns)))
     return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
