@@ -199,6 +199,19 @@ def test_a_bill_with_the_whole_catalog_counts_in_full(spark, tmp_path, job):
     assert rows_of(found.groupBy("baskets").count()) == [(5, 1500)]
 
 
+@pytest.mark.parametrize("job", [product_pair_lift, frequent_baskets])
+def test_sets_that_occur_only_on_large_bills_are_found(spark, tmp_path, job):
+    random = Random(6)
+    sizes = [60] * 70 + [3] * 100
+    lines = [
+        line(f"s{bill}", None, f"p{n}", 1)
+        for bill, size in enumerate(sizes)
+        for n in random.sample(range(600), size)
+    ]
+    data = write_tables(tmp_path, bill_lines=lines)
+    assert assert_matches_sql(job(spark, data), data, statement(job.__name__)) > 0
+
+
 @pytest.mark.parametrize(
     "name",
     [

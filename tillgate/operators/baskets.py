@@ -1,4 +1,10 @@
-"""Counting the sets of products that share bills. A basket is the set of products on one bill."""
+"""Counting the sets of products that share bills. A basket is the set of products on one bill.
+
+Sets grow by one product at a time, and candidates are pruned in two exact ways. Within a basket,
+only two frequent sets that differ in their last product are combined. And the largest baskets are
+not counted through their combinations at all: each has a bit, and each set a ``mask`` of those
+that hold it. They propose only the sets that could be frequent without any other basket.
+"""
 
 from collections.abc import Iterator
 
@@ -10,11 +16,13 @@ from tillgate.operators.pairs import sliced_join
 from tillgate.schemas import SALE_KEY
 from tillgate.sources.scratch import materialize
 
-# Baskets with more products than this are worth setting aside.
+# A basket with more products than this gets one of the bits of a mask, the largest first.
 _LARGE_BASKET = 50
-
 _MASK_BITS = 63
 
+# A set is written as the sorted array of all its products but the last, and that last one.
+_SET = ["stem", "product_id"]
+
 
 class Baskets:
     """The non-empty baskets of some sale lines, and their ``count``."""
@@ -28,52 +36,59 @@ class Baskets:
     def frequent_sets(self, needed: int) -> Iterator[DataFrame]:
         """Yield the sets in ``needed`` baskets or more: single products, then pairs and so on.
 
-        A set has its sorted ``members`` and its number of ``baskets``. Candidates are pruned in
-        two exact ways. Within a basket, only two frequent sets that differ in their last member
-        are combined. And the largest baskets, fewer than ``needed``, propose nothing: a frequent
-        set must be in some other basket too, so they only add to the counts of sets found there.
+        A set has its sorted ``members`` and its number of ``baskets``.
         """
-        bit = self._set_aside(min(needed - 1, _MASK_BITS))
+        bit = self._bit_of_basket()
         found = materialize(
             self._items.groupBy("product_id")
-            .agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("set_aside"))
+            .agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
             .where(F.col("baskets") >= needed)
+            .withColumn("stem", F.array().cast("array<string>"))
         )
-        yield found.select(F.array("product_id").alias("members"), "baskets")
-
-        proposing = self._sizes.where((F.col("size") > 1) & (bit == 0))
+        several = self._sizes.where(F.col("size") > 1).withColumn("bit", bit)
         common = lookup(self._items, found.drop("baskets"), ["product_id"], "inner")
-        # A set is a stem and one last product; it has a row for each basket that holds it.
-        held = lookup(common, proposing, SALE_KEY, "inner").drop(*SALE_KEY)
-        held = held.withColumn("stem", F.array().cast("array<string>"))
-        members, family = F.array_append("stem", F.col("product_id")), ["basket", "size", "stem"]
-        while found.count() > 1:
-            held = materialize(held)
-            partners = held.withColumnsRenamed({"product_id": "next", "set_aside": "next_aside"})
-            grown = (
-                sliced_join(held, partners, family, F.col("size"))
-                .where(F.col("product_id") < F.col("next"))
-                .select(
-                    "basket",
-                    "size",
-                    members.alias("stem"),
-                    F.col("next").alias("product_id"),
-                    F.col("set_aside").bitwiseAND(F.col("next_aside")).alias("set_aside"),
-                )
-            )
+        held = lookup(common, several, SALE_KEY, "inner").drop(*SALE_KEY)
+
+        is_ordinary = F.col("bit") == 0
+        large_ones_left = F.bit_count(F.col("mask").bitwiseAND(-F.col("bit")))
+        while True:
+            yield found.select(_members().alias("members"), "baskets")
+            if found.count() < 2:
+                return
+            grown = _grow(materialize(held.where(is_ordinary | (large_ones_left >= needed))))
             found = materialize(
-                grown.groupBy("stem", "product_id", "set_aside")
-                .agg((F.count("*") + F.bit_count("set_aside")).alias("baskets"))
+                grown.groupBy(*_SET, "mask")
+                .agg((F.count_if(is_ordinary) + F.bit_count("mask")).alias("baskets"))
                 .where(F.col("baskets") >= needed)
             )
-            yield found.select(members.alias("members"), "baskets")
-            held = lookup(grown, found, ["stem", "product_id"], "semi")
+            held = lookup(grown, found, _SET, "semi")
 
-    def _set_aside(self, most: int) -> Column:
-        """A bit of its own for each of the ``most`` largest baskets, and 0 for all others."""
+    def _bit_of_basket(self) -> Column:
+        """A power of two for each of the largest baskets, and 0 for all others."""
         large = self._sizes.where(F.col("size") > _LARGE_BASKET)
         bits = (
             F.when((F.col("club_id") == row.club_id) & (F.col("sale_id") == row.sale_id), 2**place)
-            for place, row in enumerate(large.orderBy(F.desc("size"), *SALE_KEY).take(most))
+            for place, row in enumerate(large.orderBy(F.desc("size"), *SALE_KEY).take(_MASK_BITS))
         )
         return F.coalesce(*bits, F.lit(0)).cast("bigint")
+
+
+def _members() -> Column:
+    return F.array_append("stem", F.col("product_id"))
+
+
+def _grow(held: DataFrame) -> DataFrame:
+    """From rows of a basket and a set that it holds, the same for sets with one product more."""
+    partners = held.withColumnsRenamed({"product_id": "next", "mask": "next_mask"})
+    return (
+        sliced_join(held, partners, ["basket", "size", "bit", "stem"], F.col("size"))
+        .where(F.col("product_id") < F.col("next"))
+        .select(
+            "basket",
+            "size",
+            "bit",
+            _members().alias("stem"),
+            F.col("next").alias("product_id"),
+            F.col("mask").bitwiseAND(F.col("next_mask")).alias("mask"),
+        )
+    )

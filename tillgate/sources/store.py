@@ -91,6 +91,10 @@ class Store(Tables):
         ordered.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def hold(self, name: str, rows: DataFrame) -> DataFrame:
+        """``materialize`` for a step that recurs in every batch: each takes the last one's place."""
+        return self.publish(f"staging/{name}", rows)
+
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the CSV folder of that name; return it as stored."""
         return write_csv(rows, f"{self.root}/{name}.csv", "overwrite")

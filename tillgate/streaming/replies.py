@@ -5,11 +5,12 @@ that keeps running outlives any such date, so it takes each reply through the da
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.functions.dates import day_of, month_label
+from tillgate.functions.dates import day_of
 from tillgate.functions.money import or_zero
 from tillgate.operators import cleaning, documents
 from tillgate.operators.keys import lookup, union_all
@@ -63,22 +64,15 @@ def stream_visit_ingest(
     def plan(batch: DataFrame) -> list[Change]:
         cleaned = cleaning.clean_singly(batch.where("is_record"), store.read("clubs"))
         visits = cleaning.reject_future_visits(cleaned, F.col("today"))
+        unreadable = batch.where(is_troubled).withColumnRenamed("trouble", "reason")
         return [
             Change("live_visits", cleaning.to_warehouse_layout(cleaning.accepted(visits))),
             Change("live_visit_rejects", cleaning.rejected(visits)),
-            Change(
-                "unreadable_replies",
-                batch.where(is_troubled).withColumnRenamed("trouble", "reason"),
-            ),
+            Change("unreadable_replies", unreadable),
         ]
 
-    run_stream(
-        store,
-        "live_visits",
-        first_copies(arrivals, *RAW_VISIT_COLUMNS, "troubled_reply"),
-        plan,
-        pace,
-    )
+    unseen = first_copies(arrivals, *RAW_VISIT_COLUMNS, "troubled_reply")
+    run_stream(store, "live_visits", unseen, plan, pace)
     return store.read_or_empty("live_visits")
 
 
@@ -96,27 +90,29 @@ def stream_sales_upsert(
     and the stream needs no state. Returns the bills with their stored lines and payments counted.
     """
     store = Store(spark, data_dir, store_dir)
-
-    def plan(batch: DataFrame) -> list[Change]:
-        sales = documents.latest_versions(batch)
-        stored = store.matching("live_bills", batch.select(*SALE_KEY))
-        versions = stored.select(*SALE_KEY, F.struct("reply_id", "dt").alias("stored"))
-        is_newer = F.col("stored").isNull() | (F.col("reply_id") > F.col("stored.reply_id"))
-        newer = store.publish(
-            "staging/newer-sales", lookup(sales, versions, SALE_KEY).where(is_newer)
-        )
-        superseded = newer.where(F.col("stored").isNotNull()).select(
-            *SALE_KEY, month_label("stored.dt").alias("month")
-        )
-        return [
-            Change("live_bills", newer, superseded),
-            Change("live_bill_lines", documents.sale_lines(newer), superseded),
-            Change("live_payments", documents.payments(newer), superseded.drop("month")),
-        ]
-
     decoded = documents.decode_documents(_replies(store, "sales", run_date, pace))
-    run_stream(store, "live_sales", decoded, plan, pace)
+    run_stream(store, "live_sales", decoded, partial(_newer_versions, store), pace)
+    return _bills_with_counts(store)
+
+
+def _newer_versions(store: Store, batch: DataFrame) -> list[Change]:
+    stored = store.matching("live_bills", batch.select(*SALE_KEY))
+    versions = stored.select(*SALE_KEY, "month", F.col("reply_id").alias("stored_version"))
+    is_stored = F.col("stored_version").isNotNull()
+    compared = lookup(documents.latest_versions(batch), versions, SALE_KEY)
+    is_newer = ~is_stored | (F.col("reply_id") > F.col("stored_version"))
+    newer = store.hold("newer-sales", compared.where(is_newer))
+
+    # Lines lie in the month of their bill, while a payment may have come later.
+    superseded = newer.where(is_stored).select(*SALE_KEY, "month")
+    return [
+        Change("live_bills", newer, superseded),
+        Change("live_bill_lines", documents.sale_lines(newer), superseded),
+        Change("live_payments", documents.payments(newer), superseded.drop("month")),
+    ]
+
 
+def _bills_with_counts(store: Store) -> DataFrame:
     bills = store.read_or_empty("live_bills")
     parts = [
         store.read_or_empty("live_bill_lines").select(*SALE_KEY, F.lit(True).alias("is_line")),

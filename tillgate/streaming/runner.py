@@ -40,7 +40,7 @@ def run_stream(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # Written down once, the batch can be read by several changes and planned adaptively.
-        written = store.publish(f"staging/{name}-batch", batch)
+        written = store.hold(f"{name}-batch", batch)
         store.load(load_label(name, batch_id), lambda: plan(written))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

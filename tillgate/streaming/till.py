@@ -39,7 +39,7 @@ def stream_category_revenue(
     def plan(batch: DataFrame) -> list[Change]:
         ledger = revenue.daily_ledger(batch, store.read("products"), store.read("tenant_rules"))
         earned = commission(net_of_refunds("gross", "refunded"), "revenue_share")
-        news = store.publish("staging/new-revenue", ledger.withColumn("club_revenue", earned))
+        news = store.hold("new-revenue", ledger.withColumn("club_revenue", earned))
         totals = (
             union_all([news, store.matching("live_revenue", news.select(*key))])
             .groupBy(*key)
@@ -102,27 +102,13 @@ def stream_unpaid_bills(
     and a payment that is reported late takes its bill off the list.
     """
     store = Store(spark, data_dir, store_dir)
-    bills = store.stream("bills", pace.files_per_batch).select(
-        *SALE_KEY, "dt", F.col("total_payment_amount").alias("amount")
-    )
-    payments = store.stream("payments", pace.files_per_batch).where(F.col("dt_payment").isNotNull())
-    bill_days = F.sequence(day_of(F.col("dt_payment") - F.lit(PAYMENT_TERM)), day_of("dt_payment"))
-    events = union_all(
-        [
-            first_copies(bills.dropna()).withColumns({"day": day_of("dt"), "is_bill": F.lit(True)}),
-            first_copies(payments).select(
-                *SALE_KEY,
-                F.col("dt_payment").alias("dt"),
-                F.col("payment_amount").alias("amount"),
-                F.explode(bill_days).alias("day"),
-                F.lit(False).alias("is_bill"),
-            ),
-        ]
+    events = _till_events(
+        *(store.stream(name, pace.files_per_batch) for name in ("bills", "payments"))
     )
 
     def plan(batch: DataFrame) -> list[Change]:
         filed = union_all([batch, store.matching("till_events", batch.select(*SALE_KEY, "day"))])
-        settled = store.publish("staging/settled-bills", _timely_payments(filed))
+        settled = store.hold("settled-bills", _timely_payments(filed))
         unpaid = settled.where(F.col("paid") < F.col("total_payment_amount"))
         return [
             Change("till_events", batch),
@@ -133,6 +119,22 @@ def stream_unpaid_bills(
     return store.read_or_empty("unpaid_bills")
 
 
+def _till_events(bills: DataFrame, payments: DataFrame) -> DataFrame:
+    """Both streams as one. A payment just after midnight also concerns the day before."""
+    charges = bills.select(*SALE_KEY, "dt", F.col("total_payment_amount").alias("amount")).dropna()
+    charged = first_copies(charges).withColumns({"day": day_of("dt"), "is_bill": F.lit(True)})
+
+    paid_at = F.col("dt_payment")
+    paid = first_copies(payments.where(paid_at.isNotNull())).select(
+        *SALE_KEY,
+        paid_at.alias("dt"),
+        F.col("payment_amount").alias("amount"),
+        F.explode(F.sequence(day_of(paid_at - F.lit(PAYMENT_TERM)), day_of(paid_at))).alias("day"),
+        F.lit(False).alias("is_bill"),
+    )
+    return union_all([charged, paid])
+
+
 def _timely_payments(events: DataFrame) -> DataFrame:
     """Each bill with its timely payments counted and summed, without pairing the two.
 
