@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from tests.rows import club, day, payment, reply, visit, write_tables
 from tests.support import rows_of
 from tillgate.plans.feeds.fetching import feed_fetch_live
+from tillgate.plans.feeds.planning import fetch_gaps
 from tillgate.sources import club_api
 from tillgate.sources.club_api import (
     NO_ANSWER,
@@ -144,3 +145,15 @@ def test_due_and_failed_days_are_fetched_until_they_are_answered(spark, tmp_path
 def test_a_club_without_a_server_is_named(spark, tmp_path):
     with pytest.raises(ValueError, match="Купальни C"):
         feed_fetch_live(spark, write_tables(tmp_path, clubs=[club("C")]), api=api())
+
+
+def test_days_that_nothing_made_up_for_are_listed_once(spark, tmp_path):
+    replies = [
+        reply(1, "visits", "2025-06-01", [], status=500),
+        reply(2, "visits", "2025-06-01", []),
+        reply(3, "sales", "2025-06-01", [], status=500),
+        reply(4, "sales", "2025-06-01", []),
+    ]
+    fetch_gaps(spark, write_tables(tmp_path / "data", api_replies=replies), store_dir=tmp_path)
+    listed = spark.read.parquet(f"{tmp_path}/days_to_ask_again.parquet")
+    assert rows_of(listed) == [("sales", "A", day("2025-06-01"))]

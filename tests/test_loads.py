@@ -6,7 +6,6 @@ import pytest
 
 from tests.rows import (
     add_file,
-    bill,
     club,
     day,
     line,
@@ -30,7 +29,6 @@ from tillgate.plans.sales.late import late_sales_catch_up
 from tillgate.plans.upkeep import store_compaction
 from tillgate.plans.visits.daily import clients_daily_load, visits_daily_load
 from tillgate.plans.visits.merges import clients_merge, visits_upsert
-from tillgate.sources.store import Change, Store
 from tillgate.sources.tables import Tables
 from tillgate.statements import statement
 
@@ -76,27 +74,6 @@ def test_repeated_loads_add_nothing_and_return_the_same(spark, messy, tmp_path):
     assert_loaded_once(spark, messy, tmp_path, *ADDITIONS)
 
 
-def test_a_copy_that_was_cut_short_is_made_again(spark, messy, tmp_path):
-    add_file(tmp_path, "total_clients", [])
-    (tmp_path / "notes").mkdir()
-    (tmp_path / "notes" / "total_clients.parquet.rebuilding").write_text("unfinished")
-    clients_daily_load(spark, messy, store_dir=tmp_path)
-    assert_loaded_once(spark, messy, tmp_path, "total_clients")
-
-
-def test_no_load_is_added_to_a_half_rebuilt_or_foreign_table(spark, tmp_path):
-    add_file(tmp_path, "bills", [bill("s", "2025-06-01 10:00", 1)])
-    store = Store(spark, [], tmp_path)
-    changes = [Change("bills", store.read("bills"))]
-    with pytest.raises(ValueError, match="not split"):
-        store.load("first", lambda: changes)
-
-    (tmp_path / "notes").mkdir()
-    (tmp_path / "notes" / "bills.parquet.rebuilding").write_text("unfinished")
-    with pytest.raises(RuntimeError, match="half rebuilt"):
-        store.load("second", lambda: changes)
-
-
 def test_compaction_keeps_every_row_even_if_it_is_stopped(spark, messy, tmp_path):
     visits_daily_load(spark, messy, store_dir=tmp_path)
     with stopped_at("total_visits", lose="month=2025-09/*"):

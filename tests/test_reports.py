@@ -182,3 +182,19 @@ def test_reports_read_csv_tables_too(spark, messy, tmp_path, report):
 def test_patterns_beyond_the_inline_limit_match_the_same(spark, messy, monkeypatch):
     monkeypatch.setattr(attribution, "MOST_INLINE_PATTERNS", 2)
     assert_matches_sql(revenue.attributed_lines(spark, messy), messy, statement("attributed_lines"))
+
+
+def test_statements_replace_their_month_and_leave_the_others(spark, month, tmp_path):
+    may = write_tables(
+        tmp_path / "may",
+        products=[product("p", "Бар")],
+        bill_lines=[line("s", "2025-05-05", "p", 10)],
+    )
+    for data in (month, may, month):
+        revenue.tenant_monthly_statement(spark, data, store_dir=tmp_path)
+    stored = spark.read.parquet(f"{tmp_path}/tenant_statements.parquet")
+    assert rows_of(stored, "month", "category", "commission", "payout") == [
+        (day("2025-05-01"), "Кафе", 10, 0),
+        (june(1), "Кафе", 110, 440),
+        (june(1), "Массаж", 420, 980),
+    ]

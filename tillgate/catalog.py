@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillgate import models, plans, streaming
 
-type Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:

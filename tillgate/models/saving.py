@@ -1,11 +1,15 @@
 """Keeping trained models in the store."""
 
+from typing import TypeVar
+
 from pyspark.ml import Model
 
 from tillgate.sources.store import Store
 
+M = TypeVar("M", bound=Model)
+
 
-def saved_copy[M: Model](store: Store, name: str, model: M) -> M:
+def saved_copy(store: Store, name: str, model: M) -> M:
     """Save the model and load it again, so that scores come from what was really saved."""
     path = f"{store.root}/models/{name}"
     model.write().overwrite().save(path)

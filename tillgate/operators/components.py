@@ -1,7 +1,7 @@
 """Connected components of a graph whose nodes are text ids."""
 
 from collections.abc import Iterator
-from itertools import batched, count
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _merge_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for some in batched(batches, _BATCHES_AT_ONCE):
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
         links = pd.concat(some)
         numbers, nodes = pd.factorize(pd.concat([links["a"], links["b"]]), sort=True)
         a, b = np.split(numbers, 2)

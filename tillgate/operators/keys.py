@@ -79,7 +79,7 @@ def repeat_rows(rows: DataFrame, times: str, may_be_huge: bool = False) -> DataF
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are few but costly over all tasks, which Spark would otherwise merge."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *(keys or rows.columns))
+    return rows.repartition(tasks, F.xxhash64(*(keys or rows.columns)))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -14,13 +14,13 @@ from tillgate.operators.products import current_divisions
 from tillgate.plans.reports.revenue import read_ledger
 from tillgate.plans.sales.daily import sales_daily_load
 from tillgate.settings import RUN_DATE
-from tillgate.sources import files
 from tillgate.sources.scratch import materialize
 from tillgate.sources.store import FIRST_LOAD, Store, overwrite_partitions
 from tillgate.sources.tables import Folder, Folders
 
 REPORT = "own_revenue_by_month"
 
+_REFLECTED_LOADS = f"{REPORT}.json"
 _FACTS = ("bill_lines", "refunds")
 _CLUB_MONTH = ["month", "club"]
 
@@ -41,13 +41,12 @@ def revenue_incremental_refresh(
     after editing the tenant rules or rebuilding a table.
     """
     store = Store(spark, data_dir, store_dir)
-    basis_note = f"{store.root}/notes/{REPORT}.json"
-    if not files.read_text(spark, basis_note):
+    if not store.read_note(_REFLECTED_LOADS):
         _write(store, _report(read_ledger(store)))
-        files.write_text(spark, basis_note, json.dumps(_loads(store)))
+        store.write_note(_REFLECTED_LOADS, json.dumps(_loads(store)))
     sales_daily_load(spark, data_dir, store_dir=store.root, run_date=run_date)
 
-    reflected = [] if check_all else json.loads(files.read_text(spark, basis_note))
+    reflected = [] if check_all else json.loads(store.read_note(_REFLECTED_LOADS))
     stale = materialize(_stale_months(store, reflected))
     lines, refunds = (
         store.matching(name, stale).drop("month", "load").distinct() for name in _FACTS
@@ -62,7 +61,7 @@ def revenue_incremental_refresh(
     changed = changes.select(*_CLUB_MONTH).distinct()
     emptied = changed.subtract(new.select(*_CLUB_MONTH)).collect()
     _write(store, lookup(new, changed, _CLUB_MONTH, "semi"), emptied)
-    files.write_text(spark, basis_note, json.dumps(_loads(store)))
+    store.write_note(_REFLECTED_LOADS, json.dumps(_loads(store)))
     return changes.drop(*_CLUB_MONTH)
 
 

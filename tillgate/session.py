@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 _STATE = "spark.sql.streaming.stateStore"
 
 # Streaming state that never expires outgrows the heap, so it is kept on disk and only its changes
@@ -44,7 +47,7 @@ def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run Spark actions that do not depend on each other at once; return their results in order.
 
     All of them have ended by the time that the first failure is raised.

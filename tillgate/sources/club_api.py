@@ -48,7 +48,7 @@ _REPLY_TYPES = pa.schema(
     }
 )
 
-type Answer = tuple[int, str | None]
+Answer = tuple[int, str | None]
 
 
 def send_over_http(request: Request, timeout: float) -> Answer:

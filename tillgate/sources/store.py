@@ -15,6 +15,7 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ from tillgate.sources.tables import Folder, Folders, Tables
 log = logging.getLogger(__name__)
 
 _PARTITIONS = ["month", "load"]
+_READY = "ready.json"
+_REBUILDING = "rebuilding"
 
 # The label of the rows with which a table was copied into the store or rebuilt.
 FIRST_LOAD = "initial"
@@ -92,7 +95,7 @@ class Store(Tables):
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def hold(self, name: str, rows: DataFrame) -> DataFrame:
-        """``materialize`` for a step that recurs in every batch: each takes the last one's place."""
+        """``materialize`` for a step of every batch of a stream; each replaces the last."""
         return self.publish(f"staging/{name}", rows)
 
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
@@ -104,15 +107,14 @@ class Store(Tables):
 
         Rows that come roughly ``in_time_order`` give well-sized files without a shuffle.
         """
-        flag = self._note(f"{self.path(name)}.rebuilding")
-        files.write_text(self.spark, flag, "unfinished")
+        self.write_note(f"{name}.state", _REBUILDING)
         placed = self._placed(name, rows, FIRST_LOAD)
         self._write(placed if in_time_order else self._by_partition(placed), self.path(name))
-        files.write_text(self.spark, flag, "")
+        self.write_note(f"{name}.state", "complete")
 
     def load(self, label: str, plan: Callable[[], list[Change]]) -> None:
         """Make the changes that ``plan`` returns, unless a load with this label was made."""
-        if files.exists(self.spark, self._note(f"{label}.done")):
+        if self.read_note(f"loads/{label}.json"):
             log.info("Load %s was made before; nothing to do", label)
             return
         changes = plan()
@@ -124,7 +126,7 @@ class Store(Tables):
         emptied = run_together(self.spark, [*copies, *stagings])[len(copies) :]
         tables = {change.table: folders for change, folders in zip(changes, emptied)}
         note = json.dumps({"label": label, "tables": tables}) + "\n"
-        files.write_text(self.spark, self._note("ready.json"), note)
+        self.write_note(_READY, note)
         self._finish_ready_load()
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -174,6 +176,13 @@ class Store(Tables):
             stored = stored.where(F.col(partition).isin(values))
         return lookup(stored, keys.distinct(), keys.columns, "semi")
 
+    def read_note(self, name: str) -> str:
+        """The text of one of the small files in which jobs note their progress; empty if none."""
+        return files.read_text(self.spark, f"{self.root}/notes/{name}")
+
+    def write_note(self, name: str, text: str) -> None:
+        files.write_text(self.spark, f"{self.root}/notes/{name}", text)
+
     def _adopt(self, name: str) -> None:
         """Make sure that loads can write to the table, copying it in if it is elsewhere."""
         source, own = self.locate(name), self.path(name)
@@ -206,7 +215,7 @@ class Store(Tables):
         return touched, lookup(rewritten, keys.distinct(), keys.columns, "anti")
 
     def _finish_ready_load(self) -> None:
-        text = files.read_text(self.spark, self._note("ready.json"))
+        text = self.read_note(_READY)
         # A note that lacks its line end was cut off, and then no table has been touched yet.
         if not text.endswith("\n"):
             return
@@ -217,15 +226,15 @@ class Store(Tables):
             overwrite_partitions(rows, self.path(name), _PARTITIONS, emptied)
 
         run_together(self.spark, [partial(write_table, *item) for item in note["tables"].items()])
-        files.write_text(self.spark, self._note(f"{note['label']}.done"), text)
-        files.write_text(self.spark, self._note("ready.json"), "")
+        self.write_note(f"loads/{note['label']}.json", text)
+        self.write_note(_READY, "")
         log.info("Load %s is in %s", note["label"], ", ".join(note["tables"]))
 
     def _is_table(self, path: str) -> bool:
         if not super()._is_table(path):
             return False
-        is_own = path.rpartition("/")[0] == self.root
-        return not (is_own and files.read_text(self.spark, self._note(f"{path}.rebuilding")))
+        name = PurePosixPath(path).stem
+        return path != self.path(name) or self.read_note(f"{name}.state") != _REBUILDING
 
     def _read_partitioned(self, name: str, path: str) -> DataFrame:
         table = Table(TABLES[name].fields | dict.fromkeys(_PARTITIONS, TEXT))
@@ -236,9 +245,6 @@ class Store(Tables):
     def _staged(self, name: str) -> str:
         return f"{self.root}/staging/{name}"
 
-    def _note(self, subject: str) -> str:
-        return f"{self.root}/notes/{subject.rpartition('/')[2]}"
-
     @staticmethod
     def _placed(name: str, rows: DataFrame, label: str) -> DataFrame:
         table = TABLES[name]

@@ -10,8 +10,8 @@ from tillgate.schemas import TABLES
 from tillgate.sources import files
 from tillgate.sources.csv_files import read_csv
 
-type Folder = str | PathLike
-type Folders = Folder | Sequence[Folder]
+Folder = str | PathLike
+Folders = Folder | Sequence[Folder]
 
 FORMATS = ("parquet", "csv")
 
