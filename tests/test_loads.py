@@ -133,6 +133,23 @@ def test_a_rerun_takes_up_replies_that_have_landed_since(spark, tmp_path):
     assert rows_of(Tables(spark, store).read("troubled_visit_replies"), "reply_id") == [(1,)]
 
 
+def test_a_reply_that_two_nights_read_adds_its_keyless_rows_once(spark, tmp_path):
+    keyless = raw_visit(None, "12.09.2025 23:00:00", "13.09.2025 00:30:00")
+    data = write_tables(
+        tmp_path / "data",
+        clubs=[club("A")],
+        api_replies=[reply(1, "visits", "2025-09-13", [keyless])],
+    )
+    visits_daily_load(spark, data, store_dir=tmp_path, run_date=day("2025-09-14"))
+
+    new_phone = raw_visit("v", "14.09.2025 10:00:00", "14.09.2025 11:00:00", phone="200")
+    add_file(data, "api_replies", [reply(2, "visits", "2025-09-14", [new_phone])])
+    visits_daily_load(spark, data, store_dir=tmp_path)
+    store = Tables(spark, tmp_path)
+    assert rows_of(store.read("total_visits"), "visit_id") == [(None,), ("v",)]
+    assert rows_of(store.read("total_clients"), "phone") == [("100",), ("200",)]
+
+
 def test_a_damaged_table_is_not_taken_for_a_first_run(spark, tmp_path):
     data = write_tables(tmp_path / "data", clubs=[club("A")])
     # Made-up damage: a file that is not Parquet.
