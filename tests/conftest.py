@@ -1,15 +1,25 @@
-"""The Spark session and the sets of tables that tests share."""
+"""The Spark session and the sets of tables that tests share.
+
+On small tables Spark mostly waits for its own planning, so the tests of a module that is marked
+``side_by_side`` run in threads. Those that patch or capture something still run on their own.
+"""
 
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from inspect import signature
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.messy import messy_tables
 from tests.rows import write_tables
+from tests.support import sample, stoppable
 from tillgate.session import build_session
+from tillgate.sources import store
+
+_EXCLUSIVE_FIXTURES = {"monkeypatch", "capsys", "caplog", "cramped"}
 
 
 @pytest.fixture(scope="session")
@@ -40,24 +50,42 @@ def blank(tmp_path_factory) -> Path:
 
 
 @pytest.fixture(scope="session")
-def started_cases() -> Iterator[tuple[ThreadPoolExecutor, dict]]:
-    pool = ThreadPoolExecutor(5)
-    yield pool, {}
+def folders(messy, blank) -> dict[str, Path]:
+    """Every set of tables by name."""
+    samples = {name: sample(name) for name in ("sf0.001", "sf0.01", "sf0.1")}
+    return samples | {"messy": messy, "blank": blank}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_loads() -> Iterator[None]:
+    with patch.object(store, "overwrite_partitions", stoppable(store.overwrite_partitions)):
+        yield
+
+
+@pytest.fixture(scope="module", autouse=True)
+def started_tests(request, tmp_path_factory) -> Iterator[dict[pytest.Item, Future]]:
+    def argument(test: pytest.Item, name: str):
+        parameters = test.callspec.params if hasattr(test, "callspec") else {}
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return parameters[name] if name in parameters else request.getfixturevalue(name)
+
+    def can_share(test: pytest.Item) -> bool:
+        is_marked = test.module is request.module and test.get_closest_marker("side_by_side")
+        return bool(is_marked) and _EXCLUSIVE_FIXTURES.isdisjoint(test.fixturenames)
+
+    pool, started = ThreadPoolExecutor(5), {}
+    for test in filter(can_share, request.session.items):
+        arguments = {name: argument(test, name) for name in signature(test.function).parameters}
+        started[test] = pool.submit(test.function, **arguments)
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture
-def side_by_side(request, spark, started_cases):
-    """Returns ``work(**parameters)`` for this case, having started it for all cases of the test.
-
-    On small tables Spark mostly waits for its own planning, so this saves most of the time.
-    """
-    pool, futures = started_cases
-
-    def outcome(work):
-        for case in request.session.items:
-            if case.function is request.function and case.nodeid not in futures:
-                futures[case.nodeid] = pool.submit(work, **case.callspec.params)
-        return futures[request.node.nodeid].result()
-
-    return outcome
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    started = pyfuncitem.funcargs["started_tests"]
+    if pyfuncitem not in started:
+        wait(started.values())
+        return None
+    started[pyfuncitem].result()
+    return True

@@ -2,10 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pytest
@@ -105,22 +104,30 @@ class Stopped(Exception):
     """Stands for the end of a job's process."""
 
 
+_planned_stops: dict[str, str | None] = {}
+
+
 @contextmanager
-def stopped_at(table: str, lose: str | None = None) -> Iterator[None]:
-    """Expect the enclosed job to stop when a load is about to write to ``table``.
+def stopped_at(store: Path, table: str, lose: str | None = None) -> Iterator[None]:
+    """Expect the enclosed job to stop when a load is about to write to a table of the store.
 
     With ``lose``, the partitions matching that pattern are emptied first, as if the stop had come
     while Spark was replacing them.
     """
-    write = store.overwrite_partitions
-
-    def failing(rows, path, *arguments):
-        if not path.endswith(f"/{table}.parquet"):
-            return write(rows, path, *arguments)
+    path = f"{store}/{table}.parquet"
+    _planned_stops[path] = lose
+    with pytest.raises(Exception, match="stopped on purpose"):
+        yield
+    del _planned_stops[path]
+
+
+def stoppable(overwrite_partitions: Callable) -> Callable:
+    def write_or_stop(rows: DataFrame, path: str, *arguments) -> None:
+        if path not in _planned_stops:
+            return overwrite_partitions(rows, path, *arguments)
+        lose = _planned_stops[path]
         for partition in Path(path).glob(lose) if lose else []:
             rows.drop("month", "load").limit(0).write.mode("overwrite").parquet(str(partition))
         raise Stopped("stopped on purpose")
 
-    with patch.object(store, "overwrite_partitions", failing):
-        with pytest.raises(Exception, match="stopped on purpose"):
-            yield
+    return write_or_stop

@@ -5,10 +5,12 @@ from itertools import combinations
 import pytest
 
 from tests.rows import day, visit, write_tables
-from tests.support import in_order, rows_of, sample, sql_rows
+from tests.support import in_order, rows_of, sql_rows
 from tillgate.plans.estimates import audiences, distributions
 from tillgate.statements import statement
 
+pytestmark = pytest.mark.side_by_side
+
 KNOWN_GUESTS = "(FROM total_visits WHERE id_client IS NOT NULL)"
 
 EXACT_CLIENTS = {
@@ -27,14 +29,13 @@ EXACT_CLIENTS = {
         GROUP BY ALL""",
 }
 
-
-@pytest.fixture(params=["sample", "messy", "blank"])
-def tables(request):
-    return sample("sf0.1") if request.param == "sample" else request.getfixturevalue(request.param)
+on_all_tables = pytest.mark.parametrize("source", ["sf0.1", "messy", "blank"])
 
 
 @pytest.mark.parametrize("job", EXACT_CLIENTS)
-def test_client_counts(spark, tables, job):
+@on_all_tables
+def test_client_counts(spark, folders, source, job):
+    tables = folders[source]
     estimated, exact = rows_of(job(spark, tables)), in_order(sql_rows(tables, EXACT_CLIENTS[job]))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for (*_, estimate), (*_, true) in zip(estimated, exact):
@@ -55,7 +56,9 @@ def test_a_new_day_needs_no_older_visits(spark, tmp_path):
     assert rows_of(rolling) == [("A", day("2025-06-01"), 2, 2), ("A", day("2025-06-02"), 4, 3)]
 
 
-def test_club_overlap(spark, tables):
+@on_all_tables
+def test_club_overlap(spark, folders, source):
+    tables = folders[source]
     listed = f"SELECT id_club, list(id_client) FROM {KNOWN_GUESTS} GROUP BY id_club"
     guests = {club: set(clients) for club, clients in sql_rows(tables, listed)}
     pairs = rows_of(audiences.approx_club_overlap(spark, tables))
@@ -79,7 +82,9 @@ def test_club_overlap_beyond_the_size_of_the_sketches(spark, tmp_path):
     assert abs(either - 100_000) < 3000 and abs(both - 20_000) < 3000
 
 
-def test_duration_quantiles(spark, tables):
+@on_all_tables
+def test_duration_quantiles(spark, folders, source):
+    tables = folders[source]
     listed = f"""SELECT id_club, type_visit, list(duration ORDER BY duration)
                  FROM ({statement("typed_visits")}) GROUP BY ALL"""
     groups = {(club, kind): durations for club, kind, durations in sql_rows(tables, listed)}
@@ -93,7 +98,9 @@ def test_duration_quantiles(spark, tables):
             assert min(abs(place - share * visits) for place in places) <= 0.005 * visits + 1
 
 
-def test_frequent_products(spark, tables):
+@on_all_tables
+def test_frequent_products(spark, folders, source):
+    tables = folders[source]
     counted = "SELECT product_id, count(*) FROM bill_lines WHERE product_id IS NOT NULL GROUP BY 1"
     lines = dict(sql_rows(tables, counted))
     total = sum(lines.values())

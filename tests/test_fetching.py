@@ -23,6 +23,8 @@ from tillgate.sources.club_api import (
 )
 from tillgate.sources.tables import Tables
 
+pytestmark = pytest.mark.side_by_side
+
 SERVERS = {name: ClubServer(f"https://{name}.invalid/api/", f"key-{name}") for name in "AB"}
 
 

@@ -20,6 +20,8 @@ from tillgate.plans.guests.identity import duplicate_client_candidates
 from tillgate.plans.takings.baskets import frequent_baskets, product_pair_lift
 from tillgate.statements import statement
 
+pytestmark = pytest.mark.side_by_side
+
 START = datetime(2025, 3, 8)
 
 

@@ -32,6 +32,8 @@ from tillgate.plans.visits.merges import clients_merge, visits_upsert
 from tillgate.sources.tables import Tables
 from tillgate.statements import statement
 
+pytestmark = pytest.mark.side_by_side
+
 NEW_DOCUMENTS = f"WITH documents AS ({statement('new_documents')})"
 
 # What one night adds to each table.
@@ -55,9 +57,9 @@ def assert_loaded_once(spark, data: Path, store: Path, *names: str) -> None:
 
 
 def test_a_night_that_is_stopped_twice_ends_like_an_unbroken_one(spark, messy, tmp_path):
-    with stopped_at("bills"):
+    with stopped_at(tmp_path, "bills"):
         nightly_run(spark, messy, store_dir=tmp_path)
-    with stopped_at("total_clients", lose="*/load=night-*"):
+    with stopped_at(tmp_path, "total_clients", lose="*/load=night-*"):
         nightly_run(spark, messy, store_dir=tmp_path)
     card = nightly_run(spark, messy, store_dir=tmp_path)
 
@@ -76,7 +78,7 @@ def test_repeated_loads_add_nothing_and_return_the_same(spark, messy, tmp_path):
 
 def test_compaction_keeps_every_row_even_if_it_is_stopped(spark, messy, tmp_path):
     visits_daily_load(spark, messy, store_dir=tmp_path)
-    with stopped_at("total_visits", lose="month=2025-09/*"):
+    with stopped_at(tmp_path, "total_visits", lose="month=2025-09/*"):
         store_compaction(spark, messy, store_dir=tmp_path)
     assert rows_of(store_compaction(spark, messy, store_dir=tmp_path)) == [
         ("total_clients", "2025-09", 2)
@@ -102,7 +104,7 @@ def test_the_next_night_finishes_a_stopped_first_run_and_goes_on(spark, tmp_path
             reply(4, "sales", "2025-06-02", [second], club_id="B"),
         ],
     )
-    with stopped_at("bill_lines"):
+    with stopped_at(store, "bill_lines"):
         sales_daily_load(spark, data, store_dir=store, run_date=day("2025-06-02"))
     loaded = sales_daily_load(spark, data, store_dir=store, run_date=day("2025-06-03"), club="A")
 
@@ -160,7 +162,7 @@ def test_a_damaged_table_is_not_taken_for_a_first_run(spark, tmp_path):
 
 
 def test_late_sales_are_stored_once(spark, messy, tmp_path):
-    with stopped_at("payments"):
+    with stopped_at(tmp_path, "payments"):
         late_sales_catch_up(spark, messy, store_dir=tmp_path)
     late = late_sales_catch_up(spark, messy, store_dir=tmp_path)
     expected = statement("late_sales_catch_up")
@@ -170,7 +172,7 @@ def test_late_sales_are_stored_once(spark, messy, tmp_path):
 
 
 def test_an_upsert_that_is_stopped_while_replacing_loses_no_row(spark, messy, tmp_path):
-    with stopped_at("total_visits", lose="month=2025-03/*"):
+    with stopped_at(tmp_path, "total_visits", lose="month=2025-03/*"):
         visits_upsert(spark, messy, store_dir=tmp_path)
     merged = visits_upsert(spark, messy, store_dir=tmp_path).drop("action")
     assert_matches_sql(

@@ -19,6 +19,8 @@ from tillgate.models.stay_length import stay_length_model
 from tillgate.sources.tables import Tables
 from tillgate.statements import statement
 
+pytestmark = pytest.mark.side_by_side
+
 PURCHASES = """
     SELECT DISTINCT client_id, product_id, b.dt < '2025-06-01'
     FROM bills b JOIN bill_lines USING (club_id, sale_id)
@@ -34,20 +36,13 @@ FACTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy", "blank"])
+@pytest.mark.parametrize("tables", ["sf0.001", "messy", "blank"])
 @pytest.mark.parametrize("job", FACTS)
-def test_the_right_rows_get_a_prediction(spark, side_by_side, messy, blank, job, tables):
-    folders = {"sample": sample("sf0.001"), "messy": messy, "blank": blank}
-
-    def compare(job, tables: str) -> None:
-        rows = rows_of(job(spark, folders[tables]))
-        assert_same_rows(
-            [row[:-1] for row in rows], sql_rows(folders[tables], statement(FACTS[job]))
-        )
-        if job is not division_suggestions:
-            assert all(math.isfinite(row[-1]) and row[-1] >= 0 for row in rows)
-
-    side_by_side(compare)
+def test_the_right_rows_get_a_prediction(spark, folders, job, tables):
+    rows = rows_of(job(spark, folders[tables]))
+    assert_same_rows([row[:-1] for row in rows], sql_rows(folders[tables], statement(FACTS[job])))
+    if job is not division_suggestions:
+        assert all(math.isfinite(row[-1]) and row[-1] >= 0 for row in rows)
 
 
 @pytest.mark.parametrize(
@@ -131,8 +126,8 @@ def test_offers_are_taken_up_and_varied(spark):
 
 
 @pytest.mark.parametrize("tables", ["messy", "blank"])
-def test_clients_who_have_nearly_everything_get_what_is_left(spark, request, tables):
-    offers_and_purchases(spark, request.getfixturevalue(tables))
+def test_clients_who_have_nearly_everything_get_what_is_left(spark, folders, tables):
+    offers_and_purchases(spark, folders[tables])
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])

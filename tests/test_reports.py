@@ -14,6 +14,8 @@ from tillgate.sources.csv_files import write_csv
 from tillgate.sources.tables import Tables
 from tillgate.statements import statement
 
+pytestmark = pytest.mark.side_by_side
+
 OWN = ["date", "with_refunds", "month_with_refunds", "sum_pay", "sum_pay_month"]
 TENANT = ["date", "category", "sub_revenue", "sum_pay", "sub_revenue_month", "sum_pay_month"]
 WEEKLY = [

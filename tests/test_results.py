@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import assert_matches_sql, sample
+from tests.support import assert_matches_sql
 from tillgate.catalog import jobs
 from tillgate.schemas import SALES_TABLES
 from tillgate.sources.csv_files import write_csv
@@ -13,6 +13,8 @@ from tillgate.sources.scratch import scratch_folder
 from tillgate.sources.tables import Tables
 from tillgate.statements import statement, statement_files
 
+pytestmark = pytest.mark.side_by_side
+
 JOBS = jobs()
 STATED = [name for name in JOBS if name in statement_files()]
 
@@ -25,14 +27,9 @@ def run(spark: SparkSession, name: str, folder: Path) -> DataFrame:
     return JOBS[name](spark, folder)
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy", "blank"])
+@pytest.mark.parametrize("tables", ["sf0.01", "messy", "blank"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, side_by_side, messy, blank, name, tables):
-    folders = {"sample": sample("sf0.01"), "messy": messy, "blank": blank}
-
-    def compare(name: str, tables: str) -> None:
-        folder = folders[tables]
-        compared = assert_matches_sql(run(spark, name, folder), folder, statement(name))
-        assert compared > 0 or tables == "blank"
-
-    side_by_side(compare)
+def test_job_matches_its_statement(spark, folders, name, tables):
+    folder = folders[tables]
+    compared = assert_matches_sql(run(spark, name, folder), folder, statement(name))
+    assert compared > 0 or tables == "blank"

@@ -30,6 +30,8 @@ from tillgate.streaming.till import (
     stream_unpaid_bills,
 )
 
+pytestmark = pytest.mark.side_by_side
+
 STREAMED_TABLES = {
     "stream_visit_ingest": ["api_replies"],
     "stream_sales_upsert": ["api_replies"],
@@ -43,27 +45,23 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_input_in_three_batches_over_two_runs(spark, side_by_side, tmp_path_factory, name):
-    def compare(name: str) -> None:
-        tables, folder = messy_tables(seed=2), tmp_path_factory.mktemp(name)
-        streamed = {table: tables.pop(table) for table in STREAMED_TABLES[name]}
-        data = write_tables(folder / "data", **tables)
-        for rows in streamed.values():
-            Random(3).shuffle(rows)
-
-        for thirds in ([0], [1, 2]):
-            for table, rows in streamed.items():
-                for third in thirds:
-                    add_file(data, table, rows[third::3])
-            pace = Pace(files_per_batch=3 - len(thirds))
-            result = jobs()[name](spark, data, store_dir=folder / "store", pace=pace)
-            assert assert_matches_sql(result, data, statement(name)) > 0
+def test_shuffled_input_in_three_batches_over_two_runs(spark, tmp_path, name):
+    tables = messy_tables(seed=2)
+    streamed = {table: tables.pop(table) for table in STREAMED_TABLES[name]}
+    data = write_tables(tmp_path / "data", **tables)
+    for rows in streamed.values():
+        Random(3).shuffle(rows)
 
-    side_by_side(compare)
+    for thirds, pace in [([0], Pace()), ([1, 2], Pace(files_per_batch=1))]:
+        for table, rows in streamed.items():
+            for third in thirds:
+                add_file(data, table, rows[third::3])
+        result = jobs()[name](spark, data, store_dir=tmp_path / "store", pace=pace)
+        assert assert_matches_sql(result, data, statement(name)) > 0
 
 
 def test_a_batch_that_is_replayed_after_a_stop_is_added_once(spark, messy, tmp_path):
-    with stopped_at("live_revenue"):
+    with stopped_at(tmp_path, "live_revenue"):
         stream_category_revenue(spark, messy, store_dir=tmp_path)
     result = stream_category_revenue(spark, messy, store_dir=tmp_path)
     assert_matches_sql(result, messy, statement("stream_category_revenue"))
@@ -86,6 +84,7 @@ def test_what_the_visit_stream_cannot_use_is_quarantined(spark, tmp_path):
 
 
 def test_a_stream_that_keeps_running_takes_days_after_its_start(spark, tmp_path):
+    spark = spark.newSession()
     record = raw_visit("v", "01.01.2030 10:00:00", "01.01.2030 11:00:00")
     data = write_tables(tmp_path / "data", clubs=[club("A")])
     with ThreadPoolExecutor(1) as background:
