@@ -8,7 +8,7 @@ from tests.rows import at
 from tests.support import rows_of
 from tillgate.plans.sales.migration import sales_store_migration
 from tillgate.schemas import SALES_TABLES, TABLES, Table
-from tillgate.sources.csv_files import read_csv, write_csv
+from tillgate.sources.csv_files import read_csv, read_csv_leniently, write_csv
 from tillgate.sources.tables import Tables
 
 PAYERS = Table({"phone": "string", "amount": "decimal(18,2)"})
@@ -45,6 +45,12 @@ def test_columns_are_found_by_name(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path), PAYERS)) == [("0012", Decimal("1.5"))]
 
 
+def test_records_appended_with_other_line_ends_keep_a_clean_last_cell(spark, tmp_path):
+    (tmp_path / "t.csv").write_bytes(b'amount,phone\n1,a\n2,b \r\n3,"c\r\n,"\r\n4,\r\n')
+    records = read_csv_leniently(spark, str(tmp_path), PAYERS, mixed_line_ends=True)
+    assert rows_of(records, "amount", "phone") == [(1, "a"), (2, "b "), (3, "c\r\n,"), (4, None)]
+
+
 # Each file is made up and deliberately wrong.
 @pytest.mark.parametrize(
     ("files", "complaint"),

@@ -79,9 +79,8 @@ def latest_versions(decoded: DataFrame, *columns: str) -> DataFrame:
     """
     key, version = ["feed", "club_id", "document_id"], ["reply_id", "position"]
     identified = decoded.where(F.col("document_id").isNotNull())
-    return keep_greatest(
-        identified.select(*key, *version, *columns) if columns else identified, key, version
-    )
+    needed = identified.select(*key, *version, *columns) if columns else identified
+    return keep_greatest(needed, key, version)
 
 
 def unidentified_documents(decoded: DataFrame) -> DataFrame:

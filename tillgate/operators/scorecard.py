@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillgate.functions.dates import day_of, midnight, week_label, week_of
@@ -68,7 +68,7 @@ def weekly_attendance(visits: DataFrame, clients: DataFrame) -> DataFrame:
     return weekly.withColumn("new_clients", or_zero("new_clients"))
 
 
-def club_weeks() -> Window:
+def club_weeks() -> WindowSpec:
     return Window.partitionBy("club_id").orderBy("week")
 
 

@@ -35,8 +35,8 @@ def feed_fetch_live(
 
     With ``from_opening`` every day since a club opened is due. Days that have a sound reply are
     not asked for again, so a rerun only repeats what failed. What became of earlier requests is
-    kept in ``reply_log``, so that no body is opened twice. Returns the new replies without their
-    bodies, with the number of ``records`` and any ``trouble``.
+    kept in ``reply_log``, so that old bodies need not be opened. Returns the new replies without
+    their bodies, with the number of ``records`` and any ``trouble``.
     """
     store = Store(spark, data_dir, store_dir)
     clubs = store.read("clubs", club)

@@ -25,16 +25,23 @@ _CONTROL_AMOUNTS = {
 
 
 def sales_store_migration(
-    spark: SparkSession, data_dir: Folders, *, store_dir: Folder | None = None
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    store_dir: Folder | None = None,
+    mixed_line_ends: bool = False,
 ) -> DataFrame:
     """Move the five sales CSV files in ``data_dir`` into the store's tables, split by month.
 
     Rows that restarts appended twice are kept once, and records that do not fit their table go
     to ``unreadable_records``. The files stay as they are, so a stopped run can simply be run
-    again. Returns row counts and a control sum for each table and month.
+    again. Use ``mixed_line_ends`` for files that were begun with LF and appended to with CR LF.
+    Returns row counts and a control sum for each table and month.
     """
     store = Store(spark, data_dir, store_dir)
-    moved = run_together(spark, [partial(_move, store, name) for name in SALES_TABLES])
+    moved = run_together(
+        spark, [partial(_move, store, name, mixed_line_ends) for name in SALES_TABLES]
+    )
     records = union_all(moved)
     is_readable = F.col("unreadable").isNull()
     store.publish(
@@ -52,9 +59,10 @@ def sales_store_migration(
     )
 
 
-def _move(store: Store, name: str) -> DataFrame:
+def _move(store: Store, name: str, mixed_line_ends: bool) -> DataFrame:
     """Write one table; return a row for each distinct record of its file."""
-    records = read_csv_leniently(store.spark, store.require(name, ["csv"]), TABLES[name])
+    path = store.require(name, ["csv"])
+    records = read_csv_leniently(store.spark, path, TABLES[name], mixed_line_ends)
     distinct = materialize(records.groupBy(*records.columns).agg(F.count("*").alias("copies")))
     store.rebuild(name, distinct.where(F.col("unreadable").isNull()))
     amount = F.col(_CONTROL_AMOUNTS[name]) if name in _CONTROL_AMOUNTS else F.lit(0)

@@ -37,22 +37,30 @@ def read_csv(
     """Read a file or folder. A record that does not fit the table fails the job."""
 
     def checked(name: str, kind: str) -> Column:
-        message = F.concat(F.lit(f"{path}: {name} is no {kind}: "), F.col(name))
-        return F.when(_misfits(name, kind), F.raise_error(message)).otherwise(_typed(name, kind))
+        if kind == TEXT:
+            return F.col(name)
+        failure = F.raise_error(F.concat(F.lit(f"{path}: {name} is no {kind}: "), F.col(name)))
+        return F.when(_misfits(name, kind), failure).otherwise(_typed(name, kind)).alias(name)
 
     cells = _read_cells(spark, path, table, header or _header(spark, path), mode="FAILFAST")
-    return cells.select(
-        *(
-            name if kind == TEXT else checked(name, kind).alias(name)
-            for name, kind in table.fields.items()
-        )
-    )
+    return cells.select(*(checked(name, kind) for name, kind in table.fields.items()))
 
 
-def read_csv_leniently(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a file or folder, adding ``unreadable``: the text of a record that does not fit."""
+def read_csv_leniently(
+    spark: SparkSession, path: str, table: Table, mixed_line_ends: bool = False
+) -> DataFrame:
+    """Read a file or folder, adding ``unreadable``: the text of a record that does not fit.
+
+    Spark takes a file's line end from its header. If records that were appended later end in
+    CR LF instead, ``mixed_line_ends`` keeps that CR out of their last cell.
+    """
     header = _header(spark, path)
     cells = _read_cells(spark, path, table, [*header, _BROKEN], columnNameOfCorruptRecord=_BROKEN)
+    if mixed_line_ends:
+        last = F.col(f"`{header[-1]}`")
+        cells = cells.withColumn(
+            header[-1], F.when(last != "\r", F.regexp_replace(last, r"\r\z", ""))
+        )
     misfits = [_misfits(name, kind) for name, kind in table.fields.items() if kind != TEXT]
     record = F.to_csv(F.struct(*(f"`{name}`" for name in header)), {**_DIALECT, "header": False})
     unreadable = F.coalesce(_BROKEN, F.when(F.array_contains(F.array(*misfits), True), record))
