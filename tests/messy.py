@@ -11,7 +11,7 @@ from random import Random
 
 from tests.rows import at, club, rule
 
-_CLUBS = ["A", "A", "A", "B", "B", "a b/ü=%", "gone"]
+_CLUBS = ["A", "A", "A", "B", "B", "a b/ü=%", "A "]
 _CLIENTS = ["walk-in"] * 9 + [f"c{n}" for n in range(14)] + ["", "ｚ", "\U0001f600"]
 _PRODUCTS = ["ticket"] * 6 + [f"p{n}" for n in range(11)] + ["P1"]
 _SURNAMES = [
@@ -107,7 +107,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             rule(5, "Бар", "Игротека", 7),
             rule(1, "Один", "Лавка", 10, "B"),
             rule(2, "Два", "Лавка", 10, "B"),
-            rule(1, "", "Всё", 0, "gone"),
+            rule(1, "", "Всё", 0, "A "),
         ],
         "api_replies": [maker.reply(number) for number in range(220)],
         "raw_visits": maker.with_repeats(maker.raw_visit, 500),
