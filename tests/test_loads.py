@@ -291,3 +291,23 @@ def test_a_refresh_rewrites_only_the_club_months_that_changed(spark, tmp_path):
 
     assert revenue_incremental_refresh(spark, data, store_dir=store, check_all=True).isEmpty()
     assert data_files(report) == after
+
+
+def test_a_refresh_after_compaction_sees_a_product_move_back(spark, tmp_path):
+    def sale(number: int, division: str) -> dict:
+        sold = sale_document(f"s{number}", f"2025-09-0{number}T10:00:00", 1, division=division)
+        return reply(number, "sales", f"2025-09-0{number}", [sold])
+
+    data = write_tables(
+        tmp_path / "data",
+        clubs=[club("A")],
+        products=[product("p1", "Baths"), product("p2", "Gym", "2025-09-01")],
+        bill_lines=[line("s0", "2025-01-10", "p1", 10)],
+        api_replies=[sale(1, "Pool")],
+    )
+    revenue_incremental_refresh(spark, data, store_dir=tmp_path)
+    store_compaction(spark, data, store_dir=tmp_path)
+    add_file(data, "api_replies", [sale(2, "Baths")])
+    revenue_incremental_refresh(spark, data, store_dir=tmp_path)
+    report = spark.read.parquet(f"{tmp_path}/{REPORT}.parquet")
+    assert rows_of(report, "category") == [("Baths",)] * 3

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillgate.functions.dates import month_label
 from tillgate.operators import revenue
 from tillgate.operators.keys import lookup, spread, union_all
-from tillgate.operators.products import current_divisions
+from tillgate.operators.products import current_divisions, normalized_division
 from tillgate.plans.reports.revenue import read_ledger
 from tillgate.plans.sales.daily import sales_daily_load
 from tillgate.settings import RUN_DATE
@@ -66,13 +66,15 @@ def revenue_incremental_refresh(
 
 
 def _stale_months(store: Store, reflected: list[str]) -> DataFrame:
-    """The club months with rows that are new to the report or whose product has moved since."""
+    """The club months with rows that are new to the report or whose product may have moved.
+
+    Compaction makes reflected sightings look new, so the report may rest on any of the new ones.
+    """
     is_new, product = ~F.col("load").isin(reflected), ["product_id"]
     products = store.partitioned("products")
-    sighted = lookup(products, products.where(is_new).select(*product).distinct(), product, "semi")
-    moved = materialize(
-        current_divisions(sighted).subtract(current_divisions(sighted.where(~is_new)))
-    )
+    sighted = products.where(is_new).select(*product, normalized_division()).distinct()
+    before = current_divisions(lookup(products.where(~is_new), sighted, product, "semi"))
+    moved = materialize(sighted.subtract(before))
     facts = union_all(store.partitioned(name) for name in _FACTS)
     stale = union_all([facts.where(is_new), lookup(facts, moved, product, "semi")])
     return stale.select("club_id", "month").distinct()
