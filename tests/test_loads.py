@@ -27,6 +27,7 @@ from tillgate.plans.sales.daily import sales_daily_load
 from tillgate.plans.sales.full_loads import bills_full_load, products_full_load
 from tillgate.plans.sales.late import late_sales_catch_up
 from tillgate.plans.upkeep import store_compaction
+from tillgate.plans.visits.backfill import visits_backfill
 from tillgate.plans.visits.daily import clients_daily_load, visits_daily_load
 from tillgate.plans.visits.merges import clients_merge, visits_upsert
 from tillgate.sources.tables import Tables
@@ -135,6 +136,15 @@ def test_a_rerun_takes_up_replies_that_have_landed_since(spark, tmp_path):
     assert rows_of(Tables(spark, store).read("troubled_visit_replies"), "reply_id") == [(1,)]
 
 
+def test_a_load_is_made_again_after_its_table_was_rebuilt(spark, tmp_path):
+    record = raw_visit("v", "14.09.2025 10:00:00", "14.09.2025 11:00:00")
+    landed = [reply(1, "visits", "2025-09-14", [record])]
+    data = write_tables(tmp_path / "data", clubs=[club("A")], api_replies=landed)
+    for job in (visits_daily_load, visits_backfill, visits_daily_load):
+        job(spark, data, store_dir=tmp_path)
+    assert rows_of(Tables(spark, tmp_path).read("total_visits"), "visit_id") == [("v",)]
+
+
 def test_a_reply_that_two_nights_read_adds_its_keyless_rows_once(spark, tmp_path):
     keyless = raw_visit(None, "12.09.2025 23:00:00", "13.09.2025 00:30:00")
     data = write_tables(

@@ -76,7 +76,7 @@ def test_no_load_is_added_to_a_foreign_or_half_rebuilt_table(spark, tmp_path):
     with pytest.raises(ValueError, match="not split"):
         store.load("first", lambda: changes)
 
-    with pytest.raises(Stopped), only_so_many_writes(1):
+    with pytest.raises(Stopped), patch.object(DataFrameWriter, "parquet", side_effect=Stopped):
         store.rebuild("bills", changes[0].added)
     with pytest.raises(RuntimeError, match="half rebuilt"):
         store.load("second", lambda: changes)

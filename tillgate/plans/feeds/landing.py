@@ -10,7 +10,8 @@ from tillgate.functions.dates import midnight
 from tillgate.operators.keys import not_stored
 from tillgate.operators.replies import is_first_of_reply, troubled_replies
 from tillgate.operators.resume import replies_within, whole_history
-from tillgate.sources.store import Change, load_label
+from tillgate.schemas import SALES_TABLES, VISIT_TABLES
+from tillgate.sources.store import Change, Store, load_label
 from tillgate.sources.tables import Tables
 
 
@@ -18,10 +19,14 @@ def last_reply_id(tables: Tables) -> int:
     return tables.read_or_empty("api_replies").agg(F.max("reply_id")).first()[0] or 0
 
 
-def label_for(tables: Tables, job: str, run_date: date, club: str | None = None) -> str:
-    """Name a load by all that it depends on: a rerun is the same load until more replies land."""
-    scope = tables.club_id(club) if club else "all"
-    return load_label(job, run_date, scope, last_reply_id(tables))
+def label_for(store: Store, job: str, run_date: date, club: str | None = None) -> str:
+    """Name a load by all that it depends on.
+
+    A rerun is the same load until more replies land or a table that loads add to is rebuilt.
+    """
+    scope = store.club_id(club) if club else "all"
+    rebuilds = sum(map(store.rebuilds, (*VISIT_TABLES, *SALES_TABLES)))
+    return load_label(job, run_date, scope, last_reply_id(store), rebuilds)
 
 
 def all_replies(

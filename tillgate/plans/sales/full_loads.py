@@ -1,6 +1,7 @@
 """Reloading each sales table from opening day, as a CSV folder in the store.
 
-Where a club sent a document more than once, only its last version counts.
+Where a club sent a document more than once, only its last version counts. Jobs read these folders
+where the store has no Parquet table of the name; a migration puts them in place of such tables.
 """
 
 from datetime import date

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillgate.operators import cleaning
 from tillgate.operators.clients import client_variants, current_clients
-from tillgate.operators.keys import flag_matches, keep_greatest, stored_keys
+from tillgate.operators.keys import flag_matches, keep_greatest, lookup, stored_keys
 from tillgate.operators.replies import decode_visits
 from tillgate.plans.feeds.landing import all_replies, label_for
 from tillgate.plans.visits.backfill import clean_export
@@ -51,7 +51,7 @@ def visits_upsert(
     store.load(label, lambda: [Change("total_visits", incoming, removed=known)])
 
     columns = TABLES["total_visits"].columns
-    kept = store.partitioned("total_visits").where(F.col("load") != label)
+    kept = lookup(store.read("total_visits"), incoming, STORED_VISIT_KEY, "anti")
     merged = flag_matches(incoming, known, "was_stored")
     action = F.when(F.col("was_stored"), "replaced").otherwise("inserted")
     return kept.select(*columns, F.lit("kept").alias("action")).unionByName(

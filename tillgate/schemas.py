@@ -238,5 +238,6 @@ _LIVE = {
 
 TABLES = _INPUTS | _WAREHOUSE | _LOGS | _LIVE
 
+VISIT_TABLES = ("total_visits", "total_clients")
 SALES_TABLES = ("bills", "bill_lines", "payments", "products", "refunds")
 RAW_VISIT_COLUMNS = list(_RAW_VISIT)

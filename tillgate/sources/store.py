@@ -107,11 +107,17 @@ class Store(Tables):
 
         Rows that come roughly ``in_time_order`` give well-sized files without a shuffle.
         """
+        if self._is_table(self.path(name)):
+            self.write_note(f"{name}.rebuilds", str(self.rebuilds(name) + 1))
         self.write_note(f"{name}.state", _REBUILDING)
         placed = self._placed(name, rows, FIRST_LOAD)
         self._write(placed if in_time_order else self._by_partition(placed), self.path(name))
         self.write_note(f"{name}.state", "complete")
 
+    def rebuilds(self, name: str) -> int:
+        """How often the table was replaced, losing what loads had added to it."""
+        return int(self.read_note(f"{name}.rebuilds") or 0)
+
     def load(self, label: str, plan: Callable[[], list[Change]]) -> None:
         """Make the changes that ``plan`` returns, unless a load with this label was made."""
         if self.read_note(f"loads/{label}.json"):
