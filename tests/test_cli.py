@@ -8,7 +8,8 @@ import pytest
 from tests.rows import day
 from tillgate.catalog import jobs
 from tillgate.cli import build_parser, main
-from tillgate.sources.scratch import scratch_folder
+from tillgate.sources import files
+from tillgate.sources.scratch import Workspace, scratch_folder
 from tillgate.streaming.runner import Pace
 
 
@@ -41,17 +42,25 @@ def test_scratch_files_go_to_the_sessions_shared_folder(spark):
     assert scratch_folder(spark, "step").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
 
 
-def test_one_machine_gets_a_scratch_folder_of_its_own(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
-    folder = scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
-    assert folder.startswith(f"{tmp_path}/tillgate-")
+def test_one_machine_gets_a_scratch_folder_and_keeps_its_settings():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    first, second = (scratch_folder(session, "step").rpartition("/") for _ in range(2))
+    assert first[0] == second[0] and "/tillgate-" in first[0] and first[2] != second[2]
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with Workspace(spark) as steps:
+        step = steps.table_of_parts([spark.range(2), spark.range(2, 3)])
+        kept = Workspace(spark).table(step.groupBy().count())
+        written = step.inputFiles()
+    assert not any(files.exists(spark, path) for path in written)
+    assert kept.first()[0] == 3 and spark.conf.get(cleanup) == "false"

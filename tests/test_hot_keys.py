@@ -122,12 +122,13 @@ def test_intervals_merge_across_days(spark):
     assert rows_of(merge_intervals(rows, ["key"], "a", "b", gap)) == expected
 
 
-def test_components_of_a_long_chain_and_a_hub_spread_over_many_tasks(cramped):
+@pytest.mark.parametrize("links_at_once", [20, 500_000])
+def test_components_of_a_long_chain_and_a_hub_spread_over_many_tasks(cramped, links_at_once):
     chain = [(f"chain{n:04}", f"chain{n + 1:04}") for n in range(600)]
     hub = [("the hub", f"spoke{n:04}") for n in range(400)]
     cramped.conf.set("spark.sql.shuffle.partitions", "6")
     roots = connected_components(
-        cramped.createDataFrame([*chain, *hub, ("y", "x")], "a string, b string")
+        cramped.createDataFrame([*chain, *hub, ("y", "x")], "a string, b string"), links_at_once
     )
     assert rows_of(roots.groupBy("root").count()) == [
         ("chain0000", 601),

@@ -1,7 +1,8 @@
-"""Connected components of a graph whose nodes are text ids."""
+"""Connected components of a graph whose nodes are ids: texts or numbers."""
 
 from collections.abc import Iterator
-from itertools import count, islice
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -12,50 +13,62 @@ from tillgate.operators.keys import lookup
 from tillgate.sources.scratch import materialize
 from tillgate.sources.shipping import ship_package
 
-# A task joins up this many Arrow batches of links at a time, which bounds its memory.
-_BATCHES_AT_ONCE = 100
 
-
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = 500_000) -> DataFrame:
     """Give every ``node`` of the links ``(a, b)`` the smallest node that it reaches: ``root``.
 
     In each pass, tasks merge the links that they happen to hold into groups, and the groups that
     share a node are the nodes and links of the next pass. Links go to a task by one of their
     ends, chosen by a fresh hash, so a chain shrinks by at least about a third per pass, and a hub
-    is split like any skewed partition. Every pass is written down and survives lost executors.
+    is split like any skewed partition. A task merges ``links_at_once`` at a time, and when no more
+    than that are left, one task ends the work. Every pass is written down and survives lost
+    executors.
     """
     ship_package(links.sparkSession)
+    kind = links.schema["a"].dataType.simpleString()
+    merge, layout = partial(_merge_links, links_at_once), f"node {kind}, local_root {kind}"
     levels = []
     for seed in count():
+        links = materialize(links.select("a", "b"))
+        if links.count() <= links_at_once:
+            break
         by_a = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
         placed = links.withColumn("end", F.when(by_a, F.col("a")).otherwise(F.col("b")))
-        groups = materialize(
-            placed.hint("rebalance", "end")
-            .sortWithinPartitions("end")
-            .select("a", "b")
-            .mapInPandas(_merge_links, "node string, local_root string")
-        )
+        dealt = placed.hint("rebalance", "end").sortWithinPartitions("end").select("a", "b")
+        groups = materialize(dealt.mapInPandas(merge, layout))
         levels.append(groups.groupBy("node").agg(F.min("local_root").alias("root")))
         both = lookup(groups, levels[-1], ["node"], "inner").select("local_root", "root")
         links = both.toDF("a", "b").where(F.col("a") != F.col("b")).distinct()
-        if links.isEmpty():
-            break
 
-    roots = levels.pop()
+    roots = materialize(links.coalesce(1).mapInPandas(merge, layout).toDF("node", "root"))
     for level in reversed(levels):
         above = lookup(level, roots.toDF("root", "top"), ["root"])
         roots = materialize(above.select("node", F.coalesce("top", "root").alias("root")))
     return roots
 
 
-def _merge_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    while some := list(islice(batches, _BATCHES_AT_ONCE)):
-        links = pd.concat(some)
-        numbers, nodes = pd.factorize(pd.concat([links["a"], links["b"]]), sort=True)
-        a, b = np.split(numbers, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "local_root": nodes[root]})
+def smallest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, 2 and so on, the smallest that the links ``(a, b)`` lead to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _merge_links(links_at_once: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= links_at_once:
+            yield _local_roots(pd.concat(held))
+            held = []
+    if held:
+        yield _local_roots(pd.concat(held))
+
+
+def _local_roots(links: pd.DataFrame) -> pd.DataFrame:
+    numbers, nodes = pd.factorize(pd.concat([links["a"], links["b"]]), sort=True)
+    root = smallest_reachable(*np.split(numbers, 2), len(nodes))
+    return pd.DataFrame({"node": nodes, "local_root": nodes[root]})

@@ -44,7 +44,8 @@ def build_session(
 
 
 def on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether tasks run in the session's own process, and so see the same local disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -3,31 +3,34 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     return system.exists(hadoop_path)
 
 
 def holds_loose_data(spark: SparkSession, path: str) -> bool:
     """Whether the path is a file, or a folder with data files of its own beside any partitions."""
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     entries = system.listStatus(hadoop_path)
     return any(entry.isFile() and entry.getPath().getName()[0] not in "_." for entry in entries)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The file's text; empty if there is no such file."""
-    system, hadoop_path = _resolve(spark, path)
-    if not system.exists(hadoop_path):
-        return ""
+    return read_bytes(spark, path).decode() if exists(spark, path) else ""
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    system, hadoop_path = resolve(spark, path)
     stream = system.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -37,7 +40,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     stream = system.create(hadoop_path, True)
     try:
         stream.write(bytearray(content))

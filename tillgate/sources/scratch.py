@@ -1,22 +1,36 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgate.session import on_one_machine
+from tillgate.sources import files
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_writers: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
+_writers_lock = Lock()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that is not in use yet, inside the shared folder named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """A path that is not in use yet, inside the shared folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in one process may do without that setting.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillgate-"))
-        root = context.getCheckpointDir()
+        root = _folder_of_this_process()
     return f"{root.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
@@ -30,3 +44,57 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """A new scratch folder for the steps of a job that is too large to keep them all.
+
+    The shuffle files behind a table are released as soon as it is written. Used in a ``with``
+    statement, the workspace also removes its folder at the end, and with it its tables.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark, "work")
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        system, folder = files.resolve(self._spark, self._folder)
+        system.delete(folder, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and return them as stored."""
+        return self.table_of_parts([rows])
+
+    def table_of_parts(self, parts: Iterable[DataFrame]) -> DataFrame:
+        """Compute one or more parts, one after the other, and return all their rows as stored."""
+        path = f"{self._folder}/{uuid4().hex}"
+        for rows in parts:
+            with _releasing_shuffles(self._spark):
+                rows.write.mode("append").parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return Path(tempfile.mkdtemp(prefix="tillgate-")).as_uri()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends. The last thread to leave resets it."""
+    with _writers_lock:
+        if not _writers[spark]:
+            _cleanup_before[spark] = spark.conf.get(_SHUFFLE_CLEANUP)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
