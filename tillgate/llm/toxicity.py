@@ -5,6 +5,9 @@ first few letters, which carry over to other forms of a word. A document is toxi
 its sentences is (noisy-or). The weights are fitted to the documents' labels alone. Since one toxic
 sentence explains a whole document and a penalty keeps the cues few, the weight gathers on those
 that offend, and the sentence scores show where they stand.
+
+The sentences of a document share its prior odds, so that harmless uses of doubtful words do not
+add up to a verdict merely because a text is long.
 """
 
 from collections.abc import Iterator
@@ -37,10 +40,13 @@ from tillgate.sources.shipping import ship_package
 _STEM_BYTES = range(4, 9)
 _FILTER_SLOTS = 1 << 20
 
-# The log odds of a sentence without cues, at most. A long clean text must not add up to a toxic one.
-_HIGHEST_BIAS = -12.0
-_STEPS = 600
+# The log odds of a document without cues, at most. Low odds leave it to the cues to explain a label.
+_HIGHEST_BIAS = -8.6
+_STEPS = 500
 _STEP_SIZE = 0.3
+# Each step hides this share of the toxic documents' sentences. Otherwise the first cue that
+# explains a document would keep all its other cues from being learned.
+_HIDDEN_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -63,7 +69,8 @@ class ToxicityModel:
         def judge(batch: pa.Array) -> Columns:
             sentences = _Sentences(batch)
             sentence, cue = finder.find(sentences)
-            margins = self.bias + np.bincount(sentence, self.weights[cue], len(sentences.text))
+            priors = self.bias - np.log(np.bincount(sentences.text)[sentences.text])
+            margins = priors + np.bincount(sentence, self.weights[cue], len(priors))
             hazards = np.bincount(sentences.text, np.logaddexp(0, margins), len(batch))
             chances = sigmoid(margins)
             found = np.flatnonzero(chances >= sentence_threshold)
@@ -82,7 +89,7 @@ def fit_toxicity(
     labels: DataFrame,
     most_labelled: int = 50_000,
     most_cues: int = 4_000,
-    penalty: float = 0.5,
+    penalty: float = 0.25,
 ) -> ToxicityModel:
     """Learn from ``labels``, with ``doc_id`` and ``label``: 1 for a toxic document, 0 for another.
 
@@ -222,15 +229,19 @@ def _fit_noisy_or(bags: pa.Table, cues: int, penalty: float) -> tuple[np.ndarray
     cued = pc.list_value_length(bags["cued"]).to_numpy()
     cue, sizes = from_lists(pc.list_flatten(bags["cued"]))
     sentence, document, plain = owners(sizes), owners(cued), bags["sentences"].to_numpy() - cued
+    random, may_hide = np.random.default_rng(0), is_toxic[document]
+    log_sentences = np.log(np.maximum(plain + cued, 1))
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        margins = bias + np.bincount(sentence, weights[cue], len(sizes))
-        hazards = plain * np.logaddexp(0, bias)
+        priors = bias - log_sentences
+        margins = priors[document] + np.bincount(sentence, weights[cue], len(sizes))
+        margins[may_hide & (random.random(len(sizes)) < _HIDDEN_SHARE)] = -np.inf
+        hazards = plain * np.logaddexp(0, priors)
         hazards = hazards + np.bincount(document, np.logaddexp(0, margins), len(plain))
         slopes = np.where(is_toxic, -1 / np.expm1(np.clip(hazards, 1e-12, 50)), 1)
         by_sentence = slopes[document] * sigmoid(margins)
         by_cue = np.bincount(cue, by_sentence[sentence], cues) + penalty
-        return np.append(by_cue, by_sentence.sum() + slopes @ plain * sigmoid(bias))
+        return np.append(by_cue, by_sentence.sum() + slopes @ (plain * sigmoid(priors)))
 
     fitted = np.append(np.zeros(cues), _HIGHEST_BIAS)
     mean, square = np.zeros(cues + 1), np.zeros(cues + 1)
