@@ -1,5 +1,7 @@
 """Decoding the landed replies of the clubs' servers."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,16 @@ FEEDS = ("visits", "sales", "refunds")
 REQUEST_KEY = ["feed", "club_id", "day"]
 OK = 200
 
+# A key that no body has.
+_MARK = f"end_{uuid4().hex}"
+
+# The end of a key, then a number with a fraction or exponent, in a field that is not an amount.
+_NUMBER_FOR_TEXT = (
+    r'"(?=\s*+:\s*+-?\d++[.eE])(?<=[^\\\s,:\[{]")'
+    r'(?<!"(?:total_amount|total_discount|payment_amount|count|discount|price|total)")'
+    r"\s*+:\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
+)
+
 
 def with_records(replies: DataFrame, record_type: str) -> DataFrame:
     """Add ``records``, the body's array read as ``record_type``, and the reply's ``trouble``.
@@ -21,20 +33,23 @@ def with_records(replies: DataFrame, record_type: str) -> DataFrame:
     array_type = f"array<{record_type}>"
     is_visits = F.col("feed") == "visits"
 
-    # The parsers stop reading at the end of a value. Wrapped, trailing rubbish is an error.
-    text = F.concat(F.lit('{"reply":'), F.when(F.col("status") == OK, F.col("body")), F.lit("}"))
+    # Either parser would print such a number in its own way; quoted, it stays as it was sent.
+    body = F.regexp_replace(F.when(F.col("status") == OK, F.col("body")), _NUMBER_FOR_TEXT, '":"$1"')
+    # The parsers stop reading at the end of a value. A body is exactly one value if the mark comes
+    # right after it in a list.
+    text = F.concat(F.lit(f'{{"{_MARK}":['), body, F.lit(f',{{"{_MARK}":true}}]}}'))
+    envelope_type = f"struct<Parameters: {array_type}, data: {array_type}, {_MARK}: boolean>"
     parsed = F.from_json(
         text,
-        f"reply struct<Parameters: {array_type}, data: {array_type}>, misfit string",
+        f"{_MARK} array<{envelope_type}>, misfit string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"},
     )
-    envelope = F.col("_parsed.reply")
-    regular = F.when(is_visits, envelope["Parameters"]).otherwise(envelope["data"])
-
     # One stray element makes the fast parser give up a whole array. The variant parser takes
     # twice as long, but it loses only that element and still refuses bad syntax.
-    path = F.when(is_visits, "$.reply.Parameters").otherwise("$.reply.data")
-    irregular = F.try_variant_get(F.try_parse_json(text), path, array_type)
+    irregular = F.try_variant_get(F.try_parse_json(text), f"$.{_MARK}", f"array<{envelope_type}>")
+    listed = F.when(F.col("_parsed.misfit").isNull(), F.col("_parsed")[_MARK]).otherwise(irregular)
+    envelope, after = (F.get("_listed", place) for place in (0, 1))
+    records = F.when(is_visits, envelope["Parameters"]).otherwise(envelope["data"])
 
     trouble = (
         F.when(F.col("status") != OK, "failed")
@@ -43,11 +58,10 @@ def with_records(replies: DataFrame, record_type: str) -> DataFrame:
     )
     return (
         replies.withColumn("_parsed", parsed)
-        .withColumn(
-            "records", F.when(F.col("_parsed.misfit").isNull(), regular).otherwise(irregular)
-        )
+        .withColumn("_listed", listed)
+        .withColumn("records", F.when(after[_MARK], records))
         .withColumn("trouble", trouble)
-        .drop("_parsed")
+        .drop("_parsed", "_listed")
     )
 
 
