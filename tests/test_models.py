@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
@@ -187,3 +188,20 @@ def test_a_suggestion_ignores_case_and_needs_no_title(spark, tmp_path):
     ]
     suggested = division_suggestions(spark, write_tables(tmp_path, products=products))
     assert rows_of(suggested, "product_id", "suggested_division") == [("q1", "Bar"), ("q2", "")]
+
+
+def test_a_word_is_learned_however_many_others_there_are(spark, tmp_path):
+    words = ["".join(letters) for letters in islice(permutations("abcdefghijklmno", 5), 270_000)]
+    products = [product(f"p{n}", "Shop", title=" ".join(words[n::90] * 2)) for n in range(90)]
+    products += [product("rare", "Bar", title="zest"), product("new", None, title="Zest " * 9)]
+    suggested = division_suggestions(spark, write_tables(tmp_path, products=products))
+    assert rows_of(suggested, "suggested_division") == [("Bar",)]
+
+
+def test_the_weekday_pattern_is_learned_from_all_history(spark, tmp_path):
+    days = [day("2025-06-30") - timedelta(days=age) for age in range(400)]
+    busy_long_ago = [each for each in days[200:] if each.weekday() == 5]
+    visits = [visit(f"{each} 10:00") for each in days * 2 + busy_long_ago * 10]
+    forecast = visits_forecast(spark, write_tables(tmp_path, total_visits=visits))
+    by_day = dict(rows_of(forecast, "date", "forecast"))
+    assert by_day[day("2025-07-05")] > 2 * by_day[day("2025-07-04")]

@@ -22,9 +22,6 @@ log = logging.getLogger(__name__)
 RECENT_DAYS = 180
 ABSENCE_DAYS = 60
 
-# How many days before the scoring day the examples are taken. Their outcome is known by then.
-_EXAMPLE_LAGS = (ABSENCE_DAYS, ABSENCE_DAYS + 30)
-
 
 def client_churn_scores(
     spark: SparkSession,
@@ -32,14 +29,20 @@ def client_churn_scores(
     *,
     store_dir: Folder | None = None,
     scoring_day: date = date(2025, 5, 1),
+    example_days: int = 2,
+    example_spacing: int = 30,
 ) -> DataFrame:
     """Give each recent guest the probability of not coming in the 60 days from ``scoring_day``.
 
     A logistic regression on recency and frequency learns from how the guests of earlier days
     turned out. ``churned`` is what really happened, for checking the scores afterwards.
+
+    The examples are all recent guests of ``example_days`` days, ``example_spacing`` days apart.
+    The latest lies 60 days before ``scoring_day``, so that its outcome is known.
     """
     store = Store(spark, data_dir, store_dir)
-    days = [scoring_day - timedelta(days=lag) for lag in (0, *_EXAMPLE_LAGS)]
+    lags = [ABSENCE_DAYS + number * example_spacing for number in range(example_days)]
+    days = [scoring_day - timedelta(days=lag) for lag in (0, *lags)]
     snapshots = _with_features(materialize(_snapshots(identified_visits(store), days)))
     examples = snapshots.where(F.col("as_of") < scoring_day)
     guests = snapshots.where(F.col("as_of") == scoring_day)

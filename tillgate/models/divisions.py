@@ -2,15 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.functions.dates import midnight
 from tillgate.functions.text import text_or
-from tillgate.models.saving import saved_copy
+from tillgate.operators.keys import lookup, union_all
 from tillgate.operators.products import current_products
 from tillgate.sources.scratch import materialize
 from tillgate.sources.store import Store
@@ -19,6 +16,12 @@ from tillgate.sources.tables import Folder, Folders
 # A title's words are its runs of letters. A title without any letter is one word as a whole.
 _WORDS = r"\p{L}+|\A\P{L}*\z"
 
+# Every word counts this much more in every division than it was seen there.
+_SMOOTHING = 0.1
+
+# Not a word, as it mixes letters and others. Every title has it, so its count is the prior.
+_ANY_TITLE = "<title>"
+
 
 def division_suggestions(
     spark: SparkSession,
@@ -30,29 +33,51 @@ def division_suggestions(
     """Suggest a division from the title for products that lack one or were seen lately.
 
     Sales of a product without a division cannot be attributed to a tenant. A naive Bayes model
-    learns the words of the products that were last seen before ``learn_before``.
+    learns the words of the products that were last seen before ``learn_before``. It is saved as
+    the table ``models/divisions`` of every word's count in each division.
     """
     store = Store(spark, data_dir, store_dir)
     settled = F.col("division").isNotNull() & (F.col("last_seen") < midnight(learn_before))
-    latest = current_products(store.read("products"))
-    products = materialize(latest.withColumn("text", text_or("title", "")))
+    products = materialize(current_products(store.read("products")))
     examples, others = products.where(settled), products.where(~settled.eqNullSafe(True))
 
-    if examples.isEmpty():
-        suggested = others.withColumn("suggested_division", F.lit(None).cast("string"))
-    else:
-        suggested = saved_copy(store, "divisions", _learn(examples)).transform(others)
-    return suggested.select("product_id", "title", "division", "suggested_division")
-
-
-def _learn(examples: DataFrame) -> PipelineModel:
-    labels = StringIndexer(inputCol="division", outputCol="label").fit(examples)
-    stages = [
-        RegexTokenizer(
-            inputCol="text", outputCol="words", pattern=_WORDS, gaps=False, minTokenLength=0
-        ),
-        CountVectorizer(inputCol="words", outputCol="features"),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="suggested_division", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(examples))
+    counts = examples.select("division", _word()).groupBy("word", "division").count()
+    suggested = _likeliest(others, store.publish("models/divisions", counts))
+    return others.select("product_id", "title", "division").join(suggested, "product_id", "left")
+
+
+def _word() -> Column:
+    words = F.regexp_extract_all(F.lower(text_or("title", "")), F.lit(_WORDS), 0)
+    return F.explode(F.array_append(words, _ANY_TITLE)).alias("word")
+
+
+def _likeliest(products: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each product's ``suggested_division``. Words that no example has are ignored.
+
+    A division's log probability is its prior, less a cost for each word of the title as if the
+    division had never seen it, plus a gain for each word that it has seen.
+    """
+    is_prior, count = F.col("word") == _ANY_TITLE, F.col("count")
+    vocabulary = counts.where(~is_prior).select("word").distinct()
+    unseen_cost = F.log(F.sum(F.when(~is_prior, count)) / _SMOOTHING + vocabulary.count())
+    costs = counts.groupBy("division").agg(unseen_cost.alias("cost"))
+
+    words = products.select("product_id", _word())
+    known = lookup(words, vocabulary, ["word"], "semi").withColumn("length", F.lit(1))
+    lengths = union_all([known, words.where(is_prior)]).groupBy("product_id").agg(
+        F.count("length").alias("length")
+    )
+    # Decimals add up to the same in any order, so that equal titles get equal suggestions.
+    gain = F.when(is_prior, F.log(count)).otherwise(F.log1p(count / _SMOOTHING))
+    gains = (
+        lookup(words, counts, ["word"], "inner")
+        .groupBy("product_id", "division")
+        .agg(F.sum(gain.cast("decimal(18,9)")).alias("gain"))
+    )
+    merit = F.struct(F.col("gain") - F.col("length") * F.col("cost"), "division")
+    return (
+        lookup(gains, costs, ["division"], "inner")
+        .join(lengths, "product_id")
+        .groupBy("product_id")
+        .agg(F.max_by("division", merit).alias("suggested_division"))
+    )
