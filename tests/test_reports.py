@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tests.rows import client, club, day, line, product, refund_line, rule, visit, write_tables
 from tests.support import assert_matches_sql, data_files, rows_of, sample, sql_rows
-from tillgate.operators import attribution
 from tillgate.plans.reports import compat, revenue, weekly
 from tillgate.sources.csv_files import write_csv
 from tillgate.sources.tables import Tables
@@ -181,9 +180,16 @@ def test_reports_read_csv_tables_too(spark, messy, tmp_path, report):
     assert_matches_sql(report(spark, tmp_path), messy, statement(report.__name__))
 
 
-def test_patterns_beyond_the_inline_limit_match_the_same(spark, messy, monkeypatch):
-    monkeypatch.setattr(attribution, "MOST_INLINE_PATTERNS", 2)
-    assert_matches_sql(revenue.attributed_lines(spark, messy), messy, statement("attributed_lines"))
+def test_each_of_many_patterns_finds_its_division(spark, tmp_path):
+    numbers = range(400)
+    data = write_tables(
+        tmp_path,
+        tenant_rules=[rule(n, f"^stall {n}$", f"tenant {n}", 10) for n in numbers],
+        products=[product(f"p{n}", f"stall {n}") for n in numbers],
+        bill_lines=[line("s", None, f"p{n}", 1, n) for n in numbers],
+    )
+    lines = revenue.attributed_lines(spark, data)
+    assert rows_of(lines, "line_no", "category") == [(n, f"tenant {n}") for n in numbers]
 
 
 def test_statements_replace_their_month_and_leave_the_others(spark, month, tmp_path):

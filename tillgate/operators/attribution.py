@@ -16,23 +16,23 @@ from tillgate.operators.products import current_divisions
 from tillgate.schemas import PERCENT
 from tillgate.settings import CATEGORY_OVERRIDES, TENANT_CATEGORIES, UNKNOWN, WHOLE_SHARE
 
-# Up to this many different patterns are compiled into the plan; more are compiled row by row.
-MOST_INLINE_PATTERNS = 300
-
 
 class TenantRules:
-    """The rules of all clubs, ready to be applied. An invalid pattern matches nothing."""
+    """The rules of all clubs, ready to be applied. An invalid pattern matches nothing.
+
+    Rules are written by hand and do not grow with the traffic, so their patterns become part of
+    the plan and each is compiled once.
+    """
 
     def __init__(self, rules: DataFrame):
         self._rules = rules.withColumn("pattern", valid_pattern("pattern"))
         usable = self._rules.select("pattern").dropna().distinct()
-        self._patterns = sorted(row.pattern for row in usable.take(MOST_INLINE_PATTERNS + 1))
-        self._inline = len(self._patterns) <= MOST_INLINE_PATTERNS
+        self._patterns = sorted(row.pattern for row in usable.collect())
 
     def search(self, products: DataFrame) -> DataFrame:
         """Add ``found``, the patterns that occur in ``division``, for ``attach`` to use."""
-        inline = self._patterns if self._inline else []
-        found = F.array(*(F.when(F.col("division").rlike(pattern), pattern) for pattern in inline))
+        division = F.col("division")
+        found = F.array(*(F.when(division.rlike(pattern), pattern) for pattern in self._patterns))
         return products.withColumn("found", F.array_compact(found.cast("array<string>")))
 
     def attach(self, rows: DataFrame) -> DataFrame:
@@ -44,12 +44,7 @@ class TenantRules:
             .withColumn("patterns", F.col("rules.pattern"))
             .withColumn("categories", F.col("rules.category"))
         )
-        attached = lookup(rows, lists, ["club_id"])
-        if self._inline:
-            return attached
-        return attached.withColumn(
-            "found", F.filter("patterns", lambda pattern: F.regexp_like("division", pattern))
-        )
+        return lookup(rows, lists, ["club_id"])
 
 
 def matching_rules() -> Column:

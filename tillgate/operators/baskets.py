@@ -1,9 +1,9 @@
 """Counting the sets of products that share bills. A basket is the set of products on one bill.
 
 Sets grow by one product at a time, and candidates are pruned in two exact ways. Within a basket,
-only two frequent sets that differ in their last product are combined. And the largest baskets are
-not counted through their combinations at all: each has a bit, and each set a ``mask`` of those
-that hold it. They propose only the sets that could be frequent without any other basket.
+only two frequent sets that differ in their last product are combined. And a large basket combines
+only the sets that enough large baskets hold to be frequent without any other. For the remaining
+candidates, the few large baskets that hold one half are looked up for the other.
 """
 
 from collections.abc import Iterator
@@ -11,17 +11,17 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.operators.keys import lookup
+from tillgate.operators.keys import lookup, union_all
 from tillgate.operators.pairs import sliced_join
 from tillgate.schemas import SALE_KEY
 from tillgate.sources.scratch import materialize
 
-# A basket with more products than this gets one of the bits of a mask, the largest first.
+# A basket with more products than this is large. The choice changes the work, not the result.
 _LARGE_BASKET = 50
-_MASK_BITS = 63
 
 # A set is written as the sorted array of all its products but the last, and that last one.
 _SET = ["stem", "product_id"]
+_BASKET = ["basket", "size"]
 
 
 class Baskets:
@@ -38,57 +38,63 @@ class Baskets:
 
         A set has its sorted ``members`` and its number of ``baskets``.
         """
-        bit = self._bit_of_basket()
-        found = materialize(
-            self._items.groupBy("product_id")
-            .agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
-            .where(F.col("baskets") >= needed)
-            .withColumn("stem", F.array().cast("array<string>"))
-        )
-        several = self._sizes.where(F.col("size") > 1).withColumn("bit", bit)
-        common = lookup(self._items, found.drop("baskets"), ["product_id"], "inner")
-        held = lookup(common, several, SALE_KEY, "inner").drop(*SALE_KEY)
-
-        is_ordinary = F.col("bit") == 0
-        large_ones_left = F.bit_count(F.col("mask").bitwiseAND(-F.col("bit")))
+        no_stem = F.array().cast("array<string>").alias("stem")
+        sized = lookup(self._items, self._sizes, SALE_KEY, "inner")
+        candidates = sized.select(*_BASKET, no_stem, "product_id")
         while True:
-            yield found.select(_members().alias("members"), "baskets")
-            if found.count() < 2:
-                return
-            grown = _grow(materialize(held.where(is_ordinary | (large_ones_left >= needed))))
             found = materialize(
-                grown.groupBy(*_SET, "mask")
-                .agg((F.count_if(is_ordinary) + F.bit_count("mask")).alias("baskets"))
+                candidates.groupBy(*_SET)
+                .agg(F.count("*").alias("baskets"), F.count_if(_is_large()).alias("large"))
                 .where(F.col("baskets") >= needed)
             )
-            held = lookup(grown, found, _SET, "semi")
-
-    def _bit_of_basket(self) -> Column:
-        """A power of two for each of the largest baskets, and 0 for all others."""
-        large = self._sizes.where(F.col("size") > _LARGE_BASKET)
-        bits = (
-            F.when((F.col("club_id") == row.club_id) & (F.col("sale_id") == row.sale_id), 2**place)
-            for place, row in enumerate(large.orderBy(F.desc("size"), *SALE_KEY).take(_MASK_BITS))
-        )
-        return F.coalesce(*bits, F.lit(0)).cast("bigint")
+            yield found.select(_members().alias("members"), "baskets")
+            if found.count() < 2:
+                return
+            can_grow = candidates.where(F.col("size") > F.size("stem") + 1)
+            held = materialize(lookup(can_grow, found.drop("baskets"), _SET, "inner"))
+            candidates = _grow(held, needed)
+
+
+def _is_large() -> Column:
+    return F.col("size") > _LARGE_BASKET
 
 
 def _members() -> Column:
     return F.array_append("stem", F.col("product_id"))
 
 
-def _grow(held: DataFrame) -> DataFrame:
+def _grow(held: DataFrame, needed: int) -> DataFrame:
     """From rows of a basket and a set that it holds, the same for sets with one product more."""
-    partners = held.withColumnsRenamed({"product_id": "next", "mask": "next_mask"})
-    return (
-        sliced_join(held, partners, ["basket", "size", "bit", "stem"], F.col("size"))
-        .where(F.col("product_id") < F.col("next"))
+    combining = held.where(~_is_large() | (F.col("large") >= needed))
+    partners = combining.withColumnsRenamed({"product_id": "next", "large": "next_large"})
+    combined = sliced_join(combining, partners, [*_BASKET, "stem"], F.col("size")).where(
+        F.col("product_id") < F.col("next")
+    )
+    pairs = union_all([combined, _in_large_baskets(combined, held.where(_is_large()), needed)])
+    return pairs.select(*_BASKET, _members().alias("stem"), F.col("next").alias("product_id"))
+
+
+def _in_large_baskets(combined: DataFrame, held: DataFrame, needed: int) -> DataFrame:
+    """The large baskets with both halves of a candidate that no large basket has combined.
+
+    One half is then in fewer than ``needed`` of them, which bounds the rows for each candidate.
+    """
+    first, second = F.col("product_id"), F.col("next")
+    first_is_rarer = F.col("large") < F.col("next_large")
+    open_ones = (
+        combined.where(F.least("large", "next_large").between(1, needed - 1))
         .select(
-            "basket",
-            "size",
-            "bit",
-            _members().alias("stem"),
-            F.col("next").alias("product_id"),
-            F.col("mask").bitwiseAND(F.col("next_mask")).alias("mask"),
+            "stem",
+            first,
+            second,
+            F.when(first_is_rarer, first).otherwise(second).alias("rarer"),
+            F.when(first_is_rarer, second).otherwise(first).alias("other"),
         )
+        .distinct()
     )
+
+    def holding(half: str) -> DataFrame:
+        return held.select(*_BASKET, "stem", F.col("product_id").alias(half))
+
+    with_one = lookup(open_ones, holding("rarer"), ["stem", "rarer"], "inner")
+    return lookup(with_one, holding("other"), [*_BASKET, "stem", "other"], "semi")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgate.functions.dates import DAY, MICROSECOND, day_of, elapsed, hour_of, midnight
-from tillgate.operators.keys import union_all
+from tillgate.operators.keys import lookup, union_all
 
 
 def merge_intervals(
@@ -84,20 +84,11 @@ def latest_covering(
     )
 
     is_probe = F.col("_span").isNull()
-    key_day = Window.partitionBy(*keys, "date")
-    on_grid = (
-        union_all([pieces, probes])
-        .withColumns(
-            {
-                "_grids": F.collect_set("_grid").over(key_day),
-                "_asked": F.max(is_probe).over(key_day),
-            }
-        )
-        .where("_asked")
-        .withColumn(
-            "_grid", F.explode(F.when(is_probe, F.col("_grids")).otherwise(F.array("_grid")))
-        )
-        .withColumn("_cell", F.explode(F.sequence(cell("_from"), cell("_to"))))
+    key_day = [*keys, "date"]
+    grids = pieces.select(*key_day, "_grid").distinct()
+    asked = lookup(pieces, probes.select(*key_day).distinct(), key_day, "semi")
+    on_grid = union_all([asked, lookup(probes, grids, key_day, "inner")]).withColumn(
+        "_cell", F.explode(F.sequence(cell("_from"), cell("_to")))
     )
 
     in_cell = Window.partitionBy(*keys, "date", "_grid", "_cell")

@@ -125,18 +125,16 @@ def weekly_attendance(visits: DataFrame, clients: DataFrame) -> DataFrame:
     A visit counts once for each row of its client, and neither counts if it has a gap anywhere.
     New clients are counted by the visit.
     """
-    rows = clients.dropna().withColumnRenamed("client_id", "id_client")
+    days = clients.dropna().groupBy(F.col("client_id").alias("id_client"), "first_contact").count()
+    cards = days.groupBy("id_client").agg(
+        F.sum("count").alias("copies"),
+        F.map_from_entries(F.collect_list(F.struct("first_contact", "count"))).alias("by_first_day"),
+    )
     complete = visits.dropna(subset=["id_client", "nomenklature_name", "nomenklature_id"])
-    complete = complete.withColumn("first_contact", day_of("dt_entry"))
-
-    def paired_on(*keys: str) -> DataFrame:
-        return lookup(
-            complete, rows.groupBy(*keys).agg(F.count("*").alias("copies")), keys, "inner"
-        )
-
-    first_visits = paired_on("id_client", "first_contact")
-    newcomers = first_visits.groupBy(*WEEK_KEY).agg(F.sum("copies").alias("new_clients"))
-    return weekly_hours(paired_on("id_client"), F.col("copies")).join(newcomers, WEEK_KEY, "left")
+    paired = lookup(complete, cards, ["id_client"], "inner")
+    first_day_copies = F.try_element_at("by_first_day", day_of("dt_entry"))
+    new_clients = F.sum(F.col("newcomer") * F.col("rows"))
+    return weekly_hours(paired, F.col("copies"), first_day_copies, new_clients)
 
 
 def scorecard(daily: DataFrame, attendance: DataFrame) -> DataFrame:

@@ -32,17 +32,22 @@ def reported_visits(
     )
 
 
-def weekly_hours(visits: DataFrame, weight: Column) -> DataFrame:
-    """Visits and whole hours by club and week, each row counting ``weight`` times.
+def weekly_hours(
+    visits: DataFrame, weight: Column, newcomer: Column, new_clients: Column
+) -> DataFrame:
+    """Visits, whole hours and new clients by club and week, each row counting ``weight`` times.
 
     The hours of each ticket type are cut on their own, so they need not add up to the total.
+    ``new_clients`` aggregates the values of ``newcomer``, each with its number of ``rows``.
     """
 
     def hours(minutes: Column) -> Column:
         return floor_divide(or_zero(F.sum(minutes)), F.lit(60))
 
-    by_type = visits.groupBy(*WEEK_KEY, "type_visit").agg(
-        F.sum(weight).alias("visits"), F.sum(weight * F.col("duration")).alias("minutes")
+    by_type = visits.groupBy(*WEEK_KEY, "type_visit", newcomer.alias("newcomer")).agg(
+        F.count("*").alias("rows"),
+        F.sum(weight).alias("visits"),
+        F.sum(weight * F.col("duration")).alias("minutes"),
     )
     return by_type.groupBy(*WEEK_KEY).agg(
         F.sum("visits").alias("visits"),
@@ -51,21 +56,18 @@ def weekly_hours(visits: DataFrame, weight: Column) -> DataFrame:
             hours(F.when(F.col("type_visit") == kind, F.col("minutes"))).alias(name)
             for kind, name in _HOURS_BY_TYPE.items()
         ),
+        new_clients.alias("new_clients"),
     )
 
 
 def weekly_attendance(visits: DataFrame, clients: DataFrame) -> DataFrame:
-    """``weekly_hours`` of reported visits, with the ``new_clients`` who came on their first day."""
+    """``weekly_hours`` of reported visits. New clients are those who came on their first day."""
     # With the day in the key, the walk-in card's visits spread over the whole calendar.
-    first_day = ["id_client", "first_contact"]
-    came = visits.select(*WEEK_KEY, "id_client", day_of("dt_entry").alias("first_contact"))
-    newcomers = (
-        lookup(came, first_contacts(clients), first_day, "semi")
-        .groupBy(*WEEK_KEY)
-        .agg(F.count_distinct("id_client").alias("new_clients"))
-    )
-    weekly = weekly_hours(visits, F.lit(1)).join(newcomers, WEEK_KEY, "left")
-    return weekly.withColumn("new_clients", or_zero("new_clients"))
+    came = visits.withColumn("first_contact", day_of("dt_entry"))
+    first_days = first_contacts(clients).withColumn("is_first", F.lit(True))
+    flagged = lookup(came, first_days, ["id_client", "first_contact"])
+    newcomer = F.when(F.col("is_first"), F.col("id_client"))
+    return weekly_hours(flagged, F.lit(1), newcomer, F.count_distinct("newcomer"))
 
 
 def club_weeks() -> WindowSpec:
