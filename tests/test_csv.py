@@ -1,8 +1,11 @@
 """CSV files give back what was written, and what cannot be read is never passed over."""
 
+import csv
 from decimal import Decimal
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import at
 from tests.support import rows_of
@@ -37,7 +40,39 @@ def test_every_value_survives(spark, tmp_path):
     frame = spark.createDataFrame(
         [*rows, (None,) * 4], "first string, time timestamp_ntz, amount decimal(18,2), last string"
     )
-    assert rows_of(write_csv(frame, str(tmp_path / "out"))) == rows_of(frame)
+    write_csv(frame, path := str(tmp_path / "out"))
+    assert rows_of(read_csv(spark, path, Table(dict(frame.dtypes)))) == rows_of(frame)
+
+
+@pytest.fixture
+def small_blocks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    return session
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks(small_blocks, tmp_path, line_end):
+    random = Random(1)
+    texts = ["".join(random.choices('ab ё,"\r\n\n', k=random.randint(1, 30))) for _ in range(400)]
+    texts[200] = 'a "line"\n' * 300
+    with open(tmp_path / "t.csv", "w", newline="", encoding="utf-8-sig") as file:
+        writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
+        writer.writerows([("amount", "phone"), *enumerate([*texts, ""])])
+        file.write(f"{line_end}401,{line_end}402, plain ")
+    rows = read_csv(small_blocks, str(tmp_path / "t.csv"), PAYERS)
+    assert rows_of(rows, "amount", "phone") == list(enumerate([*texts, "", None, " plain "]))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_large_file_with_a_stray_quote_or_a_bad_record_loses_nothing(small_blocks, tmp_path):
+    # Made-up files, deliberately wrong.
+    (tmp_path / "stray.csv").write_text("phone,amount\n" + 'a"b,1\nc,2\n' * 200)
+    (tmp_path / "short.csv").write_text("phone,amount\n" + "a,1\n" * 400 + "b\n")
+    stray = read_csv(small_blocks, str(tmp_path / "stray.csv"), PAYERS)
+    assert rows_of(stray) == [('a"b', 1)] * 200 + [("c", 2)] * 200
+    short = read_csv_leniently(small_blocks, str(tmp_path / "short.csv"), PAYERS)
+    assert rows_of(short, "unreadable") == [(None,)] * 400 + [("b",)]
 
 
 def test_columns_are_found_by_name(spark, tmp_path):

@@ -6,12 +6,13 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.rows import add_file, bill, payment, write_tables
 from tests.support import Stopped, rows_of
 from tillgate.sources import files
 from tillgate.sources.store import Change, Store
-from tillgate.sources.tables import Tables
+from tillgate.sources.tables import Tables, UnfinishedWrite
 
 
 @contextmanager
@@ -76,7 +77,25 @@ def test_no_load_is_added_to_a_foreign_or_half_rebuilt_table(spark, tmp_path):
     with pytest.raises(ValueError, match="not split"):
         store.load("first", lambda: changes)
 
-    with pytest.raises(Stopped), patch.object(DataFrameWriter, "parquet", side_effect=Stopped):
-        store.rebuild("bills", changes[0].added)
-    with pytest.raises(RuntimeError, match="half rebuilt"):
+    failing = store.read("bills").withColumn("sale_id", F.raise_error("failed on purpose"))
+    store = Store(spark, [], tmp_path / "new")
+    with pytest.raises(Exception, match="failed on purpose"):
+        store.rebuild("bills", failing)
+    (tmp_path / "new" / "bills.parquet").mkdir(exist_ok=True)
+    with pytest.raises(UnfinishedWrite, match="half written"):
         store.load("second", lambda: changes)
+
+
+def test_a_rebuild_that_is_stopped_anywhere_leaves_the_old_rows_or_the_new(spark, tmp_path):
+    old, new = (
+        Tables(spark, write_tables(tmp_path / name, bills=[bill(name, None, 1)])).read("bills")
+        for name in ("old", "new")
+    )
+    seen = []
+    for allowed in range(5):
+        store = Store(spark, [], tmp_path / f"store-{allowed}")
+        store.rebuild("bills", old)
+        with pytest.raises(Stopped), only_so_many_writes(allowed):
+            store.rebuild("bills", new)
+        seen += rows_of(Store(spark, [], store.root).read("bills"), "sale_id")
+    assert seen == [("old",)] * 2 + [("new",)] * 3

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillgate.functions import ColumnOrName, column
 from tillgate.schemas import TIME
 
+NO_MONTH = "none"
+
 MICROSECOND = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -85,7 +87,7 @@ def month_name(time: ColumnOrName) -> Column:
 
 def month_label(time: ColumnOrName) -> Column:
     """'2025-06', or 'none' without a time."""
-    return F.coalesce(F.substring_index(day_of(time).cast("string"), "-", 2), F.lit("none"))
+    return F.coalesce(F.substring_index(day_of(time).cast("string"), "-", 2), F.lit(NO_MONTH))
 
 
 def week_label(monday: ColumnOrName) -> Column:

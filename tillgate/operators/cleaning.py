@@ -25,15 +25,33 @@ from tillgate.settings import CHECK_OUT_GRACE, LONGEST_STAY_MINUTES, TEST_SURNAM
 VISIT_KEY = ["club_id", "visit_id"]
 
 
-def clean_batch(raw: DataFrame, clubs: DataFrame, patches: DataFrame | None = None) -> DataFrame:
-    """Apply all rules. Test phones and outliers also condemn other rows of the same batch."""
-    visits = reject_unnamed(reject_test_phones(reject_test_surnames(attach_club(raw, clubs))))
-    visits, arrival = reject_outlier_twins(visits), F.col("date_of_arrival")
+def clean_batch(
+    raw: DataFrame,
+    clubs: DataFrame,
+    patches: DataFrame | None = None,
+    suspects: DataFrame | None = None,
+) -> DataFrame:
+    """Apply all rules. Test phones and outliers also condemn other rows of the same batch.
+
+    Given its ``suspect_visits`` as a stored table, a large batch is read only once more.
+    """
+    suspects = suspect_visits(raw) if suspects is None else suspects
+    visits, suspects = (
+        reject_unnamed(reject_test_phones(reject_test_surnames(attach_club(rows, clubs)), suspects))
+        for rows in (raw, suspects)
+    )
+    visits, arrival = reject_outlier_twins(visits, suspects), F.col("date_of_arrival")
     if patches is not None:
         visits, arrival = attach_corrections(visits, patches), F.coalesce("correction", arrival)
     return reject_unparsable(repair_departure(read_arrival(visits, arrival)))
 
 
+def suspect_visits(raw: DataFrame) -> DataFrame:
+    """The few rows that may condemn others, with the columns that decide whether they do."""
+    suspects = raw.where(is_test_surname() | is_duration_outlier())
+    return suspects.select(*VISIT_KEY, "surname", "name", "phone", "duration_min")
+
+
 def clean_singly(raw: DataFrame, clubs: DataFrame) -> DataFrame:
     """Apply the rules that look at one row only, which give the same result on any stream."""
     visits = reject_unnamed(reject_test_surnames(attach_club(raw, clubs)))
@@ -68,9 +86,9 @@ def reject_test_surnames(visits: DataFrame) -> DataFrame:
     return _reject(visits, test_account=is_test_surname())
 
 
-def reject_test_phones(visits: DataFrame) -> DataFrame:
+def reject_test_phones(visits: DataFrame, suspects: DataFrame) -> DataFrame:
     """Refuse all visits made at a club with the phone of one of its test accounts."""
-    phones = visits.where(is_test_surname() & (F.col("phone") != "")).select("club_id", "phone")
+    phones = suspects.where(is_test_surname() & (F.col("phone") != "")).select("club_id", "phone")
     flagged = flag_matches(visits, phones, "_test_phone")
     return _reject(flagged, test_account=F.col("_test_phone")).drop("_test_phone")
 
@@ -79,9 +97,9 @@ def reject_unnamed(visits: DataFrame) -> DataFrame:
     return _reject(visits, unnamed=F.col("surname").isNull() | F.col("name").isNull())
 
 
-def reject_outlier_twins(visits: DataFrame) -> DataFrame:
+def reject_outlier_twins(visits: DataFrame, suspects: DataFrame) -> DataFrame:
     """Refuse a plausible row if the same visit also came as an outlier, which gets repaired."""
-    outliers = accepted(visits).where(is_duration_outlier()).select(*VISIT_KEY)
+    outliers = accepted(suspects).where(is_duration_outlier()).select(*VISIT_KEY)
     flagged = flag_matches(visits, outliers, "_has_outlier")
     is_twin = F.col("_has_outlier") & ~is_duration_outlier()
     return _reject(flagged, outlier_twin=is_twin).drop("_has_outlier")

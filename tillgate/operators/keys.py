@@ -45,6 +45,12 @@ def not_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return lookup(batch, stored_keys(batch, stored, keys), keys, "anti").select(*batch.columns)
 
 
+def without_equal_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of a batch that a much larger table lacks, judged by all columns, nulls equal."""
+    whole = F.struct(*batch.columns).alias("row")
+    return not_stored(batch.select(whole), stored.select(whole), ["row"]).select("row.*")
+
+
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The one row of each key that is greatest by the ``order`` columns, nulls lowest.
 

@@ -3,39 +3,41 @@
 A *period* is a row of ``club_id``, ``first_day`` and ``last_day``, both days included.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.functions.dates import DAY, day_of
+from tillgate.functions.dates import DAY
 from tillgate.settings import FIRST_SALES_DAY
 
 
-def visit_resume_points(visits: DataFrame, clubs: DataFrame) -> DataFrame:
-    """Each club's ``loaded_through`` and ``resume_day``; a new club starts on its opening day."""
-    entries = visits.select(F.col("id_club").alias("club_id"), F.col("dt_entry").alias("dt"))
-    return _resume_points(entries, clubs, F.col("dt_open"))
+def visit_resume_points(last_entries: Mapping[str, str], clubs: DataFrame) -> DataFrame:
+    """Each club's ``loaded_through`` and ``resume_day``, from the day of its last stored entry.
+
+    A new club starts on its opening day.
+    """
+    return _resume_points(last_entries, clubs, F.col("dt_open"))
 
 
 def sales_resume_points(
-    payments: DataFrame, clubs: DataFrame, from_opening: bool = False
+    last_payments: Mapping[str, str], clubs: DataFrame, from_opening: bool = False
 ) -> DataFrame:
-    """Each club's ``loaded_through`` and ``resume_day`` for the sales and refund feeds.
+    """The same for the sales and refund feeds, from the day of each club's last stored payment.
 
     A club without payments starts when sales were first kept, or else ``from_opening``.
     """
-    paid = payments.select("club_id", F.col("dt_payment").alias("dt"))
-    return _resume_points(paid, clubs, F.col("dt_open") if from_opening else F.lit(FIRST_SALES_DAY))
+    first_start = F.col("dt_open") if from_opening else F.lit(FIRST_SALES_DAY)
+    return _resume_points(last_payments, clubs, first_start)
 
 
-def _resume_points(stored: DataFrame, clubs: DataFrame, first_start: Column) -> DataFrame:
-    latest = stored.groupBy("club_id").agg(day_of(F.max("dt")).alias("loaded_through"))
-    resume_day = F.coalesce(F.date_add("loaded_through", 1), first_start)
-    return clubs.join(latest, "club_id", "left").select(
-        "club_id", "loaded_through", resume_day.alias("resume_day")
-    )
+def _resume_points(last_days: Mapping[str, str], clubs: DataFrame, first_start: Column) -> DataFrame:
+    by_club = F.from_json(F.lit(json.dumps(last_days)), "map<string, string>")
+    latest = F.try_element_at(by_club, "club_id").cast("date")
+    resume_day = F.coalesce(F.date_add(latest, 1), first_start)
+    return clubs.select("club_id", latest.alias("loaded_through"), resume_day.alias("resume_day"))
 
 
 def through_yesterday(clubs: DataFrame, first_day: Column, run_date: date) -> DataFrame:

@@ -52,12 +52,21 @@ def summed_amounts() -> list[Column]:
 
 
 def daily_ledger(moved: DataFrame, products: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ledger of ``movements``.
+    """The ledger of ``movements``."""
+    return ledger_of(book_by_product(moved, products, rules))
 
-    Summing by product first leaves the best-selling ticket one row per club and day for the join.
+
+def book_by_product(moved: DataFrame, products: DataFrame, rules: DataFrame) -> DataFrame:
+    """The attributed sums of ``movements`` by club, date and product.
+
+    Summing first leaves the best-selling ticket one row per club and day for the join.
     """
     by_product = moved.groupBy("club_id", "date", "product_id").agg(*summed_amounts())
-    return attribute(by_product, products, rules).groupBy(*LEDGER_KEY).agg(*summed_amounts())
+    return attribute(by_product, products, rules)
+
+
+def ledger_of(booked: DataFrame) -> DataFrame:
+    return booked.groupBy(*LEDGER_KEY).agg(*summed_amounts())
 
 
 def with_month_totals(ledger: DataFrame) -> DataFrame:

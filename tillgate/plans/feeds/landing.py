@@ -1,7 +1,10 @@
 """What the loads share in reading the landing zone, the table of raw replies."""
 
+import hashlib
+import operator
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from tillgate.operators.keys import not_stored
 from tillgate.operators.replies import is_first_of_reply, troubled_replies
 from tillgate.operators.resume import replies_within, whole_history
 from tillgate.schemas import SALES_TABLES, VISIT_TABLES
+from tillgate.sources import files
 from tillgate.sources.store import Change, Store, load_label
 from tillgate.sources.tables import Tables
 
@@ -19,34 +23,58 @@ def last_reply_id(tables: Tables) -> int:
     return tables.read_or_empty("api_replies").agg(F.max("reply_id")).first()[0] or 0
 
 
-def label_for(store: Store, job: str, run_date: date, club: str | None = None) -> str:
+def label_for(
+    store: Store, job: str, run_date: date, club: str | None = None, corrects: bool = False
+) -> str:
     """Name a load by all that it depends on.
 
-    A rerun is the same load until more replies land or a table that loads add to is rebuilt.
+    A rerun is the same load until replies land, the registry changes, or stored rows are taken
+    out, which may move a resume point back. A job that ``corrects`` rows takes some out itself,
+    and is made again only after a rebuild.
     """
-    scope = store.club_id(club) if club else "all"
-    rebuilds = sum(map(store.rebuilds, (*VISIT_TABLES, *SALES_TABLES)))
-    return load_label(job, run_date, scope, last_reply_id(store), rebuilds)
+    scope, replies = store.club_id(club) if club else "all", store.locate("api_replies")
+    states = map(store.notes.state, (*VISIT_TABLES, *SALES_TABLES))
+    inputs = [
+        replies and files.extent(store.spark, replies),
+        store.digest("clubs"),
+        [state.rebuilt if corrects else state.corrected for state in states],
+    ]
+    return load_label(job, run_date, scope, hashlib.sha256(repr(inputs).encode()).hexdigest()[:16])
 
 
 def all_replies(
-    tables: Tables, feed: str, run_date: date, landed_since: date | None = None
+    tables: Tables,
+    feed: str,
+    run_date: date,
+    landed_since: date | None = None,
+    club: str | None = None,
 ) -> DataFrame:
     """A feed's replies for the days from each club's opening through yesterday.
 
     ``landed_since`` leaves out those that were fetched before that day.
     """
-    replies = tables.read("api_replies")
+    replies = tables.read("api_replies", club)
     if landed_since:
         replies = replies.where(F.col("fetched_at") >= midnight(landed_since))
     return replies_within(replies, [feed], whole_history(tables.read("clubs"), run_date))
 
 
 def due_replies(tables: Tables, feeds: Sequence[str], periods: DataFrame) -> DataFrame:
-    """The replies within the periods. Their earliest day reaches the scan, to skip old files."""
-    earliest = periods.agg(F.min("first_day")).first()[0]
-    recent = tables.read("api_replies").where(F.col("day") >= F.lit(earliest))
-    return replies_within(recent, feeds, periods)
+    """The replies within the periods, of which there is one for each club.
+
+    Months before the earliest period are not opened, and each club's own days reach the scan.
+    """
+    started = periods.where(F.col("first_day") <= F.col("last_day")).collect()
+    clubs_by_days: dict[tuple[date, date], list[str]] = {}
+    for period in started:
+        clubs_by_days.setdefault((period.first_day, period.last_day), []).append(period.club_id)
+    is_due = (
+        F.col("club_id").isin(clubs) & F.col("day").between(*days)
+        for days, clubs in clubs_by_days.items()
+    )
+    earliest = min((period.first_day for period in started), default=None)
+    recent = tables.read("api_replies", since=earliest).where(F.col("feed").isin(*feeds))
+    return recent.where(reduce(operator.or_, is_due, F.lit(False)))
 
 
 def gaps_in(decoded: DataFrame) -> DataFrame:

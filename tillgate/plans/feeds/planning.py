@@ -66,7 +66,7 @@ def due_requests(tables: Tables, run_date: date, club: str | None = None) -> Dat
 def _resume_points(tables: Tables, club: str | None = None) -> DataFrame:
     clubs = tables.read("clubs", club)
     points = {
-        "visits": visit_resume_points(tables.read_or_empty("total_visits"), clubs),
-        "sales": sales_resume_points(tables.read_or_empty("payments"), clubs),
+        "visits": visit_resume_points(tables.last_days("total_visits"), clubs),
+        "sales": sales_resume_points(tables.last_days("payments"), clubs),
     }
     return union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in points.items())

@@ -1,0 +1,80 @@
+"""The stored ledger, from which reports are made without reading all sales again.
+
+Beside it lies ``ledger_products``: the products of each club and month, with the division under
+which they were booked. It tells which months a product's move to another division affects.
+"""
+
+from functools import partial
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillgate.functions.dates import month_of
+from tillgate.operators import revenue
+from tillgate.operators.keys import lookup, union_all
+from tillgate.operators.products import current_divisions
+from tillgate.plans.reports.revenue import read_ledger, read_movements
+from tillgate.session import run_together
+from tillgate.sources.scratch import materialize
+from tillgate.sources.store import Change, Store, load_label
+
+_NOTE = "ledger"
+_FACTS = ("bill_lines", "refunds")
+_CLUB_MONTH = ["club_id", "month"]
+
+
+def current_ledger(store: Store) -> DataFrame:
+    """Bring the stored ledger up to date and return it.
+
+    Only the months that loads have written to since, and the club months with a product that has
+    moved, are computed again. After a change of the rules or a rebuilt table, all of them are.
+    """
+    if not all(map(store.holds, _FACTS)):
+        return materialize(read_ledger(store))
+    states = {name: store.state(name) for name in _FACTS}
+    basis = {"rules": store.digest("tenant_rules")} | {n: s.version for n, s in states.items()}
+    noted = store.notes.read(_NOTE) or {}
+    if noted.get("rules") == basis["rules"] and all(s.rebuilt <= noted[n] for n, s in states.items()):
+        _refresh(store, {month for n, s in states.items() for month in s.changed_since(noted[n])})
+    else:
+        store.notes.write(_NOTE, None)
+        tables = _ledger_tables(store, read_movements(store))
+        run_together(store.spark, [partial(store.rebuild, *table) for table in tables.items()])
+    store.notes.write(_NOTE, basis)
+    return store.read("ledger")
+
+
+def _refresh(store: Store, loaded_months: set[str]) -> None:
+    today = current_divisions(store.read("products")).toDF("product_id", "division_now")
+    booked = lookup(store.partitioned("ledger_products"), today, ["product_id"])
+    has_moved = ~F.col("division").eqNullSafe(F.col("division_now"))
+    moved = materialize(booked.where(has_moved).select(*_CLUB_MONTH).distinct())
+    months = sorted(loaded_months | {row[0] for row in moved.select("month").distinct().collect()})
+    if not months:
+        return
+    was_loaded = F.col("month").isin(sorted(loaded_months))
+
+    def in_other_months(name: str, how: str) -> DataFrame:
+        rows = store.partitioned(name).where(F.col("month").isin(months) & ~was_loaded)
+        return lookup(rows, moved, _CLUB_MONTH, how)
+
+    def stale(name: str) -> DataFrame:
+        parts = [store.partitioned(name).where(was_loaded), in_other_months(name, "semi")]
+        return union_all(parts).drop("month", "load").distinct()
+
+    changes = [
+        Change(name, union_all([rows, in_other_months(name, "anti")]), sections=months)
+        for name, rows in _ledger_tables(store, revenue.movements(*map(stale, _FACTS))).items()
+    ]
+    store.load(load_label("ledger", uuid4().hex), lambda: changes)
+
+
+def _ledger_tables(store: Store, movements: DataFrame) -> dict[str, DataFrame]:
+    products, rules = store.read("products"), store.read("tenant_rules")
+    booked = materialize(revenue.book_by_product(movements, products, rules))
+    first_day = month_of("date").alias("first_day")
+    return {
+        "ledger": revenue.ledger_of(booked),
+        "ledger_products": booked.select("club_id", first_day, "product_id", "division").distinct(),
+    }

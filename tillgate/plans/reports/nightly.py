@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgate.plans.feeds.landing import label_for
+from tillgate.plans.reports.ledger import current_ledger
 from tillgate.plans.reports.revenue import (
     publish_own_revenue,
     publish_tenant_revenue,
-    read_ledger,
     report_share_conflicts,
 )
 from tillgate.plans.reports.weekly import publish_scorecard
@@ -17,7 +17,6 @@ from tillgate.plans.sales.daily import sales_changes
 from tillgate.plans.visits.daily import visit_changes
 from tillgate.session import run_together
 from tillgate.settings import RUN_DATE
-from tillgate.sources.scratch import materialize
 from tillgate.sources.store import Change, Store
 from tillgate.sources.tables import Folder, Folders
 
@@ -32,7 +31,8 @@ def nightly_run(
     """Load the landed visits, clients and sales, then publish all three reports.
 
     All tables get their rows in one load. If the run stops, start it again: the load is made,
-    completed or skipped, as need be. Returns the scorecard.
+    completed or skipped, as need be. Takings are computed again only for the club months that
+    have changed. Returns the scorecard.
     """
     store = Store(spark, data_dir, store_dir)
 
@@ -43,7 +43,7 @@ def nightly_run(
         return visits + sales
 
     store.load(label_for(store, "night", run_date), plan)
-    ledger = materialize(read_ledger(store))
+    ledger = current_ledger(store)
     reports = [publish_scorecard, publish_own_revenue, publish_tenant_revenue]
     actions = [partial(publish, store, ledger) for publish in reports]
     return run_together(spark, [*actions, partial(report_share_conflicts, store)])[0]

@@ -1,6 +1,5 @@
 """Keeping the own revenue report current without computing all of history again."""
 
-import json
 from collections.abc import Iterable
 from datetime import date
 
@@ -9,19 +8,16 @@ from pyspark.sql import functions as F
 
 from tillgate.functions.dates import month_label
 from tillgate.operators import revenue
-from tillgate.operators.keys import lookup, spread, union_all
-from tillgate.operators.products import current_divisions, normalized_division
-from tillgate.plans.reports.revenue import read_ledger
+from tillgate.operators.keys import lookup, spread
+from tillgate.plans.reports.ledger import current_ledger
 from tillgate.plans.sales.daily import sales_daily_load
 from tillgate.settings import RUN_DATE
 from tillgate.sources.scratch import materialize
-from tillgate.sources.store import FIRST_LOAD, Store, overwrite_partitions
+from tillgate.sources.store import Store, overwrite_partitions
 from tillgate.sources.tables import Folder, Folders
 
 REPORT = "own_revenue_by_month"
 
-_REFLECTED_LOADS = f"{REPORT}.json"
-_FACTS = ("bill_lines", "refunds")
 _CLUB_MONTH = ["month", "club"]
 
 
@@ -31,55 +27,29 @@ def revenue_incremental_refresh(
     *,
     store_dir: Folder | None = None,
     run_date: date = RUN_DATE,
-    check_all: bool = False,
 ) -> DataFrame:
     """Make the daily sales load, update the stored own revenue report and list what changed.
 
-    The report, ``own_revenue_by_month``, has a folder for each club and month and remembers which
-    loads it reflects. Only club months with newer rows, or with a product that changed its
-    division, are computed again, and only those that then differ are written. Use ``check_all``
-    after editing the tenant rules or rebuilding a table.
+    The report, ``own_revenue_by_month``, has a folder for each club and month, and only those
+    that differ are written. It is made from the stored ledger, which follows new sales, products
+    that change their division, edited rules and rebuilt tables.
     """
     store = Store(spark, data_dir, store_dir)
-    if not store.read_note(_REFLECTED_LOADS):
-        _write(store, _report(read_ledger(store)))
-        store.write_note(_REFLECTED_LOADS, json.dumps(_loads(store)))
+    if not store.notes.read(REPORT):
+        _write(store, _report(current_ledger(store)))
+        store.notes.write(REPORT, "stored")
     sales_daily_load(spark, data_dir, store_dir=store.root, run_date=run_date)
 
-    reflected = [] if check_all else json.loads(store.read_note(_REFLECTED_LOADS))
-    stale = materialize(_stale_months(store, reflected))
-    lines, refunds = (
-        store.matching(name, stale).drop("month", "load").distinct() for name in _FACTS
-    )
-    products, rules = store.read("products"), store.read("tenant_rules")
-    new = materialize(
-        _report(revenue.daily_ledger(revenue.movements(lines, refunds), products, rules))
-    )
+    new = materialize(_report(current_ledger(store)))
     stored = spark.read.schema(new.schema).parquet(store.path(REPORT))
-    changes = materialize(_differences(lookup(stored, stale, stale.columns, "semi"), new))
+    changes = materialize(_differences(stored, new))
 
     changed = changes.select(*_CLUB_MONTH).distinct()
     emptied = changed.subtract(new.select(*_CLUB_MONTH)).collect()
     _write(store, lookup(new, changed, _CLUB_MONTH, "semi"), emptied)
-    store.write_note(_REFLECTED_LOADS, json.dumps(_loads(store)))
     return changes.drop(*_CLUB_MONTH)
 
 
-def _stale_months(store: Store, reflected: list[str]) -> DataFrame:
-    """The club months with rows that are new to the report or whose product may have moved.
-
-    Compaction makes reflected sightings look new, so the report may rest on any of the new ones.
-    """
-    is_new, product = ~F.col("load").isin(reflected), ["product_id"]
-    products = store.partitioned("products")
-    sighted = products.where(is_new).select(*product, normalized_division()).distinct()
-    before = current_divisions(lookup(products.where(~is_new), sighted, product, "semi"))
-    moved = materialize(sighted.subtract(before))
-    facts = union_all(store.partitioned(name) for name in _FACTS)
-    stale = union_all([facts.where(is_new), lookup(facts, moved, product, "semi")])
-    return stale.select("club_id", "month").distinct()
-
-
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     key = [*revenue.REPORT_KEY, *_CLUB_MONTH]
     figures = F.struct(*(name for name in new.columns if name not in key))
@@ -115,8 +85,3 @@ def _report(ledger: DataFrame) -> DataFrame:
 def _write(store: Store, report: DataFrame, emptied: Iterable[Row] = ()) -> None:
     folders = [f"month={row.month}/club={row.club}" for row in emptied]
     overwrite_partitions(spread(report, *_CLUB_MONTH), store.path(REPORT), _CLUB_MONTH, folders)
-
-
-def _loads(store: Store) -> list[str]:
-    labels = union_all(store.partitioned(name).select("load") for name in (*_FACTS, "products"))
-    return sorted({FIRST_LOAD, *(row.load for row in labels.distinct().collect())})

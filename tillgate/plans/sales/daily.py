@@ -46,9 +46,9 @@ def sales_changes(
     store: Store, run_date: date, club: str | None = None, from_opening: bool = False
 ) -> list[Change]:
     """What the daily sales load adds to the store."""
-    payments, clubs = store.read_or_empty("payments"), store.read("clubs", club)
-    points = sales_resume_points(payments, clubs, from_opening)
-    replies = due_replies(store, _FEEDS, materialize(days_due(points, run_date)))
+    clubs = store.read("clubs", club)
+    points = sales_resume_points(store.last_days("payments"), clubs, from_opening)
+    replies = due_replies(store, _FEEDS, days_due(points, run_date))
     decoded = materialize(documents.decode_documents(replies))
     fresh = materialize(not_yet_loaded(store, documents.latest_versions(decoded), _FEEDS))
     is_sale = F.col("feed") == "sales"

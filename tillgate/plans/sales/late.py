@@ -68,7 +68,7 @@ def late_refunds_catch_up(
 def _late_documents(
     store: Store, feed: str, run_date: date, landed_since: date | None
 ) -> DataFrame:
-    points = materialize(sales_resume_points(store.read_or_empty("payments"), store.read("clubs")))
+    points = sales_resume_points(store.last_days("payments"), store.read("clubs"))
     replies = all_replies(store, feed, run_date, landed_since).join(points, "club_id")
     passed = replies.where(F.col("day") <= F.col("loaded_through"))
     latest = materialize(documents.latest_versions(documents.decode_documents(passed)))

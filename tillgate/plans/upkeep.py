@@ -12,16 +12,12 @@ from tillgate.sources.tables import Folder, Folders
 def store_compaction(spark: SparkSession, data_dir: Folders, *, store_dir: Folder) -> DataFrame:
     """Merge the small partitions that nightly loads and stream batches leave, month by month.
 
-    No row changes, and a stop loses nothing. A stream that reads a table would take its new files
-    for new rows, so do not compact a store that feeds one. Returns how many ``loads`` were merged
-    in each table and month.
+    No row changes, and a stop loses nothing. Returns how many ``loads`` were merged in each table
+    and month; for a table that is split by key, ``month`` is the number of the bucket.
     """
     store = Store(spark, data_dir, store_dir)
-    dated = [name for name, table in TABLES.items() if table.time_column]
-    own = [name for name in dated if store.locate(name) == store.path(name)]
+    own = [name for name, table in TABLES.items() if table.split_by and store.holds(name)]
     if not own:
         raise FileNotFoundError(f"{store.root} holds no table that loads write to")
-    return union_all(
-        store.compact(name).select(F.lit(name).alias("table_name"), "month", "loads")
-        for name in own
-    )
+    merged = (store.compact(name).select(F.lit(name), "section", "loads") for name in own)
+    return union_all(rows.toDF("table_name", "month", "loads") for rows in merged)

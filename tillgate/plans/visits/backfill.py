@@ -157,8 +157,11 @@ def visit_repairs(
 
 def clean_export(tables: Tables) -> DataFrame:
     """Every row of the visit export with its cleaned times or its reason for rejection."""
-    patches = tables.read_or_empty("visit_patches")
-    return cleaning.clean_batch(tables.read("raw_visits"), tables.read("clubs"), patches)
+    raw, patches = tables.read("raw_visits"), tables.read_or_empty("visit_patches")
+    if tables.require("raw_visits").endswith(".csv"):
+        raw = materialize(raw)
+    suspects = materialize(cleaning.suspect_visits(raw))
+    return cleaning.clean_batch(raw, tables.read("clubs"), patches, suspects)
 
 
 def _replace_clients(store: Store, cleaned: DataFrame) -> DataFrame:

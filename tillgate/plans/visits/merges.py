@@ -47,7 +47,7 @@ def visits_upsert(
         stored_keys(incoming, store.read_or_empty("total_visits"), STORED_VISIT_KEY)
     )
 
-    label = label_for(store, f"late-visits-{landed_since or 'ever'}", run_date)
+    label = label_for(store, f"late-visits-{landed_since or 'ever'}", run_date, corrects=True)
     store.load(label, lambda: [Change("total_visits", incoming, removed=known)])
 
     columns = TABLES["total_visits"].columns

@@ -19,12 +19,17 @@ PERCENT = "decimal(5,2)"
 
 @dataclass(frozen=True)
 class Table:
-    """Column types by name, and the columns by which the table is split and filtered."""
+    """Column types by name, and the columns by which the table is split and filtered.
+
+    A stored table has a *section* for each month of its ``time_column``. One whose rows are looked
+    up and replaced by a ``bucket_key`` has a section for each hash bucket of that key instead.
+    """
 
     fields: dict[str, str]
     time_column: str | None = None
     club_column: str | None = "club_id"
     optional: tuple[str, ...] = ()
+    bucket_key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -34,6 +39,15 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.fields.items())
 
+    @property
+    def split_by(self) -> tuple[str, ...]:
+        """The columns that decide a row's section; none for a table that is never loaded."""
+        return (self.time_column,) if self.time_column else self.bucket_key
+
+    @property
+    def section_column(self) -> str:
+        return "month" if self.time_column else "bucket"
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns from ``rows`` by name, in the declared order and types."""
         return rows.selectExpr(
@@ -86,6 +100,14 @@ _PAYMENT = {
     "payment_amount": MONEY,
     "type_payment": TEXT,
 }
+_DAILY_TAKINGS = {
+    "club_id": TEXT,
+    "date": "date",
+    "category": TEXT,
+    "is_sub": "boolean",
+    "gross": MONEY_TOTAL,
+    "refunded": MONEY_TOTAL,
+}
 
 # What people and the clubs' servers supply.
 _INPUTS = {
@@ -131,6 +153,10 @@ _WAREHOUSE = {
         {**_CLIENT, "variants": "bigint", "origin": TEXT}, "first_contact", None
     ),
     "current_products": Table(_PRODUCT, "last_seen", None),
+    "ledger": Table({**_DAILY_TAKINGS, "revenue_share": PERCENT}, "date"),
+    "ledger_products": Table(
+        {"club_id": TEXT, "first_day": "date", **_text("product_id", "division")}, "first_day"
+    ),
     "daily_audiences": Table(
         {"id_club": TEXT, "date": "date", "visits": "bigint", "audience": "binary"},
         "date",
@@ -164,21 +190,10 @@ _LOGS = {
 _LIVE = {
     "live_visits": Table(_VISIT, "dt_entry", "id_club"),
     "live_visit_rejects": Table({**_RAW_VISIT, "day": "date", "reason": TEXT}, "day"),
-    "live_bills": Table({**_BILL, "reply_id": "bigint"}, "dt"),
-    "live_bill_lines": Table(_LINE, "dt"),
-    "live_payments": Table(_PAYMENT, "dt_payment"),
-    "live_revenue": Table(
-        {
-            "club_id": TEXT,
-            "date": "date",
-            "category": TEXT,
-            "is_sub": "boolean",
-            "gross": MONEY_TOTAL,
-            "refunded": MONEY_TOTAL,
-            "club_revenue": COMMISSION,
-        },
-        "date",
-    ),
+    "live_bills": Table({**_BILL, "reply_id": "bigint"}, bucket_key=(*SALE_KEY,)),
+    "live_bill_lines": Table(_LINE, bucket_key=(*SALE_KEY,)),
+    "live_payments": Table(_PAYMENT, bucket_key=(*SALE_KEY,)),
+    "live_revenue": Table({**_DAILY_TAKINGS, "club_revenue": COMMISSION}, "date"),
     "feed_health": Table(
         {
             **_text("feed", "club_id"),
@@ -207,8 +222,8 @@ _LIVE = {
             "last_entry": TIME,
             "last_club": TEXT,
         },
-        "last_entry",
-        None,
+        club_column=None,
+        bucket_key=("id_client",),
     ),
     "purchase_sessions": Table(
         {

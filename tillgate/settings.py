@@ -56,3 +56,7 @@ SCORECARD_CATEGORIES = {
     "games": "Игротека",
     "swim": "Школа плав.",
 }
+
+# Into how many buckets the tables are split that streams update by key. Choose it before the first
+# run, so that a bucket is small enough to be written again in one batch.
+KEY_BUCKETS = 32

@@ -1,15 +1,21 @@
 """Headed CSV that gives back exactly what was written.
 
 Quotes, commas, line breaks and outer spaces survive. A null is an empty cell and empty text is
-``""``. Columns are matched by the names in the header, never by position. A file whose text may
-hold line breaks cannot be split, so a large table should be a folder of many files.
+``""``. Columns are matched by the names in the header, never by position. A file that is larger
+than ``spark.sql.files.maxPartitionBytes`` is cut into records once and read by many tasks.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillgate.schemas import TEXT, Table
+from tillgate.sources import files
+from tillgate.sources.csv_records import split_records
+
+log = logging.getLogger(__name__)
 
 _DIALECT = {
     "header": True,
@@ -24,11 +30,10 @@ _READING = {**_DIALECT, "multiLine": True, "nullValue": "\uffffnull", "enforceSc
 _BROKEN = "_broken_record"
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
-    """Write the rows as a folder of files; return them as the folder now holds them."""
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write the rows as a folder of files."""
     as_text = Table(dict.fromkeys(rows.columns, TEXT)).conform(rows)
     as_text.write.mode(mode).options(**_DIALECT).csv(path)
-    return read_csv(rows.sparkSession, path, Table(dict(rows.dtypes)), rows.columns)
 
 
 def read_csv(
@@ -104,10 +109,36 @@ def _read_cells(
     if missing := [name for name in absent if name not in table.optional]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     schema = StructType([StructField(name, StringType()) for name in header])
-    cells = spark.read.schema(schema).options(**_READING, **options).csv(path)
+    cells = _read_large_files(spark, path, schema, options)
+    if cells is None:
+        cells = spark.read.schema(schema).options(**_READING, **options).csv(path)
     return cells.withColumns({name: F.lit(None).cast(TEXT) for name in absent})
 
 
+def _read_large_files(
+    spark: SparkSession, path: str, schema: StructType, options: dict[str, str]
+) -> DataFrame | None:
+    """The cells as Spark's reader gives them; None if that reader is the one to use."""
+    block_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if files.largest_file(spark, path) <= block_bytes:
+        return None
+    if (records := split_records(spark, path)) is None:
+        log.warning("%s has stray quotes, so each of its files is read by one task", path)
+        return None
+
+    text, without_cr = F.col("text"), F.regexp_replace("text", r"\r\z", "")
+    headers = records.where("is_header")
+    names = [name for name in schema.names if name != _BROKEN]
+    if not headers.where(F.replace(without_cr, F.lit('"')) != ",".join(names)).isEmpty():
+        return None
+    line_ends = headers.select("file", text.endswith("\r").alias("has_cr"))
+    body = records.where(~F.col("is_header")).join(line_ends, "file")
+    filled = body.select(F.when(F.col("has_cr"), without_cr).otherwise(text).alias("text"))
+    reading = {name: str(value) for name, value in {**_READING, **options}.items()}
+    cells = F.from_csv(text, schema.toDDL(), reading | {"header": "false"})
+    return filled.where(text != "").select(F.inline(F.array(cells)))
+
+
 def _typed(name: str, kind: str) -> Column:
     return F.col(name).try_cast(kind)
 

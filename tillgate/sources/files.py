@@ -46,3 +46,29 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
     finally:
         stream.close()
+
+
+def filled_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files in a folder that are not empty; none if there is no such folder."""
+    system, hadoop_path = resolve(spark, folder)
+    entries = system.listStatus(hadoop_path) if system.exists(hadoop_path) else []
+    return [entry.getPath().getName() for entry in entries if entry.getLen()]
+
+
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their bytes."""
+    system, hadoop_path = resolve(spark, path)
+    summary = system.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    system, hadoop_path = resolve(spark, folder)
+    entries = system.listStatus(hadoop_path)
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
+def largest_file(spark: SparkSession, path: str) -> int:
+    """The bytes of the file at the path, or of the largest file in the folder."""
+    system, hadoop_path = resolve(spark, path)
+    return max((entry.getLen() for entry in system.listStatus(hadoop_path)), default=0)

@@ -2,39 +2,39 @@
 
 Its tables are ordinary Parquet folders, ``NAME.parquet/month=2025-08/load=LABEL/``, that any Spark
 job can read. Every load has partitions of its own and writes them by dynamic partition overwrite,
-so writing them again changes nothing. A load first stages all its rows, then notes that it is
-ready, then writes to the tables. Stopped before the note, it has changed nothing; stopped after
-it, it is finished from the staged rows by the next job that opens the store.
+so writing them again changes nothing.
+
+Whatever replaces or adds to stored rows is first staged, then noted as pending, then written.
+Stopped before the note, it has changed nothing. Stopped after it, it is finished from the staged
+rows by the next job that opens the store, and until then no job reads from the store.
 
 One job at a time may use a store.
 """
 
-import json
 import logging
 import re
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
-from pathlib import PurePosixPath
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.functions.dates import month_label
 from tillgate.operators.keys import lookup
 from tillgate.schemas import TABLES, TEXT, Table
 from tillgate.session import run_together
+from tillgate.settings import KEY_BUCKETS
 from tillgate.sources import files
-from tillgate.sources.csv_files import write_csv
+from tillgate.sources.csv_files import read_csv, write_csv
+from tillgate.sources.notes import PENDING, Notes, TableState
 from tillgate.sources.scratch import materialize, scratch_folder
-from tillgate.sources.tables import Folder, Folders, Tables
+from tillgate.sources.tables import Folder, Folders, Tables, as_folders, last_days_of
 
 log = logging.getLogger(__name__)
 
-_PARTITIONS = ["month", "load"]
-_READY = "ready.json"
-_REBUILDING = "rebuilding"
+_LOAD = "load"
 
 # The label of the rows with which a table was copied into the store or rebuilt.
 FIRST_LOAD = "initial"
@@ -42,11 +42,17 @@ FIRST_LOAD = "initial"
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table and, optionally, the keys of stored rows that they supersede."""
+    """Rows to add to a table and, optionally, what they supersede.
+
+    That is either the stored rows with the keys in ``removed``, or all rows of some ``sections``,
+    months or buckets. A change that only ``rearranges`` these leaves their content as it was.
+    """
 
     table: str
     added: DataFrame
     removed: DataFrame | None = None
+    sections: Sequence[str] = ()
+    rearranges: bool = False
 
     @classmethod
     def upsert(cls, table: str, rows: DataFrame, key: Sequence[str]) -> "Change":
@@ -59,13 +65,25 @@ def load_label(*parts: object) -> str:
 
 
 def overwrite_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], emptied: Iterable[str] = ()
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    emptied: Iterable[str] = (),
+    whole: Sequence[str] = (),
 ) -> None:
-    """Replace the partitions that ``rows`` has rows for, and empty the ``emptied`` folders."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
-    for partition in emptied:
-        rows.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{partition}")
+    """Replace the partitions that ``rows`` has rows for, and empty the ``emptied`` folders.
+
+    With values of the first partition column in ``whole``, all of their folders is replaced.
+    """
+    outer, *inner = partition_by
+    if whole:
+        folders = {f"{outer}={one}": rows.where(F.col(outer) == one).drop(outer) for one in whole}
+    else:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(path)
+        folders, inner = dict.fromkeys(emptied, rows.drop(*partition_by).limit(0)), []
+    writes = [partial(_overwrite, part, f"{path}/{name}", inner) for name, part in folders.items()]
+    run_together(rows.sparkSession, writes)
 
 
 class Store(Tables):
@@ -76,51 +94,48 @@ class Store(Tables):
     """
 
     def __init__(self, spark: SparkSession, data_dir: Folders, store_dir: Folder | None = None):
-        super().__init__(spark, data_dir)
+        self.spark = spark
         self.root = str(store_dir).rstrip("/") if store_dir else scratch_folder(spark, "store")
-        self.folders.insert(0, self.root)
-        self._finish_ready_load()
+        self.notes = Notes(spark, self.root)
+        self._finish_stopped_writes()
+        super().__init__(spark, [self.root, *as_folders(data_dir)])
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def holds(self, name: str) -> bool:
+        return self._is_table(self.path(name))
+
     def scoped(self, name: str, club: str | None) -> str:
         """The name for an output of one ``club``, which must not replace that of the chain."""
         return f"{name}-{load_label(self.club_id(club))}" if club else name
 
     def publish(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Replace a report or another table that can be computed again; return it as stored."""
-        ordered = rows.orderBy(*order_by) if order_by else rows
-        ordered.write.mode("overwrite").parquet(self.path(name))
+        self._replace(f"{name}.parquet", rows, order_by=order_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def hold(self, name: str, rows: DataFrame) -> DataFrame:
         """``materialize`` for a step of every batch of a stream; each replaces the last."""
-        return self.publish(f"staging/{name}", rows)
+        _overwrite(rows, self._staged(f"held-{name}"))
+        return self.spark.read.schema(rows.schema).parquet(self._staged(f"held-{name}"))
 
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the CSV folder of that name; return it as stored."""
-        return write_csv(rows, f"{self.root}/{name}.csv", "overwrite")
+        self._replace(f"{name}.csv", rows)
+        path, layout = f"{self.root}/{name}.csv", Table(dict(rows.dtypes))
+        return read_csv(self.spark, path, layout, rows.columns)
 
-    def rebuild(self, name: str, rows: DataFrame, in_time_order: bool = False) -> None:
-        """Replace all rows of a table that loads can then add to.
-
-        Rows that come roughly ``in_time_order`` give well-sized files without a shuffle.
-        """
-        if self._is_table(self.path(name)):
-            self.write_note(f"{name}.rebuilds", str(self.rebuilds(name) + 1))
-        self.write_note(f"{name}.state", _REBUILDING)
-        placed = self._placed(name, rows, FIRST_LOAD)
-        self._write(placed if in_time_order else self._by_partition(placed), self.path(name))
-        self.write_note(f"{name}.state", "complete")
-
-    def rebuilds(self, name: str) -> int:
-        """How often the table was replaced, losing what loads had added to it."""
-        return int(self.read_note(f"{name}.rebuilds") or 0)
+    def rebuild(self, name: str, rows: DataFrame) -> None:
+        """Replace all rows of a table that loads can then add to."""
+        placed = _placed(name, rows, FIRST_LOAD).hint("rebalance", *_partitions(name))
+        state = {name: asdict(self.notes.state(name).after_rebuild())}
+        self._replace(f"{name}.parquet", placed, state, partition_by=_partitions(name))
+        self._last_days.pop(name, None)
 
     def load(self, label: str, plan: Callable[[], list[Change]]) -> None:
         """Make the changes that ``plan`` returns, unless a load with this label was made."""
-        if self.read_note(f"loads/{label}.json"):
+        if self.notes.read(f"loads/{label}"):
             log.info("Load %s was made before; nothing to do", label)
             return
         changes = plan()
@@ -129,11 +144,12 @@ class Store(Tables):
         copies = [
             partial(self._adopt, change.table) for change in changes if change.removed is None
         ]
-        emptied = run_together(self.spark, [*copies, *stagings])[len(copies) :]
-        tables = {change.table: folders for change, folders in zip(changes, emptied)}
-        note = json.dumps({"label": label, "tables": tables}) + "\n"
-        self.write_note(_READY, note)
-        self._finish_ready_load()
+        staged = run_together(self.spark, [*copies, *stagings])[len(copies) :]
+        tables = {change.table: steps for change, steps in zip(changes, staged)}
+        note = {"staged": True, "label": label, "tables": tables}
+        self.notes.write(f"{PENDING}/{_LOAD}", note)
+        self._finish_load(note)
+        self._last_days.clear()
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Put the rows in place of the stored ones with their key, writing only what differs."""
@@ -145,105 +161,132 @@ class Store(Tables):
         self.load(load_label("upsert", uuid4().hex), lambda: [Change.upsert(name, changed, key)])
 
     def compact(self, name: str) -> DataFrame:
-        """Merge the loads of each month into one partition; return the months with their ``loads``.
+        """Merge the loads of each ``section`` into one partition; return how many ``loads`` it had.
 
-        Months that have one partition already are left alone.
+        Months and buckets that have one partition already are left alone.
         """
-        parts = self.partitioned(name).select(*_PARTITIONS).distinct()
-        loads = parts.groupBy("month").agg(F.count("*").alias("loads"))
+        stored, section = self.partitioned(name), F.col(TABLES[name].section_column)
+        loads = stored.groupBy(section.alias("section")).agg(F.count_distinct(_LOAD).alias("loads"))
         split = materialize(loads.where(F.col("loads") > 1))
-        if not split.isEmpty():
-            months = split.select("month")
-            change = Change(name, self.matching(name, months), removed=months)
+        if sections := [row.section for row in split.collect()]:
+            change = Change(name, stored.where(section.isin(sections)), None, sections, True)
             self.load(load_label("compacted", uuid4().hex), lambda: [change])
         return split
 
     def added_by(self, label: str, name: str) -> DataFrame:
         """The rows of a table that one load added."""
-        return self.partitioned(name).where(F.col("load") == label).drop(*_PARTITIONS)
+        return self.partitioned(name).where(F.col(_LOAD) == label).drop(*_partitions(name))
 
     def partitioned(self, name: str) -> DataFrame:
-        """The store's own rows of a table, with their ``month`` and ``load``."""
+        """The store's own rows of a table, with their ``month`` or ``bucket`` and their ``load``."""
         return self._read_partitioned(name, self.path(name))
 
     def matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The stored rows that equal some row of ``keys`` in all of its columns.
 
-        Only the partitions that can hold them are read if the keys include the table's time
-        column, ``month`` or ``load``.
+        Only the partitions that can hold them are read if the keys tell their month or bucket.
         """
-        stored = self.partitioned(name)
-        if not self._is_table(self.path(name)):
+        table, stored = TABLES[name], self.partitioned(name)
+        if not self.holds(name):
             return stored
-        if TABLES[name].time_column in keys.columns:
-            keys = keys.withColumn("month", month_label(TABLES[name].time_column))
-        for partition in set(_PARTITIONS) & set(keys.columns):
-            values = [row[0] for row in keys.select(partition).distinct().collect()]
-            stored = stored.where(F.col(partition).isin(values))
+        if set(table.split_by) <= set(keys.columns):
+            keys = keys.withColumn(table.section_column, _section(table))
+        if table.section_column in keys.columns:
+            sections = [row[0] for row in keys.select(table.section_column).distinct().collect()]
+            stored = stored.where(F.col(table.section_column).isin(sections))
         return lookup(stored, keys.distinct(), keys.columns, "semi")
 
-    def read_note(self, name: str) -> str:
-        """The text of one of the small files in which jobs note their progress; empty if none."""
-        return files.read_text(self.spark, f"{self.root}/notes/{name}")
-
-    def write_note(self, name: str, text: str) -> None:
-        files.write_text(self.spark, f"{self.root}/notes/{name}", text)
-
     def _adopt(self, name: str) -> None:
-        """Make sure that loads can write to the table, copying it in if it is elsewhere."""
+        """Make sure that loads can write to the table, copying it in if it is elsewhere.
+
+        Given rows come roughly in time order, and so make well-sized files without a shuffle.
+        """
         source, own = self.locate(name), self.path(name)
-        if source is None and files.exists(self.spark, own):
-            raise RuntimeError(f"{own} was left half rebuilt; run the job that rebuilds it again")
         if source == own and files.holds_loose_data(self.spark, own):
             raise ValueError(f"{own} is not split by month and load; give it as data, not as store")
         if source not in (None, own):
-            self.rebuild(name, self.read(name), in_time_order=True)
+            rows = _placed(name, self.read(name), FIRST_LOAD)
+            self._replace(f"{name}.parquet", rows, partition_by=_partitions(name))
 
-    def _stage(self, change: Change, label: str) -> list[str]:
-        """Write the new content of the partitions to change; return those that are left empty."""
-        staged = self._staged(change.table)
-        rows, touched = self._placed(change.table, change.added, label), []
+    def _stage(self, change: Change, label: str) -> dict:
+        """Write the new content of the partitions to change; return what is then left to do."""
+        name, staged = change.table, self._staged(change.table)
+        rows, touched = _placed(name, change.added, label), []
         if change.removed is not None:
-            self._adopt(change.table)
-            touched, kept = self._without(change.table, change.removed)
+            self._adopt(name)
+            touched, kept = self._without(name, change.removed)
             rows = rows.unionByName(kept)
-        self._write(self._by_partition(rows), staged)
-        return [folder for folder in touched if not files.exists(self.spark, f"{staged}/{folder}")]
+        _overwrite(rows.hint("rebalance", *_partitions(name)), staged, _partitions(name))
+
+        state = self.notes.state(name)
+        folders = [*files.subfolders(self.spark, staged), *touched]
+        sections = {*change.sections, *(re.split("[=/]", folder)[1] for folder in folders)}
+        if change.rearranges:
+            state = state.after_rewrite()
+        elif touched or change.sections:
+            state = state.after_correction(sections)
+        else:
+            state = state.after_append(sections, self._last_days_with_staged(name, state))
+        emptied = [each for each in touched if not files.exists(self.spark, f"{staged}/{each}")]
+        return {"emptied": emptied, "whole": list(change.sections), "state": asdict(state)}
+
+    def _last_days_with_staged(self, name: str, state: TableState) -> dict[str, str] | None:
+        """Once some job has asked for the clubs' last days, every append carries them on."""
+        known = self._last_days.get(name, state.last_days)
+        if known is None:
+            return None
+        added = last_days_of(name, self._read_partitioned(name, self._staged(name)))
+        return known | {club: max(day, known.get(club, day)) for club, day in added.items()}
 
     def _without(self, name: str, keys: DataFrame) -> tuple[list[str], DataFrame]:
         """The partitions that hold rows with these keys, and the other rows in them."""
-        stored = self.partitioned(name)
+        stored, section = self.partitioned(name), TABLES[name].section_column
         if not self.locate(name):
             return [], stored
-        folder = F.concat(F.lit("month="), "month", F.lit("/load="), "load")
+        folder = F.concat(F.lit(f"{section}="), section, F.lit(f"/{_LOAD}="), _LOAD)
         touched = [row[0] for row in self.matching(name, keys).select(folder).distinct().collect()]
         rewritten = stored.where(folder.isin(touched))
         return touched, lookup(rewritten, keys.distinct(), keys.columns, "anti")
 
-    def _finish_ready_load(self) -> None:
-        text = self.read_note(_READY)
-        # A note that lacks its line end was cut off, and then no table has been touched yet.
-        if not text.endswith("\n"):
-            return
-        note = json.loads(text)
-
-        def write_table(name: str, emptied: list[str]) -> None:
-            rows = self._read_partitioned(name, self._staged(name))
-            overwrite_partitions(rows, self.path(name), _PARTITIONS, emptied)
+    def _finish_load(self, note: dict) -> None:
+        def write_table(name: str, steps: dict) -> None:
+            rows, path = self._read_partitioned(name, self._staged(name)), self.path(name)
+            overwrite_partitions(rows, path, _partitions(name), steps["emptied"], steps["whole"])
+            self.notes.write(f"tables/{name}", steps["state"])
 
         run_together(self.spark, [partial(write_table, *item) for item in note["tables"].items()])
-        self.write_note(f"loads/{note['label']}.json", text)
-        self.write_note(_READY, "")
+        self.notes.write(f"loads/{note['label']}", {"tables": list(note["tables"])})
+        self.notes.write(f"{PENDING}/{_LOAD}", None)
         log.info("Load %s is in %s", note["label"], ", ".join(note["tables"]))
 
-    def _is_table(self, path: str) -> bool:
-        if not super()._is_table(path):
-            return False
-        name = PurePosixPath(path).stem
-        return path != self.path(name) or self.read_note(f"{name}.state") != _REBUILDING
+    def _replace(self, target: str, rows: DataFrame, states: dict | None = None, **layout) -> None:
+        """Write a folder anew. If there is none to lose yet, the rows need not be staged."""
+        note = {"staged": self._is_table(f"{self.root}/{target}"), "states": states or {}}
+        if note["staged"]:
+            _overwrite(rows, self._staged(target))
+        self.notes.write(f"{PENDING}/{target}", note := note | {"layout": layout})
+        self._finish_replacing(target, note, rows)
+
+    def _finish_replacing(self, target: str, note: dict, rows: DataFrame | None = None) -> None:
+        if note["staged"]:
+            rows = self.spark.read.parquet(self._staged(target))
+        _overwrite(rows, f"{self.root}/{target}", **note["layout"])
+        for name, state in note["states"].items():
+            self.notes.write(f"tables/{name}", state)
+        self.notes.write(f"{PENDING}/{target}", None)
+
+    def _finish_stopped_writes(self) -> None:
+        for target, note in self.notes.pending().items():
+            if target == _LOAD:
+                # A running stream may have read files of the first attempt, which now get replaced.
+                for steps in note["tables"].values():
+                    steps["state"]["rewritten"] = steps["state"]["version"]
+                self._finish_load(note)
+            elif note["staged"]:
+                self._finish_replacing(target, note)
 
     def _read_partitioned(self, name: str, path: str) -> DataFrame:
-        table = Table(TABLES[name].fields | dict.fromkeys(_PARTITIONS, TEXT))
+        table = Table(TABLES[name].fields | dict.fromkeys(_partitions(name), TEXT))
         if not self._is_table(path):
             return table.empty(self.spark)
         return self.spark.read.schema(table.ddl).parquet(path)
@@ -251,18 +294,28 @@ class Store(Tables):
     def _staged(self, name: str) -> str:
         return f"{self.root}/staging/{name}"
 
-    @staticmethod
-    def _placed(name: str, rows: DataFrame, label: str) -> DataFrame:
-        table = TABLES[name]
-        place = {"month": month_label(table.time_column), "load": F.lit(label)}
-        return table.conform(rows).withColumns(place)
-
-    @staticmethod
-    def _by_partition(rows: DataFrame) -> DataFrame:
-        """Gather a small partition in one task and cut a large one over many."""
-        return rows.hint("rebalance", *_PARTITIONS)
-
-    @staticmethod
-    def _write(rows: DataFrame, path: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*_PARTITIONS).parquet(path)
+
+def _partitions(name: str) -> list[str]:
+    return [TABLES[name].section_column, _LOAD]
+
+
+def _section(table: Table) -> Column:
+    if table.time_column:
+        return month_label(table.time_column)
+    return F.pmod(F.xxhash64(*table.bucket_key), KEY_BUCKETS).cast(TEXT)
+
+
+def _placed(name: str, rows: DataFrame, label: str) -> DataFrame:
+    table = TABLES[name]
+    place = {table.section_column: _section(table), _LOAD: F.lit(label)}
+    return table.conform(rows).withColumns(place)
+
+
+def _overwrite(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
+) -> None:
+    if path.endswith(".csv"):
+        write_csv(rows, path, "overwrite")
+        return
+    writer = (rows.orderBy(*order_by) if order_by else rows).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)

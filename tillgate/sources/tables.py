@@ -1,14 +1,18 @@
 """Finding and reading tables by name."""
 
+import hashlib
 from collections.abc import Sequence
+from datetime import date
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgate.functions.dates import day_of
 from tillgate.schemas import TABLES
 from tillgate.sources import files
 from tillgate.sources.csv_files import read_csv
+from tillgate.sources.notes import PENDING, Notes, TableState
 
 Folder = str | PathLike
 Folders = Folder | Sequence[Folder]
@@ -16,21 +20,42 @@ Folders = Folder | Sequence[Folder]
 FORMATS = ("parquet", "csv")
 
 
+class UnfinishedWrite(RuntimeError):
+    """A store is in the middle of a write, so its tables may not agree with each other."""
+
+
 class Tables:
     """The tables in one or more folders, each a file or folder ``NAME.parquet`` or ``NAME.csv``.
 
-    The first folder that has a table supplies it.
+    The first folder that has a table supplies it. A store that a job left in the middle of a write
+    is refused.
     """
 
     def __init__(self, spark: SparkSession, data_dir: Folders):
-        folders = [data_dir] if isinstance(data_dir, str | PathLike) else data_dir
         self.spark = spark
-        self.folders = [str(folder).rstrip("/") for folder in folders]
+        self.folders = as_folders(data_dir)
         self._club_ids: dict[str, str] = {}
+        self._last_days: dict[str, dict[str, str]] = {}
+        for folder in self.folders:
+            if self.is_being_written(folder):
+                raise UnfinishedWrite(
+                    f"A write to {folder} has not ended; any job with it as its store finishes it"
+                )
+
+    def is_being_written(self, folder: str) -> bool:
+        return any(note["staged"] for note in Notes(self.spark, folder).pending().values())
 
     def locate(self, name: str, formats: Sequence[str] = FORMATS) -> str | None:
-        paths = (f"{folder}/{name}.{kind}" for folder in self.folders for kind in formats)
-        return next((path for path in paths if self._is_table(path)), None)
+        """The path of the table. One whose first writing was stopped is passed over."""
+        half_written = None
+        for path in (f"{folder}/{name}.{kind}" for folder in self.folders for kind in formats):
+            if files.exists(self.spark, path):
+                if not self._is_half_written(path):
+                    return path
+                half_written = path
+        if half_written:
+            raise UnfinishedWrite(f"{half_written} is half written; run the job that writes it again")
+        return None
 
     def require(self, name: str, formats: Sequence[str] = FORMATS) -> str:
         path = self.locate(name, formats)
@@ -40,20 +65,29 @@ class Tables:
             )
         return path
 
-    def read(self, name: str, club: str | None = None) -> DataFrame:
-        """The table in its declared layout; with the id or name of a ``club``, only its rows."""
+    def read(self, name: str, club: str | None = None, since: date | None = None) -> DataFrame:
+        """The table in its declared layout.
+
+        With the id or name of a ``club``, only its rows are read. With ``since``, only the rows
+        from that day on are, and the folders of earlier months are not opened.
+        """
         table, path = TABLES[name], self.require(name)
         if path.endswith(".csv"):
             rows = read_csv(self.spark, path, table)
         else:
-            rows = self.spark.read.schema(table.ddl).parquet(path).select(*table.columns)
-        if club is None or table.club_column is None:
-            return rows
-        return rows.where(F.col(table.club_column) == self.club_id(club))
-
-    def read_or_empty(self, name: str) -> DataFrame:
+            rows = self.spark.read.schema(table.ddl).parquet(path)
+        if since is not None:
+            start = F.lit(since).cast(table.fields[table.time_column])
+            rows = rows.where(F.col(table.time_column) >= start)
+            if "month" in rows.columns:
+                rows = rows.where(F.col("month").cast("string") >= since.isoformat()[:7])
+        if club is not None and table.club_column is not None:
+            rows = rows.where(F.col(table.club_column) == self.club_id(club))
+        return rows.select(*table.columns)
+
+    def read_or_empty(self, name: str, since: date | None = None) -> DataFrame:
         """For tables that a first run lacks. A table that is there but damaged still fails."""
-        return self.read(name) if self.locate(name) else TABLES[name].empty(self.spark)
+        return self.read(name, since=since) if self.locate(name) else TABLES[name].empty(self.spark)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The rows of a Parquet table as a stream that takes up new files as they appear."""
@@ -63,6 +97,25 @@ class Tables:
         options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
         return self.spark.readStream.schema(table.ddl).options(**options).parquet(pattern)
 
+    def state(self, name: str) -> TableState:
+        """What the table's store has noted about it; version 0 if no load has written to it."""
+        path = self.locate(name)
+        return Notes(self.spark, path.rpartition("/")[0]).state(name) if path else TableState()
+
+    def last_days(self, name: str) -> dict[str, str]:
+        """Each club's latest day in the table, as ISO text. A store knows it without a scan."""
+        if name not in self._last_days:
+            noted = self.state(name).last_days
+            self._last_days[name] = (
+                last_days_of(name, self.read_or_empty(name)) if noted is None else noted
+            )
+        return self._last_days[name]
+
+    def digest(self, name: str) -> str:
+        """Text that changes with the content of a small table, such as the registry or the rules."""
+        rows = sorted(map(repr, self.read(name).collect()))
+        return hashlib.sha256("\n".join(rows).encode()).hexdigest()
+
     def club_id(self, club: str) -> str:
         """The id of the one club that has this id or name."""
         if club not in self._club_ids:
@@ -74,4 +127,20 @@ class Tables:
         return self._club_ids[club]
 
     def _is_table(self, path: str) -> bool:
-        return files.exists(self.spark, path)
+        return files.exists(self.spark, path) and not self._is_half_written(path)
+
+    def _is_half_written(self, path: str) -> bool:
+        folder, _, target = path.rpartition("/")
+        return bool(Notes(self.spark, folder).read(f"{PENDING}/{target}"))
+
+
+def as_folders(data_dir: Folders) -> list[str]:
+    folders = [data_dir] if isinstance(data_dir, str | PathLike) else data_dir
+    return [str(folder).rstrip("/") for folder in folders]
+
+
+def last_days_of(name: str, rows: DataFrame) -> dict[str, str]:
+    """Each club's latest day in some rows of a table."""
+    table = TABLES[name]
+    latest = rows.groupBy(table.club_column).agg(day_of(F.max(table.time_column)).cast("string"))
+    return {club: day for club, day in latest.collect() if None not in (club, day)}

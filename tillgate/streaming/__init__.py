@@ -3,5 +3,6 @@
 Records reach the warehouse weeks late, so no job has a watermark: rows may come in any order, none
 is dropped for lateness, and the tables do not depend on how the input was cut into batches. A job
 goes on from its checkpoint in the store. It stops once it has caught up, unless its ``Pace`` has
-an interval. Streams that run at the same time need a store each.
+an interval. Streams that run at the same time need a store each. After a job has replaced files
+of a table, the streams that read it build their tables anew.
 """

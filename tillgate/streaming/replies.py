@@ -38,7 +38,7 @@ def stream_feed_health(
             F.max_by("status", "reply_id").alias("last_status"),
         )
     )
-    return keep_current(store, "feed_health", health, REQUEST_KEY, pace)
+    return keep_current(store, "api_replies", "feed_health", health, REQUEST_KEY, pace)
 
 
 def stream_visit_ingest(
@@ -72,7 +72,8 @@ def stream_visit_ingest(
         ]
 
     unseen = first_copies(arrivals, *RAW_VISIT_COLUMNS, "troubled_reply")
-    run_stream(store, "live_visits", unseen, plan, pace)
+    targets = ["live_visits", "live_visit_rejects", "unreadable_replies"]
+    run_stream(store, ["api_replies"], targets, unseen, plan, pace)
     return store.read_or_empty("live_visits")
 
 
@@ -91,24 +92,23 @@ def stream_sales_upsert(
     """
     store = Store(spark, data_dir, store_dir)
     decoded = documents.decode_documents(_replies(store, "sales", run_date, pace))
-    run_stream(store, "live_sales", decoded, partial(_newer_versions, store), pace)
+    targets = ["live_bills", "live_bill_lines", "live_payments"]
+    run_stream(store, ["api_replies"], targets, decoded, partial(_newer_versions, store), pace)
     return _bills_with_counts(store)
 
 
 def _newer_versions(store: Store, batch: DataFrame) -> list[Change]:
     stored = store.matching("live_bills", batch.select(*SALE_KEY))
-    versions = stored.select(*SALE_KEY, "month", F.col("reply_id").alias("stored_version"))
+    versions = stored.select(*SALE_KEY, F.col("reply_id").alias("stored_version"))
     is_stored = F.col("stored_version").isNotNull()
     compared = lookup(documents.latest_versions(batch), versions, SALE_KEY)
     is_newer = ~is_stored | (F.col("reply_id") > F.col("stored_version"))
     newer = store.hold("newer-sales", compared.where(is_newer))
-
-    # Lines lie in the month of their bill, while a payment may have come later.
-    superseded = newer.where(is_stored).select(*SALE_KEY, "month")
+    superseded = newer.where(is_stored).select(*SALE_KEY)
     return [
         Change("live_bills", newer, superseded),
         Change("live_bill_lines", documents.sale_lines(newer), superseded),
-        Change("live_payments", documents.payments(newer), superseded.drop("month")),
+        Change("live_payments", documents.payments(newer), superseded),
     ]
 
 

@@ -1,16 +1,25 @@
 """Running a stream into the store, each batch exactly once."""
 
-from collections.abc import Callable, Iterator
+import logging
+import time
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.functions.text import fingerprint
+from tillgate.schemas import TABLES
 from tillgate.session import STREAM_SETTINGS
 from tillgate.sources.store import Change, Store, load_label
 
+log = logging.getLogger(__name__)
+
+_WAIT_FOR_WRITER_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,34 +40,89 @@ def first_copies(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def run_stream(
-    store: Store, name: str, rows: DataFrame, plan: Callable[[DataFrame], list[Change]], pace: Pace
+    store: Store,
+    sources: Sequence[str],
+    targets: Sequence[str],
+    rows: DataFrame,
+    plan: Callable[[DataFrame], list[Change]],
+    pace: Pace,
 ) -> None:
     """Make one load of each batch, with the changes that ``plan`` derives from its new rows.
 
-    A load is labelled with its batch's number, so a batch that is replayed changes nothing.
+    ``rows`` streams from the tables ``sources``, and the changes go to the tables ``targets``. A
+    load is labelled with its batch's number, so a batch that is replayed changes nothing.
+
+    A new file stands for new rows only while its table is merely appended to. Once a source was
+    moved, corrected, compacted or rebuilt, the stream empties its targets and starts over.
     """
+    while not _run_until_rewrite(store, sources, targets, rows, plan, pace):
+        log.info("A source of %s was rewritten under the running stream", targets[0])
+
+
+def keep_current(
+    store: Store, source: str, table: str, rows: DataFrame, key: list[str], pace: Pace
+) -> DataFrame:
+    """Upsert the changed rows of a streaming aggregate into a table; return the table."""
+    run_stream(store, [source], [table], rows, lambda new: [Change.upsert(table, new, key)], pace)
+    return store.read_or_empty(table)
+
+
+def _run_until_rewrite(
+    store: Store,
+    sources: Sequence[str],
+    targets: Sequence[str],
+    rows: DataFrame,
+    plan: Callable[[DataFrame], list[Change]],
+    pace: Pace,
+) -> bool:
+    """Whether the stream came to its end with the files of its sources still in place."""
+    basis = _basis(store, sources)
+    run = _run_on(store, targets, basis)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # Written down once, the batch can be read by several changes and planned adaptively.
-        written = store.hold(f"{name}-batch", batch)
-        store.load(load_label(name, batch_id), lambda: plan(written))
+        written = store.hold(f"{targets[0]}-batch", batch)
+        if _basis(store, sources) != basis:
+            raise RuntimeError("The batch may hold rows that were read before")
+        store.load(load_label(run, batch_id), lambda: plan(written))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(load_batch).trigger(**trigger)
     with _state_on_disk(store.spark):
-        query = writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
+        query = writer.option("checkpointLocation", f"{store.root}/checkpoints/{run}").start()
     try:
         query.awaitTermination()
+    except StreamingQueryException:
+        if _basis(store, sources) == basis:
+            raise
+        return False
     finally:
         query.stop()
-
-
-def keep_current(
-    store: Store, table: str, rows: DataFrame, key: list[str], pace: Pace
-) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into a table; return the table."""
-    run_stream(store, table, rows, lambda changed: [Change.upsert(table, changed, key)], pace)
-    return store.read_or_empty(table)
+    return True
+
+
+def _basis(store: Store, sources: Sequence[str]) -> dict[str, int]:
+    """Where each source lies and when its files were last replaced, once no job writes there."""
+    paths = {name: store.require(name, ["parquet"]) for name in sources}
+    for folder in {path.rpartition("/")[0] for path in paths.values()} - {store.root}:
+        while store.is_being_written(folder):
+            log.info("Waiting for a write to %s to end", folder)
+            time.sleep(_WAIT_FOR_WRITER_SECONDS)
+    return {path: store.state(name).rewritten for name, path in paths.items()}
+
+
+def _run_on(store: Store, targets: Sequence[str], basis: dict[str, int]) -> str:
+    """The name of the run to go on with, or of a new one with empty targets."""
+    note = f"streams/{targets[0]}"
+    last = store.notes.read(note)
+    if last and last["basis"] == basis:
+        return last["run"]
+    store.notes.write(note, None)
+    for name in filter(store.locate, targets):
+        store.rebuild(name, TABLES[name].empty(store.spark))
+    run = load_label(targets[0], uuid4().hex[:12])
+    store.notes.write(note, {"basis": basis, "run": run})
+    return run
 
 
 @contextmanager

@@ -1,6 +1,6 @@
 """Streams over the stored bills, lines, payments and refunds."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,9 +32,8 @@ def stream_category_revenue(
     """
     store = Store(spark, data_dir, store_dir)
     key = [*revenue.REPORT_KEY, "is_sub"]
-    lines, refunds = (
-        first_copies(store.stream(name, pace.files_per_batch)) for name in ("bill_lines", "refunds")
-    )
+    sources = ["bill_lines", "refunds"]
+    lines, refunds = (first_copies(store.stream(name, pace.files_per_batch)) for name in sources)
 
     def plan(batch: DataFrame) -> list[Change]:
         ledger = revenue.daily_ledger(batch, store.read("products"), store.read("tenant_rules"))
@@ -47,7 +46,7 @@ def stream_category_revenue(
         )
         return [Change("live_revenue", totals, news.select(*key))]
 
-    run_stream(store, "live_revenue", revenue.movements(lines, refunds), plan, pace)
+    run_stream(store, sources, ["live_revenue"], revenue.movements(lines, refunds), plan, pace)
     return store.read_or_empty("live_revenue")
 
 
@@ -76,8 +75,8 @@ def stream_purchase_sessions(
         reach = batch.groupBy(*buyer).agg(
             (F.min("dt") - pause).alias("since"), (F.max("dt") + pause).alias("until")
         )
-        earliest = batch.agg(F.min("dt") - pause).scalar()
-        recent = store.read_or_empty("purchase_sessions").where(F.col("last_bill") >= earliest)
+        earliest = batch.agg(day_of(F.min("dt") - pause)).first()[0]
+        recent = store.read_or_empty("purchase_sessions", since=earliest or date.max)
         near = (
             lookup(recent, reach, buyer, "inner")
             .where((F.col("last_bill") >= F.col("since")) & (F.col("first_bill") <= F.col("until")))
@@ -88,7 +87,7 @@ def stream_purchase_sessions(
         )
         return [Change("purchase_sessions", sessions, near.select(*buyer, "last_bill"))]
 
-    run_stream(store, "purchase_sessions", bills, plan, pace)
+    run_stream(store, ["bills"], ["purchase_sessions"], bills, plan, pace)
     return store.read_or_empty("purchase_sessions")
 
 
@@ -102,9 +101,8 @@ def stream_unpaid_bills(
     and a payment that is reported late takes its bill off the list.
     """
     store = Store(spark, data_dir, store_dir)
-    events = _till_events(
-        *(store.stream(name, pace.files_per_batch) for name in ("bills", "payments"))
-    )
+    sources = ["bills", "payments"]
+    events = _till_events(*(store.stream(name, pace.files_per_batch) for name in sources))
 
     def plan(batch: DataFrame) -> list[Change]:
         filed = union_all([batch, store.matching("till_events", batch.select(*SALE_KEY, "day"))])
@@ -115,7 +113,7 @@ def stream_unpaid_bills(
             Change("unpaid_bills", unpaid, settled.select(*SALE_KEY, "dt")),
         ]
 
-    run_stream(store, "unpaid_bills", events, plan, pace)
+    run_stream(store, sources, ["unpaid_bills", "till_events"], events, plan, pace)
     return store.read_or_empty("unpaid_bills")
 
 

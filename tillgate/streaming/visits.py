@@ -22,7 +22,8 @@ def stream_entry_windows(
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .drop("window")
     )
-    return keep_current(store, "entry_windows", windows, ["id_club", "window_start"], pace)
+    key = ["id_club", "window_start"]
+    return keep_current(store, "total_visits", "entry_windows", windows, key, pace)
 
 
 def stream_client_activity(
@@ -46,4 +47,4 @@ def stream_client_activity(
             F.max(F.struct("dt_entry", "id_club"))["id_club"].alias("last_club"),
         )
     )
-    return keep_current(store, "client_profiles", profiles, ["id_client"], pace)
+    return keep_current(store, "total_visits", "client_profiles", profiles, ["id_client"], pace)
