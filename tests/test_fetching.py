@@ -132,6 +132,7 @@ def test_due_and_failed_days_are_fetched_until_they_are_answered(spark, tmp_path
         return rows_of(fetched, "feed", "day", "trouble")
 
     assert fetch(sales_are_down) == [
+        ("refunds", day("2025-08-02"), None),
         ("refunds", day("2025-09-14"), None),
         ("sales", day("2025-09-14"), "failed"),
         ("visits", day("2025-08-01"), None),
@@ -141,7 +142,7 @@ def test_due_and_failed_days_are_fetched_until_they_are_answered(spark, tmp_path
         ("sales", day("2025-09-14"), None)
     ]
     assert fetch(sales_are_down) == []
-    assert Tables(spark, tmp_path).read("api_replies").select("reply_id").distinct().count() == 11
+    assert Tables(spark, tmp_path).read("api_replies").select("reply_id").distinct().count() == 12
 
 
 def test_a_club_without_a_server_is_named(spark, tmp_path):

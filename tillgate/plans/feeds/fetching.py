@@ -17,9 +17,6 @@ from tillgate.sources.scratch import materialize
 from tillgate.sources.store import Change, Store
 from tillgate.sources.tables import Folder, Folders
 
-# After this many empty answers a day is believed to have had no sales or no refunds.
-EMPTY_ANSWERS_BELIEVED = 3
-
 
 def feed_fetch_live(
     spark: SparkSession,
@@ -69,18 +66,14 @@ def feed_fetch_live(
 def unanswered_days(due: DataFrame, answers: DataFrame) -> DataFrame:
     """The feeds, clubs and days that are due or were asked for, and lack a final answer.
 
-    An answer is final if it is sound, was fetched after its day and no trouble followed it.
+    An answer is final if it is sound, was fetched after its day and no trouble followed it. A day
+    without sales or refunds is asked for again however often it came back empty.
     """
     is_final = F.col("trouble").isNull() & (day_of("fetched_at") > F.col("day"))
     return (
         union_all([due.select(*REQUEST_KEY), answers])
         .groupBy(*REQUEST_KEY)
-        .agg(
-            F.max_by(is_final, "reply_id").alias("settled"),
-            F.count_if(F.col("trouble") == "empty").alias("empty_answers"),
-        )
-        .where(
-            ~F.col("settled").eqNullSafe(True) & (F.col("empty_answers") < EMPTY_ANSWERS_BELIEVED)
-        )
+        .agg(F.max_by(is_final, "reply_id").alias("settled"))
+        .where(~F.col("settled").eqNullSafe(True))
         .select(*REQUEST_KEY)
     )
