@@ -1,20 +1,25 @@
 """Reloading each sales table from opening day, as a CSV folder in the store.
 
-Where a club sent a document more than once, only its last version counts. Jobs read these folders
-where the store has no Parquet table of the name; a migration puts them in place of such tables.
+Where a club sent a document more than once, only its last version counts. Later jobs read what was
+reloaded: the CSV folder itself or, where the store has a Parquet table of that name, that table,
+which is rebuilt from it. A reload of one ``club`` gets a folder of its own and replaces only that
+club's rows in the shared table. Products belong to no club, so there it only adds.
 """
 
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillgate.operators import documents
 from tillgate.plans.feeds.landing import all_replies
+from tillgate.plans.sales.reload import unseen_products
 from tillgate.session import run_together
 from tillgate.settings import RUN_DATE
 from tillgate.sources.scratch import materialize
-from tillgate.sources.store import Store
+from tillgate.sources.store import Change, Store, load_label
 from tillgate.sources.tables import Folder, Folders, Tables
 
 _HEADER = ["sale_id", "client_id", "dt", "total_discount", "total_payment_amount"]
@@ -26,17 +31,19 @@ def bills_full_load(
     *,
     store_dir: Folder | None = None,
     run_date: date = RUN_DATE,
+    club: str | None = None,
 ) -> DataFrame:
     """Reload the header of every sale. Sales without an id go to ``unidentified_sales``."""
     store = Store(spark, data_dir, store_dir)
-    replies = all_replies(store, "sales", run_date)
+    replies = all_replies(store, "sales", run_date, club=club)
     decoded = materialize(documents.decode_documents(replies).drop("items", "payments"))
     bills = documents.bills(documents.latest_versions(decoded, *_HEADER))
+    nameless = documents.unidentified_documents(decoded)
     stored, _ = run_together(
         spark,
         [
-            partial(store.export_csv, "bills", bills),
-            partial(store.publish, "unidentified_sales", documents.unidentified_documents(decoded)),
+            partial(_replace, store, "bills", bills, club),
+            partial(store.publish, store.scoped("unidentified_sales", club), nameless),
         ],
     )
     return stored
@@ -48,11 +55,12 @@ def bill_lines_full_load(
     *,
     store_dir: Folder | None = None,
     run_date: date = RUN_DATE,
+    club: str | None = None,
 ) -> DataFrame:
     """Reload the lines of every sale, numbered from 0 so that equal lines stay apart."""
     store = Store(spark, data_dir, store_dir)
-    sales = _all_documents(store, "sales", run_date, "sale_id", "dt", "items")
-    return store.export_csv("bill_lines", documents.sale_lines(sales))
+    sales = _all_documents(store, "sales", run_date, club, "sale_id", "dt", "items")
+    return _replace(store, "bill_lines", documents.sale_lines(sales), club)
 
 
 def payments_full_load(
@@ -61,11 +69,12 @@ def payments_full_load(
     *,
     store_dir: Folder | None = None,
     run_date: date = RUN_DATE,
+    club: str | None = None,
 ) -> DataFrame:
     """Reload the payments of every sale, each with its own time and type."""
     store = Store(spark, data_dir, store_dir)
-    sales = _all_documents(store, "sales", run_date, "sale_id", "payments")
-    return store.export_csv("payments", documents.payments(sales))
+    sales = _all_documents(store, "sales", run_date, club, "sale_id", "payments")
+    return _replace(store, "payments", documents.payments(sales), club)
 
 
 def products_full_load(
@@ -74,13 +83,14 @@ def products_full_load(
     *,
     store_dir: Folder | None = None,
     run_date: date = RUN_DATE,
+    club: str | None = None,
 ) -> DataFrame:
     """Rebuild the catalog from the products inside the sales, one row for each variant.
 
     Further keys of a product are written to the column ``extra``, which the result leaves out.
     """
     store = Store(spark, data_dir, store_dir)
-    return store.export_csv("products", sold_products(store, run_date)).drop("extra")
+    return _replace(store, "products", sold_products(store, run_date, club), club).drop("extra")
 
 
 def refunds_full_load(
@@ -89,18 +99,38 @@ def refunds_full_load(
     *,
     store_dir: Folder | None = None,
     run_date: date = RUN_DATE,
+    club: str | None = None,
 ) -> DataFrame:
     """Reload the lines of every refund, each repeating the refund's header."""
     store = Store(spark, data_dir, store_dir)
-    refunds = _all_documents(store, "refunds", run_date, *_HEADER, "booked_club_id", "items")
-    return store.export_csv("refunds", documents.refund_lines(refunds))
+    refunds = _all_documents(store, "refunds", run_date, club, *_HEADER, "booked_club_id", "items")
+    return _replace(store, "refunds", documents.refund_lines(refunds), club)
 
 
-def sold_products(tables: Tables, run_date: date) -> DataFrame:
+def sold_products(tables: Tables, run_date: date, club: str | None = None) -> DataFrame:
     """The product variants in all landed sales."""
-    return documents.product_catalog(_all_documents(tables, "sales", run_date, "dt", "items"))
+    return documents.product_catalog(_all_documents(tables, "sales", run_date, club, "dt", "items"))
 
 
-def _all_documents(tables: Tables, feed: str, run_date: date, *columns: str) -> DataFrame:
-    decoded = documents.decode_documents(all_replies(tables, feed, run_date))
+def _all_documents(
+    tables: Tables, feed: str, run_date: date, club: str | None, *columns: str
+) -> DataFrame:
+    decoded = documents.decode_documents(all_replies(tables, feed, run_date, club=club))
     return documents.latest_versions(decoded, *columns)
+
+
+def _replace(store: Store, name: str, rows: DataFrame, club: str | None) -> DataFrame:
+    exported = store.export_csv(store.scoped(name, club), rows)
+    if club is None:
+        if store.holds(name):
+            store.rebuild(name, exported)
+        return exported
+
+    if name == "products":
+        change = Change(name, unseen_products(store, exported))
+    else:
+        # A refund that this club's server books to another club is left to that club's rows.
+        own = exported.where(F.col("club_id") == store.club_id(club))
+        change = Change(name, own, store.read("clubs", club).select("club_id"))
+    store.load(load_label("reload", uuid4().hex), lambda: [change])
+    return exported

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.functions.dates import month_label
@@ -59,17 +59,20 @@ def sales_store_migration(
     )
 
 
+def control_amount(name: str) -> Column:
+    return F.col(_CONTROL_AMOUNTS[name]) if name in _CONTROL_AMOUNTS else F.lit(0)
+
+
 def _move(store: Store, name: str, mixed_line_ends: bool) -> DataFrame:
     """Write one table; return a row for each distinct record of its file."""
     path = store.require(name, ["csv"])
     records = read_csv_leniently(store.spark, path, TABLES[name], mixed_line_ends)
     distinct = materialize(records.groupBy(*records.columns).agg(F.count("*").alias("copies")))
     store.rebuild(name, distinct.where(F.col("unreadable").isNull()))
-    amount = F.col(_CONTROL_AMOUNTS[name]) if name in _CONTROL_AMOUNTS else F.lit(0)
     return distinct.select(
         F.lit(name).alias("table_name"),
         month_label(TABLES[name].time_column).alias("month"),
-        amount.alias("amount"),
+        control_amount(name).alias("amount"),
         "copies",
         "unreadable",
     )
