@@ -8,6 +8,9 @@ question. Only answers travel back: they come in the order of the questions, whi
 work out again from its text.
 
 A key that a third of all documents share is therefore sent once per block, like any other key.
+With very many blocks and shards, a row from each to each would again hold a single key. Questions
+then go through *relays*, each of which merges what some senders ask about a range of keys and
+deals it out more finely. The rows stay large, and their number grows only with the corpus.
 """
 
 import math
@@ -29,9 +32,11 @@ from tillgate.operators.keys import union_all
 from tillgate.sources.scratch import Workspace
 from tillgate.sources.shipping import ship_package
 
-# The text in a block. A task needs about twenty times as much memory. Take the largest blocks
-# that the executors can hold, since a shuffle has up to one row for each two blocks.
+# The text in a block. A task needs about thirty times as much memory. Take the largest blocks that
+# the executors can hold: the fewer there are, the less often a common key is sent.
 BLOCK_BYTES = 6 << 20
+# To how many receivers a block or relay sends at most.
+_FAN_OUT = 1024
 
 _BLOCKS = "block long, bytes long, documents binary"
 _MESSAGES = "block long, shard long, count long, records binary"
@@ -78,13 +83,21 @@ class Blocks:
     The table fixes which rows make up a block and in which order, also for a task that is retried.
     """
 
-    def __init__(self, documents: DataFrame, workspace: Workspace, block_bytes: int = BLOCK_BYTES):
+    def __init__(
+        self,
+        documents: DataFrame,
+        workspace: Workspace,
+        block_bytes: int = BLOCK_BYTES,
+        fan_out: int = _FAN_OUT,
+    ):
         spark = documents.sparkSession
         ship_package(spark)
         packed = documents.mapInArrow(partial(_cut_blocks, block_bytes), _BLOCKS)
         self._table = workspace.table(packed)
         total = self._table.agg(F.sum("bytes")).first()[0] or 0
-        self._shards = max(math.ceil(total / block_bytes), spark.sparkContext.defaultParallelism)
+        shards = max(total / block_bytes, min(spark.sparkContext.defaultParallelism, fan_out), 2)
+        self._hops = math.ceil(math.log(shards, fan_out))
+        self._fan_out = math.ceil(shards ** (1 / self._hops))
 
     def map(
         self, function: Callable[..., pa.Table], schema: StructType | str, *given: Answers
@@ -138,21 +151,13 @@ class Blocks:
         ``questions`` is called as in ``map`` and returns records in ascending order of their field
         ``key``, a well-mixed hash. ``answer`` gets all records of some keys and returns as many.
         """
-        shards, (question_kind, answer_kind) = self._shards, kinds
+        route = _Route(self._fan_out, self._hops, *kinds)
 
         def send(block: Block, *earlier: np.ndarray) -> pa.Table:
-            records = questions(block, *earlier)
-            shard = ((records["key"] >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-            starts, counts = runs(shard)
-            return _messages(np.full(len(starts), block.number), shard[starts], counts, records)
-
-        def reply(messages: pa.Table) -> pa.Table:
-            records = answer(_gather(messages, question_kind)).astype(answer_kind, copy=False)
-            counts = messages["count"].to_numpy()
-            return _messages(messages["block"], messages["shard"], counts, records)
+            return route.deal(block.number, questions(block, *earlier), hop=1)
 
-        replies = self.map(send, _MESSAGES, *given).groupBy("shard").applyInArrow(reply, _MESSAGES)
-        return Answers(workspace.table(replies), answer_kind)
+        replies = route.replies(self.map(send, _MESSAGES, *given), answer, hop=1)
+        return Answers(workspace.table(replies), route.answer_kind)
 
     def document_frequencies(
         self, workspace: Workspace, incidence: Callable[[Block], "Incidence"]
@@ -170,6 +175,51 @@ class Blocks:
         return self.ask(workspace, sightings, totals, (_SIGHTING, _FREQUENCY))
 
 
+@dataclass(frozen=True)
+class _Route:
+    """The way of questions to their shards. Each hop cuts the ranges of keys ``fan_out`` times finer."""
+
+    fan_out: int
+    hops: int
+    question_kind: np.dtype
+    answer_kind: np.dtype
+
+    def deal(self, sender: int, questions: np.ndarray, hop: int) -> pa.Table:
+        shard = (questions["key"] >> 32) * np.uint64(self.fan_out**hop) >> 32
+        starts, counts = runs(shard)
+        senders = np.full(len(starts), sender)
+        return _messages(senders, shard[starts].astype(np.int64), counts, questions)
+
+    def replies(self, sent: DataFrame, answer: Callable, hop: int) -> DataFrame:
+        """A message with the answers for each message with questions."""
+        relays = self.fan_out ** (self.hops - hop)
+
+        def reply(asked: pa.Table) -> pa.Table:
+            return self._in_reply(asked, answer(_gather(asked, self.question_kind)))
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            questions = _gather(asked.sort_by("block"), self.question_kind)
+            merged = questions[np.argsort(questions["key"], kind="stable")]
+            return self.deal(asked["relay"][0].as_py(), merged, hop + 1)
+
+        def pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+            asked, merged = asked.sort_by("block"), _gather(answered.sort_by("shard"), self.answer_kind)
+            answers = np.empty_like(merged)
+            answers[np.argsort(_gather(asked, self.question_kind)["key"], kind="stable")] = merged
+            return self._in_reply(asked, answers)
+
+        if relays == 1:
+            return sent.groupBy("shard").applyInArrow(reply, _MESSAGES)
+        relay = F.col("shard") * relays + F.pmod(F.xxhash64("block"), relays)
+        relayed = sent.withColumn("relay", relay).groupBy("relay")
+        answered = self.replies(relayed.applyInArrow(pass_on, _MESSAGES), answer, hop + 1)
+        return relayed.cogroup(answered.groupBy("block")).applyInArrow(pass_back, _MESSAGES)
+
+    def _in_reply(self, asked: pa.Table, answers: np.ndarray) -> pa.Table:
+        typed, counts = answers.astype(self.answer_kind, copy=False), asked["count"].to_numpy()
+        return _messages(asked["block"], asked["shard"], counts, typed)
+
+
 class Incidence:
     """Which documents of a block have which keys, as a sparse matrix in row order.
 
