@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing, words_of
 from tests.support import in_order, rows_of, sample
+from tillgate.llm import similarity
 from tillgate.llm.queries import near_duplicate_groups, read_table
 from tillgate.llm.similarity import drop_near_duplicates, jaccard_groups
 from tillgate.llm.sparse import Matrix, overlap_counts
@@ -55,6 +56,27 @@ def test_groups_and_links_are_exact(spark, threshold, width, options):
     assert rows_of(groups, *RESULT) == brute_force(rows, threshold, width)
 
 
+@pytest.mark.parametrize("band_rows", [3, 10])
+def test_groups_are_the_same_if_links_are_not_counted(spark, band_rows):
+    rows = mixed_corpus()
+    groups = jaccard_groups(documents(spark, rows), count_links=False, band_rows=band_rows)
+    assert rows_of(groups.drop("is_first")) == [row[:-1] for row in brute_force(rows)]
+
+
+def test_a_crowd_of_near_copies_is_not_multiplied_out(spark, monkeypatch):
+    sent, multiply = [], similarity._Join._multiply
+
+    def counted(join, nodes, partners):
+        sent.append(partners.count())
+        return multiply(join, nodes, partners)
+
+    monkeypatch.setattr(similarity._Join, "_multiply", counted)
+    form = prose(Random(3), 60)
+    crowd = documents(spark, [f"{form} number {n}" for n in range(3000)])
+    assert rows_of(drop_near_duplicates(crowd, band_rows=30), "doc_id") == [(0,)]
+    assert sum(sent) <= 2 * 3000
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v"]
     assert rows_of(jaccard_groups(documents(spark, texts))) == [

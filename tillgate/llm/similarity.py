@@ -14,10 +14,14 @@ bound rules out most of the product before it is computed:
 5. The groups of all tiles are joined into connected components.
 
 No link is lost. Many different texts that all resemble each other take many tiles, but no larger
-ones. Shingles are told apart by 64-bit hashes and sets by 128-bit ones.
+ones. If links need not be counted, such a crowd is first joined up through the tiles of
+neighbouring bands, and its rows are then not multiplied with each other again.
+
+Shingles are told apart by 64-bit hashes and sets by 128-bit ones.
 """
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -31,7 +35,7 @@ from tillgate.llm.blocks import BLOCK_BYTES, Block, Blocks, Incidence
 from tillgate.llm.sparse import Matrix, overlap_counts
 from tillgate.llm.texts import NOT_SPACE, Texts, as_lists, from_lists
 from tillgate.operators.components import connected_components, smallest_reachable
-from tillgate.operators.keys import lookup
+from tillgate.operators.keys import flag_matches, lookup, union_all
 from tillgate.sources.scratch import Workspace
 
 _SETS = (
@@ -49,6 +53,7 @@ def jaccard_groups(
     documents: DataFrame,
     threshold: float = 0.75,
     shingle_words: int = 5,
+    count_links: bool = True,
     band_rows: int = 256,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -57,14 +62,15 @@ def jaccard_groups(
     Words are parted by ASCII white space, and A to Z are lower-cased. A text of fewer than
     ``shingle_words`` words is one shingle; a null text or one without words has none and no link.
     Every row gives ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to,
-    its own included), ``n_links`` (to other rows, copies included) and ``is_first``, which is true
-    for one row of each component, one with its id. Null ids come after all others. Other columns
-    are not returned. ``band_rows`` and ``block_bytes`` do not change the result.
+    its own included), ``n_links`` (to other rows, copies included; only with ``count_links``) and
+    ``is_first``, which is true for one row of each component, one with its id. Null ids come after
+    all others. Other columns are not returned. ``band_rows`` and ``block_bytes`` do not change the
+    result.
     """
     rows, result = documents.select("doc_id", "text"), Workspace(documents.sparkSession)
     with Workspace(documents.sparkSession) as steps:
-        blocks = Blocks(rows, steps, block_bytes)
-        groups = _group_rows(blocks, steps, _as_fraction(threshold), shingle_words, band_rows)
+        join = _Join(steps, _as_fraction(threshold), shingle_words, band_rows)
+        groups = join.group_rows(Blocks(rows, steps, block_bytes), count_links)
         return result.table(groups.drop("block", "row"))
 
 
@@ -83,7 +89,8 @@ def drop_near_duplicates(
     result = Workspace(documents.sparkSession)
     blocks = Blocks(rows, result, block_bytes)
     with Workspace(documents.sparkSession) as steps:
-        groups = _group_rows(blocks, steps, _as_fraction(threshold), shingle_words, band_rows)
+        join = _Join(steps, _as_fraction(threshold), shingle_words, band_rows)
+        groups = join.group_rows(blocks, count_links=False)
         later = result.table(groups.where(~F.col("is_first")).select("block", "row"))
 
     def without(block: Block, dropped: pa.Table) -> pa.Table:
@@ -100,40 +107,49 @@ def _as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10_000)
 
 
-def _group_rows(
-    blocks: Blocks, steps: Workspace, threshold: Fraction, shingle_words: int, band_rows: int
-) -> DataFrame:
-    counted = blocks.document_frequencies(steps, partial(_shingles, shingle_words))
-    sets = steps.table(blocks.map(partial(_sets, shingle_words, threshold), _SETS, counted))
-    may_link = F.size("shared") > 0
-    seniority = F.struct(F.isnull("doc_id").alias("last"), "doc_id", *_FINGERPRINT, "row")
-    distinct = sets.where(may_link).groupBy(*_FINGERPRINT, "n_shingles")
-    nodes = steps.table(
-        distinct.agg(
-            F.min("row").alias("node"),
-            F.count("*").alias("copies"),
-            F.min(seniority).alias("first"),
-            F.first("shared").alias("shared"),
+@dataclass(frozen=True)
+class _Join:
+    steps: Workspace
+    threshold: Fraction
+    shingle_words: int
+    band_rows: int
+
+    def group_rows(self, blocks: Blocks, count_links: bool) -> DataFrame:
+        counted = blocks.document_frequencies(self.steps, partial(_shingles, self.shingle_words))
+        describe = partial(_sets, self.shingle_words, self.threshold)
+        sets = self.steps.table(blocks.map(describe, _SETS, counted))
+        nodes = self.steps.table(_distinct_rows(sets))
+        banded = nodes.join(self.steps.table(_bands(nodes, self.band_rows)), "node")
+
+        entries, tiles = _prefix_entries(banded, self.threshold), []
+        if not count_links:
+            neighbours = F.explode(F.array(F.col("band") - 1, F.col("band") + 1)).alias("other")
+            tiles.append(self._multiply(banded, banded.where("in_crowd").select("node", neighbours)))
+            entries = _mark_joined(entries, _roots(tiles[0]))
+        tiles.append(self._multiply(banded, _partner_bands(entries, self.threshold)))
+
+        found = lookup(sets.drop("shared"), _components(nodes, union_all(tiles)), _FINGERPRINT)
+        links = F.coalesce("n_links", F.lit(0)).alias("n_links")
+        return found.select(
+            *("block", "row", "doc_id", "n_shingles"),
+            F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+            *([links] if count_links else []),
+            F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("is_first"),
         )
-    )
 
-    def multiply(tile: pa.Table) -> pa.Table:
-        return _link_tile(threshold, tile)
-
-    bands = steps.table(_bands(nodes, band_rows))
-    product = _tile_rows(nodes.join(bands, "node"), threshold).groupBy("left", "right")
-    tiles = steps.table(product.applyInArrow(multiply, _TILE_ROWS))
-
-    found = lookup(sets.drop("shared"), _components(nodes, tiles), _FINGERPRINT)
-    return found.select(
-        "block",
-        "row",
-        "doc_id",
-        "n_shingles",
-        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("is_first"),
-    )
+    def _multiply(self, nodes: DataFrame, partners: DataFrame) -> DataFrame:
+        """Send each ``node`` to the tile of its band with each ``other`` one, and compute these."""
+        threshold = self.threshold
+
+        def multiply(tile: pa.Table) -> pa.Table:
+            return _link_tile(threshold, tile)
+
+        rows = nodes.join(partners, "node").select(
+            F.least("band", "other").alias("left"),
+            F.greatest("band", "other").alias("right"),
+            *("band", "node", "copies", "n_shingles", "shared"),
+        )
+        return self.steps.table(rows.groupBy("left", "right").applyInArrow(multiply, _TILE_ROWS))
 
 
 def _shingles(shingle_words: int, block: Block) -> Incidence:
@@ -173,23 +189,41 @@ def _sets(
     )
 
 
+def _distinct_rows(sets: DataFrame) -> DataFrame:
+    """One ``node`` for each different set that may link, with its ``copies`` and the ``first``."""
+    seniority = F.struct(F.isnull("doc_id").alias("last"), "doc_id", *_FINGERPRINT, "row")
+    return (
+        sets.where(F.size("shared") > 0)
+        .groupBy(*_FINGERPRINT, "n_shingles")
+        .agg(
+            F.min("row").alias("node"),
+            F.count("*").alias("copies"),
+            F.min(seniority).alias("first"),
+            F.first("shared").alias("shared"),
+        )
+    )
+
+
 def _bands(nodes: DataFrame, band_rows: int) -> DataFrame:
     """Give each ``node`` its ``band``, by its least shingle, which similar rows tend to share.
 
-    Rows with one least shingle that are too many for a band are dealt over several.
+    Rows with one least shingle that are too many for a band are ``in_crowd``, and are dealt over
+    consecutive bands of their own.
     """
     capacity = band_rows * _LEAST_ROW_WEIGHT
     weight = F.greatest(F.size("shared"), F.lit(_LEAST_ROW_WEIGHT))
     rows = nodes.select("node", F.array_min("shared").alias("least"), weight.alias("weight"))
     count = max(math.ceil((rows.agg(F.sum("weight")).first()[0] or 0) / capacity), 1)
     pieces = rows.groupBy("least").agg(F.ceil(F.sum("weight") / capacity).alias("pieces"))
-    piece = F.pmod(F.xxhash64("node"), F.col("pieces"))
-    band = F.pmod(F.pmod(F.xxhash64("least"), count) + piece, count)
-    return lookup(rows, pieces, ["least"], "inner").select("node", band.alias("band"))
+    in_crowd, draw = F.col("pieces") > 1, F.xxhash64("least")
+    own_band = F.shiftrightunsigned(draw, 2) + F.pmod(F.xxhash64("node"), F.col("pieces"))
+    band = F.when(in_crowd, own_band).otherwise(F.pmod(draw, count))
+    placed = lookup(rows, pieces, ["least"], "inner")
+    return placed.select("node", band.alias("band"), in_crowd.alias("in_crowd"))
 
 
-def _tile_rows(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each row once for every tile, ``left`` by ``right``, in which it may have a link.
+def _prefix_entries(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The shingles of each row of which it must share one with any row that it links with.
 
     Of two linked rows, the larger overlaps in at least t of its shingles and the smaller in at
     least 2t/(1 + t). Their rarest common shingle therefore lies in the *prefix* of both, all but
@@ -202,33 +236,45 @@ def _tile_rows(nodes: DataFrame, threshold: Fraction) -> DataFrame:
         return (F.size("shared") - needed + 1).cast("int")
 
     sized = nodes.withColumn("core", outside(2 * threshold / (1 + threshold)))
-    entries = sized.select(
-        "node", "band", "n_shingles", "core", F.posexplode(F.slice("shared", 1, outside(threshold)))
-    ).select(
-        "node",
-        "band",
-        "n_shingles",
-        F.col("col").alias("shingle"),
-        (F.col("pos") < F.col("core")).alias("in_core"),
+    prefix = F.posexplode(F.slice("shared", 1, outside(threshold))).alias("place", "shingle")
+    return sized.select("node", "band", "n_shingles", "core", prefix).select(
+        *("node", "band", "n_shingles", "shingle"),
+        (F.col("place") < F.col("core")).alias("in_core"),
+        F.lit(False).alias("joined"),
     )
+
+
+def _mark_joined(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """Of each shingle's entries, those of the known component that has most are ``joined``."""
+    rooted = entries.join(roots, "node")
+    sizes = rooted.groupBy("shingle", "root").count()
+    largest = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
+    joined = lookup(rooted, largest, ["shingle", "root"], "semi").select("node", "shingle")
+    return flag_matches(entries.drop("joined"), joined, "joined")
+
+
+def _partner_bands(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``node`` with each ``other`` band, or its own, in which it may have a link.
+
+    Entries that are both ``joined`` give no cause to compare their rows.
+    """
     by_band = entries.groupBy("shingle", F.col("band").alias("other")).agg(
         F.count("*").alias("rows"),
         F.bool_or("in_core").alias("in_a_core"),
+        F.bool_and("joined").alias("all_joined"),
         F.min("n_shingles").alias("smallest"),
         F.max("n_shingles").alias("largest"),
     )
+    askers = F.when(F.col("all_joined"), F.lit([False])).otherwise(F.lit([False, True]))
+    offers = by_band.withColumn("joined", F.explode(askers))
     low, high = threshold.numerator, threshold.denominator
-    partners = lookup(entries, by_band, ["shingle"], "inner").where(
+    partners = lookup(entries, offers, ["shingle", "joined"], "inner").where(
         ((F.col("band") != F.col("other")) | (F.col("rows") > 1))
         & (F.col("in_core") | F.col("in_a_core"))
         & (F.col("smallest") * low <= F.col("n_shingles") * high)
         & (F.col("n_shingles") * low <= F.col("largest") * high)
     )
-    return nodes.join(partners.select("node", "other").distinct(), "node").select(
-        F.least("band", "other").alias("left"),
-        F.greatest("band", "other").alias("right"),
-        *("band", "node", "copies", "n_shingles", "shared"),
-    )
+    return partners.select("node", "other").distinct()
 
 
 def _link_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
@@ -261,13 +307,16 @@ def _link_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
     return summary.filter(links > 0)
 
 
+def _roots(tiles: DataFrame) -> DataFrame:
+    stars = tiles.where(F.col("node") != F.col("local_root")).select("node", "local_root")
+    return connected_components(stars.toDF("a", "b"))
+
+
 def _components(nodes: DataFrame, tiles: DataFrame) -> DataFrame:
     """For each fingerprint, the ``first`` row of its component and the ``n_links`` of each copy."""
-    stars = tiles.where(F.col("node") != F.col("local_root")).select("node", "local_root")
-    roots = connected_components(stars.toDF("a", "b"))
     links = tiles.groupBy("node").agg(F.sum("n_links").alias("to_others"))
     placed = (
-        nodes.join(roots, "node", "left")
+        nodes.join(_roots(tiles), "node", "left")
         .join(links, "node", "left")
         .select(
             *_FINGERPRINT,
