@@ -6,6 +6,8 @@ folder with the tables ``labels`` and ``benchmark``. All but the last return the
 ``tillgate.llm`` say about null values and repeated rows holds for their stages too.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillgate.llm.quality import fit_quality
 from tillgate.llm.queries import read_labels, read_table
 from tillgate.llm.repeats import remove_repeats
 from tillgate.llm.similarity import drop_near_duplicates
+from tillgate.session import build_session
 from tillgate.sources.scratch import Workspace
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = workspace.table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix, as Parquet in training order")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).orderBy("position").write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
