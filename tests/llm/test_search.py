@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpora import with_clashing
 from tests.support import rows_of, sample
+from tillgate.llm import search
 from tillgate.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
 from tillgate.llm.search import top_k_search
 
@@ -42,14 +43,40 @@ def test_ties_many_copies_and_uneven_lengths(spark, size, k, options):
     assert rows_of(found) == brute_force(rows, queries, k)
 
 
+def test_the_histograms_alone_find_the_kth_score(spark, monkeypatch):
+    located, locate = [], search._kth_scores
+
+    def noted(*arguments):
+        located.append(locate(*arguments))
+        return located[-1]
+
+    monkeypatch.setattr(search, "_kth_scores", noted)
+    random = Random(1)
+    rows = [(n, [random.gauss(0, 1), random.gauss(0, 1)]) for n in range(300)] + [(300, [1e300])]
+    for candidates in (rows[:-1], rows):
+        found = rows_of(top_k_search(vectors(spark, candidates), vectors(spark, rows[:1]), k=7))
+        assert located[-1].tolist() == [found[-1][-1]] and len(found) == 7
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    bad = [None, [None, 1.0], [math.nan, 1.0], [math.inf], [-math.inf], [1e300]]
+    bad = [None, [None, 1.0], [math.nan, 1.0], [math.inf], [-math.inf]]
     rows = [*enumerate(bad, 10), (None, [1.0]), (1, [1.0]), (2, [-0.5]), (3, [-0.5])]
     table = with_clashing(vectors(spark, rows), "score", "rank", "norm", "vector")
     queries = table.where("vec_id NOT IN (2, 3)").unionByName(table.where("vec_id = 1"))
     assert rows_of(top_k_search(table, queries)) == [(1, 1, 2, -524_288), (1, 2, 3, -524_288)]
 
 
+def test_huge_components_score_exactly_while_a_long_holds_the_score(spark):
+    rows = [(1, [1.0, 1 / 1024]), (2, [1e12, 1 / 1024]), (3, [1e300]), (4, [-1e300]), (5, [0.0])]
+    found = top_k_search(vectors(spark, rows), vectors(spark, rows[:1]))
+    assert rows_of(found, "rank", "vec_id", "score") == [
+        (1, 3, 2**63 - 1),
+        (2, 2, 2**20 * 10**12 + 1),
+        (3, 5, 0),
+        (4, 4, 1 - 2**63),
+    ]
+
+
 @pytest.mark.parametrize("rows, queries", [([], [(1, [1.0])]), ([(1, [1.0])], []), ([], [])])
 def test_empty_tables(spark, rows, queries):
     assert top_k_search(vectors(spark, rows), vectors(spark, queries)).isEmpty()

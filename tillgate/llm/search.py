@@ -28,9 +28,8 @@ _BIN_BITS = 8
 _BINS = 1 << _BIN_BITS
 _SCORES_AT_ONCE = 1 << 19
 
-# Differences of two scores fit a long if no vector is longer than this, after scaling.
-_LONGEST_VECTOR = 2.0**30
-_EXACT_IN_DOUBLE = 2.0**52
+_EXACT_IN_DOUBLE = 2**52
+_LARGEST_LONG = 2**63 - 1
 
 
 def top_k_search(
@@ -47,10 +46,10 @@ def top_k_search(
     does not find rows with its own id. The result has ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; of equal scores, the smaller id comes first.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or the
-    scaled vector is longer than 2 ** 30. Repeated candidates are ranked one after the other. Of
-    queries with one id, that with the greatest vector is asked. The queries are broadcast in
-    blocks of about ``block_values`` numbers, their histograms included.
+    A row takes no part if its id or vector is null or a component is null or not finite. What is
+    too large for a long counts as the largest one. Repeated candidates are ranked one after the
+    other. Of queries with one id, that with the greatest vector is asked. The queries are
+    broadcast in blocks of about ``block_values`` numbers, their histograms included.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -73,13 +72,12 @@ def top_k_search(
 
 
 def _quantized(rows: DataFrame, scale: int) -> DataFrame:
-    scaled = F.transform("embedding", lambda value: value.cast("double") * scale)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2))
-    usable = rows.select(
-        F.col("vec_id").cast("long"), scaled.alias("scaled"), norm.alias("norm")
-    ).where(F.isnotnull("vec_id") & (F.col("norm") <= _LONGEST_VECTOR))
-    vector = F.transform("scaled", lambda value: F.floor(value))
-    return usable.select("vec_id", vector.alias("vector"), "norm")
+    """The usable rows as ``vec_id``, a ``vector`` of longs and its ``norm``."""
+    values = F.col("embedding").cast("array<double>")
+    usable = rows.where(F.isnotnull("vec_id") & F.forall(values, lambda x: F.abs(x) < math.inf))
+    vector = F.transform(values, lambda x: F.floor(x * scale)).alias("vector")
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    return usable.select(F.col("vec_id").cast("long"), vector).withColumn("norm", norm)
 
 
 @dataclass(frozen=True)
@@ -94,7 +92,9 @@ class _Queries:
     def of(cls, rows: DataFrame, longest_candidate: float) -> "_Queries":
         block = rows.toArrow()
         width = int(from_lists(block["vector"])[1].max(initial=0))
-        bounds = np.ceil(block["norm"].to_numpy() * longest_candidate).astype(np.int64)
+        # One per cent more than the product of the norms is safe from rounding.
+        reach = np.ceil(block["norm"].to_numpy() * longest_candidate * 1.01)
+        bounds = np.array([min(int(each), _LARGEST_LONG) for each in reach], np.int64)
         kind = np.float64 if bounds.max(initial=0) < _EXACT_IN_DOUBLE else np.int64
         return cls(block["vec_id"].to_numpy(), _as_matrix(block["vector"], width, kind), bounds)
 
@@ -108,11 +108,20 @@ class _Queries:
                 some = batch[start : start + height]
                 ids = some["vec_id"].to_numpy()
                 vectors = _as_matrix(some["vector"], self.matrix.shape[1], self.matrix.dtype)
-                scores = (self.matrix @ vectors.T).astype(np.int64)
+                scores = _inner_products(self.matrix, vectors)
                 query, row = np.nonzero((scores >= least[:, None]) & (self.ids[:, None] != ids))
                 yield query, ids[row], scores[query, row]
 
 
+def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    scores = (queries @ vectors.T).astype(np.int64)
+    if queries.dtype == np.int64:
+        rough = queries.astype(np.float64) @ vectors.T
+        scores[rough >= _LARGEST_LONG] = _LARGEST_LONG
+        scores[rough <= -_LARGEST_LONG] = -_LARGEST_LONG
+    return scores
+
+
 def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, kind: type) -> np.ndarray:
     values, sizes = from_lists(vectors)
     row, column = ragged(sizes)
@@ -123,10 +132,20 @@ def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, kind: type) -> n
 
 def _search_block(candidates: DataFrame, queries: _Queries, k: int) -> DataFrame:
     shared = candidates.sparkSession.sparkContext.broadcast(queries)
+    keep_best = partial(_reaching, shared, _kth_scores(candidates, shared, k), k)
+    best = candidates.mapInArrow(keep_best, "query_id long, vec_id long, score long")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = best.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
+
+
+def _kth_scores(candidates: DataFrame, shared: Broadcast, k: int) -> np.ndarray:
+    """Each query's k-th highest score, or the lowest possible one if it has fewer."""
     # A query's range starts at ``low`` and has bins of 2 ** ``shift`` values. It holds the
     # ``wanted``-th highest of its scores, and all higher scores of the k lie above it.
-    low, wanted = -queries.bounds, np.full(len(queries.ids), k)
-    bits = int(2 * queries.bounds.max(initial=0)).bit_length()
+    bounds = shared.value.bounds
+    low, wanted = -bounds, np.full(len(bounds), k)
+    bits = int(bounds.max(initial=0)).bit_length() + 1
     for shift in reversed(range(0, bits, _BIN_BITS)):
         count_scores = partial(_histograms, shared, low, shift, wanted)
         parts = candidates.mapInArrow(count_scores, "cell long, scores long")
@@ -136,12 +155,7 @@ def _search_block(candidates: DataFrame, queries: _Queries, k: int) -> DataFrame
         above = _counts_above(counts)
         chosen = (above >= wanted[:, None]).sum(axis=1)
         low, wanted = low + (chosen << shift), wanted - above[np.arange(len(low)), chosen]
-
-    keep_best = partial(_reaching, shared, low, k)
-    best = candidates.mapInArrow(keep_best, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = best.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    return low
 
 
 def _counts_above(counts: np.ndarray) -> np.ndarray:
@@ -158,8 +172,9 @@ def _histograms(
     """A task's counts, without the bins that its own higher scores already rule out."""
     counts = np.zeros(len(low) * _BINS, np.int64)
     for query, _, score in shared.value.scores_from(low, batches):
-        bins = (score - low[query]) >> shift
-        counts += np.bincount((query * _BINS + bins)[bins < _BINS], minlength=len(counts))
+        bins = (score - low[query]).view(np.uint64) >> shift
+        cells = (query * _BINS + bins.view(np.int64))[bins < _BINS]
+        counts += np.bincount(cells, minlength=len(counts))
     matters = _counts_above(counts.reshape(-1, _BINS)) < wanted[:, None]
     cells = np.flatnonzero(matters.ravel() & (counts > 0))
     yield pa.record_batch({"cell": cells, "scores": counts[cells]})
