@@ -32,7 +32,8 @@ def test_each_word_learns_in_how_many_documents_it_occurs(spark, fan_out):
     random, workspace = Random(1), Workspace(spark)
     texts = [*(f"common {prose(random, 20)}" for _ in range(200)), *ODD_TEXTS]
     # These rows come in another order each time that they are computed.
-    unsteady = documents(spark, texts).sortWithinPartitions(F.expr("reflect('java.lang.Math', 'random')"))
+    by_chance = F.expr("reflect('java.lang.Math', 'random')")
+    unsteady = documents(spark, texts).sortWithinPartitions(by_chance)
     blocks = Blocks(unsteady, workspace, block_bytes=1000, fan_out=fan_out)
     counted = blocks.document_frequencies(workspace, incidence)
 

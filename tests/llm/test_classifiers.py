@@ -65,7 +65,8 @@ def test_quality_of_odd_rows(spark):
     known = labels(spark, [(3, 1), (3, 1), (4, 0), (5, None), (None, 1), (6, 0), (6, 1), (99, 0)])
     rows = fit_quality(table, known, rounds=1).score(table).collect()
     assert len(rows) == len(texts) and rows[0].content == "mine"
-    assert all(0 < row.score < 1 and row.keep == bool(row.text and row.score >= 0.5) for row in rows)
+    assert all(0 < row.score < 1 for row in rows)
+    assert all(row.keep == bool(row.text and row.score >= 0.5) for row in rows)
 
 
 @pytest.mark.parametrize("texts", [[], ["some text"]])
@@ -120,7 +121,7 @@ def test_languages_of_the_sample_corpus(spark):
 def test_a_language_with_two_scripts_an_unknown_one_and_odd_rows(spark):
     random = Random(4)
     styles = [("aa", "aa"), ("bb", "bb"), ("aa", "cc")] * 40
-    rows = [(n, prose(random, 80, SYLLABLES[style]), lang) for n, (lang, style) in enumerate(styles)]
+    rows = [(n, prose(random, 80, SYLLABLES[kind]), lang) for n, (lang, kind) in enumerate(styles)]
     rows += [rows[0], (None, "ka lo", "aa"), (500, "ka", None), (501, None, "zz"), (502, "1", "zz")]
     model = fit_languages(with_clashing(documents(spark, rows), "features"))
 

@@ -22,10 +22,10 @@ def benchmark(spark, rows):
 
 def overlaps(text: str, item: str) -> bool:
     words, wanted = (re.findall(r"[^\W_]+", each.lower()) for each in (text, item))
+    by_place, needed = dict(enumerate(words)), max(min(len(wanted), 11), 8)
     for shift in range(-len(wanted), len(words)):
-        equal = [0 <= n + shift < len(words) and words[n + shift] == w for n, w in enumerate(wanted)]
-        needed = max(min(len(wanted), 11), 8)
-        if sum(equal) >= needed and any(sum(equal[n : n + 13]) >= needed for n in range(len(equal))):
+        equal = [by_place.get(place + shift) == word for place, word in enumerate(wanted)]
+        if any(sum(equal[start : start + 13]) >= needed for start in range(len(equal))):
             return True
     return False
 

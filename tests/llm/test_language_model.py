@@ -99,7 +99,8 @@ def test_the_weights_of_a_known_mixture_are_found():
 
 
 def test_a_very_long_text_and_clashing_columns(spark):
-    table = with_clashing(documents(spark, [prose(Random(3), 200_000)]), "score", "n_known", "block")
+    text = prose(Random(3), 200_000)
+    table = with_clashing(documents(spark, [text]), "score", "n_known", "block")
     (row,) = score_language_model(table, order=2).drop("text").collect()
     assert (row.n_tokens, row.n_known, row.block) == (200_001, 200_001, "mine")
     assert row.base_score < row.score < 0

@@ -24,7 +24,8 @@ def brute_force(rows: list[tuple], threshold: float = 0.75, width: int = 5) -> l
         {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
         for words in (words_of(text) for _, text in rows)
     ]
-    groups, links, least = [{n} for n in range(len(rows))], [0] * len(rows), Fraction(str(threshold))
+    groups, links = [{n} for n in range(len(rows))], [0] * len(rows)
+    least = Fraction(str(threshold))
     for a, b in combinations(range(len(rows)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]):
             links[a], links[b] = links[a] + 1, links[b] + 1

@@ -177,7 +177,7 @@ class Blocks:
 
 @dataclass(frozen=True)
 class _Route:
-    """The way of questions to their shards. Each hop cuts the ranges of keys ``fan_out`` times finer."""
+    """The way of questions to their shards. Each hop cuts key ranges ``fan_out`` times finer."""
 
     fan_out: int
     hops: int
@@ -203,8 +203,8 @@ class _Route:
             return self.deal(asked["relay"][0].as_py(), merged, hop + 1)
 
         def pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
-            asked, merged = asked.sort_by("block"), _gather(answered.sort_by("shard"), self.answer_kind)
-            answers = np.empty_like(merged)
+            merged = _gather(answered.sort_by("shard"), self.answer_kind)
+            asked, answers = asked.sort_by("block"), np.empty_like(merged)
             answers[np.argsort(_gather(asked, self.question_kind)["key"], kind="stable")] = merged
             return self._in_reply(asked, answers)
 

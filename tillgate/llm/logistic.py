@@ -30,7 +30,7 @@ class Logistic:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> "Logistic":
-        """Newton's method, with a ridge penalty on standardised features. No rows give even odds."""
+        """Newton's method, with a ridge penalty on standardised features; even odds if no rows."""
         if not len(labels):
             return cls(np.zeros(features.shape[1]), 0.0)
         centre = features.mean(axis=0, dtype=np.float64)

@@ -43,11 +43,11 @@ def mix_sources(
     block_documents: int = 8,
     seed: int = 0,
 ) -> DataFrame:
-    """A mix of ``length`` rows (default: as many as are given) in which each ``source`` has its weight.
+    """A mix of ``length`` rows (default: all given) in which each ``source`` has its weight.
 
     A source is read in an order that is shuffled by ``doc_id`` and ``seed``. If it has more
-    documents than its share, the rest are left out; if fewer, it is read again, and ``epoch`` counts
-    these passes from 0. ``position`` numbers the rows of the mix from 0; the result is not sorted.
+    documents than its share, the rest are left out; if fewer, it is read again, and ``epoch``
+    counts these passes from 0. ``position`` numbers the rows from 0; the result is not sorted.
     ``slot``, ``release``, ``deadline`` and ``source_block`` describe the row's block.
 
     ``weight`` is the source's share. Weights are scaled to add up to 1 over the sources that have
@@ -70,7 +70,8 @@ def mix_sources(
         F.col("source").cast("string").alias("source"),
         F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
     )
-    numbers = F.broadcast(plan.select("name", "number"))
+    names = F.posexplode(F.lit(list(shares)).cast("array<string>")).alias("number", "name")
+    numbers = F.broadcast(_one_row(documents.sparkSession).select(names))
     ranked = _with_rank(rows.join(numbers, F.col("source").eqNullSafe(F.col("name"))))
     placed = ranked.join(F.broadcast(_with_quota(plan, period, length, block_documents)), "number")
 
@@ -109,6 +110,10 @@ def _whole_shares(weights: Weights) -> dict[str | None, int]:
     return {name: max(round(weight / total * period), 1) for name, weight in weights.items()}
 
 
+def _one_row(spark: SparkSession) -> DataFrame:
+    return spark.range(1, numPartitions=1)
+
+
 def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
@@ -128,8 +133,10 @@ def _deadline(block: Column, share: Column, period: int) -> Column:
 def _plan(
     spark: SparkSession, shares: Mapping[str | None, int], sizes: Weights, period: int
 ) -> DataFrame:
-    """Each source's ``name``, ``number``, ``size``, ``share`` and ``slots`` in the first period."""
+    """Each source's ``number``, ``size``, ``share`` and ``slots`` in the first period."""
     share_of = F.lit(list(shares.values())).cast("array<long>")
+    # How many blocks of each source are done, and the source of each slot so far.
+    state_type = "struct<done: array<long>, order: array<long>>"
 
     def fill_slot(state: Column, slot: Column) -> Column:
         def due(done: Column, share: Column) -> Column:
@@ -146,21 +153,13 @@ def _plan(
             ),
         )[0].cast(state_type)
 
-    state_type = "struct<done: array<long>, order: array<long>>"
     start = F.struct(F.array_repeat(F.lit(0), len(shares)), F.array()).cast(state_type)
     order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill_slot)["order"]
-    slots = spark.range(0, 1, 1, 1).select(F.posexplode(order).alias("slot", "number"))
+    slots = _one_row(spark).select(F.posexplode(order).alias("slot", "number"))
     by_source = slots.where(F.isnotnull("number")).groupBy(F.col("number").cast("int"))
-
-    def own(values: list, kind: str) -> Column:
-        return F.lit(values).cast(f"array<{kind}>")[F.col("number")]
-
+    size_of = F.lit([sizes[name] for name in shares]).cast("array<long>")
     return by_source.agg(F.array_sort(F.collect_list("slot")).alias("slots")).withColumns(
-        {
-            "name": own(list(shares), "string"),
-            "size": own([sizes[name] for name in shares], "long"),
-            "share": share_of[F.col("number")],
-        }
+        {"size": size_of[F.col("number")], "share": share_of[F.col("number")]}
     )
 
 
@@ -173,7 +172,7 @@ def _with_quota(plan: DataFrame, period: int, length: int, block_documents: int)
         return total + F.greatest(F.least(inside, F.lit(block_documents)), F.lit(0))
 
     whole = F.col("share") * (periods * block_documents)
-    return plan.drop("name").withColumn("quota", F.aggregate("slots", whole, add_slot))
+    return plan.withColumn("quota", F.aggregate("slots", whole, add_slot))
 
 
 def _with_rank(rows: DataFrame) -> DataFrame:

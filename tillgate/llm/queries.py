@@ -53,7 +53,7 @@ def read_labels(spark: SparkSession, data_dir: Folder, kind: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: Folder) -> DataFrame:
-    """How much of each document earlier ones have in strings of 50 bytes, and a digest of the rest."""
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cut = remove_repeats(documents, min_bytes=50, whole_characters=False)
     removed = F.aggregate(

@@ -35,7 +35,7 @@ from tillgate.llm.blocks import BLOCK_BYTES, Block, Blocks, Incidence
 from tillgate.llm.sparse import Matrix, overlap_counts
 from tillgate.llm.texts import NOT_SPACE, Texts, as_lists, from_lists
 from tillgate.operators.components import connected_components, smallest_reachable
-from tillgate.operators.keys import flag_matches, lookup, union_all
+from tillgate.operators.keys import flag_matches, keep_greatest, lookup, union_all
 from tillgate.sources.scratch import Workspace
 
 _SETS = (
@@ -124,7 +124,8 @@ class _Join:
         entries, tiles = _prefix_entries(banded, self.threshold), []
         if not count_links:
             neighbours = F.explode(F.array(F.col("band") - 1, F.col("band") + 1)).alias("other")
-            tiles.append(self._multiply(banded, banded.where("in_crowd").select("node", neighbours)))
+            crowds = banded.where("in_crowd").select("node", neighbours)
+            tiles.append(self._multiply(banded, crowds))
             entries = _mark_joined(entries, _roots(tiles[0]))
         tiles.append(self._multiply(banded, _partner_bands(entries, self.threshold)))
 
@@ -248,7 +249,7 @@ def _mark_joined(entries: DataFrame, roots: DataFrame) -> DataFrame:
     """Of each shingle's entries, those of the known component that has most are ``joined``."""
     rooted = entries.join(roots, "node")
     sizes = rooted.groupBy("shingle", "root").count()
-    largest = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
+    largest = keep_greatest(sizes, ["shingle"], ["count", "root"])
     joined = lookup(rooted, largest, ["shingle", "root"], "semi").select("node", "shingle")
     return flag_matches(entries.drop("joined"), joined, "joined")
 

@@ -17,10 +17,11 @@ def suffix_array(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def longest_previous_factors(positions: np.ndarray, lcp: np.ndarray, least: int) -> np.ndarray:
-    """For each suffix, the longest prefix that also starts at a smaller position; 0 under ``least``.
+    """For each suffix, the length of its longest prefix that also starts at a smaller position.
 
-    All three arrays are in suffix order. The longest such match is with the nearest suffix on one
-    side or the other that has a smaller position (Crochemore and Ilie, 2008).
+    Lengths under ``least`` are given as 0, and all three arrays are in suffix order. The longest
+    match is with the nearest suffix on one side or the other that has a smaller position
+    (Crochemore and Ilie, 2008).
     """
     previous = _match_with_previous_smaller(positions, lcp, least)
     following = _match_with_previous_smaller(positions[::-1], np.roll(lcp, -1)[::-1], least)

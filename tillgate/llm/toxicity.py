@@ -37,10 +37,11 @@ from tillgate.llm.texts import (
 from tillgate.sources.scratch import Workspace
 from tillgate.sources.shipping import ship_package
 
+_CLOSING_MARKS = bytes(code in b".!?" for code in range(256))
 _STEM_BYTES = range(4, 9)
 _FILTER_SLOTS = 1 << 20
 
-# The log odds of a document without cues, at most. Low odds leave it to the cues to explain a label.
+# The log odds of a document without cues, at most. Low odds make the cues explain each label.
 _HIGHEST_BIAS = -8.6
 _STEPS = 500
 _STEP_SIZE = 0.3
@@ -118,21 +119,22 @@ class _Sentences:
 
     def __init__(self, batch: pa.Array):
         self._given = Texts(batch)
-        stops = self._stops()
+        ends = self._sentence_ends()
+        offsets = np.insert(ends + 1, 0, 0)
         # Folding changes byte offsets, so the sentences are cut first and then folded as texts.
-        offsets = pa.py_buffer(np.insert(stops + 1, 0, 0))
-        pieces = pa.LargeStringArray.from_buffers(len(stops), offsets, pa.py_buffer(self._given.raw))
-        self._folded = Texts.folded(pieces)
+        buffers = pa.py_buffer(offsets), pa.py_buffer(self._given.raw)
+        self._folded = Texts.folded(pa.LargeStringArray.from_buffers(len(ends), *buffers))
         self._words = self._folded.words(ALPHANUMERIC)
         worded = np.flatnonzero(self._words.counts)
         self._sentence_of_word = owners(self._words.counts[worded])
-        self._starts, self._ends = np.insert(stops + 1, 0, 0)[worded], stops[worded]
+        self._starts, self._ends = offsets[worded], ends[worded]
         self.text = self._given.text_at(self._starts)
 
-    def _stops(self) -> np.ndarray:
+    def _sentence_ends(self) -> np.ndarray:
         data = self._given.data
-        closes = (data[:-1] == ord(".")) | (data[:-1] == ord("!")) | (data[:-1] == ord("?"))
-        return np.flatnonzero((data == ord("\n")) | np.insert(closes & (data[1:] == ord(" ")), 0, 0))
+        ends = data == ord("\n")
+        ends[1:] |= (data[1:] == ord(" ")) & self._given.marked(_CLOSING_MARKS).view(bool)[:-1]
+        return np.flatnonzero(ends)
 
     def spans(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         origin = self._given.starts[self.text[chosen]]
