@@ -173,8 +173,9 @@ def test_no_job_reads_half_a_load(spark, tmp_path):
 def test_a_failed_publish_leaves_the_last_report(spark, tmp_path):
     store = Store(spark, [], tmp_path)
     store.publish("report", spark.range(2))
+    failing = spark.range(1).select(F.raise_error("failed on purpose").cast("long"))
     with pytest.raises(Exception, match="failed on purpose"):
-        store.publish("report", spark.range(1).select(F.raise_error("failed on purpose").cast("long")))
+        store.publish("report", failing)
     assert rows_of(spark.read.parquet(Store(spark, [], tmp_path).path("report"))) == [(0,), (1,)]
 
 
@@ -251,7 +252,8 @@ def test_due_replies_skip_the_folders_of_earlier_months(spark, tmp_path):
     landed = [entry(1, "old", "2025-08-31"), entry(2, "new", "2025-09-01")]
     store = Store(spark, write_tables(tmp_path / "data", api_replies=landed), tmp_path)
     store.rebuild("api_replies", store.read("api_replies"))
-    period = spark.sql("SELECT 'A' club_id, DATE '2025-09-01' first_day, DATE '2025-09-14' last_day")
+    days = [("A", date(2025, 9, 1), date(2025, 9, 14))]
+    period = spark.createDataFrame(days, "club_id string, first_day date, last_day date")
     due = due_replies(store, ["visits"], period)
     assert rows_of(due, "reply_id") == [(2,)]
     assert ">= 2025-09)" in plan_of(due).partition("PartitionFilters: [")[2].partition("]")[0]

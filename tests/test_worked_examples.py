@@ -110,10 +110,11 @@ def test_revenue_rollup(spark, tmp_path):
 def test_revenue_by_division_at_sale(spark, tmp_path):
     sightings = [("Old", "2025-06-10"), ("New", NOON), (None, NOON), ("Never", None)]
     times = ["2025-06-01", "2025-06-30 11:59:59.999999", NOON, "2025-07-01", None]
+    sold = [line("s", time, "p", 2**n) for n, time in enumerate(times)]
     data = write_tables(
         tmp_path,
         products=[product("p", *sighting) for sighting in sightings],
-        bill_lines=[*(line("s", t, "p", 2**n) for n, t in enumerate(times)), line("s", NOON, "q", None)],
+        bill_lines=[*sold, line("s", NOON, "q", None)],
     )
     assert rows_of(revenue_by_division_at_sale(spark, data).drop("club_id")) == [
         (JUNE, "New", 1, 4, 0),
@@ -136,7 +137,8 @@ def test_product_versions(spark, tmp_path):
 
 
 def test_occupancy_around_midnight(spark, tmp_path):
-    stays = [("23:00", 30), ("23:30", 45), ("23:30", 45), ("23:45", 15), ("22:00", 0), ("22:00", -5)]
+    stays = [("23:00", 30), ("23:30", 45), ("23:30", 45), ("23:45", 15)]
+    stays += [("22:00", 0), ("22:00", -5)]
     data = write_tables(tmp_path, total_visits=[visit(f"2025-06-30 {t}", n) for t, n in stays])
     assert rows_of(hourly_occupancy(spark, data)) == [
         ("A", at("2025-06-30 23:00"), 4, 4, 1.75),
@@ -163,9 +165,10 @@ def test_season_pass_conversion(spark, tmp_path):
 
 
 def test_tenant_rule_coverage(spark, tmp_path):
+    rules = [rule(1, "Spa", "Care", 10), rule(2, "Spa B", "Care", 20), rule(3, "(", "X", 5)]
     data = write_tables(
         tmp_path,
-        tenant_rules=[rule(1, "Spa", "Care", 10), rule(2, "Spa B", "Care", 20), rule(3, "(", "X", 5)],
+        tenant_rules=rules,
         products=[product("a", "Spa A"), product("b", "Spa B"), product("c", "spa")],
         bill_lines=[line("s", None, name, n) for name, n in zip("aaabc", [1, 1, None, 4, 8])],
     )
@@ -264,9 +267,9 @@ def test_a_body_must_be_exactly_one_json_value(spark, tmp_path, stray):
 
 @pytest.mark.parametrize("stray", ["", "7,"])
 def test_a_number_in_a_text_field_keeps_its_digits(spark, tmp_path, stray):
-    record = r'{"phone": 79001234567.0, "sex":1E3, "name":":1.5,", "email":"a\":2.5}", "duration_min":1.5}'
+    lookalikes = r'"name":":1.5,", "email":"a\":2.5}"'
+    record = f'{{"phone": 79001234567.0, "sex":1E3, {lookalikes}, "duration_min":1.5}}'
     landed = reply(1, "visits", "2025-06-01", [], body=f'{{"Parameters": [{stray}{record}]}}')
     data = write_tables(tmp_path, clubs=[club("A")], api_replies=[landed])
-    assert rows_of(visits_extract(spark, data), "phone", "sex", "name", "email", "duration_min") == [
-        ("79001234567.0", "1E3", ":1.5,", 'a":2.5}', 1.5)
-    ]
+    found = rows_of(visits_extract(spark, data), "phone", "sex", "name", "email", "duration_min")
+    assert found == [("79001234567.0", "1E3", ":1.5,", 'a":2.5}', 1.5)]

@@ -128,11 +128,11 @@ def weekly_attendance(visits: DataFrame, clients: DataFrame) -> DataFrame:
     days = clients.dropna().groupBy(F.col("client_id").alias("id_client"), "first_contact").count()
     cards = days.groupBy("id_client").agg(
         F.sum("count").alias("copies"),
-        F.map_from_entries(F.collect_list(F.struct("first_contact", "count"))).alias("by_first_day"),
+        F.map_from_entries(F.collect_list(F.struct("first_contact", "count"))).alias("by_day"),
     )
     complete = visits.dropna(subset=["id_client", "nomenklature_name", "nomenklature_id"])
     paired = lookup(complete, cards, ["id_client"], "inner")
-    first_day_copies = F.try_element_at("by_first_day", day_of("dt_entry"))
+    first_day_copies = F.try_element_at("by_day", day_of("dt_entry"))
     new_clients = F.sum(F.col("newcomer") * F.col("rows"))
     return weekly_hours(paired, F.col("copies"), first_day_copies, new_clients)
 

@@ -34,7 +34,7 @@ def with_records(replies: DataFrame, record_type: str) -> DataFrame:
     is_visits = F.col("feed") == "visits"
 
     # Either parser would print such a number in its own way; quoted, it stays as it was sent.
-    body = F.regexp_replace(F.when(F.col("status") == OK, F.col("body")), _NUMBER_FOR_TEXT, '":"$1"')
+    body = F.when(F.col("status") == OK, F.regexp_replace("body", _NUMBER_FOR_TEXT, '":"$1"'))
     # The parsers stop reading at the end of a value. A body is exactly one value if the mark comes
     # right after it in a list.
     text = F.concat(F.lit(f'{{"{_MARK}":['), body, F.lit(f',{{"{_MARK}":true}}]}}'))

@@ -33,7 +33,9 @@ def sales_resume_points(
     return _resume_points(last_payments, clubs, first_start)
 
 
-def _resume_points(last_days: Mapping[str, str], clubs: DataFrame, first_start: Column) -> DataFrame:
+def _resume_points(
+    last_days: Mapping[str, str], clubs: DataFrame, first_start: Column
+) -> DataFrame:
     by_club = F.from_json(F.lit(json.dumps(last_days)), "map<string, string>")
     latest = F.try_element_at(by_club, "club_id").cast("date")
     resume_day = F.coalesce(F.date_add(latest, 1), first_start)

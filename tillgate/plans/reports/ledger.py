@@ -33,15 +33,17 @@ def current_ledger(store: Store) -> DataFrame:
     if not all(map(store.holds, _FACTS)):
         return materialize(read_ledger(store))
     states = {name: store.state(name) for name in _FACTS}
-    basis = {"rules": store.digest("tenant_rules")} | {n: s.version for n, s in states.items()}
-    noted = store.notes.read(_NOTE) or {}
-    if noted.get("rules") == basis["rules"] and all(s.rebuilt <= noted[n] for n, s in states.items()):
-        _refresh(store, {month for n, s in states.items() for month in s.changed_since(noted[n])})
+    rules, noted = store.digest("tenant_rules"), store.notes.read(_NOTE)
+    booked = noted["versions"] if noted and noted["rules"] == rules else {}
+    if booked and all(states[name].rebuilt <= booked[name] for name in _FACTS):
+        changed = (states[name].changed_since(booked[name]) for name in _FACTS)
+        _refresh(store, set().union(*changed))
     else:
         store.notes.write(_NOTE, None)
         tables = _ledger_tables(store, read_movements(store))
         run_together(store.spark, [partial(store.rebuild, *table) for table in tables.items()])
-    store.notes.write(_NOTE, basis)
+    versions = {name: state.version for name, state in states.items()}
+    store.notes.write(_NOTE, {"rules": rules, "versions": versions})
     return store.read("ledger")
 
 

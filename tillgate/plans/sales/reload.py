@@ -60,10 +60,9 @@ def club_sales_reload(
 def unseen_products(store: Store, sightings: DataFrame) -> DataFrame:
     """The product rows that are not stored yet just so. Further keys do not count."""
     sighting = F.struct("product_id", *PRODUCT_DETAILS, "last_seen")
-    new, stored = (
-        rows.withColumn("sighting", sighting) for rows in (sightings, store.read_or_empty("products"))
-    )
-    return not_stored(new, stored, ["sighting"]).drop("sighting")
+    stored = store.read_or_empty("products").select(sighting.alias("sighting"))
+    new = not_stored(sightings.withColumn("sighting", sighting), stored, ["sighting"])
+    return new.drop("sighting")
 
 
 def _summary(store: Store, name: str, label: str) -> DataFrame:

@@ -178,7 +178,7 @@ class Store(Tables):
         return self.partitioned(name).where(F.col(_LOAD) == label).drop(*_partitions(name))
 
     def partitioned(self, name: str) -> DataFrame:
-        """The store's own rows of a table, with their ``month`` or ``bucket`` and their ``load``."""
+        """The store's own rows of a table, with their ``month`` or ``bucket`` and ``load``."""
         return self._read_partitioned(name, self.path(name))
 
     def matching(self, name: str, keys: DataFrame) -> DataFrame:

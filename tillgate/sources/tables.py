@@ -54,7 +54,7 @@ class Tables:
                     return path
                 half_written = path
         if half_written:
-            raise UnfinishedWrite(f"{half_written} is half written; run the job that writes it again")
+            raise UnfinishedWrite(f"{half_written} is half written; run its job again")
         return None
 
     def require(self, name: str, formats: Sequence[str] = FORMATS) -> str:
@@ -112,7 +112,7 @@ class Tables:
         return self._last_days[name]
 
     def digest(self, name: str) -> str:
-        """Text that changes with the content of a small table, such as the registry or the rules."""
+        """Text that changes with the content of a small table, such as the registry."""
         rows = sorted(map(repr, self.read(name).collect()))
         return hashlib.sha256("\n".join(rows).encode()).hexdigest()
 
