@@ -12,11 +12,12 @@ from tillgate.plans.reports.revenue import (
     publish_tenant_revenue,
     report_share_conflicts,
 )
-from tillgate.plans.reports.weekly import publish_scorecard
+from tillgate.plans.reports.weekly import publish_scorecard, read_attendance
 from tillgate.plans.sales.daily import sales_changes
 from tillgate.plans.visits.daily import visit_changes
 from tillgate.session import run_together
 from tillgate.settings import RUN_DATE
+from tillgate.sources.scratch import materialize
 from tillgate.sources.store import Change, Store
 from tillgate.sources.tables import Folder, Folders
 
@@ -43,7 +44,13 @@ def nightly_run(
         return visits + sales
 
     store.load(label_for(store, "night", run_date), plan)
-    ledger = current_ledger(store)
-    reports = [publish_scorecard, publish_own_revenue, publish_tenant_revenue]
-    actions = [partial(publish, store, ledger) for publish in reports]
-    return run_together(spark, [*actions, partial(report_share_conflicts, store)])[0]
+    ledger, attendance = run_together(
+        spark, [partial(current_ledger, store), lambda: materialize(read_attendance(store))]
+    )
+    reports = [
+        partial(publish_scorecard, store, ledger, attendance),
+        partial(publish_own_revenue, store, ledger),
+        partial(publish_tenant_revenue, store, ledger),
+        partial(report_share_conflicts, store),
+    ]
+    return run_together(spark, reports)[0]

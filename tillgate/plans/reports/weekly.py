@@ -31,7 +31,8 @@ def weekly_scorecard(
     ``categories`` names the tenant categories that get columns of their own, by column suffix.
     """
     store = Store(spark, data_dir, store_dir)
-    return publish_scorecard(store, read_ledger(store, club), club, categories)
+    ledger, attendance = read_ledger(store, club), read_attendance(store, club)
+    return publish_scorecard(store, ledger, attendance, club, categories)
 
 
 def scorecard_matrix(
@@ -104,8 +105,9 @@ def read_attendance(tables: Tables, club: str | None = None) -> DataFrame:
 def publish_scorecard(
     store: Store,
     ledger: DataFrame,
+    attendance: DataFrame,
     club: str | None = None,
     categories: Mapping[str, str] = SCORECARD_CATEGORIES,
 ) -> DataFrame:
-    card = scorecard.scorecard(ledger, read_attendance(store, club), categories)
+    card = scorecard.scorecard(ledger, attendance, categories)
     return store.publish(store.scoped("scorecard", club), card, scorecard.WEEK_KEY)
