@@ -60,6 +60,13 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(spark):
     assert order(1, 0) == order(5, 0) != order(5, 1)
 
 
+def test_by_default_every_document_has_its_turn(spark):
+    table = sources(spark, {"large": 64, "small": 4})
+    mix = mix_sources(table, tempered_weights(table), block_documents=2)
+    turns = mix.groupBy("source", "doc_id").count().groupBy("source", "count").agg({"*": "count"})
+    assert rows_of(turns) == [("large", 1, 64), ("small", 4, 4)]
+
+
 def test_null_repeated_and_unweighted_rows(spark):
     rows = [(1, None), (1, None), (None, "x" * 10**6, None, "a"), (2, "", None, "unwanted")]
     table = with_clashing(documents(spark, rows), "position", "rank", "document", "number", "draw")
@@ -80,7 +87,7 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 def test_the_sample_corpus_is_mixed_without_python(spark):
     mix = source_mix(spark, sample("sf0.1"))
     rows = rows_of(mix, "position", "source", "weight")
-    assert [row[0] for row in rows] == list(range(10_000))
+    assert [row[0] for row in rows] == list(range(20 * 63 * 8))
     assert_fair([row[1] for row in rows[::8]], {name: weight for _, name, weight in rows})
     plan = mix._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "RDD", "Cartesian", "NestedLoop"))

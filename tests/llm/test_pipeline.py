@@ -51,14 +51,16 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert ids["near_duplicates"] == ids["repeated_passages"] == [*clean, 202, 203]
     assert {row.doc_id: row.text for row in after["decontamination"]} == clean | {202: f"{own} "}
     assert all(row.n_chars == len(row.text) for row in after["decontamination"])
-    assert sorted(row.position for row in after["mixing"]) == list(range(61))
-    assert sum(row.source == "a" for row in after["mixing"]) == 16
+    assert sorted(row.position for row in after["mixing"]) == list(range(88))
+    assert sum(row.source == "a" for row in after["mixing"]) == 24
+    assert set(ids["mixing"]) == set(ids["decontamination"])
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
 def test_the_later_stages_keep_odd_rows(spark, stage):
     docs = documents(spark, [*ODD_TEXTS, (None, prose(Random(2), 100_000))])
-    assert stage(spark, docs, str(sample("sf0.001"))).count() == len(ODD_TEXTS) + 1
+    kept = stage(spark, docs, str(sample("sf0.001")))
+    assert set(rows_of(kept, "doc_id")) == set(rows_of(docs, "doc_id"))
 
 
 def test_an_empty_table_passes_through(spark):
@@ -66,5 +68,6 @@ def test_an_empty_table_passes_through(spark):
 
 
 def test_the_sample_corpus_becomes_one_unbroken_order(spark):
-    mix = rows_of(corpus_pipeline.run(spark, str(sample("sf0.001"))), "position")
-    assert 120 < len(mix) < 180 and mix == [(n,) for n in range(len(mix))]
+    mix = corpus_pipeline.run(spark, str(sample("sf0.001")))
+    positions, ids = zip(*rows_of(mix, "position", "doc_id"))
+    assert 120 < len(set(ids)) < 180 and positions == tuple(range(len(positions)))

@@ -43,11 +43,12 @@ def mix_sources(
     block_documents: int = 8,
     seed: int = 0,
 ) -> DataFrame:
-    """A mix of ``length`` rows (default: all given) in which each ``source`` has its weight.
+    """A mix of ``length`` rows in which each ``source`` has its weight.
 
-    A source is read in an order that is shuffled by ``doc_id`` and ``seed``. If it has more
-    documents than its share, the rest are left out; if fewer, it is read again, and ``epoch``
-    counts these passes from 0. ``position`` numbers the rows from 0; the result is not sorted.
+    A source is read in an order that is shuffled by ``doc_id`` and ``seed``. When it runs out it is
+    read again, and ``epoch`` counts these passes from 0. By default the mix lasts until every
+    document has had its turn; a shorter one leaves out the rest of the large sources.
+    ``position`` numbers the rows from 0; the result is not sorted.
     ``slot``, ``release``, ``deadline`` and ``source_block`` describe the row's block.
 
     ``weight`` is the source's share. Weights are scaled to add up to 1 over the sources that have
@@ -60,9 +61,12 @@ def mix_sources(
     if block_documents < 1 or any(not 0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Blocks need a document, and weights must be finite and not negative")
     sizes = _source_sizes(documents)
-    length = sum(sizes.values()) if length is None else length
     shares = _whole_shares({name: weights[name] for name in sizes if weights.get(name, 0) > 0})
     period = max(sum(shares.values()), 1)
+    if length is None:
+        blocks = {name: -(-sizes[name] // block_documents) for name in shares}
+        last_deadlines = (-(-blocks[name] * period // shares[name]) for name in shares)
+        length = max(last_deadlines, default=0) * block_documents
     plan = _plan(documents.sparkSession, shares, sizes, period)
 
     rows = documents.drop(*_ADDED).select(

@@ -69,7 +69,7 @@ def repeated_passages(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: Folder, temperature: float = 2.0) -> DataFrame:
-    """A training order as long as the corpus, with the sources at tempered weights."""
+    """A training order of all documents, in which small sources recur to reach their weights."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source")
     return mix_sources(documents, tempered_weights(documents, temperature))
 
