@@ -50,7 +50,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the documents their ``position`` in a mix that weighs sources by the root of their size.
 
-    The mix is as long as its input: large sources are cut short and small ones are read again.
+    No document is left out: small sources are read again until the largest has been read once.
     """
     return mix_sources(docs.select(COLUMNS), tempered_weights(docs))
 
