@@ -14,7 +14,8 @@ other document has it. Neighbouring windows mostly share their anchor and travel
 3. A shard sorts its suffixes and answers with the bytes that the longest previous factors cover.
 4. Each block cuts these bytes out of its texts.
 
-Hashes only bring suffixes together. What is removed is decided by comparing bytes.
+Anchors only bring suffixes together, which are then compared byte by byte. Copies of an excerpt
+within one block are recognised by a 64-bit hash.
 """
 
 from dataclasses import dataclass
