@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.rows import (
     add_file,
     bill,
+    client,
     club,
     day,
     line,
@@ -226,24 +227,32 @@ def test_a_second_night_works_only_on_what_has_changed(spark, tmp_path):
             line("s2", "2025-01-10", "p2", 20, club_id="B"),
             line("s3", "2025-02-10", "p2", 30),
         ],
-        total_visits=[visit("2025-02-10 10:00", id_club="B")],
+        total_visits=[visit("2025-01-10 10:00"), visit("2025-02-10 10:00", id_club="B")],
+        total_clients=[client("c1", "2025-01-10")],
         api_replies=[entry(1, "v", "2025-08-01")],
     )
-    nightly_run(spark, data, store_dir=tmp_path, run_date=date(2025, 9, 14))
-    before = data_files(tmp_path / "ledger.parquet")
-
-    add_file(data, "api_replies", [sale(2, "new", "2025-09-14", 7, division="Tenant")])
+    first_card = nightly_run(spark, data, store_dir=tmp_path, run_date=date(2025, 9, 14))
+    figures = "club_id", "week", "total_revenue", "client_growth"
+    assert rows_of(first_card, *figures)[0] == ("A", date(2025, 1, 6), 10, 1)
+    before = data_files(tmp_path)
+
+    # A product moves to a tenant, and the client turns out to have booked in December already.
+    times = "14.09.2025 10:00:00", "14.09.2025 11:00:00"
+    record = raw_visit("w", *times, visit_date="01.12.2024", phone="")
+    booked = reply(3, "visits", "2025-09-14", [record])
+    add_file(data, "api_replies", [sale(2, "new", "2025-09-14", 7, division="Tenant"), booked])
     card = nightly_run(spark, data, store_dir=tmp_path)
+    assert rows_of(card, *figures)[0] == ("A", date(2025, 1, 6), 2, 0)
     assert rows_of(card) == rows_of(weekly_scorecard(spark, [tmp_path, data]))
-    assert rows_of(card, "total_revenue").count((2,)) == 1
-    untouched = before & data_files(tmp_path / "ledger.parquet")
-    assert {file.parent.parent.name for file in untouched} == {"month=2025-02"}
+    for summary, months in {"ledger": {"2025-02"}, "attendance": {"2025-02", "2025-08"}}.items():
+        untouched = before & data_files(tmp_path / f"{summary}.parquet")
+        assert {file.parent.parent.name.removeprefix("month=") for file in untouched} == months
 
     points = resume_points(spark, [tmp_path, data])
     assert all("clubs.parquet" in path for path in points.inputFiles())
     assert rows_of(points.dropna(), "club_id", "feed", "last_day") == [
         ("A", "sales", date(2025, 9, 14)),
-        ("A", "visits", date(2025, 8, 1)),
+        ("A", "visits", date(2025, 9, 14)),
         ("B", "visits", date(2025, 2, 10)),
     ]
 

@@ -16,10 +16,12 @@ from tests.rows import (
     raw_visit,
     reply,
     sale_document,
+    visit,
     write_tables,
 )
 from tests.support import assert_matches_sql, rows_of, stopped_at
 from tillgate.catalog import jobs
+from tillgate.plans.visits.merges import visits_upsert
 from tillgate.sources.tables import Tables
 from tillgate.statements import statement
 from tillgate.streaming.replies import stream_sales_upsert, stream_visit_ingest
@@ -29,6 +31,7 @@ from tillgate.streaming.till import (
     stream_purchase_sessions,
     stream_unpaid_bills,
 )
+from tillgate.streaming.visits import stream_client_activity
 
 pytestmark = pytest.mark.side_by_side
 
@@ -136,3 +139,33 @@ def test_a_payment_reported_late_takes_its_bill_off_the_list(spark, tmp_path):
 
     add_file(data, "payments", [payment("s", "2025-06-01 00:15", 10)])
     assert stream_unpaid_bills(spark, data, store_dir=tmp_path).isEmpty()
+
+
+def test_a_running_stream_starts_over_when_another_job_corrects_its_source(spark, tmp_path):
+    spark, warehouse = spark.newSession(), tmp_path / "warehouse"
+    stored = [visit("2025-06-01 10:00", visit_id="v"), visit("2025-06-02 10:00")]
+    data = write_tables(tmp_path / "data", clubs=[club("A")], total_visits=stored)
+    visits_upsert(spark, data, store_dir=warehouse)
+
+    def caught_up(earlier_id: str | None = None):
+        while not running.done():
+            for query in spark.streams.active:
+                if query.id != earlier_id:
+                    query.processAllAvailable()
+                    return query
+            time.sleep(0.1)
+        return running.result()
+
+    with ThreadPoolExecutor(1) as background:
+        options = {"store_dir": tmp_path / "own", "pace": Pace(interval="1 second")}
+        running = background.submit(stream_client_activity, spark, warehouse, **options)
+        try:
+            first = caught_up()
+            shorter = raw_visit("v", "01.06.2025 10:00:00", "01.06.2025 10:05:00")
+            add_file(data, "api_replies", [reply(1, "visits", "2025-06-01", [shorter])])
+            visits_upsert(spark, data, store_dir=warehouse)
+            caught_up(first.id)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "visits", "minutes") == [(2, 65)]

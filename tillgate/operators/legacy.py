@@ -25,6 +25,7 @@ from tillgate.operators.revenue import LEDGER_KEY, REPORT_KEY
 from tillgate.operators.scorecard import (
     WEEK_KEY,
     club_weeks,
+    daily_sums,
     scorecard_layout,
     weekly_hours,
     weekly_takings,
@@ -134,7 +135,7 @@ def weekly_attendance(visits: DataFrame, clients: DataFrame) -> DataFrame:
     paired = lookup(complete, cards, ["id_client"], "inner")
     first_day_copies = F.try_element_at("by_day", day_of("dt_entry"))
     new_clients = F.sum(F.col("newcomer") * F.col("rows"))
-    return weekly_hours(paired, F.col("copies"), first_day_copies, new_clients)
+    return weekly_hours(daily_sums(paired, F.col("copies"), first_day_copies), new_clients)
 
 
 def scorecard(daily: DataFrame, attendance: DataFrame) -> DataFrame:

@@ -32,24 +32,29 @@ def reported_visits(
     )
 
 
-def weekly_hours(
-    visits: DataFrame, weight: Column, newcomer: Column, new_clients: Column
-) -> DataFrame:
-    """Visits, whole hours and new clients by club and week, each row counting ``weight`` times.
+def daily_sums(visits: DataFrame, weight: Column, newcomer: Column) -> DataFrame:
+    """The ``visits`` and ``minutes`` by club, date, ticket type and value of ``newcomer``.
+
+    Each of the ``rows`` counts ``weight`` times.
+    """
+    day = day_of("dt_entry").alias("date")
+    return visits.groupBy("club_id", day, "type_visit", newcomer.alias("newcomer")).agg(
+        F.count("*").alias("rows"),
+        F.sum(weight).alias("visits"),
+        F.sum(weight * F.col("duration")).alias("minutes"),
+    )
+
+
+def weekly_hours(daily: DataFrame, new_clients: Column) -> DataFrame:
+    """Visits, whole hours and the aggregate ``new_clients`` by club and week, from ``daily_sums``.
 
     The hours of each ticket type are cut on their own, so they need not add up to the total.
-    ``new_clients`` aggregates the values of ``newcomer``, each with its number of ``rows``.
     """
 
     def hours(minutes: Column) -> Column:
         return floor_divide(or_zero(F.sum(minutes)), F.lit(60))
 
-    by_type = visits.groupBy(*WEEK_KEY, "type_visit", newcomer.alias("newcomer")).agg(
-        F.count("*").alias("rows"),
-        F.sum(weight).alias("visits"),
-        F.sum(weight * F.col("duration")).alias("minutes"),
-    )
-    return by_type.groupBy(*WEEK_KEY).agg(
+    return daily.groupBy("club_id", week_of("date").alias("week")).agg(
         F.sum("visits").alias("visits"),
         hours(F.col("minutes")).alias("hours"),
         *(
@@ -60,14 +65,18 @@ def weekly_hours(
     )
 
 
-def weekly_attendance(visits: DataFrame, clients: DataFrame) -> DataFrame:
-    """``weekly_hours`` of reported visits. New clients are those who came on their first day."""
+def daily_attendance(visits: DataFrame, clients: DataFrame) -> DataFrame:
+    """``daily_sums`` of reported visits. A ``newcomer`` is a client who came on their first day."""
     # With the day in the key, the walk-in card's visits spread over the whole calendar.
     came = visits.withColumn("first_contact", day_of("dt_entry"))
     first_days = first_contacts(clients).withColumn("is_first", F.lit(True))
     flagged = lookup(came, first_days, ["id_client", "first_contact"])
     newcomer = F.when(F.col("is_first"), F.col("id_client"))
-    return weekly_hours(flagged, F.lit(1), newcomer, F.count_distinct("newcomer"))
+    return daily_sums(flagged, F.lit(1), newcomer)
+
+
+def weekly_attendance(daily: DataFrame) -> DataFrame:
+    return weekly_hours(daily, F.count_distinct("newcomer"))
 
 
 def club_weeks() -> WindowSpec:

@@ -6,18 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgate.plans.feeds.landing import label_for
-from tillgate.plans.reports.ledger import current_ledger
 from tillgate.plans.reports.revenue import (
     publish_own_revenue,
     publish_tenant_revenue,
     report_share_conflicts,
 )
-from tillgate.plans.reports.weekly import publish_scorecard, read_attendance
+from tillgate.plans.reports.summaries import current_attendance, current_ledger
+from tillgate.plans.reports.weekly import publish_scorecard
 from tillgate.plans.sales.daily import sales_changes
 from tillgate.plans.visits.daily import visit_changes
 from tillgate.session import run_together
 from tillgate.settings import RUN_DATE
-from tillgate.sources.scratch import materialize
 from tillgate.sources.store import Change, Store
 from tillgate.sources.tables import Folder, Folders
 
@@ -32,8 +31,8 @@ def nightly_run(
     """Load the landed visits, clients and sales, then publish all three reports.
 
     All tables get their rows in one load. If the run stops, start it again: the load is made,
-    completed or skipped, as need be. Takings are computed again only for the club months that
-    have changed. Returns the scorecard.
+    completed or skipped, as need be. Takings and attendance are computed again only for the
+    months that have changed. Returns the scorecard.
     """
     store = Store(spark, data_dir, store_dir)
 
@@ -45,7 +44,7 @@ def nightly_run(
 
     store.load(label_for(store, "night", run_date), plan)
     ledger, attendance = run_together(
-        spark, [partial(current_ledger, store), lambda: materialize(read_attendance(store))]
+        spark, [partial(current_ledger, store), partial(current_attendance, store)]
     )
     reports = [
         partial(publish_scorecard, store, ledger, attendance),

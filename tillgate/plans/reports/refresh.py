@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillgate.functions.dates import month_label
 from tillgate.operators import revenue
 from tillgate.operators.keys import lookup, spread
-from tillgate.plans.reports.ledger import current_ledger
+from tillgate.plans.reports.summaries import current_ledger
 from tillgate.plans.sales.daily import sales_daily_load
 from tillgate.settings import RUN_DATE
 from tillgate.sources.scratch import materialize

@@ -99,7 +99,8 @@ def read_visits(tables: Tables, club: str | None = None) -> DataFrame:
 
 
 def read_attendance(tables: Tables, club: str | None = None) -> DataFrame:
-    return scorecard.weekly_attendance(read_visits(tables, club), tables.read("total_clients"))
+    daily = scorecard.daily_attendance(read_visits(tables, club), tables.read("total_clients"))
+    return scorecard.weekly_attendance(daily)
 
 
 def publish_scorecard(

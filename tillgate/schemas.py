@@ -157,6 +157,15 @@ _WAREHOUSE = {
     "ledger_products": Table(
         {"club_id": TEXT, "first_day": "date", **_text("product_id", "division")}, "first_day"
     ),
+    "attendance": Table(
+        {
+            "club_id": TEXT,
+            "date": "date",
+            **_text("type_visit", "newcomer"),
+            **dict.fromkeys(["visits", "minutes"], "bigint"),
+        },
+        "date",
+    ),
     "daily_audiences": Table(
         {"id_club": TEXT, "date": "date", "visits": "bigint", "audience": "binary"},
         "date",

@@ -147,8 +147,9 @@ class Store(Tables):
         staged = run_together(self.spark, [*copies, *stagings])[len(copies) :]
         tables = {change.table: steps for change, steps in zip(changes, staged)}
         note = {"staged": True, "label": label, "tables": tables}
-        self.notes.write(f"{PENDING}/{_LOAD}", note)
-        self._finish_load(note)
+        # Loads into different tables may run at the same time, so each has a note of its own.
+        self.notes.write(f"{PENDING}/{changes[0].table}", note)
+        self._finish_load(changes[0].table, note)
         self._last_days.clear()
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -248,7 +249,7 @@ class Store(Tables):
         rewritten = stored.where(folder.isin(touched))
         return touched, lookup(rewritten, keys.distinct(), keys.columns, "anti")
 
-    def _finish_load(self, note: dict) -> None:
+    def _finish_load(self, target: str, note: dict) -> None:
         def write_table(name: str, steps: dict) -> None:
             rows, path = self._read_partitioned(name, self._staged(name)), self.path(name)
             overwrite_partitions(rows, path, _partitions(name), steps["emptied"], steps["whole"])
@@ -256,7 +257,7 @@ class Store(Tables):
 
         run_together(self.spark, [partial(write_table, *item) for item in note["tables"].items()])
         self.notes.write(f"loads/{note['label']}", {"tables": list(note["tables"])})
-        self.notes.write(f"{PENDING}/{_LOAD}", None)
+        self.notes.write(f"{PENDING}/{target}", None)
         log.info("Load %s is in %s", note["label"], ", ".join(note["tables"]))
 
     def _replace(self, target: str, rows: DataFrame, states: dict | None = None, **layout) -> None:
@@ -277,11 +278,11 @@ class Store(Tables):
 
     def _finish_stopped_writes(self) -> None:
         for target, note in self.notes.pending().items():
-            if target == _LOAD:
+            if "label" in note:
                 # A running stream may have read files of the first attempt, which now get replaced.
                 for steps in note["tables"].values():
                     steps["state"]["rewritten"] = steps["state"]["version"]
-                self._finish_load(note)
+                self._finish_load(target, note)
             elif note["staged"]:
                 self._finish_replacing(target, note)
 

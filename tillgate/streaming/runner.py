@@ -55,7 +55,10 @@ def run_stream(
     A new file stands for new rows only while its table is merely appended to. Once a source was
     moved, corrected, compacted or rebuilt, the stream empties its targets and starts over.
     """
+    paths = set(_basis(store, sources))
     while not _run_until_rewrite(store, sources, targets, rows, plan, pace):
+        if set(_basis(store, sources)) != paths:
+            raise RuntimeError(f"A source of {targets[0]} has moved; start the stream again")
         log.info("A source of %s was rewritten under the running stream", targets[0])
 
 
