@@ -194,7 +194,9 @@ class _Route:
         """A message with the answers for each message with questions."""
         relays = self.fan_out ** (self.hops - hop)
 
+        # Messages are always put in the order of their senders, so that a retry gives the same.
         def reply(asked: pa.Table) -> pa.Table:
+            asked = asked.sort_by("block")
             return self._in_reply(asked, answer(_gather(asked, self.question_kind)))
 
         def pass_on(asked: pa.Table) -> pa.Table:
