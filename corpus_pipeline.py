@@ -66,9 +66,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``; each is written as Parquet and read again."""
-    docs, workspace = read_table(spark, sf_dir, "documents"), Workspace(spark)
-    for _, stage in STAGES:
-        docs = workspace.table(stage(spark, docs, sf_dir))
+    docs, result = read_table(spark, sf_dir, "documents"), Workspace(spark)
+    with Workspace(spark) as between:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            workspace = between if number < len(STAGES) else result
+            docs = workspace.table(stage(spark, docs, sf_dir))
     return docs
 
 
