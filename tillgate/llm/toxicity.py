@@ -6,8 +6,9 @@ its sentences is (noisy-or). The weights are fitted to the documents' labels alo
 sentence explains a whole document and a penalty keeps the cues few, the weight gathers on those
 that offend, and the sentence scores show where they stand.
 
-The sentences of a document share its prior odds, so that harmless uses of doubtful words do not
-add up to a verdict merely because a text is long.
+In a short text each sentence starts with higher odds, as it would be a larger part of the blame.
+Beyond a few dozen sentences the odds stay the same, so that no length dilutes an insult. A sentence
+that recurs in a text is no new evidence, and counts once.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.llm.arrays import mix, owners, runs, tally
+from tillgate.llm.arrays import chain, list_sums, mix, owners, runs, tally
 from tillgate.llm.blocks import Incidence
 from tillgate.llm.logistic import sigmoid
 from tillgate.llm.sampling import sample_labels
@@ -41,8 +42,9 @@ _CLOSING_MARKS = bytes(code in b".!?" for code in range(256))
 _STEM_BYTES = range(4, 9)
 _FILTER_SLOTS = 1 << 20
 
-# The log odds of a document without cues, at most. Low odds make the cues explain each label.
+# The log odds of a short text without cues, at most. Low odds make the cues explain each label.
 _HIGHEST_BIAS = -8.6
+_SHORT_TEXT_SENTENCES = 30
 _STEPS = 500
 _STEP_SIZE = 0.3
 # Each step hides this share of the toxic documents' sentences. Otherwise the first cue that
@@ -70,9 +72,10 @@ class ToxicityModel:
         def judge(batch: pa.Array) -> Columns:
             sentences = _Sentences(batch)
             sentence, cue = finder.find(sentences)
-            priors = self.bias - np.log(np.bincount(sentences.text)[sentences.text])
+            priors = _priors(self.bias, sentences.counts)[sentences.text]
             margins = priors + np.bincount(sentence, self.weights[cue], len(priors))
-            hazards = np.bincount(sentences.text, np.logaddexp(0, margins), len(batch))
+            counted = np.logaddexp(0, margins) * sentences.is_new
+            hazards = np.bincount(sentences.text, counted, len(batch))
             chances = sigmoid(margins)
             found = np.flatnonzero(chances >= sentence_threshold)
             spans = pa.StructArray.from_arrays(
@@ -114,8 +117,16 @@ def fit_toxicity(
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
+def _priors(bias: float, sentences: np.ndarray) -> np.ndarray:
+    """The log odds of a sentence without cues, in texts with so many sentences."""
+    return bias - np.log(np.clip(sentences, 1, _SHORT_TEXT_SENTENCES))
+
+
 class _Sentences:
-    """The sentences of a batch that have words: the ``text`` of each, and the cues in them."""
+    """The sentences of a batch that have words, and the cues in them.
+
+    Each has its ``text`` and ``is_new`` if it has not occurred there; ``counts`` counts these.
+    """
 
     def __init__(self, batch: pa.Array):
         self._given = Texts(batch)
@@ -130,6 +141,11 @@ class _Sentences:
         self._starts, self._ends = offsets[worded], ends[worded]
         self.text = self._given.text_at(self._starts)
 
+        wording = list_sums(self._words.hashes, self._words.counts[worded])
+        _, firsts = np.unique(chain(wording, self.text.astype(np.uint64)), return_index=True)
+        self.is_new = np.bincount(firsts, minlength=len(worded)) > 0
+        self.counts = np.bincount(self.text[firsts], minlength=len(batch))
+
     def _sentence_ends(self) -> np.ndarray:
         data = self._given.data
         ends = data == ord("\n")
@@ -209,13 +225,14 @@ def _bags(finder: _CueFinder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for batch in in_batches(batches):
         sentences = _Sentences(batch["text"])
         sentence, cue = finder.find(sentences)
+        sentence, cue = sentence[sentences.is_new[sentence]], cue[sentences.is_new[sentence]]
         firsts, sizes = runs(sentence)
         cued = np.bincount(sentences.text[sentence[firsts]], minlength=batch.num_rows)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].cast(pa.int64()),
                 "label": batch["label"],
-                "sentences": np.bincount(sentences.text, minlength=batch.num_rows),
+                "sentences": sentences.counts,
                 "cued": as_lists(as_lists(cue.astype(np.int32), sizes), cued),
             }
         )
@@ -231,13 +248,12 @@ def _fit_noisy_or(bags: pa.Table, cues: int, penalty: float) -> tuple[np.ndarray
     cued = pc.list_value_length(bags["cued"]).to_numpy()
     cue, sizes = from_lists(pc.list_flatten(bags["cued"]))
     sentence, document, plain = owners(sizes), owners(cued), bags["sentences"].to_numpy() - cued
-    random, may_hide = np.random.default_rng(0), is_toxic[document]
-    log_sentences = np.log(np.maximum(plain + cued, 1))
+    random, in_toxic = np.random.default_rng(0), is_toxic[document]
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        priors = bias - log_sentences
+        priors = _priors(bias, plain + cued)
         margins = priors[document] + np.bincount(sentence, weights[cue], len(sizes))
-        margins[may_hide & (random.random(len(sizes)) < _HIDDEN_SHARE)] = -np.inf
+        margins[in_toxic & (random.random(len(sizes)) < _HIDDEN_SHARE)] = -np.inf
         hazards = plain * np.logaddexp(0, priors)
         hazards = hazards + np.bincount(document, np.logaddexp(0, margins), len(plain))
         slopes = np.where(is_toxic, -1 / np.expm1(np.clip(hazards, 1e-12, 50)), 1)
