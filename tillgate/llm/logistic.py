@@ -35,6 +35,8 @@ class Logistic:
             return cls(np.zeros(features.shape[1]), 0.0)
         centre = features.mean(axis=0, dtype=np.float64)
         spread = np.maximum(features.std(axis=0, dtype=np.float64), _LEAST_SPREAD)
+        # Flags keep their scale; enlarged, one that two examples have could escape the penalty.
+        spread[np.isin(features, (0, 1)).all(axis=0)] = 1
         design = np.column_stack([(features - centre) / spread, np.ones(len(labels))])
 
         def loss(candidate: np.ndarray) -> float:

@@ -70,7 +70,7 @@ def fit_quality(
     At most ``most_labelled`` labelled documents are used. All others are judged in every round, and
     of those that a view gives a label with ``confidence``, up to ``most_per_round`` are exchanged,
     though no more than there are labelled ones. Null labels are ignored; of rows with one id, one
-    is learned from, and none without an id. Without any label every score is 0.5.
+    is learned from, and none without an id or a text. Without labels every score is 0.5.
     """
     with Workspace(documents.sparkSession) as steps:
         features = steps.table(_feature_table(documents))
@@ -104,8 +104,8 @@ def _feature_table(documents: DataFrame) -> DataFrame:
         }
 
     added = "content array<float>, page array<float>"
-    identified = documents.where(F.isnotnull("doc_id"))
-    described = with_computed(identified, describe, added, *view_inputs(documents))
+    usable = documents.where(F.isnotnull("doc_id") & (F.col("text") != ""))
+    described = with_computed(usable, describe, added, *view_inputs(documents))
     return described.select(F.col("doc_id").cast("long"), *_VIEWS)
 
 
