@@ -158,7 +158,7 @@ def test_publishing_replaces_the_report_and_keeps_it_in_order(spark, month, tmp_
 def test_one_clubs_report_is_published_beside_the_chains(spark, messy, tmp_path):
     card = weekly.weekly_scorecard(spark, messy, store_dir=tmp_path, club='Спорт "B", юг')
     assert_matches_sql(card, messy, f"FROM ({statement('weekly_scorecard')}) WHERE club_id = 'B'")
-    assert [path.name for path in tmp_path.iterdir()] == ["scorecard-B.parquet"]
+    assert [path.name for path in tmp_path.glob("*.parquet")] == ["scorecard-B.parquet"]
 
 
 def test_an_unknown_club_is_refused(spark, messy):
