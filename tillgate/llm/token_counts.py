@@ -6,7 +6,7 @@ whose counts add up. Each is looked up where the text lies, in two tiers:
 1. a broadcast hash table, of fixed size, with the counts of frequent pre-tokens;
 2. a cache in each Python worker, behind which the tokenizer encodes what is still unknown.
 
-Neither texts nor pre-tokens are shuffled. Which pre-tokens are frequent is judged from a sample;
+No pre-token is shuffled. Which are frequent is judged by one task from a bounded sample of texts;
 that decides how fast the counts are, never what they are.
 """
 
