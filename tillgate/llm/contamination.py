@@ -213,7 +213,7 @@ def _verify(seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         matching = sliding_window_view(equal, seeds.window, axis=1).sum(axis=2).max(axis=1)
         needed = np.minimum(hits["n_words"].to_numpy(), seeds.window - seeds.substitutions)
         origin = hits["word"].to_numpy() - seeds.lead
-        verdicts = {
+        compared = {
             "doc_id": hits["id"],
             "text_hash": hits["text_hash"],
             "item_id": hits["item_id"],
@@ -221,4 +221,4 @@ def _verify(seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             "last": origin + width - 1 - equal[:, ::-1].argmax(axis=1),
             "matching": matching,
         }
-        yield pa.record_batch(verdicts).filter(matching >= needed)
+        yield pa.record_batch(compared).filter(matching >= needed)

@@ -116,7 +116,7 @@ def document_token_counts(
 
 
 def document_toxicity(spark: SparkSession, data_dir: Folder, threshold: float = 0.7) -> DataFrame:
-    """Each document's chance of being toxic, the verdict, and how many sentences offend."""
+    """Each document's chance of being toxic, the decision, and how many sentences offend."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = fit_toxicity(documents, read_labels(spark, data_dir, "toxic").where(~_held_out()))
     return model.score(documents).select(

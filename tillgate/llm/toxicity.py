@@ -1,4 +1,4 @@
-"""Toxicity by multiple-instance learning: labels for documents, verdicts for sentences.
+"""Toxicity by multiple-instance learning: labels for documents, scores for sentences.
 
 A sentence is toxic with the logistic function of the weights of its *cues*: its words, and their
 first few letters, which carry over to other forms of a word. A document is toxic unless none of
