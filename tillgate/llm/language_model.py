@@ -81,7 +81,8 @@ def score_language_model(
         for length in range(1, order + 1)
     ]
     totals = _Totals(**counts[0].sums(_Totals.of, "retained", "deleted", "vocabulary"))
-    weights = _learn_weights(blocks, counts, totals)
+    learned = dict(workspace.table(_learn_weights(blocks, counts, totals)).collect())
+    weights = _weights_of_all_buckets(learned, order) if totals.vocabulary else np.eye(1, order + 1)
     return blocks.map(partial(_score_block, totals, weights), schema, *counts)
 
 
@@ -166,13 +167,8 @@ def _add_up(sightings: np.ndarray) -> np.ndarray:
     return records_of(_COUNTS, *sums, first)
 
 
-def _learn_weights(blocks: Blocks, counts: list[Answers], totals: _Totals) -> np.ndarray:
-    """The weights of the uniform distribution and of each order, in one row for each bucket.
-
-    A bucket without deleted tokens takes the weights of the nearest one for its length of context,
-    or else equal weights.
-    """
-    order = len(counts)
+def _learn_weights(blocks: Blocks, counts: list[Answers], totals: _Totals) -> DataFrame:
+    """The ``weights`` of the uniform distribution and of each order, for each ``bucket`` in use."""
     events = blocks.map(
         partial(_deleted_events, totals), "bucket long, levels long, tokens long", *counts
     )
@@ -186,17 +182,17 @@ def _learn_weights(blocks: Blocks, counts: list[Answers], totals: _Totals) -> np
         return pa.table({"bucket": [bucket], "weights": [weights]})
 
     cells = events.groupBy("bucket", "levels").agg(F.sum("tokens").alias("tokens"))
-    fitted = cells.groupBy("bucket").applyInArrow(fit, "bucket long, weights array<double>")
-    learned = dict(fitted.collect())
+    return cells.groupBy("bucket").applyInArrow(fit, "bucket long, weights array<double>")
+
 
+def _weights_of_all_buckets(learned: dict[int, list[float]], order: int) -> np.ndarray:
+    """For each bucket, the nearest learned weights for its length of context, or equal ones."""
     table = np.zeros((order * _BUCKETS_PER_ORDER, order + 1))
     for bucket in range(len(table)):
         parts = _orders_in(bucket) + 1
         alike = sorted(other for other in learned if _orders_in(other) + 1 == parts)
         nearest = min(alike, key=lambda other: abs(other - bucket), default=None)
         table[bucket, :parts] = learned.get(nearest, 1 / parts)
-    if not totals.vocabulary:
-        table[:, 0] = 1
     return table
 
 
