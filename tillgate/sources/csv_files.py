@@ -2,7 +2,8 @@
 
 Quotes, commas, line breaks and outer spaces survive. A null is an empty cell and empty text is
 ``""``. Columns are matched by the names in the header, never by position. A file that is larger
-than ``spark.sql.files.maxPartitionBytes`` is cut into records once and read by many tasks.
+than ``spark.sql.files.maxPartitionBytes`` and than one core's share of its table is cut into
+records and read by many tasks.
 """
 
 import logging
@@ -120,7 +121,8 @@ def _read_large_files(
 ) -> DataFrame | None:
     """The cells as Spark's reader gives them; None if that reader is the one to use."""
     block_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if files.largest_file(spark, path) <= block_bytes:
+    fair_share = files.extent(spark, path)[1] / max(spark.sparkContext.defaultParallelism, 2)
+    if files.largest_file(spark, path) <= max(block_bytes, fair_share):
         return None
     if (records := split_records(spark, path)) is None:
         log.warning("%s has stray quotes, so each of its files is read by one task", path)
