@@ -34,7 +34,7 @@ from tillgate.sources.shipping import ship_package
 
 # The text in a block. A task needs about thirty times as much memory. Take the largest blocks that
 # the executors can hold: the fewer there are, the less often a common key is sent.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 # To how many receivers a block or relay sends at most.
 _FAN_OUT = 1024
 
@@ -267,6 +267,8 @@ def _store_block(number: int, size: int, batches: list[pa.RecordBatch]) -> pa.Re
 
 
 def _open_block(stored: pa.Table | pa.RecordBatch, row: int) -> Block:
+    # Arrow's allocator would otherwise keep what earlier blocks needed, beside NumPy's arrays.
+    pa.default_memory_pool().release_unused()
     documents = pa.ipc.open_stream(stored["documents"][row].as_buffer()).read_all()
     return Block(stored["block"][row].as_py(), documents)
 
