@@ -1,6 +1,7 @@
 """Every block gets the answers to its own questions, by whatever route."""
 
 from collections import Counter
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 from tests.support import rows_of
 from tillgate.llm.arrays import owners
-from tillgate.llm.blocks import Block, Blocks, Incidence
+from tillgate.llm.blocks import Block, Blocks, Incidence, Merged, Topic, add_counts, records_of
 from tillgate.llm.texts import NOT_SPACE, Texts, as_lists
 from tillgate.sources.scratch import Workspace
 
 pytestmark = pytest.mark.side_by_side
 
+SIGHTING = np.dtype([("key", "u8"), ("count", "u4")])
+
 
 @pytest.mark.parametrize("fan_out", [1024, 8, 4])
 def test_each_word_learns_in_how_many_documents_it_occurs(spark, fan_out):
@@ -41,3 +44,34 @@ def test_each_word_learns_in_how_many_documents_it_occurs(spark, fan_out):
     expected = [(n, [seen[word] for word in words_of(text)]) for n, text in enumerate(texts)]
     assert rows_of(blocks.map(by_word, "doc_id long, found array<long>", counted)) == expected
     assert counted.messages.groupBy("block").count().agg(F.max("count")).first()[0] <= fan_out
+
+
+def test_a_key_of_all_blocks_reaches_its_shard_once_from_each_relay(spark):
+    kind = np.dtype([("total", "i8"), ("heard", "i8")])
+
+    def questions(block: Block) -> np.ndarray:
+        return records_of(SIGHTING, [7], [block.documents.num_rows])
+
+    def answer(seen: np.ndarray) -> np.ndarray:
+        return np.array([(seen["count"].sum(), len(seen))] * len(seen), kind)
+
+    def merge(seen: np.ndarray) -> Merged:
+        sums, sizes = add_counts(seen)
+        return Merged(sums, partial(np.repeat, repeats=sizes))
+
+    def report(block: Block, answers: np.ndarray) -> pa.Table:
+        return pa.table({name: answers[name] for name in kind.names})
+
+    workspace = Workspace(spark)
+    blocks = Blocks(documents(spark, ["x" * 936] * 60), workspace, block_bytes=1000, fan_out=4)
+    answered = blocks.ask(workspace, Topic(SIGHTING, kind, answer, merge), questions)
+    totals, heard = zip(*rows_of(blocks.map(report, "total long, heard long", answered)))
+    assert totals == (60,) * 60 and max(heard) <= 4
+
+
+def test_merged_counts_never_overflow():
+    counts = [5, 6, 2**31 - 1, 2**31 - 1, 3, 2**32 - 1, 2**31, 1, 0, 0, 9]
+    keys = [1, 1, 2, 2, 2, 2, 2, 2, 3, 3, 4]
+    sums, sizes = add_counts(records_of(SIGHTING, keys, counts))
+    assert np.repeat(sums["key"], sizes).tolist() == keys and len(sums) < len(keys)
+    assert sums["count"].tolist() == np.bincount(owners(sizes), counts).tolist()

@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing, words_of
 from tests.support import assert_same_rows, rows_of, sample
+from tillgate.llm.blocks import Blocks
 from tillgate.llm.language_model import mixture_weights, score_language_model
 from tillgate.llm.queries import language_model_scores, read_table
 from tillgate.llm.sampling import draw
@@ -82,6 +84,14 @@ def test_scores_equal_those_of_a_plain_implementation(spark):
     assert sum(row.score for row in unseen) > 0.75 * sum(row.base_score for row in unseen)
 
 
+def test_scores_are_the_same_if_relays_add_up_the_counts(spark, monkeypatch):
+    table = documents(spark, [*chatter(Random(4), 100), *ODD_TEXTS])
+    score = partial(score_language_model, table, F.col("doc_id") % 5 > 0, 2, block_bytes=1200)
+    direct = rows_of(score())
+    monkeypatch.setattr("tillgate.llm.language_model.Blocks", partial(Blocks, fan_out=4))
+    assert_same_rows(rows_of(score()), direct)
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     random = Random(2)
     training = [" ".join("a" * random.choice([0, 0, 0, 1, 2])) for _ in range(300)]

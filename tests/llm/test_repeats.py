@@ -3,6 +3,7 @@
 import hashlib
 import os
 from collections import Counter
+from functools import partial
 from itertools import groupby
 from random import Random
 
@@ -11,6 +12,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing
 from tests.support import rows_of, sample
+from tillgate.llm.blocks import Blocks
 from tillgate.llm.queries import read_table, repeated_passages
 from tillgate.llm.repeats import remove_repeats
 from tillgate.llm.suffixes import longest_previous_factors, suffix_array
@@ -62,6 +64,11 @@ def test_the_result_is_exact_however_the_work_is_split(spark, options):
     assert_exact(spark, mixed_corpus(), 50, **options)
 
 
+def test_the_result_is_exact_if_relays_merge_the_copies(spark, monkeypatch):
+    monkeypatch.setattr("tillgate.llm.repeats.Blocks", partial(Blocks, fan_out=3))
+    assert_exact(spark, mixed_corpus(), 50, block_bytes=1200, crowded_anchor=15)
+
+
 @pytest.mark.parametrize("length", [8, 13, 21])
 def test_short_strings_over_two_letters(spark, length):
     random = Random(length)

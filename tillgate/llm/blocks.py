@@ -9,14 +9,16 @@ work out again from its text.
 
 A key that a third of all documents share is therefore sent once per block, like any other key.
 With very many blocks and shards, a row from each to each would again hold a single key. Questions
-then go through *relays*, each of which merges what some senders ask about a range of keys and
-deals it out more finely. The rows stay large, and their number grows only with the corpus.
+then go through *relays*, each of which takes what some senders ask about a range of keys, merges
+equal questions into one and deals them out more finely. The rows stay large, and however many
+blocks have a key, a task hears of it only once from each of a bounded number of senders.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillgate.llm.arrays import runs, tally
+from tillgate.llm.arrays import first_places, runs, tally
 from tillgate.llm.texts import in_batches, row_bytes
 from tillgate.operators.keys import union_all
 from tillgate.sources.scratch import Workspace
@@ -43,6 +45,29 @@ _MESSAGES = "block long, shard long, count long, records binary"
 
 _SIGHTING = np.dtype([("key", "u8"), ("documents", "u4")])
 _FREQUENCY = np.dtype("i8")
+# Two counts below this add up to one that fits 32 bits.
+_LARGE_COUNT = 1 << 31
+
+
+class Merged(NamedTuple):
+    """Fewer questions that stand for some given ones, and how their answers give those of all."""
+
+    questions: np.ndarray
+    share_out: Callable[[np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Topic:
+    """What blocks ask about. A question is a record whose field ``key`` is a well-mixed hash.
+
+    ``answer`` gets all questions about some keys and returns as many answers. ``merge`` gets some
+    of them in the order of their keys, and keeps that order.
+    """
+
+    question_kind: np.dtype
+    answer_kind: np.dtype
+    answer: Callable[[np.ndarray], np.ndarray]
+    merge: Callable[[np.ndarray], Merged]
 
 
 @dataclass(frozen=True)
@@ -141,23 +166,21 @@ class Blocks:
     def ask(
         self,
         workspace: Workspace,
+        topic: Topic,
         questions: Callable[..., np.ndarray],
-        answer: Callable[[np.ndarray], np.ndarray],
-        kinds: tuple[np.dtype, np.dtype],
         *given: Answers,
     ) -> Answers:
-        """Have every block's questions answered; ``kinds`` are the types of questions and answers.
+        """Have every block's questions answered.
 
-        ``questions`` is called as in ``map`` and returns records in ascending order of their field
-        ``key``, a well-mixed hash. ``answer`` gets all records of some keys and returns as many.
+        ``questions`` is called as in ``map`` and returns them in ascending order of their keys.
         """
-        route = _Route(self._fan_out, self._hops, *kinds)
+        route = _Route(self._fan_out, self._hops, topic)
 
         def send(block: Block, *earlier: np.ndarray) -> pa.Table:
             return route.deal(block.number, questions(block, *earlier), hop=1)
 
-        replies = route.replies(self.map(send, _MESSAGES, *given), answer, hop=1)
-        return Answers(workspace.table(replies), route.answer_kind)
+        replies = route.replies(self.map(send, _MESSAGES, *given), hop=1)
+        return Answers(workspace.table(replies), topic.answer_kind)
 
     def document_frequencies(
         self, workspace: Workspace, incidence: Callable[[Block], "Incidence"]
@@ -172,7 +195,11 @@ class Blocks:
             key = np.unique(seen["key"], return_inverse=True)[1]
             return np.bincount(key, seen["documents"])[key]
 
-        return self.ask(workspace, sightings, totals, (_SIGHTING, _FREQUENCY))
+        def merge(seen: np.ndarray) -> Merged:
+            sums, sizes = add_counts(seen)
+            return Merged(sums, partial(np.repeat, repeats=sizes))
+
+        return self.ask(workspace, Topic(_SIGHTING, _FREQUENCY, totals, merge), sightings)
 
 
 @dataclass(frozen=True)
@@ -181,8 +208,7 @@ class _Route:
 
     fan_out: int
     hops: int
-    question_kind: np.dtype
-    answer_kind: np.dtype
+    topic: Topic
 
     def deal(self, sender: int, questions: np.ndarray, hop: int) -> pa.Table:
         shard = (questions["key"] >> 32) * np.uint64(self.fan_out**hop) >> 32
@@ -190,36 +216,42 @@ class _Route:
         senders = np.full(len(starts), sender)
         return _messages(senders, shard[starts].astype(np.int64), counts, questions)
 
-    def replies(self, sent: DataFrame, answer: Callable, hop: int) -> DataFrame:
+    def replies(self, sent: DataFrame, hop: int) -> DataFrame:
         """A message with the answers for each message with questions."""
-        relays = self.fan_out ** (self.hops - hop)
+        relays, topic = self.fan_out ** (self.hops - hop), self.topic
 
         # Messages are always put in the order of their senders, so that a retry gives the same.
         def reply(asked: pa.Table) -> pa.Table:
             asked = asked.sort_by("block")
-            return self._in_reply(asked, answer(_gather(asked, self.question_kind)))
+            return self._in_reply(asked, topic.answer(_gather(asked, topic.question_kind)))
 
         def pass_on(asked: pa.Table) -> pa.Table:
-            questions = _gather(asked.sort_by("block"), self.question_kind)
-            merged = questions[np.argsort(questions["key"], kind="stable")]
-            return self.deal(asked["relay"][0].as_py(), merged, hop + 1)
+            _, merged = self._merge(asked.sort_by("block"))
+            return self.deal(asked["relay"][0].as_py(), merged.questions, hop + 1)
 
         def pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
-            merged = _gather(answered.sort_by("shard"), self.answer_kind)
-            asked, answers = asked.sort_by("block"), np.empty_like(merged)
-            answers[np.argsort(_gather(asked, self.question_kind)["key"], kind="stable")] = merged
+            asked = asked.sort_by("block")
+            order, merged = self._merge(asked)
+            answers = np.empty(len(order), topic.answer_kind)
+            answers[order] = merged.share_out(_gather(answered.sort_by("shard"), topic.answer_kind))
             return self._in_reply(asked, answers)
 
         if relays == 1:
             return sent.groupBy("shard").applyInArrow(reply, _MESSAGES)
         relay = F.col("shard") * relays + F.pmod(F.xxhash64("block"), relays)
         relayed = sent.withColumn("relay", relay).groupBy("relay")
-        answered = self.replies(relayed.applyInArrow(pass_on, _MESSAGES), answer, hop + 1)
+        answered = self.replies(relayed.applyInArrow(pass_on, _MESSAGES), hop + 1)
         return relayed.cogroup(answered.groupBy("block")).applyInArrow(pass_back, _MESSAGES)
 
+    def _merge(self, asked: pa.Table) -> tuple[np.ndarray, Merged]:
+        """The order of some messages' questions by key, and what they merge into."""
+        questions = _gather(asked, self.topic.question_kind)
+        order = np.argsort(questions["key"], kind="stable")
+        return order, self.topic.merge(questions[order])
+
     def _in_reply(self, asked: pa.Table, answers: np.ndarray) -> pa.Table:
-        typed, counts = answers.astype(self.answer_kind, copy=False), asked["count"].to_numpy()
-        return _messages(asked["block"], asked["shard"], counts, typed)
+        typed = answers.astype(self.topic.answer_kind, copy=False)
+        return _messages(asked["block"], asked["shard"], asked["count"].to_numpy(), typed)
 
 
 class Incidence:
@@ -241,6 +273,22 @@ def records_of(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return records
 
 
+def add_counts(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum the 32-bit counts of neighbours with one ``key``; also tell how many each sum takes in.
+
+    A key whose total would not fit gets several sums.
+    """
+    names = sightings.dtype.names[1:]
+    totals = sum(sightings[name].astype(np.int64) for name in names)
+    begins = totals >= _LARGE_COUNT
+    begins[runs(sightings["key"])[0]] = True
+    begins[runs(first_places(totals) // _LARGE_COUNT)[0]] = True
+    starts = np.flatnonzero(begins)
+    sums = (np.add.reduceat(sightings[name], starts) for name in names)
+    merged = records_of(sightings.dtype, sightings["key"][starts], *sums)
+    return merged, np.diff(starts, append=len(sightings))
+
+
 def _layout(schema: StructType | str) -> pa.Schema:
     parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return to_arrow_schema(parsed)

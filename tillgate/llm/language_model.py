@@ -21,8 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillgate.llm.arrays import chain, first_places, list_sums, owners, tally
-from tillgate.llm.blocks import BLOCK_BYTES, Answers, Block, Blocks, records_of
+from tillgate.llm.arrays import chain, first_places, list_sums, owners, ragged, tally
+from tillgate.llm.blocks import (
+    BLOCK_BYTES,
+    Answers,
+    Block,
+    Blocks,
+    Merged,
+    Topic,
+    add_counts,
+    records_of,
+)
 from tillgate.llm.sampling import draw
 from tillgate.llm.texts import NOT_SPACE, Texts
 from tillgate.sources.scratch import Workspace
@@ -76,10 +85,8 @@ def score_language_model(
 
     workspace = Workspace(documents.sparkSession)
     blocks = Blocks(rows, workspace, block_bytes)
-    counts = [
-        blocks.ask(workspace, partial(_sightings, length), _add_up, (_SIGHTING, _COUNTS))
-        for length in range(1, order + 1)
-    ]
+    topic, lengths = Topic(_SIGHTING, _COUNTS, _add_up, _merge), range(1, order + 1)
+    counts = [blocks.ask(workspace, topic, partial(_sightings, length)) for length in lengths]
     totals = _Totals(**counts[0].sums(_Totals.of, "retained", "deleted", "vocabulary"))
     learned = dict(workspace.table(_learn_weights(blocks, counts, totals)).collect())
     weights = _weights_of_all_buckets(learned, order) if totals.vocabulary else np.eye(1, order + 1)
@@ -167,6 +174,18 @@ def _add_up(sightings: np.ndarray) -> np.ndarray:
     return records_of(_COUNTS, *sums, first)
 
 
+def _merge(sightings: np.ndarray) -> Merged:
+    sums, sizes = add_counts(sightings)
+
+    def share_out(counts: np.ndarray) -> np.ndarray:
+        merged_into, place = ragged(sizes)
+        each = counts[merged_into]
+        each["first"] &= place == 0
+        return each
+
+    return Merged(sums, share_out)
+
+
 def _learn_weights(blocks: Blocks, counts: list[Answers], totals: _Totals) -> DataFrame:
     """The ``weights`` of the uniform distribution and of each order, for each ``bucket`` in use."""
     events = blocks.map(

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.llm.arrays import chain, first_places, list_sums, mix, ragged, runs, slices
-from tillgate.llm.blocks import BLOCK_BYTES, Block, Blocks, Incidence, records_of
+from tillgate.llm.blocks import BLOCK_BYTES, Block, Blocks, Incidence, Merged, Topic, records_of
 from tillgate.llm.suffixes import longest_previous_factors, suffix_array
 from tillgate.llm.texts import CACHED_ELEMENTS, Texts, as_lists
 from tillgate.sources.scratch import Workspace
@@ -90,8 +90,8 @@ def remove_repeats(
     workspace = Workspace(spark)
     blocks = Blocks(rows, workspace, block_bytes)
     counted = blocks.document_frequencies(workspace, anchors)
-    judge, kinds = partial(_repeated_windows, shape), (shape.question, _REPEATED)
-    judged = blocks.ask(workspace, questions, judge, kinds, counted)
+    topic = Topic(shape.question, _REPEATED, partial(_repeated_windows, shape), _merge_copies)
+    judged = blocks.ask(workspace, topic, questions, counted)
     result = blocks.map(cut, rows.schema, counted, judged)
     return result.withColumn("text", F.col("text").cast("string")) if whole_characters else result
 
@@ -173,13 +173,13 @@ class _Copies:
         self.distinct = excerpts[by_id[first]]
         self._group = np.empty_like(group)
         self._group[by_id] = group
-        self._excerpts, self.starts = excerpts, excerpts["start"]
+        self.given = excerpts
 
     def repeated(self, of_distinct: np.ndarray) -> np.ndarray:
         """A copy in a later document loses all windows; one in the same document, the same ones."""
         repeated = of_distinct[self._group]
-        later = self._excerpts["doc_id"] > self.distinct["doc_id"][self._group]
-        repeated["first"][later], repeated["stop"][later] = 0, self._excerpts["windows"][later]
+        later = self.given["doc_id"] > self.distinct["doc_id"][self._group]
+        repeated["first"][later], repeated["stop"][later] = 0, self.given["windows"][later]
         return repeated
 
 
@@ -223,7 +223,7 @@ class _Inquiry:
         repeated = self._excerpts.repeated(_hull(goes, first, stop, self._piece_counts))
 
         goes = repeated["stop"] > 0
-        origin = self._excerpts.starts[goes]
+        origin = self._excerpts.given["start"][goes]
         starts = origin + repeated["first"][goes]
         stops = origin + repeated["stop"][goes] + (self._shape.window - 1)
         apart = np.flatnonzero(starts[1:] > stops[:-1])
@@ -236,6 +236,15 @@ class _Inquiry:
         return excerpts["windows"] + (self._shape.window - 1)
 
 
+def _merge_copies(excerpts: np.ndarray) -> Merged:
+    """Of the equal excerpts of several blocks, only the one in the first document need travel."""
+    # With the highest byte of the key in front, the order of the bytes is that of the keys.
+    keys = excerpts["key"].astype(">u8").view(np.uint8).reshape(-1, 8)
+    content = np.column_stack([keys, excerpts["windows"], excerpts["text"]])
+    copies = _Copies(excerpts, content.view(f"S{content.shape[1]}").ravel())
+    return Merged(copies.distinct, copies.repeated)
+
+
 def _repeated_windows(shape: _Shape, excerpts: np.ndarray) -> np.ndarray:
     """Which windows of each excerpt start in an earlier document too, a few anchors at a time."""
     answers, by_key = np.empty(len(excerpts), _REPEATED), np.argsort(excerpts["key"])
