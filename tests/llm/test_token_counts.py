@@ -1,11 +1,14 @@
 """Token counts equal the lengths of the tokenizer's own encodings."""
 
 import os
+from functools import partial
 from pathlib import Path
 from random import Random
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing
 from tests.support import rows_of, sample
@@ -21,14 +24,19 @@ def model() -> Path:
 
 
 def lengths(model: Path, texts: list[str | None]) -> list[int]:
-    tokenizer = SentencePieceProcessor(model_file=str(model))
-    return [len(tokenizer.encode(text or "")) for text in texts]
+    if model.suffix == ".json":
+        encode = partial(Tokenizer.from_file(str(model)).encode, add_special_tokens=False)
+    else:
+        encode = SentencePieceProcessor(model_file=str(model)).encode
+    return [len(encode(text or "")) for text in texts]
 
 
+@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"])
 @pytest.mark.parametrize("options", [{}, {"table_bits": 3, "sampled_documents": 5}])
-def test_counts_are_exact_whatever_the_table_holds(spark, model, options):
-    random = Random(1)
+def test_counts_are_exact_whatever_the_table_holds(spark, model, name, options):
+    random, model = Random(1), model.with_name(name)
     parts = [" ", " ", "   ", "▁", "\n", "\r", "\t", "<s>", "</s>", "the", "é", "😀", "1", ".", "\0"]
+    parts += [" ", " ", "\xa0", "\x85", "\u2003", "\u3000", "\u0301", "'s", "Σ", "<|endoftext|>"]
     texts = ["".join(random.choices(parts, k=random.randint(1, 12))) for _ in range(3000)]
     texts += [*ODD_TEXTS, " " * 700, "x" * 3000, "x" * 3000, prose(random, 200_000)]
     table = with_clashing(documents(spark, [*texts, (1, "again"), (None, "")]), "n_tokens", "hash")
@@ -43,6 +51,28 @@ def test_tables_without_a_token(spark, model, texts):
     assert rows_of(counted, "n_tokens") == [(0,)] * len(texts)
 
 
+def test_truncation_and_padding_in_the_file_are_ignored(spark, model, tmp_path):
+    plain, texts = model.with_name("byte_bpe_50k.json"), ["a", "kalominupéri " * 5]
+    tokenizer = Tokenizer.from_file(str(plain))
+    tokenizer.enable_truncation(2)
+    tokenizer.enable_padding(length=2)
+    tokenizer.save(str(tmp_path / "cut.json"))
+    counted = with_token_counts(documents(spark, texts), tmp_path / "cut.json")
+    assert [row.n_tokens for row in counted.collect()] == lengths(plain, texts)
+
+
+@pytest.mark.parametrize("added", [None, AddedToken("of the"), AddedToken("<x>", rstrip=True)])
+def test_tokenizers_that_span_words_are_refused(spark, model, tmp_path, added):
+    tokenizer = Tokenizer.from_file(str(model.with_name("byte_bpe_50k.json")))
+    if added is None:
+        tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    else:
+        tokenizer.add_tokens([added])
+    tokenizer.save(str(tmp_path / "spanning.json"))
+    with pytest.raises(ValueError, match="span words"):
+        with_token_counts(documents(spark, []), tmp_path / "spanning.json")
+
+
 def test_the_sample_corpus_is_counted_without_a_shuffle(spark, model):
     folder = sample("sf0.01")
     ids, texts = zip(*rows_of(read_table(spark, folder, "documents"), "doc_id", "text"))

@@ -1,4 +1,4 @@
-"""Exact token counts for a SentencePiece BPE vocabulary, without encoding most of the text.
+"""Exact token counts, without encoding most of the text.
 
 No token runs on from a word into the blanks after it, so a text can be cut there into *pre-tokens*
 whose counts add up. Each is looked up where the text lies, in two tiers:
@@ -6,29 +6,28 @@ whose counts add up. Each is looked up where the text lies, in two tiers:
 1. a broadcast hash table, of fixed size, with the counts of frequent pre-tokens;
 2. a cache in each Python worker, behind which the tokenizer encodes what is still unknown.
 
-No pre-token is shuffled. Which are frequent is judged by one task from a bounded sample of texts;
-that decides how fast the counts are, never what they are.
+No pre-token is shuffled. Which are frequent is judged by a few tasks from a bounded sample of
+texts; that decides how fast the counts are, never what they are.
 """
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
 
 from tillgate.llm.arrays import list_sums
 from tillgate.llm.texts import Columns, Texts, in_batches, readable, with_computed
+from tillgate.llm.vocabularies import open_vocabulary
 from tillgate.sources import files
 from tillgate.sources.shipping import ship_package
 
-_BLANK_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _CACHE_BITS = 22
+_SAMPLE_TASKS = 8
+_ENTRIES = "hash long, tokens long, seen long"
 
 
 def with_token_counts(
@@ -39,23 +38,19 @@ def with_token_counts(
 ) -> DataFrame:
     """Add ``n_tokens``, the length of the encoded ``text``, without begin or end tokens.
 
-    A null or empty text has none. The model may be on any file system that Spark reads. It must
-    leave text as it is and have no piece that spans two words; others are refused. The broadcast
-    table has 2 ** ``table_bits`` slots of nine bytes and is filled from at most
-    ``sampled_documents`` texts.
+    A null or empty text has none, and nothing is truncated or padded. The model is a SentencePiece
+    ``.model`` or a ``.json`` of the ``tokenizers`` library, on any file system that Spark reads.
+    One whose tokens can span words is refused. The broadcast table has 2 ** ``table_bits`` slots
+    of nine bytes and is filled from about ``sampled_documents`` texts.
     """
     spark = documents.sparkSession
     model = files.read_bytes(spark, os.fspath(model_path))
-    _check_model(model)
+    open_vocabulary(model).check()
     ship_package(spark)
 
     texts = documents.select(readable("text").alias("text"))
-    share = min(sampled_documents / max(texts.count(), 1), 1.0)
-    sample = texts.sample(share, seed=0).limit(sampled_documents)
-    entries = sample.mapInArrow(partial(_frequent, model, table_bits), "hash long, tokens long")
-    frequent, found = _Table(table_bits), entries.toArrow()
-    frequent.put(found["hash"].to_numpy().view(np.uint64), found["tokens"].to_numpy())
-    shared = spark.sparkContext.broadcast((model, frequent))
+    sample = texts.sample(min(sampled_documents / max(texts.count(), 1), 1.0), seed=0)
+    shared = spark.sparkContext.broadcast((model, _frequent_table(sample, model, table_bits)))
 
     def count(batch: pa.Array) -> Columns:
         model, frequent = shared.value
@@ -101,17 +96,13 @@ class _Encoder:
     """A tokenizer that remembers the counts of the pre-tokens that it has encoded."""
 
     def __init__(self, model: bytes):
-        self._tokenizer = SentencePieceProcessor(model_proto=model)
-        # Most models put a blank before whatever they encode, so they get pre-tokens without it.
-        self._prefix = " " * self._tokenizer.normalize("a").startswith(_BLANK_MARK)
-        self._cache = _Table(_CACHE_BITS)
+        self._vocabulary, self._cache = open_vocabulary(model), _Table(_CACHE_BITS)
 
     def pre_tokens(self, batch: pa.Array) -> _PreTokens:
-        prefixed = pc.binary_join_element_wise(self._prefix, batch, "")
-        whole = pc.if_else(pc.equal(batch, ""), "", prefixed)
-        texts = Texts(pc.replace_substring(whole, _BLANK_MARK, " "))
-        is_blank = texts.data[: texts.stops[-1] + 1] == ord(" ")
-        begins = np.insert(is_blank[1:] > is_blank[:-1], 0, False)
+        texts = Texts(self._vocabulary.prepared(batch))
+        data = texts.data[: texts.stops[-1] + 1]
+        begins = data == ord(" ")
+        begins[1:] &= ~self._vocabulary.may_end_space(data)[:-1]
         begins[texts.starts] = texts.sizes > 0
         starts = np.flatnonzero(begins)
         text_stops = np.repeat(texts.stops, texts.count_by_text(starts))
@@ -126,10 +117,9 @@ class _Encoder:
             pieces.hashes[wanted[missed]], return_index=True, return_inverse=True
         )
         new = wanted[missed[first]]
-        starts, stops = pieces.starts[new] + len(self._prefix), pieces.stops[new]
-        strings = [pieces.texts.raw[a:b].decode() for a, b in zip(starts.tolist(), stops.tolist())]
-        encoded = self._tokenizer.encode(strings, num_threads=1)
-        counts = np.maximum(np.fromiter(map(len, encoded), np.int64, len(strings)), 1)
+        spans = zip(pieces.starts[new].tolist(), pieces.stops[new].tolist())
+        strings = [pieces.texts.raw[start:stop].decode() for start, stop in spans]
+        counts = np.array(self._vocabulary.lengths(strings), np.int64)
         self._cache.put(hashes, counts)
         tokens[missed] = counts[kind]
         return tokens
@@ -141,30 +131,30 @@ def _worker_encoder(model: bytes) -> _Encoder:
     return _Encoder(model)
 
 
-def _check_model(model: bytes) -> None:
-    tokenizer = SentencePieceProcessor(model_proto=model)
-    probe = "A  \N{LATIN SMALL LIGATURE FI}\tb\n"
-    if not tokenizer.normalize(probe).endswith(probe.replace(" ", _BLANK_MARK)):
-        raise ValueError("The model normalises text, so its pre-tokens cannot be counted apart")
-    pieces = tokenizer.id_to_piece(list(range(tokenizer.get_piece_size())))
-    if any(re.search(f"[^{_BLANK_MARK}]{_BLANK_MARK}", piece) for piece in pieces):
-        raise ValueError("The model has pieces that span words")
+def _frequent_table(sample: DataFrame, model: bytes, table_bits: int) -> _Table:
+    """Each task names the commonest pre-tokens of its texts; together, no more than a full table."""
+    summarise = partial(_summarise, model, (1 << table_bits) // _SAMPLE_TASKS)
+    named = sample.repartition(_SAMPLE_TASKS).mapInArrow(summarise, _ENTRIES).toArrow()
+    hashes, tokens, _ = _commonest(np.stack([each.to_numpy() for each in named.columns]))
+    table = _Table(table_bits)
+    table.put(hashes.view(np.uint64), tokens)
+    return table
 
 
-def _frequent(
-    model: bytes, table_bits: int, batches: Iterator[pa.RecordBatch]
+def _summarise(
+    model: bytes, most: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The commonest pre-tokens of the sample, commonest first: enough to half fill the table."""
-    encoder = _worker_encoder(model)
-    hashes, tokens, seen = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0)
+    encoder, entries = _worker_encoder(model), np.empty((3, 0), np.int64)
     for batch in in_batches(batches, 4 << 20):
         pieces = encoder.pre_tokens(batch["text"])
-        own, first, times = np.unique(pieces.hashes, return_index=True, return_counts=True)
-        tokens = np.append(tokens, encoder.count(pieces, first))
-        hashes, first, kind = np.unique(
-            np.append(hashes, own), return_index=True, return_inverse=True
-        )
-        seen = np.bincount(kind, np.append(seen, times))
-        best = np.argsort(-seen, kind="stable")[: 1 << table_bits >> 1]
-        hashes, tokens, seen = hashes[best], tokens[first[best]], seen[best]
-    yield pa.record_batch({"hash": hashes.view(np.int64), "tokens": tokens})
+        hashes, first, seen = np.unique(pieces.hashes, return_index=True, return_counts=True)
+        own = np.stack([hashes.view(np.int64), encoder.count(pieces, first), seen])
+        entries = _commonest(np.hstack([entries, own]))[:, :most]
+    yield pa.record_batch(list(entries), ["hash", "tokens", "seen"])
+
+
+def _commonest(entries: np.ndarray) -> np.ndarray:
+    """Rows of hashes, tokens and times seen, with each hash once and the commonest first."""
+    hashes, first, kind = np.unique(entries[0], return_index=True, return_inverse=True)
+    seen = np.bincount(kind, entries[2]).astype(np.int64)
+    return np.stack([hashes, entries[1, first], seen]).take(np.argsort(-seen), axis=1)
