@@ -9,7 +9,7 @@ The scores are integers, so that the result does not depend on the order of any
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -65,10 +65,8 @@ def top_k_search(
         count, width = asked.agg(F.count("*"), F.max(F.size("vector"))).first()
         blocks = max(math.ceil(count * ((width or 0) + _BINS) / block_values), 1)
         block = F.pmod(F.xxhash64("vec_id"), blocks)
-        return result.table_of_parts(
-            _search_block(candidates, _Queries.of(asked.where(block == number), longest), k)
-            for number in range(blocks)
-        )
+        each = (_Queries.of(asked.where(block == number), longest) for number in range(blocks))
+        return result.table_of_parts(_search_blocks(candidates, each, k))
 
 
 def _quantized(rows: DataFrame, scale: int) -> DataFrame:
@@ -130,8 +128,17 @@ def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, kind: type) -> n
     return matrix
 
 
-def _search_block(candidates: DataFrame, queries: _Queries, k: int) -> DataFrame:
-    shared = candidates.sparkSession.sparkContext.broadcast(queries)
+def _search_blocks(
+    candidates: DataFrame, blocks: Iterable[_Queries], k: int
+) -> Iterator[DataFrame]:
+    """Each block's result, which must be stored before the next: only one block is ever held."""
+    for queries in blocks:
+        shared = candidates.sparkSession.sparkContext.broadcast(queries)
+        yield _search_block(candidates, shared, k)
+        shared.destroy()
+
+
+def _search_block(candidates: DataFrame, shared: Broadcast, k: int) -> DataFrame:
     keep_best = partial(_reaching, shared, _kth_scores(candidates, shared, k), k)
     best = candidates.mapInArrow(keep_best, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
