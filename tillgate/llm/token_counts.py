@@ -132,7 +132,7 @@ def _worker_encoder(model: bytes) -> _Encoder:
 
 
 def _frequent_table(sample: DataFrame, model: bytes, table_bits: int) -> _Table:
-    """Each task names the commonest pre-tokens of its texts; together, no more than a full table."""
+    """Each task names the commonest pre-tokens of its texts; together, a full table at most."""
     summarise = partial(_summarise, model, (1 << table_bits) // _SAMPLE_TASKS)
     named = sample.repartition(_SAMPLE_TASKS).mapInArrow(summarise, _ENTRIES).toArrow()
     hashes, tokens, _ = _commonest(np.stack([each.to_numpy() for each in named.columns]))
