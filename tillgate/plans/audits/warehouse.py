@@ -1,74 +1,86 @@
 """Is the warehouse complete and consistent?"""
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillgate.functions.dates import day_of
 from tillgate.functions.money import or_zero
 from tillgate.operators.cleaning import is_duration_outlier, is_test_surname
 from tillgate.operators.keys import lookup, union_all
+from tillgate.schemas import SALE_KEY
 from tillgate.sources.tables import Folders, Tables
 
-_SALE = ("bills", {"club_id": "club_id", "sale_id": "sale_id"})
-_PRODUCT = ("products", {"product_id": "product_id"})
-
-# For each table its checks of ids: the table that must know them, and under which column names.
-_LINKS = {
-    "total_visits": {
-        "unknown_client": ("total_clients", {"id_client": "client_id"}),
-        "unknown_club": ("clubs", {"id_club": "club_id"}),
-    },
+# The columns in which each table uses the ids of a check, and in which it makes them known.
+_USED_IDS = {
+    "total_visits": {"unknown_client": ["id_client"], "unknown_club": ["id_club"]},
     "total_clients": {},
-    "bills": {"unknown_client": ("total_clients", {"client_id": "client_id"})},
-    "bill_lines": {"unknown_product": _PRODUCT, "unknown_bill": _SALE},
-    "payments": {"unknown_bill": _SALE},
+    "bills": {"unknown_client": ["client_id"]},
+    "bill_lines": {"unknown_product": ["product_id"], "unknown_bill": SALE_KEY},
+    "payments": {"unknown_bill": SALE_KEY},
     "products": {},
-    "refunds": {"unknown_product": _PRODUCT, "unknown_bill": _SALE},
+    "refunds": {"unknown_product": ["product_id"], "unknown_bill": SALE_KEY},
+}
+_KNOWN_IDS = {
+    "clubs": {"unknown_club": ["club_id"]},
+    "total_clients": {"unknown_client": ["client_id"]},
+    "bills": {"unknown_bill": SALE_KEY},
+    "products": {"unknown_product": ["product_id"]},
 }
+_CHECKS = [
+    *((name, check) for name, used in _USED_IDS.items() for check in ("repeated", *used)),
+    ("total_visits", "bad_duration"),
+]
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Count repeated rows, dangling ids and impossible durations; one row for each check."""
+    """Count repeated rows, dangling ids and impossible durations; one row for each check.
+
+    Each table is read once, and nothing is joined. Rows are summed up by the *case* that they are
+    for a check, such as their client, and fail unless some table vouches for that case.
+    """
     tables = Tables(spark, data_dir)
-    checks = {}
-    for name, links in _LINKS.items():
-        rows = tables.read(name)
-        checks[name, "repeated"] = _tally(rows.groupBy(*rows.columns), F.col("rows") - 1)
-        for check, (parent, ids) in links.items():
-            known = tables.read(parent).select(*ids.values()).toDF(*ids)
-            checks[name, check] = _dangling(rows, known)
-    by_duration = tables.read("total_visits").groupBy("duration")
-    checks["total_visits", "bad_duration"] = _tally(
-        by_duration, F.when(is_duration_outlier("duration"), F.col("rows"))
+    cases = union_all(_cases(name, tables.read(name)) for name in _USED_IDS | _KNOWN_IDS)
+    judged = cases.groupBy("check", "case").agg(
+        F.bool_or("sound").alias("sound"), *(F.sum(name).alias(name) for name in _USED_IDS)
     )
 
-    return union_all(
-        groups.select(
+    def outcome(name: str, check: str) -> Column:
+        rows = F.when(F.col("check") == check, F.col(name))
+        return F.struct(
             F.lit(name).alias("table_name"),
             F.lit(check).alias("check_name"),
-            or_zero(F.sum("rows")).alias("total_rows"),
-            or_zero(F.sum("failed")).alias("failed_rows"),
+            or_zero(F.sum(rows)).alias("total_rows"),
+            or_zero(F.sum(F.when(~F.col("sound"), rows))).alias("failed_rows"),
         )
-        for (name, check), groups in checks.items()
-    )
 
+    outcomes = F.array(*(outcome(*check) for check in _CHECKS)).alias("outcomes")
+    return judged.agg(outcomes).select(F.inline("outcomes"))
 
-def _tally(groups: GroupedData, failed: Column) -> DataFrame:
-    """Each group's number of ``rows`` and how many of them ``failed``."""
-    return groups.agg(F.count("*").alias("rows")).withColumn("failed", failed)
 
+def _cases(name: str, table: DataFrame) -> DataFrame:
+    """The cases that a table has or vouches for, with their rows in a column of its name."""
+    copies = F.col("copies")
 
-def _dangling(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """A tally by id, in which the rows of ids that are not ``known`` fail.
+    def case(check: str, values: list, rows: Column | int, sound: Column | bool) -> Column:
+        return F.struct(
+            F.lit(check).alias("check"),
+            F.array(*values).cast("array<string>").alias("case"),
+            F.lit(rows).cast("long").alias(name),
+            F.lit(sound).alias("sound"),
+        )
 
-    Uses and known ids are stacked and grouped once, so a hot id is summed before any shuffle.
-    """
-    ids = known.columns
-    stacked = union_all([rows.select(*ids, F.lit(1).alias("use")), known.dropna()])
-    uses = F.count("use")
-    return stacked.groupBy(*ids).agg(
-        uses.alias("rows"), F.when(uses == F.count("*"), uses).alias("failed")
-    )
+    def plain(check: str, rows: Column | int, sound: Column | bool) -> Column:
+        return case(check, [F.lit(sound)], rows, sound)
+
+    cases = [plain("repeated", 1, True), plain("repeated", copies - 1, False)]
+    if (name, "bad_duration") in _CHECKS:
+        cases.append(plain("bad_duration", copies, ~is_duration_outlier("duration")))
+    for check, ids in _USED_IDS.get(name, {}).items():
+        cases.append(case(check, ids, copies, False))
+    for check, ids in _KNOWN_IDS.get(name, {}).items():
+        cases.append(case(check, ids, 0, F.concat(*ids).isNotNull()))
+    distinct = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    return distinct.select(F.inline(F.array(*cases)))
 
 
 def missing_visit_days(spark: SparkSession, data_dir: Folders) -> DataFrame:
