@@ -13,6 +13,7 @@ from tillgate.catalog import jobs
 from tillgate.operators.components import connected_components
 from tillgate.operators.intervals import latest_covering, merge_intervals
 from tillgate.operators.keys import lookup, repeat_rows
+from tillgate.operators.pairs import crowded_join
 from tillgate.operators.ranks import with_quantile_scores
 from tillgate.operators.sequences import with_previous, with_running
 from tillgate.operators.spelling import near_spellings
@@ -52,6 +53,20 @@ def test_a_hot_key_is_split_even_between_two_aggregations(cramped, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_the_pairs_of_one_crowded_key_come_from_many_tasks(cramped):
+    rows = cramped.range(103).selectExpr("nullif(greatest(id - 99, 0), 3) AS key", "id AS a")
+    partners = cramped.range(2002).selectExpr("id DIV 2000 AS key", "id AS b")
+    joined = crowded_join(rows, partners, ["key"], "left")
+    assert rows_of(joined) == rows_of(rows.join(partners, "key", "left"))
+    by_task = rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(by_task)[0] < 200_000 / 5
+
+
+def test_an_empty_slice_gives_no_row_without_a_partner(spark):
+    copies = spark.range(200).selectExpr("0L AS id", "'same' AS partner")
+    assert rows_of(crowded_join(spark.range(1), copies, ["id"], "left")) == [(0, "same")] * 200
+
+
 def test_rows_can_be_repeated_beyond_one_block(spark):
     copies = repeat_rows(spark.range(1, 3).withColumn("times", F.col("id") * 10_001), "times")
     counts = copies.groupBy("id").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
@@ -238,3 +253,8 @@ def test_a_clubs_filter_and_only_the_needed_columns_reach_the_scan(cramped, caps
     plan = plan_of(jobs()["weekly_visit_metrics"](cramped, messy, club="B"), capsys)
     assert "EqualTo(id_club,B)" in plan and "GreaterThanOrEqual(dt_entry," in plan
     assert "visit_id" not in plan and "surname" not in plan
+
+
+def test_the_integrity_audit_reads_each_table_once(cramped, capsys, messy):
+    plan = plan_of(jobs()["warehouse_integrity_audit"](cramped, messy), capsys)
+    assert plan.count("FileScan") == 8 and "Join" not in plan

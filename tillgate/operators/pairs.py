@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.operators.keys import lookup
+from tillgate.sources.scratch import materialize
 
 _ROWS_PER_SLICE = 64
 
@@ -22,3 +23,22 @@ def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: Co
     copied = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     # The hint keeps Spark from broadcasting, which would leave a key's left rows in one task.
     return lookup(dealt, copied.hint("merge"), [*keys, "_slice"], "inner").drop("_slice")
+
+
+def crowded_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that finds out for itself which keys need slicing.
+
+    The partners of a key that has many are dealt to slices, and its rows are copied to each. No
+    row then gives many more than 64 in one task, and so a task's output follows its input.
+    """
+    counted = partners.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SLICE).alias("_slices"))
+    crowded, slices = materialize(counted.where("_slices > 1")), F.coalesce("_slices", F.lit(1))
+    place = {"_slice": F.pmod(F.xxhash64(*partners.columns), slices), "_found": F.lit(True)}
+    dealt = lookup(partners, crowded, keys).withColumns(place).drop("_slices")
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    copied = lookup(rows, crowded, keys).withColumn("_slice", every_slice)
+    joined = lookup(copied, dealt.hint("merge"), [*keys, "_slice"], how)
+    # A slice may be empty by chance, though its key has partners.
+    return joined.where(F.col("_found") | F.isnull("_slices")).drop("_slices", *place)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.operators.keys import lookup, spread
+from tillgate.operators.keys import spread
+from tillgate.operators.pairs import crowded_join
 
 MOST_EDITS = 2
 
@@ -32,7 +33,7 @@ def near_spellings(spellings: DataFrame, keys: Sequence[str], text: str) -> Data
     )
     first, second = (signed.withColumnRenamed(text, f"text_{side}") for side in "ab")
     return (
-        lookup(first, second.hint("merge"), [*keys, "signature"], "inner")
+        crowded_join(first, second, [*keys, "signature"])
         .where(F.col("text_a") < F.col("text_b"))
         .select(
             *keys, "text_a", "text_b", F.levenshtein("text_a", "text_b", MOST_EDITS).alias("edits")

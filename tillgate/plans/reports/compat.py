@@ -25,7 +25,7 @@ def attributed_lines_compat(
     tables = Tables(spark, data_dir)
     tenants = TenantRules(tables.read("tenant_rules", club))
     lines = legacy.categorise(_weighted_lines(tables, tenants, club), tenants)
-    return repeat_rows(lines, "copies").select(
+    return repeat_rows(lines, "copies", may_be_huge=True).select(
         "club_id",
         "sale_id",
         "dt",

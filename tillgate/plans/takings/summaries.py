@@ -8,6 +8,7 @@ from tillgate.functions.money import net_of_refunds, or_zero, percentage, ratio,
 from tillgate.functions.text import folded, null_if_empty, text_or
 from tillgate.operators.attribution import attribute
 from tillgate.operators.keys import lookup
+from tillgate.operators.pairs import crowded_join
 from tillgate.operators.products import current_products
 from tillgate.operators.revenue import summed_amounts
 from tillgate.operators.sequences import fill_quiet_days
@@ -25,7 +26,7 @@ def lines_with_bills(spark: SparkSession, data_dir: Folders) -> DataFrame:
     tables = Tables(spark, data_dir)
     lines = tables.read("bill_lines").distinct().withColumnRenamed("dt", "dt_sales")
     bills = tables.read("bills").distinct().withColumnRenamed("dt", "dt_bill")
-    return lookup(lines, bills, SALE_KEY).select(
+    return crowded_join(lines, bills, SALE_KEY, "left").select(
         *SALE_KEY,
         *("line_no", "dt_sales", "product_id", "count", "discount", "price", "total_piece"),
         *("client_id", "dt_bill", "total_discount", "total_payment_amount"),
