@@ -10,13 +10,15 @@ from tillgate.operators import documents
 from tillgate.operators.keys import not_stored, union_all
 from tillgate.operators.resume import days_due, sales_resume_points
 from tillgate.plans.feeds.landing import due_replies, gaps_in, label_for, note_once
+from tillgate.schemas import RECORD_KEYS
 from tillgate.settings import RUN_DATE
+from tillgate.sources.id_index import stored_ids
 from tillgate.sources.scratch import materialize
 from tillgate.sources.store import Change, Store
 from tillgate.sources.tables import Folder, Folders
 
-# The table and column in which the documents of each feed are found once they are loaded.
-_HEADER_TABLES = {"sales": ("bills", "sale_id"), "refunds": ("refunds", "refund_id")}
+# The table in which the documents of each feed are found once they are loaded.
+_HEADER_TABLES = {"sales": "bills", "refunds": "refunds"}
 _FEEDS = list(_HEADER_TABLES)
 
 
@@ -69,8 +71,7 @@ def not_yet_loaded(store: Store, batch: DataFrame, feeds: Sequence[str]) -> Data
     """The documents of a batch from these feeds that the store lacks."""
     key, stored = ["feed", "booked_club_id", "document_id"], []
     for feed in feeds:
-        table, document_id = _HEADER_TABLES[feed]
-        stored.append(
-            store.read_or_empty(table).select(F.lit(feed), "club_id", document_id).toDF(*key)
-        )
+        table = _HEADER_TABLES[feed]
+        wanted = batch.where(F.col("feed") == feed).select(*key[1:]).toDF(*RECORD_KEYS[table])
+        stored.append(stored_ids(store, table, wanted).select(F.lit(feed), "*").toDF(*key))
     return not_stored(batch, union_all(stored), key)

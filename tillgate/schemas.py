@@ -63,6 +63,10 @@ def _text(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, TEXT)
 
 
+def index_name(table: str) -> str:
+    return f"{table}_ids"
+
+
 SALE_KEY = ["club_id", "sale_id"]
 CLIENT_DETAILS = ["surname", "name", "middle_name", "dt_birth", "email", "sex", "phone"]
 PRODUCT_DETAILS = ["division", "agent_name", "agent_inn", "title"]
@@ -260,7 +264,16 @@ _LIVE = {
     ),
 }
 
-TABLES = _INPUTS | _WAREHOUSE | _LOGS | _LIVE
+# The ids by which a load tells that a record is stored already. Each has an index of its own.
+RECORD_KEYS = {
+    "total_visits": ["id_club", "visit_id"],
+    "bills": SALE_KEY,
+    "refunds": ["club_id", "refund_id"],
+}
+_ID_INDEX = Table({"id_hash": "bigint", "stored_in": TEXT}, None, None, bucket_key=("id_hash",))
+_INDEXES = {index_name(name): _ID_INDEX for name in RECORD_KEYS}
+
+TABLES = _INPUTS | _WAREHOUSE | _LOGS | _LIVE | _INDEXES
 
 VISIT_TABLES = ("total_visits", "total_clients")
 SALES_TABLES = ("bills", "bill_lines", "payments", "products", "refunds")

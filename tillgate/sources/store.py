@@ -150,7 +150,8 @@ class Store(Tables):
         # Loads into different tables may run at the same time, so each has a note of its own.
         self.notes.write(f"{PENDING}/{changes[0].table}", note)
         self._finish_load(changes[0].table, note)
-        self._last_days.clear()
+        for name in tables:
+            self._last_days.pop(name, None)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Put the rows in place of the stored ones with their key, writing only what differs."""
