@@ -106,6 +106,32 @@ def test_offending_sentences_are_located_from_document_labels(spark):
     assert by_text[None].score == by_text[""].score == 0
 
 
+def fit_with_rants(spark, endings: list[str]):
+    """A model of short texts and, for each ending, one toxic text of 5,000 different words."""
+    random = Random(4)
+    # The long text and its words are made up for the test.
+    words = ["".join(random.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(5000)]
+    rant = ". ".join(" ".join(words[at : at + 10]) for at in range(0, len(words), 10))
+    rude = [f"{prose(random, 20)}. {prose(random, 3)} {insult}!" for insult in INSULTS * 20]
+    toxic = rude + [f"{rant}. {ending}" for ending in endings]
+    texts = toxic + [f"{prose(random, 20)}. {prose(random, 4)}!" for _ in range(600)]
+    known = labels(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    return fit_toxicity(documents(spark, texts), known)
+
+
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
+    model = fit_with_rants(spark, [str(n) for n in range(200)])
+    scored = model.score(documents(spark, [*INSULTS, prose(Random(5), 20)]))
+    assert [score > 0.7 for _, score in rows_of(scored, "doc_id", "score")] == [True] * 3 + [False]
+
+
+def test_copies_of_a_labelled_text_count_once(spark):
+    single, copied = fit_with_rants(spark, [""]), fit_with_rants(spark, [""] * 300)
+    assert copied.cues.tolist() == single.cues.tolist()
+    assert copied.weights.tolist() == single.weights.tolist()
+    assert share(copied.score(documents(spark, INSULTS)), "score > 0.7") == 1
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_toxicity_without_usable_examples(spark, texts):
     table = with_clashing(documents(spark, texts), "label")

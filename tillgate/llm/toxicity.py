@@ -18,7 +18,7 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.llm.arrays import chain, list_sums, mix, owners, runs, tally
@@ -92,23 +92,23 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     most_labelled: int = 50_000,
-    most_cues: int = 4_000,
     penalty: float = 0.25,
 ) -> ToxicityModel:
     """Learn from ``labels``, with ``doc_id`` and ``label``: 1 for a toxic document, 0 for another.
 
-    At most ``most_labelled`` documents are used, each whole. Spark counts all their cues and keeps
-    the ``most_cues`` that go most clearly with the label. ``penalty`` is the loss for each unit of
-    weight. Null labels are ignored, and of rows with one id, one is learned from. Without a toxic
-    example every score is close to 0.
+    At most ``most_labelled`` documents are used, each whole. Spark counts all their cues, and
+    every cue that goes with the label is fitted. ``penalty``, the loss for each unit of weight,
+    thins them out. Null labels are ignored, and of rows with one id, one is learned from. Copies of
+    a text are no new evidence: it counts once for each label that it has. Without a toxic example
+    every score is close to 0.
     """
     ship_package(documents.sparkSession)
     with Workspace(documents.sparkSession) as steps:
         chosen = F.broadcast(sample_labels(documents, labels, most_labelled))
         texts = documents.select("doc_id", "text").join(chosen, "doc_id")
         once = texts.groupBy("doc_id", "label").agg(F.max(readable("text")).alias("text"))
-        examples = steps.table(once)
-        cues = _telling_cues(examples, most_cues)
+        examples = steps.table(once.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
+        cues = _telling_cues(examples)
         bags = examples.mapInArrow(
             partial(_bags, _CueFinder(cues)),
             "doc_id long, label double, sentences long, cued array<array<int>>",
@@ -204,20 +204,14 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _telling_cues(examples: DataFrame, most: int) -> np.ndarray:
-    """The cues of at least two toxic documents with the best likelihood ratio against chance."""
+def _telling_cues(examples: DataFrame) -> np.ndarray:
+    """All cues of at least two toxic documents that go with the label well above chance."""
     usual = examples.agg(F.avg("label")).first()[0] or 0.0
     parts = examples.mapInArrow(_count_cues, "cue long, seen long, toxic long")
     counts = parts.groupBy("cue").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
     seen, toxic = F.col("seen"), F.col("toxic")
-
-    def surprise(found: Column, share: float) -> Column:
-        return F.coalesce(found * F.log(F.try_divide(found, seen * share)), F.lit(0.0))
-
-    evidence = surprise(toxic, usual) + surprise(seen - toxic, 1 - usual)
     leaning = counts.where((toxic >= 2) & (toxic >= seen * min(2 * usual, (1 + usual) / 2)))
-    best = leaning.orderBy(evidence.desc(), "cue").limit(most).select("cue").toArrow()
-    return np.sort(best["cue"].to_numpy().view(np.uint64))
+    return np.sort(leaning.select("cue").toArrow()["cue"].to_numpy().view(np.uint64))
 
 
 def _bags(finder: _CueFinder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
