@@ -52,6 +52,22 @@ def test_the_order_is_that_of_a_scheduler(spark, shares):
         assert own == [(own[n % 150][0], n // 150) for n in range(len(own))]
 
 
+@pytest.mark.parametrize(
+    "given", [(2**0.5, 3**0.5, 5**0.5, 90**0.5), (1, 0.7**0.5, 0.003, 0.0011), (1, 0.3, 1e-6)]
+)
+def test_a_long_mix_keeps_weights_that_fit_no_short_period(spark, given):
+    given = {f"s{n}": weight for n, weight in enumerate(given)}
+    total = sum(map(Fraction, given.values()))
+    weights = {name: Fraction(weight) / total for name, weight in given.items()}
+    mix = mix_sources(sources(spark, dict.fromkeys(given, 50)), given, 40_000, 1)
+    positions, order, reported = zip(*rows_of(mix, "position", "source", "weight"))
+    assert list(positions) == list(range(40_000))
+    assert_fair(order, weights)
+    assert list(order) == schedule(weights, 40_000)
+    for name, weight in set(zip(order, reported)):
+        assert weight == pytest.approx(float(weights[name]), rel=1e-12)
+
+
 def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(spark):
     def order(parts: int, seed: int) -> list[tuple]:
         mix = mix_sources(sources(spark, {"a": 90, "b": 30}, parts), {"a": 1, "b": 1}, seed=seed)

@@ -5,9 +5,10 @@ The mix is a row of *slots*, each filled with one block of documents of one sour
 ceil((j + 1) / w). Each slot goes to the released block with the earliest deadline. Every block then
 meets its deadline, so at any point each source is less than one block away from its share.
 
-The weights are whole shares of a period, after which the schedule repeats. Only one period is
-scheduled slot by slot; a document's place follows from its rank in its source by arithmetic. All
-of it is DataFrame functions.
+Most weights give a schedule that never repeats within the mix, so all slots are scheduled. This is
+done in stretches, side by side: how a stretch begins depends only on the slots since the release of
+the blocks that are still open. A document's block follows from its rank in its source. All of it is
+DataFrame functions.
 """
 
 import math
@@ -21,10 +22,16 @@ from tillgate.operators.keys import repeat_rows
 
 Weights = Mapping[str | None, float]
 
-# These bound the table of one period, which is built in one row and broadcast.
+# These bound a row of the scheduler: the next block of each source, and the slots of one stretch.
 MOST_SOURCES = 2_000
-_LONGEST_PERIOD = 10_000
+_STRETCH = 256
 
+# Weights such as 1 / 7 are taken for the fractions that they stand for, up to this denominator.
+_SIMPLE_PERIOD = 10**6
+# Others are counted in so many parts, which is about as many as ``position`` can number.
+_FINE_PERIOD = 1 << 62
+
+_BLOCKS = "array<struct<deadline: long, number: int, block: long, release: long>>"
 _ADDED = ("position", "slot", "release", "deadline", "source_block", "epoch", "weight")
 
 
@@ -52,8 +59,8 @@ def mix_sources(
     ``slot``, ``release``, ``deadline`` and ``source_block`` describe the row's block.
 
     ``weight`` is the source's share. Weights are scaled to add up to 1 over the sources that have
-    documents; where no period of 10,000 slots fits them exactly, they are rounded to it, and no
-    source gets less than one slot. A null source is one like any other, under the key ``None``.
+    documents, and hold however long the mix is; a tiny weight therefore makes the default mix very
+    long. A null source is one like any other, under the key ``None``.
     A source without a positive weight is left out. Repeated rows are separate documents; those
     with one id, or none, take consecutive places in no fixed order. At most ``MOST_SOURCES``
     sources can be mixed.
@@ -67,7 +74,8 @@ def mix_sources(
         blocks = {name: -(-sizes[name] // block_documents) for name in shares}
         last_deadlines = (-(-blocks[name] * period // shares[name]) for name in shares)
         length = max(last_deadlines, default=0) * block_documents
-    plan = _plan(documents.sparkSession, shares, sizes, period)
+    slots = -(-length // block_documents) if shares else 0
+    schedule = _schedule(documents.sparkSession, list(shares.values()), slots)
 
     rows = documents.drop(*_ADDED).select(
         F.struct("*").alias("document"),
@@ -77,22 +85,24 @@ def mix_sources(
     names = F.posexplode(F.lit(list(shares)).cast("array<string>")).alias("number", "name")
     numbers = F.broadcast(_one_row(documents.sparkSession).select(names))
     ranked = _with_rank(rows.join(numbers, F.col("source").eqNullSafe(F.col("name"))))
-    placed = ranked.join(F.broadcast(_with_quota(plan, period, length, block_documents)), "number")
-
-    passes = _ceil_div(F.col("quota") - F.col("rank"), F.col("size"))
-    needed = placed.where(F.col("rank") < F.col("quota")).withColumn("passes", passes)
-    index = F.col("copy_no") * F.col("size") + F.col("rank")
-    block, share = _div(index, block_documents), F.col("share")
-    slot = _div(block, share) * period + F.col("slots")[(block % share).cast("int")]
-    return repeat_rows(needed, "passes").select(
+
+    offset = F.col("copy_no")
+    position = F.col("slot") * block_documents + offset
+    index = F.col("block") * block_documents + offset
+    size = _of_source([sizes[name] for name in shares])
+    places = repeat_rows(schedule.withColumn("places", F.lit(block_documents)), "places")
+    turns = places.where(position < length).withColumn("rank", index % size)
+    # Spark takes generated rows for few and would broadcast them. Documents recur only in the join,
+    # so their copies are never shuffled.
+    return ranked.join(turns.hint("merge"), ["number", "rank"]).select(
         "document.*",
-        (slot * block_documents + index % block_documents).alias("position"),
-        slot.alias("slot"),
-        _release(block, share, period).alias("release"),
-        _deadline(block, share, period).alias("deadline"),
-        block.alias("source_block"),
-        F.col("copy_no").alias("epoch"),
-        (share / period).alias("weight"),
+        position.alias("position"),
+        "slot",
+        "release",
+        "deadline",
+        F.col("block").alias("source_block"),
+        _div(index, size).alias("epoch"),
+        _of_source([share / period for share in shares.values()], "double").alias("weight"),
     )
 
 
@@ -105,13 +115,19 @@ def _source_sizes(documents: DataFrame) -> dict[str | None, int]:
 
 
 def _whole_shares(weights: Weights) -> dict[str | None, int]:
-    """Each source's slots in the shortest period that fits the weights, or in the longest."""
-    total = sum(weights.values())
-    parts = [Fraction(each / total).limit_denominator(_LONGEST_PERIOD) for each in weights.values()]
-    period = math.lcm(*(part.denominator for part in parts))
-    if period > _LONGEST_PERIOD or not all(parts):
-        period = _LONGEST_PERIOD
-    return {name: max(round(weight / total * period), 1) for name, weight in weights.items()}
+    """Each source's slots in a period that fits the weights as closely as floats can tell."""
+    total = sum(Fraction(float(weight)) for weight in weights.values())
+    parts = [Fraction(float(weight)) / total for weight in weights.values()]
+    simple = [part.limit_denominator(_SIMPLE_PERIOD) for part in parts]
+    period = math.lcm(*(part.denominator for part in simple))
+    fits = all(math.isclose(*pair, rel_tol=1e-15) for pair in zip(parts, simple))
+    if period > _SIMPLE_PERIOD or not fits:
+        period = _FINE_PERIOD
+    return {name: max(round(part * period), 1) for name, part in zip(weights, parts)}
+
+
+def _of_source(values: list, kind: str = "long") -> Column:
+    return F.lit(values).cast(f"array<{kind}>")[F.col("number")]
 
 
 def _one_row(spark: SparkSession) -> DataFrame:
@@ -122,61 +138,79 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _ceil_div(dividend: Column, divisor: Column) -> Column:
-    return _div(dividend + divisor - 1, divisor)
-
-
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _div(block * period, share)
-
+def _scaled(value: Column, times: Column | int, over: Column | int, up: bool = False) -> Column:
+    """``value * times / over``, rounded down or ``up``. The product may exceed 64 bits."""
+    product = value.cast("decimal(19, 0)") * times
+    return _div(product + (over - 1) if up else product, over)
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _ceil_div((block + 1) * period, share)
 
+def _schedule(spark: SparkSession, shares: list[int], slots: int) -> DataFrame:
+    """For each ``slot``, the source's ``number``, its ``block``, ``release`` and ``deadline``.
 
-def _plan(
-    spark: SparkSession, shares: Mapping[str | None, int], sizes: Weights, period: int
-) -> DataFrame:
-    """Each source's ``number``, ``size``, ``share`` and ``slots`` in the first period."""
-    share_of = F.lit(list(shares.values())).cast("array<long>")
-    # How many blocks of each source are done, and the source of each slot so far.
-    state_type = "struct<done: array<long>, order: array<long>>"
+    Blocks that are due by some slot go before all others, so their order among themselves does not
+    change what is done by then. A task therefore starts one longest window ahead of its own slots,
+    takes all blocks released earlier as done, and arrives in the state of a scheduler run from 0.
+    """
+    period, share_of = max(sum(shares), 1), F.lit(shares).cast("array<long>")
+    window = min(-(-period // min(shares, default=1)), max(slots, 0)) + 1
+    # A leg is at least a window long, so that the run-up at most doubles its work.
+    leg = -(-window // _STRETCH) * _STRETCH
+    no_blocks = F.array().cast(_BLOCKS)
+
+    def block_of(number: Column, block: Column) -> Column:
+        return F.struct(
+            _scaled(block + 1, period, share_of[number], up=True).alias("deadline"),
+            number.alias("number"),
+            block.alias("block"),
+            _scaled(block, period, share_of[number]).alias("release"),
+        )
+
+    def state_of(waiting: Column, order: Column) -> Column:
+        return F.struct(waiting, order).cast(f"struct<waiting: {_BLOCKS}, order: {_BLOCKS}>")
 
     def fill_slot(state: Column, slot: Column) -> Column:
-        def due(done: Column, share: Column) -> Column:
-            return F.when(_release(done, share, period) <= slot, _deadline(done, share, period))
-
-        deadlines = F.zip_with(state["done"], share_of, due)
-        earliest = F.array_position(deadlines, F.array_min(deadlines)) - 1
+        def take(chosen: Column) -> Column:
+            number = chosen["number"]
+            following = block_of(number, chosen["block"] + 1)
+            waiting = F.transform(
+                state["waiting"], lambda block, at: F.when(at == number, following).otherwise(block)
+            )
+            return state_of(waiting, F.array_append(state["order"], chosen))
+
+        released = F.filter(state["waiting"], lambda block: block["release"] <= slot)
         # Mapping over one element gives the choice a name, so that it is worked out only once.
-        return F.transform(
-            F.array(earliest),
-            lambda chosen: F.struct(
-                F.transform(state["done"], lambda n, at: n + (at == chosen).cast("long")),
-                F.array_append(state["order"], chosen),
-            ),
-        )[0].cast(state_type)
-
-    start = F.struct(F.array_repeat(F.lit(0), len(shares)), F.array()).cast(state_type)
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill_slot)["order"]
-    slots = _one_row(spark).select(F.posexplode(order).alias("slot", "number"))
-    by_source = slots.where(F.isnotnull("number")).groupBy(F.col("number").cast("int"))
-    size_of = F.lit([sizes[name] for name in shares]).cast("array<long>")
-    return by_source.agg(F.array_sort(F.collect_list("slot")).alias("slots")).withColumns(
-        {"size": size_of[F.col("number")], "share": share_of[F.col("number")]}
+        return F.transform(F.array(F.array_min(released)), take)[0]
+
+    def fill_stretch(waiting: Column, start: Column, end: Column) -> Column:
+        own = _between(start, F.least(start + _STRETCH, end))
+        return F.aggregate(own, state_of(waiting, no_blocks), fill_slot)
+
+    first, end = F.col("id"), F.least(F.col("id") + leg, F.lit(slots))
+    ahead = F.greatest(first - window, F.lit(0))
+    done = F.transform(share_of, lambda share: _scaled(ahead, share, period, up=True))
+    at_first = F.aggregate(
+        _between(F.aggregate(done, F.lit(0).cast("long"), lambda a, b: a + b), first, _STRETCH),
+        F.transform(done, lambda block, number: block_of(number, block)).cast(_BLOCKS),
+        lambda waiting, start: fill_stretch(waiting, start, first)["waiting"],
     )
+    at_stretches = F.aggregate(
+        _between(first, end - _STRETCH, _STRETCH),
+        F.array(at_first),
+        lambda known, start: F.array_append(
+            known, fill_stretch(F.element_at(known, -1), start, end)["waiting"]
+        ),
+    )
+    legs = spark.range(0, slots, leg)
+    stretches = legs.select("id", F.posexplode(at_stretches).alias("stretch", "waiting"))
+    start = first + F.col("stretch").cast("long") * _STRETCH
+    order = fill_stretch(F.col("waiting"), start, end)["order"]
+    filled = stretches.select(start.alias("start"), F.posexplode(order).alias("place", "chosen"))
+    return filled.select((F.col("start") + F.col("place")).alias("slot"), "chosen.*")
 
 
-def _with_quota(plan: DataFrame, period: int, length: int, block_documents: int) -> DataFrame:
-    """Add ``quota``: how many of the first ``length`` positions are the source's."""
-    periods, rest = divmod(length, period * block_documents)
-
-    def add_slot(total: Column, slot: Column) -> Column:
-        inside = rest - slot.cast("long") * block_documents
-        return total + F.greatest(F.least(inside, F.lit(block_documents)), F.lit(0))
-
-    whole = F.col("share") * (periods * block_documents)
-    return plan.withColumn("quota", F.aggregate("slots", whole, add_slot))
+def _between(start: Column, stop: Column, step: int = 1) -> Column:
+    numbers = F.sequence(start, stop - 1, F.lit(step))
+    return F.when(start < stop, numbers).otherwise(F.array().cast("array<long>"))
 
 
 def _with_rank(rows: DataFrame) -> DataFrame:
