@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from itertools import accumulate, combinations
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -194,6 +195,34 @@ def test_no_close_spelling_is_missed_at_any_length(spark):
     assert rows_of(near_spellings(rows, ["key"], "word")) == expected
 
 
+def test_only_crowded_keys_get_signatures_and_no_pair_is_lost(spark, monkeypatch):
+    random, letters, crowd = Random(7), "абвг\U0001f600", set()
+    for length in (1, 2, 5, 12, 23, 24, 25, 26, 27, 28, 50):
+        original = random.choices(letters, k=length)
+        for _ in range(40):
+            word = list(original)
+            for _ in range(random.randrange(1, 3)):
+                place = random.randrange(len(word) + 1)
+                word[place : place + random.randrange(2)] = random.choice(["", "", *letters])
+            crowd.add("".join(word))
+    words = {0: sorted(crowd), 1: sorted(crowd)[:40], 2: sorted(crowd)[30:70], None: ["аб", "ав"]}
+    expected = [
+        (key, a, b, edits)
+        for key in range(3)
+        for a, b in combinations(words[key], 2)
+        if abs(len(a) - len(b)) < 3 and (edits := edit_distance(a, b)) <= 2
+    ]
+
+    signature_join = Mock(wraps=crowded_join)
+    monkeypatch.setattr("tillgate.operators.spelling.crowded_join", signature_join)
+    rows = spark.createDataFrame(
+        [(key, word) for key in words for word in words[key]], "key int, word string"
+    )
+    assert rows_of(near_spellings(rows, ["key"], "word")) == expected
+    signed = signature_join.call_args.args[0]
+    assert rows_of(signed.select("key").distinct()) == [(0,)]
+
+
 def test_many_cards_with_one_spelling_are_all_paired(spark, tmp_path):
     cards = [client(f"c{n}", surname="Alpha" if n < 150 else "Alfa") for n in range(220)]
     pairs = duplicate_client_candidates(spark, write_tables(tmp_path, total_clients=cards))

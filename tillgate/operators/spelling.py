@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.operators.keys import spread
+from tillgate.operators.keys import lookup, spread, union_all
 from tillgate.operators.pairs import crowded_join
+from tillgate.sources.scratch import materialize
 
 MOST_EDITS = 2
 
+# Comparing a text with this many others costs less than shuffling its hundred or so signatures.
+_FEW = 256
+
 # Up to this length a text is known by its deletions, whose number grows with the length's square.
 _SHORT = 24
 
@@ -17,30 +21,43 @@ _SHORT = 24
 def near_spellings(spellings: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """Pair the different texts of each key that are close: ``text_a < text_b`` and ``edits``.
 
-    Every text gets signatures such that any two close ones share at least one. Only those are
-    compared, so the work follows the number of close pairs even if one key has most of the rows.
+    The texts of a key that has few are all compared. Those of a crowded key are compared if they
+    share a signature, so the work follows the number of close pairs even if it has most rows.
     """
+    texts = materialize(spellings.select(*keys, text))
+    crowded = materialize(texts.groupBy(*keys).count().where(F.col("count") > _FEW).select(*keys))
+    few, many = (lookup(texts, crowded, keys, how) for how in ("anti", "semi"))
+
+    first, second = _sides(few, text)
+    alike = crowded_join(*_sides(_with_signatures(many, text), text), [*keys, "signature"])
+    return (
+        union_all([first.join(second, list(keys)), alike.drop("signature")])
+        .where(F.col("text_a") < F.col("text_b"))
+        .select(
+            *keys, "text_a", "text_b", F.levenshtein("text_a", "text_b", MOST_EDITS).alias("edits")
+        )
+        .where(F.col("edits") >= 0)
+        .distinct()
+    )
+
+
+def _sides(rows: DataFrame, text: str) -> list[DataFrame]:
+    return [rows.withColumnRenamed(text, f"text_{side}") for side in "ab"]
+
+
+def _with_signatures(texts: DataFrame, text: str) -> DataFrame:
+    """A row for each ``signature`` of each text. Any two close texts share at least one."""
     word, length = F.col(text), F.length(text)
     none = F.array().cast("array<string>")
     signatures = F.array_union(
         F.when(length <= _SHORT + MOST_EDITS, _deletions(word)).otherwise(none),
         F.when(length > _SHORT, _thirds(word)).otherwise(none),
     )
-    signed = (
-        spread(spellings.select(*keys, text))
+    return (
+        spread(texts)
         .withColumn("signature", F.explode(signatures))
         .withColumn("signature", F.xxhash64("signature"))
     )
-    first, second = (signed.withColumnRenamed(text, f"text_{side}") for side in "ab")
-    return (
-        crowded_join(first, second, [*keys, "signature"])
-        .where(F.col("text_a") < F.col("text_b"))
-        .select(
-            *keys, "text_a", "text_b", F.levenshtein("text_a", "text_b", MOST_EDITS).alias("edits")
-        )
-        .where(F.col("edits") >= 0)
-        .distinct()
-    )
 
 
 def _deletions(word: Column) -> Column:

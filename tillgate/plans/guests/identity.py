@@ -78,9 +78,9 @@ def _comparable_cards(clients: DataFrame) -> DataFrame:
 
 def _matching_surnames(cards: DataFrame) -> DataFrame:
     """The close or shared surnames of a name and birth date, with the first one's ``holders``."""
-    spellings = cards.groupBy(*_PERSON, "surname").agg(F.count("*").alias("holders"))
-    varies = (F.min("surname") != F.max("surname")).alias("varies")
-    rivals = lookup(spellings, cards.groupBy(*_PERSON).agg(varies).where("varies"), _PERSON, "semi")
+    spellings = materialize(cards.groupBy(*_PERSON, "surname").agg(F.count("*").alias("holders")))
+    varying = spellings.groupBy(*_PERSON).count().where(F.col("count") > 1)
+    rivals = lookup(spellings, varying, _PERSON, "semi")
     close = near_spellings(rivals, _PERSON, "surname")
 
     sized = spellings.withColumnRenamed("surname", "text_a")
