@@ -102,6 +102,23 @@ def test_files_that_do_not_fit_fail_the_job(spark, tmp_path, files, complaint):
         read_csv(spark, str(tmp_path), PAYERS).collect()
 
 
+def test_the_records_of_one_large_file_never_meet_in_one_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Most records have three lines, so some lie across the borders of blocks and of stretches.
+    payers = [(f'{n}\n"and"\nmore' if n % 5 else f"{n}", n) for n in range(40_000)]
+    with (tmp_path / "payers.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([PAYERS.columns, *payers])
+
+    records = read_csv_leniently(session, f"{tmp_path}/payers.csv", PAYERS)
+    assert rows_of(records) == sorted((*payer, None) for payer in payers)
+    by_task = rows_of(records.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(by_task)[0] < len(payers)
+    single_lines = records.where(F.col("amount") % 5 == 0).groupBy(F.spark_partition_id()).count()
+    assert max(rows_of(single_lines, "count"))[0] < 8000 * 0.8
+
+
 def test_a_migration_quarantines_bad_records_and_can_be_run_again(spark, tmp_path):
     for name in SALES_TABLES:
         (tmp_path / f"{name}.csv").write_text(",".join(TABLES[name].columns) + "\n")

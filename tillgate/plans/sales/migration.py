@@ -10,6 +10,7 @@ from tillgate.functions.money import total
 from tillgate.operators.keys import union_all
 from tillgate.schemas import SALES_TABLES, TABLES
 from tillgate.session import run_together
+from tillgate.sources import files
 from tillgate.sources.csv_files import read_csv_leniently
 from tillgate.sources.scratch import materialize
 from tillgate.sources.store import Store
@@ -67,7 +68,9 @@ def _move(store: Store, name: str, mixed_line_ends: bool) -> DataFrame:
     """Write one table; return a row for each distinct record of its file."""
     path = store.require(name, ["csv"])
     records = read_csv_leniently(store.spark, path, TABLES[name], mixed_line_ends)
-    distinct = materialize(records.groupBy(*records.columns).agg(F.count("*").alias("copies")))
+    # Few records are repeats, so grouping before the shuffle would hold all that a task has read.
+    dealt = records.repartition(files.tasks_to_hold(store.spark, path), *records.columns)
+    distinct = materialize(dealt.groupBy(*records.columns).agg(F.count("*").alias("copies")))
     store.rebuild(name, distinct.where(F.col("unreadable").isNull()))
     return distinct.select(
         F.lit(name).alias("table_name"),
