@@ -114,7 +114,7 @@ def tenant_monthly_statement(
 
 def read_movements(tables: Tables, club: str | None = None) -> DataFrame:
     """The stored sales and refunds. Rows that a restarted load appended twice count once."""
-    lines, refunds = (tables.read(name, club).distinct() for name in ("bill_lines", "refunds"))
+    lines, refunds = (tables.read_distinct(name, club) for name in ("bill_lines", "refunds"))
     return revenue.movements(lines, refunds)
 
 

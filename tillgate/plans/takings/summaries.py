@@ -51,16 +51,25 @@ def revenue_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame:
     tables = Tables(spark, data_dir)
     moved = attribute(read_movements(tables), tables.read("products"), tables.read("tenant_rules"))
 
-    # A bill can span categories but not clubs, so bills are told apart up to the club level only
-    # and are simply added above it.
+    # A bill can span categories but not clubs. It gets a row for each of its categories, of which
+    # the first counts for the club, and so no level has to keep its bills to tell them apart.
     club, category = ["month", "club_id"], ["month", "club_id", "category"]
-    within_clubs = (
+    bill = [*club, "sale_id"]
+    is_first = F.row_number().over(Window.partitionBy(*bill).orderBy("category")) == 1
+    by_bill = (
         moved.withColumn("month", month_of("date"))
-        .groupingSets([club, category], *category)
+        .repartition(tables.tasks_to_hold("bill_lines", "refunds"), *bill)
+        .groupBy(*bill, "category")
+        .agg(*summed_amounts(), total("discount").alias("discounts"))
+        .withColumn("counted_sale", F.when(is_first, F.col("sale_id")))
+    )
+    bills = F.when(F.grouping("category") == 0, F.count("sale_id"))
+    within_clubs = (
+        by_bill.groupingSets([club, category], *category)
         .agg(
             *summed_amounts(),
-            total("discount").alias("discounts"),
-            F.count_distinct("sale_id").alias("bill_count"),
+            total("discounts").alias("discounts"),
+            bills.otherwise(F.count("counted_sale")).alias("bill_count"),
         )
         .join(tables.read("clubs").select("club_id", "region"), "club_id", "left")
         .withColumn("region", text_or("region", UNKNOWN))
