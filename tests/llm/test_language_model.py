@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import partial
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing, words_of
 from tests.support import assert_same_rows, rows_of, sample
+from tillgate.llm import language_model
 from tillgate.llm.blocks import Blocks
 from tillgate.llm.language_model import mixture_weights, score_language_model
 from tillgate.llm.queries import language_model_scores, read_table
@@ -92,6 +94,34 @@ def test_scores_are_the_same_if_relays_add_up_the_counts(spark, monkeypatch):
     assert_same_rows(rows_of(score()), direct)
 
 
+def test_only_deleted_documents_are_tokenised_to_learn_the_weights(spark, monkeypatch):
+    tokenised = spark.sparkContext.accumulator(0)
+
+    # This runs in a worker, whose own copy of the module still has the real function.
+    def noting(*arguments):
+        with patch.object(language_model, "Texts", wraps=language_model.Texts) as texts:
+            cells = language_model._deleted_events(*arguments)
+        tokenised.add(sum(len(call.args[0]) for call in texts.call_args_list))
+        return cells
+
+    monkeypatch.setattr(language_model, "_deleted_events", noting)
+    table = documents(spark, chatter(Random(5), 200))
+    score_language_model(table, order=2, deleted_share=0.1, block_bytes=9000)
+    assert 0 < tokenised.value == table.where(draw() < 0.1).count()
+
+
+@pytest.mark.parametrize("deleted_share", [0, 0.5, 1])
+def test_odd_and_repeated_rows_count_whichever_part_they_are_in(spark, deleted_share):
+    rows = [*enumerate(ODD_TEXTS), (None, "x y"), (None, None), (3, "y x y")] * 2
+    counts = PlainCounts([text for key, text in rows if key != 4])
+    learn_from = ~F.col("doc_id").eqNullSafe(4)
+    scored = score_language_model(documents(spark, rows), learn_from, 2, deleted_share)
+    assert_same_rows(
+        rows_of(scored, "doc_id", "text", "n_tokens", "n_known", "train_tokens", "base_score"),
+        [(key, text, *counts.yardstick(text)) for key, text in rows],
+    )
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     random = Random(2)
     training = [" ".join("a" * random.choice([0, 0, 0, 1, 2])) for _ in range(300)]

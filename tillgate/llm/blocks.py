@@ -325,7 +325,8 @@ def _messages(blocks, shards, counts: np.ndarray, records: np.ndarray) -> pa.Tab
     """Pack consecutive records byte plane by byte plane, which suits small and sorted numbers."""
     table = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize)
     parts = np.split(table, np.cumsum(counts))[:-1]
-    packed = [pa.compress(part.T.tobytes(), "zstd", asbytes=True) for part in parts]
+    # ``copy`` transposes several times faster than ``tobytes`` does.
+    packed = [pa.compress(part.T.copy().tobytes(), "zstd", asbytes=True) for part in parts]
     content = pa.array(packed, pa.binary())
     return pa.table({"block": blocks, "shard": shards, "count": counts, "records": content})
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillgate.llm.arrays import chain, first_places, list_sums, owners, ragged, tally
+from tillgate.llm.arrays import chain, first_places, list_sums, owners, ragged, runs, tally
 from tillgate.llm.blocks import (
     BLOCK_BYTES,
     Answers,
@@ -42,8 +42,9 @@ _SCORED_ONLY, _RETAINED, _DELETED = range(3)
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 
 _SIGHTING = np.dtype([("key", "u8"), ("retained", "u4"), ("deleted", "u4")])
-# One of the blocks that ask for an n-gram is told that it is the ``first``, for corpus totals.
-_COUNTS = np.dtype([("retained", "i8"), ("deleted", "i8"), ("first", "?")])
+# A block is told how much of an n-gram's ``total`` is ``deleted`` only if its own deleted documents
+# have that n-gram. One block, such a one if there is any, is the ``first``, for corpus totals.
+_COUNTS = np.dtype([("total", "i8"), ("deleted", "i8"), ("first", "?")])
 
 _PSEUDO_COUNT = 0.1
 _BUCKETS_PER_ORDER = 64
@@ -103,11 +104,11 @@ class _Totals:
 
     @staticmethod
     def of(unigrams: np.ndarray) -> dict[str, int]:
-        retained, deleted = (unigrams[name][unigrams["first"]] for name in ("retained", "deleted"))
+        total, deleted = (unigrams[name][unigrams["first"]] for name in ("total", "deleted"))
         return {
-            "retained": int(retained.sum()),
+            "retained": int(total.sum() - deleted.sum()),
             "deleted": int(deleted.sum()),
-            "vocabulary": int(np.count_nonzero(retained + deleted)),
+            "vocabulary": int(np.count_nonzero(total)),
         }
 
 
@@ -159,31 +160,54 @@ class _Tokens:
 
 def _sightings(length: int, block: Block) -> np.ndarray:
     tokens = _Tokens(block)
-    keys, key = np.unique(next(islice(tokens.ngrams(), length - 1, None)), return_inverse=True)
-    by_role = (key[tokens.roles == role] for role in (_RETAINED, _DELETED))
-    return records_of(_SIGHTING, keys, *(np.bincount(own, minlength=len(keys)) for own in by_role))
+    hashes = next(islice(tokens.ngrams(), length - 1, None))
+    keys, occurrences = tally(hashes)
+
+    def count(role: int) -> np.ndarray:
+        some, sizes = tally(hashes[tokens.roles == role])
+        counts = np.zeros_like(occurrences)
+        counts[np.searchsorted(keys, some)] = sizes
+        return counts
+
+    deleted = count(_DELETED)
+    return records_of(_SIGHTING, keys, occurrences - deleted - count(_SCORED_ONLY), deleted)
 
 
 def _add_up(sightings: np.ndarray) -> np.ndarray:
-    keys, key = np.unique(sightings["key"], return_inverse=True)
-    asker = np.empty(len(keys), np.int64)
-    asker[key] = np.arange(len(key))
-    first = np.zeros(len(key), bool)
-    first[asker] = True
-    sums = (np.bincount(key, sightings[name])[key] for name in ("retained", "deleted"))
-    return records_of(_COUNTS, *sums, first)
+    key = _ranks(sightings["key"])
+    sums = (np.bincount(key, sightings[name]) for name in ("retained", "deleted"))
+    counts = records_of(_COUNTS, *sums, True)
+    counts["total"] += counts["deleted"]
+    return _share_out(sightings["deleted"] > 0, key, counts)
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the different ones.
+
+    Every block's keys come sorted, and a stable sort only has to merge them.
+    """
+    order = np.argsort(keys, kind="stable")
+    ranks = np.empty_like(order)
+    ranks[order] = owners(runs(keys[order])[1])
+    return ranks
 
 
 def _merge(sightings: np.ndarray) -> Merged:
     sums, sizes = add_counts(sightings)
+    merged_into, _ = ragged(sizes)
+    return Merged(sums, partial(_share_out, sightings["deleted"] > 0, merged_into))
 
-    def share_out(counts: np.ndarray) -> np.ndarray:
-        merged_into, place = ragged(sizes)
-        each = counts[merged_into]
-        each["first"] &= place == 0
-        return each
 
-    return Merged(sums, share_out)
+def _share_out(has_deleted: np.ndarray, key: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The answer to each sighting; ``key`` is the place of its n-gram in ``counts``."""
+    asker = np.empty(len(counts), np.int64)
+    asker[key] = np.arange(len(key))
+    asker[key[has_deleted]] = np.flatnonzero(has_deleted)
+    each = counts.take(key)
+    each["deleted"] *= has_deleted
+    each["first"] = False
+    each["first"][asker] = counts["first"]
+    return each
 
 
 def _learn_weights(blocks: Blocks, counts: list[Answers], totals: _Totals) -> DataFrame:
@@ -221,12 +245,15 @@ def _orders_in(bucket: int) -> int:
 
 def _deleted_events(totals: _Totals, block: Block, *answers: np.ndarray) -> pa.Table:
     """Count the deleted tokens by their bucket and estimates under the retained counts alone."""
-    tokens = _Tokens(block)
-    counts = tokens.counts([answer["retained"] for answer in answers])
+    deleted = block.documents.filter(block.documents["score"].to_numpy() == _DELETED)
+    if not deleted.num_rows:
+        return pa.table({"bucket": [], "levels": [], "tokens": []})
+    tokens = _Tokens(Block(block.number, deleted))
+    theirs = (answer[answer["deleted"] > 0] for answer in answers)
+    counts = tokens.counts([answer["total"] - answer["deleted"] for answer in theirs])
     buckets, estimates = tokens.estimates(counts, totals.retained)
-    is_deleted = tokens.roles == _DELETED
-    cells = buckets[is_deleted] << 8 * _HIGHEST_ORDER
-    for place, estimate in enumerate(estimates[:, is_deleted]):
+    cells = buckets << 8 * _HIGHEST_ORDER
+    for place, estimate in enumerate(estimates):
         seen = estimate > 0
         levels = 1 - np.rint(np.log2(estimate[seen]) * _STEPS_PER_OCTAVE).astype(np.int64)
         cells[seen] |= levels << 8 * place
@@ -253,7 +280,7 @@ def _score_block(
     totals: _Totals, weights: np.ndarray, block: Block, *answers: np.ndarray
 ) -> pa.Table:
     tokens, total = _Tokens(block), totals.retained + totals.deleted
-    counts = tokens.counts([answer["retained"] + answer["deleted"] for answer in answers])
+    counts = tokens.counts([np.ascontiguousarray(answer["total"]) for answer in answers])
     buckets, estimates = tokens.estimates(counts, total)
     mixed = weights[buckets, 0] / (totals.vocabulary + 1)
     for weight, estimate in zip(weights.T[1:], estimates):
