@@ -1,5 +1,7 @@
 """The operators for hot keys agree with brute force, and their plans spread the work."""
 
+import re
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import accumulate, combinations
 from random import Random
@@ -8,7 +10,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import client, line, write_tables
+from tests.rows import bill, client, line, visit, write_tables
 from tests.support import assert_matches_sql, rows_of, sample
 from tillgate.catalog import jobs
 from tillgate.operators.components import connected_components
@@ -123,6 +125,64 @@ def test_moments_find_the_latest_interval_that_covers_them(spark):
     )
 
 
+def test_a_crowded_day_is_shared_by_many_tasks_and_its_moments_find_their_intervals(cramped):
+    random = Random(7)
+    starts = [START + timedelta(minutes=random.randrange(24 * 60)) for _ in range(700)]
+    intervals = [(start, start + timedelta(minutes=random.randrange(20) ** 2)) for start in starts]
+    nudges = [timedelta(microseconds=n) for n in (-1, 0, 1)]
+    moments = {end + nudge for interval in intervals for end in interval for nudge in nudges}
+    covering = {
+        moment: [span for span in intervals if span[0] <= moment <= span[1]] for moment in moments
+    }
+
+    found = latest_covering(
+        cramped.createDataFrame([(1, one) for one in moments], "key int, moment timestamp_ntz"),
+        cramped.createDataFrame(
+            [(1, *span) for span in intervals * 2], "key int, a timestamp_ntz, b timestamp_ntz"
+        ),
+        ["key"],
+        "moment",
+        "a",
+        "b",
+    )
+    rows = rows_of(found.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in rows] == sorted(
+        (1, moment, *max(spans)) for moment, spans in covering.items() if spans
+    )
+    assert max(Counter(row[-1] for row in rows).values()) < len(rows) / 5
+
+
+def test_spend_per_visit_with_nulls_repeats_and_reversed_visits(spark, tmp_path):
+    entry, paid = "2025-06-01 23:30:00", "2025-06-01 23:15:00"
+    visits = [
+        visit(entry),
+        visit(entry, -10),
+        visit(entry, -60),
+        visit(entry, client=None),
+        visit(entry, id_club=None),
+        visit(entry, dt_exit=None),
+    ]
+    bills = [
+        bill("s1", paid, 5),
+        bill("s2", paid, None),
+        bill("s3", "2025-06-02 00:30:00", 7),
+        bill("s4", None, 100),
+        bill("s5", paid, 100, client_id=None),
+        bill("s6", paid, 100, club_id=None),
+    ]
+    data = write_tables(tmp_path, total_visits=visits * 2, bills=bills * 2)
+    spend = jobs()["spend_per_visit"](spark, data)
+    assert assert_matches_sql(spend, data, statement("spend_per_visit")) == 5
+    assert rows_of(spend.where("bill_count > 0"), "bill_count", "spend") == [(3, 12)]
+
+
+def test_visits_are_not_shuffled_once_for_each_cell_of_their_grid(cramped, capsys, messy):
+    plan = plan_of(jobs()["spend_per_visit"](cramped, messy), capsys)
+    before_the_window = plan.partition("Window")[2].partition("Exchange")[0]
+    assert re.search(r"Generate .*\[_cell#", before_the_window)
+    assert plan.count("Window") == plan.count("Join") == 1
+
+
 def test_intervals_merge_across_days(spark):
     intervals, gap = sorted(random_intervals(Random(3), 300, 11)), timedelta(minutes=30)
     expected = []

spend_per_visit: lay visits on the time grid after the shuffle

Symptom: Tying bills to visits wrote 530 MB of shuffle and read 569 MB for 0.05 GB of input.
Evidence: Of 14 exchanges the largest, 153 MB, carried every visit once for each grid cell it touches. Two joins took 180 MB of wide rows and their day lists, and repeated visits were dropped twice, for 78 MB.
Fix: latest_covering joins narrow rows once to a summary of each card's day, drops repeats among those left, and expands them into cells only inside the task, under one window. A crowded day is dealt out by the hour, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 863 -> 615 s, shuffle 5.91 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.92 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 705 -> 512 MB; at 6 GB of input CPU 3483 -> 2652 s, shuffle 37.19 -> 21.42 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 5.52 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 763 -> 609 s, shuffle 5.09 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.89 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 638 -> 508 MB.

@@ -6,9 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillgate.functions.dates import DAY, MICROSECOND, day_of, elapsed, hour_of, midnight
+from tillgate.functions.dates import DAY, HOUR, MICROSECOND, day_of, elapsed, hour_of, midnight
 from tillgate.operators.keys import lookup, union_all
 
+# A key's day with more rows than this is dealt out to the tasks hour by hour.
+_CROWDED_DAY = 1_000
+
 
 def merge_intervals(
     rows: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta
@@ -62,43 +65,72 @@ def latest_covering(
     for a shared card. Instead an interval is laid on a grid whose cells are no wider than itself.
     In every cell that it touches it then reaches the left edge or the right one, so one running
     maximum from either side answers all moments of the cell. The widths are powers of 16
-    microseconds, and a moment looks only at the grids in use for its key and day.
+    microseconds, and a moment looks only at the range of grids in use for its key and day.
+
+    Rows are laid on the grids only after they have been shuffled, so none is sent once for each
+    cell. Intervals may be repeated.
     """
 
     def offset(time: str) -> Column:
-        return elapsed(midnight("date"), time, MICROSECOND)
+        return elapsed(midnight("date"), F.coalesce(time, at), MICROSECOND)
+
+    def cell(position: Column) -> Column:
+        return F.call_function("shiftright", position, F.col("_grid") * 4)
 
-    def cell(position: str) -> Column:
-        return F.call_function("shiftright", F.col(position), F.col("_grid") * 4)
+    # The part of its day that a row takes up, in microseconds. A moment's has no length.
+    since = F.greatest(offset("_start"), F.lit(0))
+    until = F.least(offset("_end"), F.lit(DAY // MICROSECOND))
+    own_grid = F.when(F.isnull(at), F.length(F.hex(until - since + 1)) - 1)
 
+    key_day = [*keys, "date"]
     pieces = split_at_midnight(intervals, start, end).select(
-        *keys,
-        "date",
-        F.struct(start, end).alias("_span"),
-        offset("since").alias("_from"),
-        offset("until").alias("_to"),
-        (F.length(F.hex(elapsed("since", "until", MICROSECOND) + 1)) - 1).alias("_grid"),
+        *key_day, F.col(start).alias("_start"), F.col(end).alias("_end")
     )
-    probes = moments.withColumn("date", day_of(at)).withColumns(
-        {"_from": offset(at), "_to": offset(at)}
+    rows = union_all([pieces, moments.withColumn("date", day_of(at))])
+    days = (
+        rows.groupBy(*key_day)
+        .agg(
+            F.min(own_grid).alias("_finest"),
+            F.max(own_grid).alias("_widest"),
+            (F.count(at) > 0).alias("_is_asked"),
+            (F.count("*") > _CROWDED_DAY).alias("_is_crowded"),
+        )
+        .where(F.col("_is_asked") & F.isnotnull("_finest"))
+        .drop("_is_asked")
     )
 
-    is_probe = F.col("_span").isNull()
-    key_day = [*keys, "date"]
-    grids = pieces.select(*key_day, "_grid").distinct()
-    asked = lookup(pieces, probes.select(*key_day).distinct(), key_day, "semi")
-    on_grid = union_all([asked, lookup(probes, grids, key_day, "inner")]).withColumn(
-        "_cell", F.explode(F.sequence(cell("_from"), cell("_to")))
+    hour = HOUR // MICROSECOND
+    hours = F.when(F.col("_is_crowded"), F.sequence(F.floor(since / hour), F.floor(until / hour)))
+    # The rows multiply after the shuffle, so Spark must not merge its partitions by their size.
+    tasks = int(moments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (
+        lookup(rows, days, key_day, "inner")
+        .distinct()
+        .withColumn("_hour", F.explode_outer(hours))
+        .repartition(tasks, *key_day, "_hour")
+    )
+
+    grids = F.sequence(F.coalesce(own_grid, "_finest"), F.coalesce(own_grid, "_widest"))
+    first = F.greatest("_from", F.col("_hour") * hour)
+    last = F.least("_to", (F.col("_hour") + 1) * hour - 1)
+    # An interval is seen from the left in its first cell and from the right in all others.
+    starts_here = cell(F.col("_from")) == F.col("_cell")
+    sides = F.when(F.isnull(at), F.array(starts_here)).otherwise(F.lit([True, False]))
+    on_grid = (
+        dealt.withColumns({"_from": since, "_to": until})
+        .withColumn("_grid", F.explode(grids))
+        .withColumn("_cell", F.explode(F.sequence(cell(first), cell(last))))
+        .withColumn("_from_left", F.explode(sides))
     )
 
-    in_cell = Window.partitionBy(*keys, "date", "_grid", "_cell")
-    starts_here = cell("_from") == F.col("_cell")
-    begun = F.max(F.when(starts_here, F.col("_span"))).over(in_cell.orderBy("_from"))
-    lasting = F.max(F.when(~starts_here, F.col("_span"))).over(in_cell.orderBy(F.desc("_to")))
+    inward = Window.partitionBy(*key_day, "_hour", "_grid", "_cell", "_from_left").orderBy(
+        F.when(F.col("_from_left"), F.col("_from")).otherwise(-F.col("_to"))
+    )
+    span = F.when(F.isnull(at), F.struct(F.col("_start").alias(start), F.col("_end").alias(end)))
     return (
-        on_grid.withColumn("_best", F.greatest(begun, lasting))
-        .where(is_probe & F.col("_best").isNotNull())
-        .groupBy(*moments.columns, "date")
+        on_grid.withColumn("_best", F.max(span).over(inward))
+        .where(F.isnotnull(at) & F.isnotnull("_best"))
+        .groupBy(*moments.columns, "date", "_hour")
         .agg(F.max("_best").alias("_best"))
         .select(*moments.columns, "_best.*")
     )

@@ -27,7 +27,6 @@ def spend_per_visit(spark: SparkSession, data_dir: Folders, *, lead_minutes: int
     visits = (
         identified_visits(tables)
         .select(*guest, (F.col("dt_entry") - lead).alias("opens"), "dt_exit")
-        .distinct()
     )
     bills = (
         tables.read("bills")
