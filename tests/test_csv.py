@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import at
-from tests.support import rows_of
+from tests.support import in_order, rows_of
 from tillgate.plans.sales.migration import sales_store_migration
 from tillgate.schemas import SALES_TABLES, TABLES, Table
 from tillgate.sources.csv_files import read_csv, read_csv_leniently, write_csv
+from tillgate.sources.csv_records import split_records
 from tillgate.sources.tables import Tables
 
 PAYERS = Table({"phone": "string", "amount": "decimal(18,2)"})
@@ -75,6 +76,41 @@ def test_a_large_file_with_a_stray_quote_or_a_bad_record_loses_nothing(small_blo
     assert rows_of(short, "unreadable") == [(None,)] * 400 + [("b",)]
 
 
+def test_large_files_of_one_line_records_are_parsed_where_they_lie(small_blocks, tmp_path, capsys):
+    payers = [(f'"{n}", ё', n) for n in range(300)]
+    for name, line_end, some in [("a", "\r\n", payers[:250]), ("b", "\n", payers[250:])]:
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
+            writer.writerows([("amount", "phone"), *(payer[::-1] for payer in some)])
+            file.write(f'{line_end}300,{line_end}301,""')
+    rows = read_csv(small_blocks, str(tmp_path), PAYERS)
+    assert rows_of(rows) == in_order([*payers, *[(None, 300), ("", 301)] * 2])
+    assert rows.select(F.spark_partition_id()).distinct().count() > 2
+
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == plan.count("FileScan text") == 1 and "Exchange" not in plan
+
+
+def test_only_the_first_line_of_a_large_file_is_its_header(small_blocks, tmp_path):
+    # Made-up files, deliberately wrong.
+    (tmp_path / "a.csv").write_text(("phone,amount\n" + "a,1\n" * 200) * 2)
+    repeated = read_csv_leniently(small_blocks, str(tmp_path), PAYERS)
+    assert rows_of(repeated, "unreadable") == [(None,)] * 400 + [("phone,amount",)]
+
+    (tmp_path / "a.csv").write_text("phone,amount\n" + "a,1\n" * 400)
+    (tmp_path / "b.csv").write_text("b,2\nphone,amount\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(small_blocks, str(tmp_path), PAYERS, PAYERS.columns).collect()
+
+
+@pytest.mark.parametrize("stray", ['a"b"c,1', '"a\nb"c,1'])
+def test_a_stray_quote_is_noticed_beside_records_of_several_lines(spark, tmp_path, stray):
+    # A made-up file, deliberately wrong.
+    (tmp_path / "t.csv").write_text(f'phone,amount\n"a\nb",1\n{stray}\n')
+    assert split_records(spark, str(tmp_path), PAYERS.columns) is None
+
+
 def test_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "t.csv").write_bytes(b"\xef\xbb\xbfamount,other,phone\r\n1.5,x,0012\r\n")
     assert rows_of(read_csv(spark, str(tmp_path), PAYERS)) == [("0012", Decimal("1.5"))]
